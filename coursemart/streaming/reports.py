@@ -1,0 +1,174 @@
+"""Live reports. Each batch is reduced to totals first, and upserts only the groups it changes."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from coursemart.functions.bitsets import count_bits
+from coursemart.functions.dates import day_of, elapsed, hour_start
+from coursemart.operators.groups import id_sets
+from coursemart.operators.joins import lookup
+from coursemart.plans.catalog.lookups import element_paths
+from coursemart.plans.reports.cohort_duration import REPORT_KEY, cohort_columns, hard_attempts
+from coursemart.schema import ATTEMPT_FEED, ENROLLMENT_KEY, PROGRESS, REGISTRATIONS
+from coursemart.session import map_concurrently
+from coursemart.sources.scratch import materialize, materialize_and_measure
+from coursemart.sources.store import Change, TableStore
+from coursemart.sources.warehouse import Source, Warehouse, open_store, open_warehouse
+from coursemart.streaming.runtime import first_arrivals, replay, start
+
+COHORT_REPORT = "live_cohort_max_duration"
+SEEN_ENROLLMENTS = "live_cohort_enrollments"
+EARLY_ATTEMPTS = "live_cohort_early_attempts"
+
+HOURLY_REPORT = "hourly_activity"
+HOURLY_STUDENTS = "hourly_activity_students"
+UNTIMELY_ATTEMPTS = "untimely_attempts"
+
+MAX_DELAY = dt.timedelta(hours=24)
+
+_TOTALS = "lesson_id long, max_duration int, attempts long"
+_COHORT_TABLES = {
+    COHORT_REPORT: f"reg_year int, reg_month int, {_TOTALS}",
+    SEEN_ENROLLMENTS: "student_id long, course_id long, reg_year int, reg_month int",
+    EARLY_ATTEMPTS: f"student_id long, course_id long, {_TOTALS}",
+}
+_HOURLY_TABLES = {
+    HOURLY_REPORT: (
+        "course_id long, hour_start timestamp_ntz, attempts long, students long, completed long"
+    ),
+    HOURLY_STUDENTS: (
+        "course_id long, hour_start timestamp_ntz, day date, word long, bits long, "
+        "attempts long, completed long"
+    ),
+}
+
+
+def _create(store: TableStore, tables: dict[str, str]) -> None:
+    for table, columns in tables.items():
+        store.create(table, StructType.fromDDL(columns))
+
+
+def _totals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(keys).agg(
+        F.max("max_duration").alias("max_duration"), F.sum("attempts").alias("attempts")
+    )
+
+
+def _stage_cohorts(store: TableStore, batch: DataFrame) -> list[Change]:
+    """An attempt is counted by the batch that brings the later of it and its enrollment."""
+    events = materialize(batch)
+    seen, early, report = map(store.read, (SEEN_ENROLLMENTS, EARLY_ATTEMPTS, COHORT_REPORT))
+    is_attempt = F.col("progress_id").isNotNull()
+    enrolled = events.where(~is_attempt).select(seen.columns)
+    attempts = events.where(is_attempt).withColumn("attempts", F.lit(1))
+    known = seen.unionByName(enrolled).join(attempts, ENROLLMENT_KEY, "left_semi")
+    attempts = _totals(attempts, [*ENROLLMENT_KEY, "lesson_id"])
+
+    counted = attempts.join(known, ENROLLMENT_KEY).unionByName(early.join(enrolled, ENROLLMENT_KEY))
+    gains = _totals(counted, REPORT_KEY)
+    changed = _totals(gains.unionByName(report.join(gains, REPORT_KEY, "left_semi")), REPORT_KEY)
+    waiting = attempts.join(known, ENROLLMENT_KEY, "left_anti")
+    stages = [
+        lambda: store.stage_upsert(COHORT_REPORT, changed, REPORT_KEY),
+        lambda: store.stage_append(SEEN_ENROLLMENTS, enrolled),
+        lambda: store.stage_append(EARLY_ATTEMPTS, waiting),
+    ]
+    return map_concurrently(store.spark, lambda stage: stage(), stages)
+
+
+def start_cohort_max_duration(
+    attempts: DataFrame,
+    registrations: DataFrame,
+    catalog: Warehouse,
+    store: TableStore,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep the flagship report live from streams of fact rows and of enrollments, in any order.
+
+    A stream-stream join would keep every attempt for ever, and all those of one busy account in
+    one task. Here an attempt that is ahead of its enrollment waits as part of a total per lesson.
+    """
+    _create(store, _COHORT_TABLES)
+    duration = F.col("duration_seconds").alias("max_duration")
+    hard = hard_attempts(attempts, catalog).select(*ENROLLMENT_KEY, "progress_id", "lesson_id", duration)
+    enrollments = registrations.select(*ENROLLMENT_KEY, *cohort_columns())
+    events = first_arrivals(hard.unionByName(enrollments, allowMissingColumns=True))
+    return start(events, store, COHORT_REPORT, lambda batch: _stage_cohorts(store, batch), interval)
+
+
+def waiting_attempts(store: TableStore) -> DataFrame:
+    """The totals of the attempts whose enrollment has still not arrived."""
+    return store.read(EARLY_ATTEMPTS).join(store.read(SEEN_ENROLLMENTS), ENROLLMENT_KEY, "left_anti")
+
+
+def stream_cohort_max_duration(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Replay the fact table and the enrollments as two streams, and return the flagship report."""
+    warehouse, store = open_warehouse(spark, source), open_store(spark, target)
+    streams = map_concurrently(spark, lambda t: replay(warehouse, t, store), [PROGRESS, REGISTRATIONS])
+    start_cohort_max_duration(*streams, warehouse, store).awaitTermination()
+    return store.read(COHORT_REPORT)
+
+
+def _is_on_time() -> Column:
+    delay = elapsed("start_time", "received_at")
+    return F.coalesce(delay.between(F.lit(dt.timedelta(0)), F.lit(MAX_DELAY)), F.lit(False))
+
+
+def _stage_hours(store: TableStore, courses: DataFrame, batch: DataFrame) -> list[Change]:
+    """Distinct students do not add up, so their sets are kept and the touched hours recounted."""
+    hour = ["course_id", "hour_start"]
+    day = F.when(_is_on_time(), day_of("start_time"))
+    uploads, span = materialize_and_measure(batch, first=F.min(day), last=F.max(day))
+    timely = lookup(uploads.where(_is_on_time()), courses, "element_id")
+    timely = timely.withColumns({"hour_start": hour_start("start_time"), "day": day})
+    counts = F.count("*").alias("attempts"), F.count_if("is_completed").alias("completed")
+    appends = {
+        HOURLY_STUDENTS: id_sets(timely, [*hour, "day"], "student_id", *counts),
+        UNTIMELY_ATTEMPTS: uploads.where(~_is_on_time()),
+    }
+    added, untimely = map_concurrently(
+        store.spark, lambda item: store.stage_append(*item), appends.items()
+    )
+
+    same_days = store.read(HOURLY_STUDENTS).where(F.col("day").between(span["first"], span["last"]))
+    touched = added.rows.unionByName(same_days.join(added.rows, hour, "left_semi"))
+    attempts, completed = F.sum("attempts").alias("attempts"), F.sum("completed").alias("completed")
+    words = touched.groupBy(*hour, "word").agg(F.bit_or("bits").alias("bits"), attempts, completed)
+    hours = words.groupBy(hour).agg(attempts, count_bits("bits").alias("students"), completed)
+    return [added, untimely, store.stage_upsert(HOURLY_REPORT, hours, hour)]
+
+
+def start_hourly_activity(
+    uploads: DataFrame, catalog: Warehouse, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the table `hourly_activity` current, per course, from a stream of uploads.
+
+    An attempt counts if it was received within a day after its start. That depends on the row
+    alone, unlike a watermark, so a replay gives the same report. The other attempts go to the
+    table `untimely_attempts`.
+    """
+    _create(store, _HOURLY_TABLES)
+    courses = element_paths(catalog).select("element_id", "course_id")
+
+    def stage(batch: DataFrame) -> list[Change]:
+        return _stage_hours(store, courses, batch)
+
+    return start(first_arrivals(uploads), store, HOURLY_REPORT, stage, interval)
+
+
+def stream_hourly_activity(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Replay the attempt feed as a stream, and return the activity of every course and hour."""
+    warehouse, store = open_warehouse(spark, source), open_store(spark, target)
+    uploads = replay(warehouse, ATTEMPT_FEED, store)
+    start_hourly_activity(uploads, warehouse, store).awaitTermination()
+    return store.read(HOURLY_REPORT)
