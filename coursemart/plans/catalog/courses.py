@@ -50,6 +50,15 @@ def _rolled_up(level: DataFrame, counts: DataFrame, parent: str, name: str) -> D
     return joined.groupBy(parent).agg(F.count("*").alias(name), *sums)
 
 
+def elements_with_students(spark: SparkSession, source: Source) -> DataFrame:
+    """The catalog's elements that somebody has taken, with the lowest student and the first start."""
+    warehouse = open_warehouse(spark, source)
+    taken = warehouse.progress.groupBy("element_id").agg(
+        F.min("student_id").alias("first_student_id"), F.min("start_time").alias("first_start")
+    )
+    return warehouse.elements.select("element_id", "lesson_id", "title").join(taken, "element_id")
+
+
 def distinct_courses(
     spark: SparkSession, source: Source, topic_name: str = "Hadoop", difficulty_above: int = 3
 ) -> DataFrame:

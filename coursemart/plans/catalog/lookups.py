@@ -57,3 +57,10 @@ def lessons_on(warehouse: Warehouse, topic: Column) -> DataFrame:
 def with_topic_id(rows: DataFrame, warehouse: Warehouse, how: str = "inner") -> DataFrame:
     """`rows` with the `topic_id` of their own `lesson_id`."""
     return rows.join(warehouse.lessons.select("lesson_id", "topic_id"), "lesson_id", how)
+
+
+def as_parents(topics: DataFrame) -> DataFrame:
+    """The ids and names of `topics` as `parent_topic_id` and `parent_name`."""
+    return topics.select(
+        F.col("topic_id").alias("parent_topic_id"), F.col("topic_name").alias("parent_name")
+    )

@@ -9,7 +9,7 @@ from coursemart.functions.bitsets import count_bits
 from coursemart.operators.groups import id_sets
 from coursemart.operators.hierarchy import ancestors
 from coursemart.operators.joins import flag_known, lookup
-from coursemart.plans.catalog.lookups import with_topic_id
+from coursemart.plans.catalog.lookups import as_parents, with_topic_id
 from coursemart.sources.warehouse import Source, Warehouse, open_warehouse
 
 
@@ -18,6 +18,17 @@ def _topic_paths(warehouse: Warehouse) -> DataFrame:
     return paths.withColumnsRenamed({"node": "topic_id", "ancestor": "ancestor_id"})
 
 
+def topic_children(spark: SparkSession, source: Source, parent_name: str | None = None) -> DataFrame:
+    """The direct subtopics of every topic, or of the named one, and how many lessons teach each."""
+    warehouse = open_warehouse(spark, source)
+    parents = as_parents(warehouse.topics)
+    if parent_name is not None:
+        parents = parents.where(F.col("parent_name") == parent_name)
+    lessons = warehouse.lessons.groupBy("topic_id").agg(F.count("*").alias("lessons"))
+    children = warehouse.topics.join(parents, "parent_topic_id").join(lessons, "topic_id", "left")
+    return children.select(*parents.columns, "topic_id", "topic_name", "lessons").fillna(0)
+
+
 def topic_ancestors(spark: SparkSession, source: Source) -> DataFrame:
     """Every topic with each of its ancestors, itself included, and whether that lies on a loop.
 

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.functions.bitsets import count_bits
-from coursemart.functions.dates import day_of, month_start, months_apart, timestamp
+from coursemart.functions.dates import (
+    calendar_attributes,
+    day_of,
+    month_start,
+    months_apart,
+    timestamp,
+)
 from coursemart.operators.groups import id_sets
 from coursemart.schema import ENROLLMENT_KEY
 from coursemart.sources.calendar import FIRST_DAY, LAST_DAY, calendar
@@ -57,6 +64,21 @@ def daily_activity(
     )
 
 
+def seasonal_activity(
+    spark: SparkSession,
+    source: Source,
+    by: Sequence[str] = ("quarter", "month_name", "day_name", "is_weekend"),
+) -> DataFrame:
+    """Attempts and exact distinct students by any attributes of the calendar, such as weekdays."""
+    attempts = open_warehouse(spark, source).progress.withColumn("day", day_of("start_time"))
+    days = id_sets(attempts, ["day"], "student_id", F.count("*").alias("attempts"))
+    attributes = calendar_attributes("day")
+    attempt_count = F.sum("attempts").alias("attempts")
+    periods = days.groupBy(*(attributes[name].alias(name) for name in by), "word")
+    merged = periods.agg(attempt_count, F.bit_or("bits").alias("bits"))
+    return merged.groupBy(*by).agg(attempt_count, count_bits("bits").alias("students"))
+
+
 def cohort_completion(spark: SparkSession, source: Source) -> DataFrame:
     """Per course and enrollment month: who enrolled, started and finished, and how long it took.
 

@@ -27,7 +27,9 @@ def _faults(incoming: DataFrame, known: Warehouse) -> DataFrame:
     """The `fault` of each invalid outline, and the table that it concerns; the outermost counts."""
 
     def at(sent: Table, rows: DataFrame, **more: Column) -> DataFrame:
-        fault = first_that_applies({**row_faults(sent), **more})
+        # The names of topics and types are only looked up, so they need only be known.
+        stored = [field for field in sent.fields if field in schema.TABLES[sent.name].fields]
+        fault = first_that_applies({**row_faults(Table(sent.name, tuple(stored))), **more})
         depth = F.lit([table.name for table in CATALOG].index(sent.name)).alias("depth")
         found = F.struct(depth, fault.alias("fault"), F.lit(sent.name).alias("fault_table"))
         return rows.where(fault.isNotNull()).select("feed_id", found.alias("found"))

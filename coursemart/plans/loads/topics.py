@@ -10,6 +10,7 @@ from coursemart.operators.frames import first_that_applies
 from coursemart.operators.joins import flag_known
 from coursemart.operators.keys import absent_rows, last_id, new_rows
 from coursemart.operators.numbering import number_rows
+from coursemart.plans.catalog.lookups import as_parents
 from coursemart.plans.loads import ledger
 from coursemart.schema import SENT_LESSONS, SENT_TOPICS, TOPICS
 from coursemart.sources.feeds import outline_entries, outlines, records
@@ -17,12 +18,6 @@ from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Source, open_warehouse, working_copy
 
 
-def _as_parents(topics: DataFrame) -> DataFrame:
-    return topics.select(
-        F.col("topic_id").alias("parent_topic_id"), F.col("topic_name").alias("parent_name")
-    )
-
-
 def new_topics(valid: DataFrame, stored: DataFrame) -> DataFrame:
     """The topics that valid topic records add, with their own and their parents' ids.
 
@@ -38,7 +33,7 @@ def new_topics(valid: DataFrame, stored: DataFrame) -> DataFrame:
     used_ids = stored.select(F.greatest("topic_id", "parent_topic_id").alias("topic_id"))
     absent = absent_rows(wanted, stored, TOPICS.natural_key, order)
     added = number_rows(absent, order, "topic_id", after=last_id(used_ids, "topic_id"))
-    return added.join(_as_parents(stored).union(_as_parents(added)), "parent_name", "left")
+    return added.join(as_parents(stored).union(as_parents(added)), "parent_name", "left")
 
 
 def stage_topics(store: TableStore, feed: DataFrame) -> list[Change]:
@@ -60,7 +55,7 @@ def load_topics(spark: SparkSession, source: Source, target: str | None = None)
     before = store.read(TOPICS.name)
     store.commit(*stage_topics(store, warehouse.dimension_feed))
     topics = store.read(TOPICS.name)
-    named = topics.join(_as_parents(topics), "parent_topic_id", "left")
+    named = topics.join(as_parents(topics), "parent_topic_id", "left")
     return flag_known(named, before, "topic_id", "stored").select(
         "topic_name", "topic_id", "parent_name", "description", (~F.col("stored")).alias("is_new")
     )

@@ -1,15 +1,16 @@
-"""Figures about whole tables, by which loads report what they did."""
+"""Looking at whole tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.operators.frames import union_all
-from coursemart.schema import Table
-from coursemart.sources.warehouse import Warehouse
+from coursemart.schema import PROGRESS, TABLES, Table
+from coursemart.sources.warehouse import Source, Warehouse, open_warehouse
 
 
 def row_counts(tables: Sequence[Table], **states: Warehouse) -> DataFrame:
@@ -26,3 +27,23 @@ def row_counts(tables: Sequence[Table], **states: Warehouse) -> DataFrame:
     return counts.groupBy("table_name").agg(
         *(F.max(F.when(F.col("state") == state, F.col("rows"))).alias(state) for state in states)
     )
+
+
+def scan_table(
+    spark: SparkSession,
+    source: Source,
+    table: str = PROGRESS.name,
+    columns: Sequence[str] | None = None,
+    key: Mapping[str, Any] | None = None,
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of a table under its declared schema: all, or some `columns` of those with a `key`.
+
+    `order_by` sorts in ascending order with nulls last, as relational databases commonly do.
+    """
+    rows = open_warehouse(spark, source)[TABLES[table]]
+    for name, value in (key or {}).items():
+        rows = rows.where(F.col(name) == value)
+    if order_by:
+        rows = rows.orderBy(*map(F.asc_nulls_last, order_by))
+    return rows.select(*(columns or rows.columns))

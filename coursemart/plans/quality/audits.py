@@ -1,4 +1,4 @@
-"""Stored attempts that obey the declared rules and still cannot be right."""
+"""Stored rows that obey the declared rules and still cannot be right."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from coursemart.functions.scores import on_scale
 from coursemart.operators.frames import broken_rules
 from coursemart.operators.joins import flag_known, lookup
 from coursemart.plans.catalog.lookups import elements_of_type
+from coursemart.plans.loads.people import is_unfinished
 from coursemart.schema import ENROLLMENT_KEY, SCORED_TYPE
 from coursemart.sources.warehouse import Source, open_warehouse
 
@@ -75,3 +76,13 @@ def unenrolled_activity(spark: SparkSession, source: Source) -> DataFrame:
         F.max("start_time").alias("last_start"),
         F.sum("duration_seconds").alias("total_seconds"),
     )
+
+
+def registration_status(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each enrollment is active, going by its completion date, and if its flag is stale."""
+    return open_warehouse(spark, source).registrations.select(
+        "registration_id",
+        *ENROLLMENT_KEY,
+        is_unfinished().alias("is_active"),
+        (~F.col("is_active").eqNullSafe(is_unfinished())).alias("flag_is_stale"),
+    )

@@ -143,18 +143,19 @@ class TableStore:
         files.create_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
         self._state, self.version = state, self.version + 1
 
+    def folders(self, table: str) -> list[str]:
+        """The folders that a read of `table` opens, relative to the root."""
+        layout = self._state["tables"][table]
+        return layout["folders"] + layout["upserts"]
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and stopped runs, which this version does not read."""
-        used = {
-            "/".join(folder.split("/")[:2])
-            for layout in self._state["tables"].values()
-            for folder in layout["folders"] + layout["upserts"]
-        }
+        used = {tuple(path.split("/")[:2]) for table in self.tables for path in self.folders(table)}
         return [
             f"{self.root}/{table}/{name}"
             for table in self.tables
             for name in files.names_in(self.spark, f"{self.root}/{table}")
-            if f"{table}/{name}" not in used
+            if (table, name) not in used
         ]
 
     def _commit_file(self, version: int) -> str:
