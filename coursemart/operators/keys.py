@@ -28,7 +28,8 @@ def absent_rows(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """The first incoming row of each natural key that is not stored yet."""
-    return earliest(incoming, key, order_by).join(stored.select(*key), list(key), "left_anti")
+    firsts = earliest(incoming, key, order_by)
+    return firsts.join(stored.select(*key), list(key), "left_anti").select(incoming.columns)
 
 
 def new_rows(

@@ -56,8 +56,9 @@ def segment_students(
     outweighs the others. The stored report gives each segment's size and mean habits.
     """
     attempts, store = open_warehouse(spark, source).progress, open_store(spark, target)
-    habits, found = materialize_and_measure(study_habits(attempts), students=F.count("*"))
-    if found["students"]:
+    differ = F.min(F.struct(*HABITS)) != F.max(F.struct(*HABITS))
+    habits, found = materialize_and_measure(study_habits(attempts), differ=differ)
+    if found["differ"]:
         students = _segmented(habits, segments, seed)
     else:
         students = habits.withColumn("segment", F.lit(0))

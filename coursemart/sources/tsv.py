@@ -2,8 +2,8 @@ r"""Tab-separated UTF-8 text with a header, written and read without loss.
 
 Backslashes, tabs, line breaks and NUL in text are written as `\\`, `\t`, `\n`, `\r` and `\0`, so a
 record is always one line and a file of any size can be split among tasks. Text with a double
-quote is quoted as in CSV, and the empty string is `""`. Null is a marker, `\N` by default; text
-that equals the marker gets the empty escape `\&` in front.
+quote is quoted as in CSV, and the empty string is `""`. Null is a marker, `\N` by default. Text
+that could pass for the marker, or for a blank line, gets the empty escape `\&` in front.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from coursemart.functions.text import matches
+
 NULL_MARKER = r"\N"
 
 _ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
@@ -52,7 +54,8 @@ def _escape(text: Column, null: str) -> Column:
     escaped = text
     for plain, escape in {"\\": "\\\\", **_ESCAPES}.items():
         escaped = F.replace(escaped, F.lit(plain), F.lit(escape))
-    return F.when(escaped == null, F.concat(F.lit(_EMPTY_ESCAPE), escaped)).otherwise(escaped)
+    ambiguous = (escaped == null) | matches(text, r"[\x00-\x20]+")
+    return F.when(ambiguous, F.concat(F.lit(_EMPTY_ESCAPE), escaped)).otherwise(escaped)
 
 
 def _unescape(text: Column) -> Column:
