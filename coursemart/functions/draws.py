@@ -12,20 +12,23 @@ from pyspark.sql import functions as F
 from coursemart.functions import ColumnOrName, as_column
 from coursemart.functions.dates import elapsed
 
-# Two ordinals stay related only if all steps of a shuffle treat them alike: once in 2**16.
-_SHUFFLE_STEPS = 16
+_NUMBER_BITS = 20
 
 
 class Draws:
     """The random values of the rows identified by `keys`. Different purposes are independent."""
 
     def __init__(self, seed: int, *keys: ColumnOrName):
-        self._seed = F.lit(seed).cast("long")
+        self._seed = seed
         self._keys = keys
 
+    def with_key(self, key: ColumnOrName) -> Draws:
+        """Draws that also differ by `key`."""
+        return Draws(self._seed, *self._keys, key)
+
     def bits(self, purpose: str) -> Column:
         """64 random bits."""
-        return F.xxhash64(self._seed, F.lit(purpose), *self._keys)
+        return F.xxhash64(F.lit(f"{self._seed}:{purpose}"), *self._keys)
 
     def integer(self, purpose: str, low: Column | int, high: Column | int) -> Column:
         """A uniform bigint from `low` to `high`, both included."""
@@ -40,25 +43,29 @@ class Draws:
         seconds = self.integer(purpose, 0, elapsed(earliest, latest).cast("long"))
         return as_column(earliest) + seconds.cast("interval second")
 
-    def shuffled(self, purpose: str, ordinal: ColumnOrName, population: Column) -> Column:
-        """The number at place `ordinal` of a random order of 1 to `population`.
+    def few_of(self, purpose: str, size: Column, population: Column | int) -> Column:
+        """A uniform set of `size` numbers from 1 to `population`, however large that is.
 
-        Rows with the same keys share the order, so their different ordinals give different numbers,
-        though the order is never built. This is the swap-or-not shuffle of Hoang, Morris and
-        Rogaway (2012): in each step every position has one partner, and the two toss one coin for
-        whether they swap. A random rotation comes first, which makes all numbers equally likely.
+        This is Floyd's algorithm: each step draws from one more number than the last, and takes
+        that newest number if its draw is in the set already.
         """
-        secret = self.bits(purpose)
 
-        def wrapped(bits: Column, offset: Column) -> Column:
-            return F.pmod(F.shiftright(bits, 2) + offset, population)
+        def extended(chosen: Column, newest: Column) -> Column:
+            drawn = self.with_key(newest).integer(purpose, 1, newest)
+            return F.array_append(chosen, F.when(F.array_contains(chosen, drawn), newest).otherwise(drawn))
+
+        steps = F.when(size > 0, F.sequence(population - size + 1, F.lit(population)))
+        return F.aggregate(steps, F.array().cast("array<bigint>"), extended)
+
+    def many_of(self, purpose: str, size: Column, population: Column) -> Column:
+        """A uniform set of `size` numbers from 1 to `population`, which must be below 2**20.
+
+        Each number gets random high bits, so that sorting plain bigints shuffles them.
+        """
 
-        def swap_or_not(position: Column, step: Column) -> Column:
-            partner = wrapped(step, -position)
-            swaps = F.xxhash64(step, F.greatest(position, partner)) < 0
-            return F.when(swaps, partner).otherwise(position)
+        def tagged(number: Column) -> Column:
+            return F.shiftleft(self.with_key(number).bits(purpose), _NUMBER_BITS) + number
 
-        steps = F.array(*(F.xxhash64(secret, F.lit(step)) for step in range(_SHUFFLE_STEPS)))
-        position = F.aggregate(steps, wrapped(secret, as_column(ordinal)), swap_or_not)
-        # Declared as never null, or a join on it would compute it again for a null check.
-        return F.coalesce(position + 1, F.lit(0))
+        shuffled = F.sort_array(F.transform(F.sequence(F.lit(1), population), tagged))
+        first = F.slice(shuffled, 1, size.cast("int"))
+        return F.transform(first, lambda entry: entry.bitwiseAND(2**_NUMBER_BITS - 1).cast("int"))

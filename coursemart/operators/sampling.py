@@ -1,23 +1,20 @@
-"""Repeatable sampling without replacement.
-
-Nothing is paired with all of its candidates. The candidates are numbered, each row computes the
-numbers that it draws, and an equi-join fetches them: the work is as large as the sample.
-"""
+"""Repeatable sampling without replacement. The work is of the order of the sample's size."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions.draws import Draws
-from coursemart.operators.joins import lookup, lookup_totals
-from coursemart.operators.numbering import number_rows, number_within
+from coursemart.operators.joins import lookup_totals
+from coursemart.operators.numbering import number_rows
+from coursemart.session import shuffle_partitions
 
 # A sample up to this size is gathered by a top-k; a larger one takes a distributed sort.
 MAX_TOP_K = 100_000
 
-# The longest array that is built to repeat a row.
-_BLOCK = 10_000
+# The members of a large group are dealt into pages of about this size.
+PAGE_SIZE = 2_000
 
 
 def random_rows(rows: DataFrame, key: str, size: int, seed: int, name: str) -> DataFrame:
@@ -34,73 +31,89 @@ def random_rows(rows: DataFrame, key: str, size: int, seed: int, name: str) -> D
     return numbered.select(*rows.columns, F.col(name).cast("int"))
 
 
-def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
-    """Each row as often as its column `times` says, numbered from 1 in the column `name`.
-
-    The rows are spread over the cluster first, in blocks, because a few can become very many.
-    """
-    times = F.col(times).cast("long")
-    firsts = F.explode(F.sequence(F.lit(1).cast("long"), times, F.lit(_BLOCK)))
-    blocks = rows.where(times > 0).withColumn("_first", firsts)
-    spread = blocks.repartition(_partitions(rows), *blocks.columns)
-    last = F.least(F.col("_first") + (_BLOCK - 1), times)
-    return spread.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first")
-
-
-def _partitions(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
-
-
-def draw_positions(rows: DataFrame, size: str, population: Column, draws: Draws) -> DataFrame:
-    """Each row `size` times, with its `draw_no` and a different `position` in 1 to `population`."""
-    repeated = repeat_rows(rows, size, "draw_no")
-    return repeated.withColumn("position", draws.shuffled("order", "draw_no", population))
-
-
-def pick_one(rows: DataFrame, choices: DataFrame, draws: Draws) -> DataFrame:
-    """`rows` with one uniformly drawn value of `choices`, which is one column of distinct values."""
-    (choice,) = choices.columns
-    numbered = number_rows(choices, [choice], "position")
-    count = numbered.count()
-    if not count:
-        raise ValueError(f"There is no {choice} to pick from.")
-    picked = rows.withColumn("position", draws.integer(choice, 1, count))
-    return picked.join(numbered, "position").drop("position")
-
-
 def pick_several(
     rows: DataFrame, choices: DataFrame, fewest: int, most: int, draws: Draws
 ) -> DataFrame:
-    """Each row with `sample_size` different values of `choices`, one column of distinct values.
+    """Each row with a few different values of `choices`, which is one column of distinct values.
 
-    The size is uniform from `fewest` to `most`, or to the number of choices if that is smaller.
+    Their number, `sample_size`, is uniform from `fewest` to `most`, or to the number of choices if
+    that is smaller. No row meets all choices: it draws positions, and a join fetches them.
     """
-    numbered = number_rows(choices, choices.columns, "position")
+    (choice,) = choices.columns
+    numbered = number_rows(choices, [choice], "_position")
     count = numbered.count()
-    size = draws.integer("size", min(fewest, count), min(most, count))
-    sized = rows.withColumn("sample_size", size)
-    drawn = draw_positions(sized, "sample_size", F.lit(max(count, 1)), draws)
-    return drawn.join(numbered, "position").drop("position", "draw_no")
+    sized = rows.withColumn("sample_size", draws.integer("size", min(fewest, count), min(most, count)))
+    positions = draws.few_of(choice, F.col("sample_size"), count)
+    drawn = sized.withColumn("_position", F.explode(positions))
+    return drawn.join(numbered, "_position").drop("_position")
 
 
-def share_size(population: Column, min_share: float, draws: Draws) -> Column:
-    """A uniform size from `min_share` of `population` (rounded down, at least 1) to all of it."""
-    return draws.integer("size", F.greatest(F.floor(population * min_share), F.lit(1)), population)
+def pick_one(rows: DataFrame, choices: DataFrame, draws: Draws) -> DataFrame:
+    """`rows` with one uniformly drawn value of `choices`; no rows if there is none to draw."""
+    return pick_several(rows, choices, 1, 1, draws).drop("sample_size")
 
 
-def pick_share(
-    rows: DataFrame, members: DataFrame, group: str, member: str, min_share: float, draws: Draws
+def with_share_size(
+    rows: DataFrame, members: DataFrame, group: str, min_share: float, draws: Draws
 ) -> DataFrame:
-    """Each row with `sample_size` different members of its group, which has `population` of them.
+    """`rows` with the `population` of their group, if it has members, and a `sample_size`.
 
-    A row whose group has no members is left out.
+    The size is uniform from `min_share` of the population, rounded down but at least 1, to all.
     """
-    numbered = number_within(members.select(group, member), [group], [member], "position")
-    populations = numbered.groupBy(group).agg(F.count("*").alias("population"))
     population = F.col("population")
-    sized = lookup_totals(rows, populations, group)
-    sized = sized.withColumn("sample_size", share_size(population, min_share, draws))
-    drawn = draw_positions(sized, "sample_size", population, draws)
-    return lookup(drawn, numbered, [group, "position"]).drop("position", "draw_no")
+    fewest = F.greatest(F.floor(population * min_share), F.lit(1))
+    sized = lookup_totals(rows, _populations(members, group), group)
+    return sized.withColumn("sample_size", draws.integer("size", fewest, population))
+
+
+def pick_members(rows: DataFrame, members: DataFrame, group: str, draws: Draws) -> DataFrame:
+    """Each row with `sample_size` different `members` of its group, numbered by `draw_no` from 1.
+
+    This suits samples that are a large share of their group. Each page of the group gets its part
+    of the size, rounded from a random offset so that all members are equally likely, and draws
+    that many of its members on its own. The drawn rows are never shuffled.
+    """
+    size, population, page_end = F.col("sample_size"), F.col("_population"), F.col("_page_end")
+    offset = draws.integer("rounding", 0, population - 1)
+
+    def drawn_among_first(count: Column) -> Column:
+        return F.call_function("div", count * size + offset, population)
+
+    before = drawn_among_first(page_end - F.col("_page_size"))
+    paged = rows.join(_pages(members, group).hint("rebalance"), group)
+    paged = paged.withColumns({"_before": before, "_count": drawn_among_first(page_end) - before})
+
+    # Every row here becomes many, so they are spread evenly however little room they take.
+    on_page = draws.with_key(page_end)
+    spread = paged.where(F.col("_count") > 0).repartition(
+        shuffle_partitions(rows.sparkSession), on_page.bits("task")
+    )
+    places = on_page.many_of("members", F.col("_count"), F.col("_page_size"))
+    drawn = spread.withColumn("_places", places).select("*", F.posexplode_outer("_places"))
+    return drawn.select(
+        *rows.columns,
+        *(F.get(name, F.col("col") - 1).alias(name) for name in members.drop(group).columns),
+        (F.col("_before") + F.col("pos") + 1).alias("draw_no"),
+    )
+
+
+def _populations(members: DataFrame, group: str) -> DataFrame:
+    return members.groupBy(group).agg(F.count("*").alias("population"))
+
+
+def _pages(members: DataFrame, group: str) -> DataFrame:
+    """One row per page of a group, with each column of its members as a list, in a fixed order."""
+    columns = members.drop(group).columns
+    page = F.pmod(F.xxhash64(*columns), F.ceil(F.col("population") / PAGE_SIZE)).alias("page")
+    dealt = lookup_totals(members, _populations(members, group), group)
+    pages = dealt.groupBy(group, "population", page).agg(
+        F.sort_array(F.collect_list(F.struct(*columns))).alias("members")
+    )
+    page_size = F.size("members")
+    return pages.select(
+        group,
+        *(f"members.{name}" for name in columns),
+        F.col("population").alias("_population"),
+        page_size.alias("_page_size"),
+        F.sum(page_size).over(Window.partitionBy(group).orderBy("page")).alias("_page_end"),
+    )

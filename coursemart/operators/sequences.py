@@ -1,9 +1,9 @@
 """What happens in time order within a group: sessions, and steps from one row to the next.
 
-A window per group would sort all rows of a hot group, such as a shared guest account, in one
-task. Here the rows are only ever sorted within a short slot of time, and a second, small window
-over one summary per slot carries what is needed from slot to slot. A group has no more slots than
-the calendar does, however many rows it has.
+A window per group sorts all of a group's rows in one task. So each operator has a `*_by_slots`
+twin for hot groups, such as a shared guest account. That sorts rows only within a short slot of
+time, and a second window over one summary per slot carries what is needed from slot to slot. A
+group has no more slots than the calendar does, however many rows it has.
 """
 
 from __future__ import annotations
@@ -11,14 +11,31 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coursemart.functions.dates import elapsed, time_slot
+from coursemart.operators.frames import union_all
 
+# The rows of one instant are cut further, into ranges of 2**20 values of their tie-breaking id.
+TIE_BITS = 20
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+def _latest_before(end: str, window: WindowSpec) -> Column:
+    return F.max(end).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _numbered(spans: DataFrame, key: str, start: str, end: str, gap: dt.timedelta) -> DataFrame:
+    """`spans` with their `session_no` and `_busy_until`, the latest end of all earlier spans."""
+    in_order = Window.partitionBy(key).orderBy(start)
+    spans = spans.withColumn("_busy_until", _latest_before(end, in_order))
+    opens = F.coalesce(F.col(start) > F.col("_busy_until") + F.lit(gap), F.lit(True))
+    return spans.withColumn("session_no", F.count_if(opens).over(in_order).cast("int"))
+
+
+def _with_covers(spans: DataFrame, start: str, end: str) -> DataFrame:
+    free_from = F.least(F.greatest(start, "_busy_until"), F.col(end))
+    return spans.withColumn("covers", elapsed(free_from, end)).drop("_busy_until")
 
 
 def sessionize(spans: DataFrame, key: str, start: str, end: str, gap: dt.timedelta) -> DataFrame:
@@ -26,53 +43,53 @@ def sessionize(spans: DataFrame, key: str, start: str, end: str, gap: dt.timedel
 
     A span, which must not end before it starts, opens a session if it starts more than `gap` after
     the latest end of all earlier spans. `covers` adds up to the time covered by at least one span.
-
-    Slots are no wider than `gap`, so only the first span of a slot can open a session.
     """
-    if gap < dt.timedelta(seconds=1):
-        raise ValueError("The gap between sessions must be at least one second.")
+    return _with_covers(_numbered(spans, key, start, end, gap), start, end)
+
+
+def sessionize_by_slots(
+    spans: DataFrame, key: str, start: str, end: str, gap: dt.timedelta
+) -> DataFrame:
+    """`sessionize` for hot keys. A slot is no wider than `gap`, so it lies within one session."""
     slotted = spans.withColumn("_slot", time_slot(start, gap))
     slots = slotted.groupBy(key, "_slot").agg(F.min(start).alias(start), F.max(end).alias(end))
+    slotted = slotted.join(_numbered(slots, key, start, end, gap).drop(start, end), [key, "_slot"])
+    in_slot = Window.partitionBy(key, "_slot").orderBy(start)
+    busy_until = F.greatest("_busy_until", _latest_before(end, in_slot))
+    return _with_covers(slotted.withColumn("_busy_until", busy_until).drop("_slot"), start, end)
 
-    by_slot = Window.partitionBy(key).orderBy("_slot")
-    slots = slots.withColumn("_carried_end", F.max(end).over(_before(by_slot)))
-    opens = F.coalesce(elapsed("_carried_end", start) > F.lit(gap), F.lit(True))
-    session_no = F.count_if(opens).over(by_slot).cast("int").alias("session_no")
-    slots = slots.select(key, "_slot", "_carried_end", session_no)
-
-    in_slot = Window.partitionBy(key, "_slot").orderBy(start, end)
-    covered_until = F.greatest(F.col(start), F.max(end).over(_before(in_slot)), "_carried_end")
-    covers = elapsed(F.least(covered_until, F.col(end)), end)
-    numbered = slotted.join(slots, [key, "_slot"])
-    return numbered.select(*spans.columns, "session_no", covers.alias("covers"))
-
-
-def changes(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    tie_break: str,
-    value: str,
-    slot: dt.timedelta = dt.timedelta(hours=1),
-) -> DataFrame:
+
+def changes(rows: DataFrame, keys: Sequence[str], time: str, tie_id: str, value: str) -> DataFrame:
     """One row of `keys`, `previous` and `current` wherever `value` differs from the row before."""
-    slotted = rows.select(*keys, time, tie_break, value, time_slot(time, slot).alias("_slot"))
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time, tie_break)
-    steps = slotted.select(
-        *keys,
-        "_slot",
-        F.lag(value).over(in_slot).alias("previous"),
-        F.col(value).alias("current"),
-        F.lead(value).over(in_slot).alias("_next"),
-    )
+    previous = F.lag(value).over(Window.partitionBy(*keys).orderBy(time, tie_id))
+    steps = rows.select(*keys, previous.alias("previous"), F.col(value).alias("current"))
+    return steps.where(F.col("previous") != F.col("current"))
 
-    slots = steps.groupBy(*keys, "_slot").agg(
-        F.max(F.when(F.col("previous").isNull(), F.col("current"))).alias("current"),
-        F.max(F.when(F.col("_next").isNull(), F.col("current"))).alias("_last"),
-    )
-    by_slot = Window.partitionBy(*keys).orderBy("_slot")
-    across_slots = slots.withColumn("previous", F.lag("_last").over(by_slot))
 
-    columns = [*keys, "previous", "current"]
-    both = steps.select(columns).unionByName(across_slots.select(columns))
-    return both.where(F.col("previous") != F.col("current"))
+def changes_by_slots(
+    rows: DataFrame, keys: Sequence[str], time: str, tie_id: str, value: str
+) -> DataFrame:
+    """`changes` for hot groups.
+
+    Each row starts as a run with a `first` and a `last` value. Neighbouring runs are compared and
+    then merged, within ever wider slots: a range of ties, an hour, and at last the whole group.
+    """
+    runs = rows.select(
+        *keys,
+        time_slot(time, dt.timedelta(hours=1)).alias("_hour"),
+        time,
+        F.shiftright(tie_id, TIE_BITS).alias("_ties"),
+        tie_id,
+        F.col(value).alias("first"),
+        F.col(value).alias("last"),
+    )
+    levels = [(["_hour", time, "_ties"], [tie_id]), (["_hour"], [time, "_ties"]), ([], ["_hour"])]
+    steps = []
+    for slot, order in levels:
+        previous = F.lag("last").over(Window.partitionBy(*keys, *slot).orderBy(*order))
+        steps.append(runs.select(*keys, previous.alias("previous"), F.col("first").alias("current")))
+        runs = runs.groupBy(*keys, *slot).agg(
+            F.min_by("first", F.struct(*order)).alias("first"),
+            F.max_by("last", F.struct(*order)).alias("last"),
+        )
+    return union_all(steps).where(F.col("previous") != F.col("current"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.operators.joins import lookup
+from coursemart.schema import SCORED_TYPE
 from coursemart.sources.warehouse import Warehouse
 
 # Teaching order. The order columns have gaps and ties, which the ids break.
@@ -32,6 +33,13 @@ def type_names(warehouse: Warehouse) -> DataFrame:
     return warehouse.element_types.select(F.col("type_id").alias("element_type_id"), "type_name")
 
 
+def placed_elements(warehouse: Warehouse) -> DataFrame:
+    """What a fact row takes from the catalog for each element, and whether that is `scored`."""
+    elements = element_paths(warehouse).join(type_names(warehouse), "element_type_id", "left")
+    scored = (F.col("type_name") == SCORED_TYPE).alias("scored")
+    return elements.select("element_id", "lesson_id", "module_id", "course_id", "is_required", scored)
+
+
 def typed_elements(warehouse: Warehouse, how: str = "inner") -> DataFrame:
     """The elements with their `type_name`."""
     return warehouse.elements.join(type_names(warehouse), "element_type_id", how)

@@ -43,7 +43,8 @@ def daily_activity(
     days = id_sets(attempts, ["day"], "student_id", F.count("*").alias("attempts"))
 
     same_day = F.col("days_later") == 0
-    handed_on = days.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))))
+    days_later = F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1)))
+    handed_on = days.repartition("word").withColumn("days_later", days_later)
     weeks = handed_on.groupBy(F.date_add("day", "days_later").alias("full_date"), "word").agg(
         F.sum(F.when(same_day, F.col("attempts"))).alias("attempts"),
         F.bit_or(F.when(same_day, F.col("bits"))).alias("day_bits"),

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions.bitsets import count_bits
 from coursemart.functions.dates import exact_seconds
+from coursemart.operators import sequences
 from coursemart.operators.groups import id_sets
 from coursemart.operators.joins import lookup
 from coursemart.operators.numbering import number_within, running_totals
-from coursemart.operators.sequences import changes, sessionize
+from coursemart.operators.skew import by_group_size
 from coursemart.plans.catalog.lookups import LESSON_ORDER, lesson_paths
 from coursemart.schema import ENROLLMENT_KEY
 from coursemart.sources.scratch import materialize
@@ -46,8 +47,13 @@ def lesson_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 def lesson_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """The moves that students make from one lesson of a course to another, and their shares."""
-    attempts = open_warehouse(spark, source).progress
-    moves = changes(attempts, ENROLLMENT_KEY, "start_time", "progress_id", "lesson_id")
+    steps = (ENROLLMENT_KEY, "start_time", "progress_id", "lesson_id")
+    moves = by_group_size(
+        open_warehouse(spark, source).progress,
+        ENROLLMENT_KEY,
+        ordinary=lambda attempts: sequences.changes(attempts, *steps),
+        hot=lambda attempts: sequences.changes_by_slots(attempts, *steps),
+    )
     moves = moves.withColumnsRenamed({"previous": "from_lesson_id", "current": "to_lesson_id"})
     route = ["course_id", "from_lesson_id", "to_lesson_id"]
     movers = id_sets(moves, route, "student_id", F.count("*").alias("moves"))
@@ -62,19 +68,30 @@ def study_sessions(spark: SparkSession, source: Source, gap_minutes: int = 30) -
     """Each student's sittings, with the time studied in them; overlapping attempts count once.
 
     A sitting ends after a break of more than `gap_minutes`. An attempt without a proper end takes
-    no time. Attempts at one element with the same start are merged before anything is sorted.
+    no time.
     """
-    attempts = open_warehouse(spark, source).progress
-    spans = attempts.groupBy("student_id", "start_time", "element_id").agg(
-        F.max(F.greatest("start_time", "end_time")).alias("end_time"),
-        F.count("*").alias("attempts"),
-    )
-    gap = dt.timedelta(minutes=gap_minutes)
-    spans = sessionize(spans, "student_id", "start_time", "end_time", gap)
+    if gap_minutes < 1:
+        raise ValueError("The break between two sittings must be at least one minute.")
+    timeline = ("student_id", "start_time", "end_time", dt.timedelta(minutes=gap_minutes))
+
+    def ordinary(attempts: DataFrame) -> DataFrame:
+        return _sessions(sequences.sessionize(attempts, *timeline), F.count("*"))
+
+    def hot(attempts: DataFrame) -> DataFrame:
+        repeats = attempts.groupBy("student_id", "start_time", "element_id")
+        spans = repeats.agg(F.max("end_time").alias("end_time"), F.count("*").alias("attempts"))
+        return _sessions(sequences.sessionize_by_slots(spans, *timeline), F.sum("attempts"))
+
+    end_time = F.greatest("start_time", "end_time")
+    attempts = open_warehouse(spark, source).progress.withColumn("end_time", end_time)
+    return by_group_size(attempts, ["student_id"], ordinary, hot)
+
+
+def _sessions(spans: DataFrame, attempt_count: Column) -> DataFrame:
     return spans.groupBy("student_id", "session_no").agg(
         F.min("start_time").alias("session_start"),
         F.max("end_time").alias("session_end"),
-        F.sum("attempts").alias("attempts"),
+        attempt_count.alias("attempts"),
         F.count_distinct("element_id").alias("elements"),
         exact_seconds(F.sum("covers")).alias("active_seconds"),
     )

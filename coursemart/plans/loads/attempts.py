@@ -15,7 +15,7 @@ from coursemart.operators.constraints import row_faults
 from coursemart.operators.frames import first_that_applies
 from coursemart.operators.joins import flag_known, lookup, lookup_totals
 from coursemart.operators.keys import with_new_ids
-from coursemart.plans.catalog.lookups import element_paths, type_names
+from coursemart.plans.catalog.lookups import placed_elements
 from coursemart.plans.loads.ledger import (
     LOADED,
     LOADED_ATTEMPTS,
@@ -23,7 +23,7 @@ from coursemart.plans.loads.ledger import (
     is_loaded,
     unjudged,
 )
-from coursemart.schema import ATTEMPT_FEED, INT, PROGRESS, SCORED_TYPE, SENT_ATTEMPTS
+from coursemart.schema import ATTEMPT_FEED, INT, PROGRESS, SENT_ATTEMPTS
 from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Source, Warehouse, open_store, open_warehouse
@@ -41,12 +41,9 @@ def judge_attempts(uploads: DataFrame, known: Warehouse) -> DataFrame:
     The catalog supplies lesson, module, course and `is_required`. Only a test keeps its score, so
     only a test can have a bad one. No enrollment is needed.
     """
-    elements = element_paths(known).join(type_names(known), "element_type_id", "left")
-    scored = (F.col("type_name") == SCORED_TYPE).alias("scored")
-    catalog = elements.select("element_id", "lesson_id", "module_id", "course_id", "is_required", scored)
     attempts = uploads.withColumnRenamed("score", "score_text")
     attempts = flag_known(attempts, known.students, "student_id", "known_student")
-    attempts = lookup(attempts, catalog, "element_id", "left").withColumns(
+    attempts = lookup(attempts, placed_elements(known), "element_id", "left").withColumns(
         {
             "duration_seconds": whole_seconds(elapsed("start_time", "end_time")).try_cast(INT),
             "score": F.when(F.col("scored"), parse_score("score_text")),

@@ -17,7 +17,8 @@ from coursemart.operators.joins import lookup
 from coursemart.plans.catalog.lookups import named_lessons, type_names, with_topic_id
 from coursemart.sources.warehouse import Source, open_warehouse
 
-CUBE_DIMENSIONS = ["start_year", "difficulty_level", "topic_id", "element_type_id"]
+# The dimensions of the cube, and what each adds to `rolled_up` where it is left out.
+CUBE_DIMENSIONS = {"start_year": 8, "difficulty_level": 4, "topic_id": 2, "element_type_id": 1}
 
 
 def _groups() -> dict[str, Column]:
@@ -113,16 +114,17 @@ def monthly_hadoop_progress(spark: SparkSession, source: Source, year: int = 202
 def progress_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Progress for every combination of year, difficulty, topic and type, with all subtotals.
 
-    `rolled_up` adds 8, 4, 2 and 1 for the dimensions left out, which tells a subtotal from the
-    group of unrated elements. The fact table is reduced to the finest cells first, with students
-    as mergeable sets, so the 16 groupings multiply those cells and still count students exactly.
+    `rolled_up` names the dimensions left out, which tells a subtotal from the group of unrated
+    elements. The fact table is reduced to the finest cells first, with students as mergeable sets,
+    so they are counted exactly. Unlike with `cube`, the 16 copies of a cell are merged in the task
+    that makes them, because all sets of one word, at most one per cell, are brought together first.
     """
     warehouse = open_warehouse(spark, source)
     elements = warehouse.elements.select("element_id", "difficulty_level", "element_type_id")
     attempts = with_topic_id(warehouse.progress.join(elements, "element_id"), warehouse)
     attempts = attempts.withColumn("start_year", F.year("start_time"))
     partial = _chosen(_measures(), ["attempts", "completed", "total_seconds", "max_duration"])
-    cells = id_sets(attempts, CUBE_DIMENSIONS, "student_id", *partial)
+    cells = id_sets(attempts, list(CUBE_DIMENSIONS), "student_id", *partial)
 
     attempt_count = F.sum("attempts").alias("attempts")
     others = [
@@ -130,15 +132,14 @@ def progress_cube(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("total_seconds").alias("total_seconds"),
         F.max("max_duration").alias("max_duration"),
     ]
-    subsets = [
-        ["word", *(name for bit, name in enumerate(CUBE_DIMENSIONS) if subset >> bit & 1)]
-        for subset in range(2 ** len(CUBE_DIMENSIONS))
-    ]
-    subtotals = cells.groupingSets(subsets, "word", *CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.bit_or("bits").alias("bits"),
-        attempt_count,
-        *others,
+    rolled_up = F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values()))))
+    unless_left_out = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in CUBE_DIMENSIONS.items()
+    }
+    copies = cells.repartition("word").withColumn("rolled_up", rolled_up).withColumns(unless_left_out)
+    subtotals = copies.groupBy("word", "rolled_up", *CUBE_DIMENSIONS).agg(
+        F.bit_or("bits").alias("bits"), attempt_count, *others
     )
     return subtotals.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
         attempt_count, count_bits("bits").alias("students"), *others

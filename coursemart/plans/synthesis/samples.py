@@ -35,13 +35,10 @@ def sample_share_per_group(
 ) -> DataFrame:
     """For every enrollment, from `min_share` to all of its course's elements, picked at random."""
     warehouse = open_warehouse(spark, source)
-    picks = sampling.pick_share(
-        warehouse.registrations.select("registration_id", "course_id"),
-        element_paths(warehouse),
-        group="course_id",
-        member="element_id",
-        min_share=min_share,
-        draws=Draws(seed, "registration_id"),
-    )
+    draws = Draws(seed, "registration_id")
+    elements = element_paths(warehouse).select("course_id", "element_id")
+    enrollments = warehouse.registrations.select("registration_id", "course_id")
+    sized = sampling.with_share_size(enrollments, elements, "course_id", min_share, draws)
+    picks = sampling.pick_members(sized, elements, "course_id", draws)
     element_count = F.col("population").alias("element_count")
     return picks.select("registration_id", "element_id", "course_id", element_count, "sample_size")

@@ -16,9 +16,8 @@ from coursemart.functions.dates import elapsed, timestamp
 from coursemart.functions.draws import Draws
 from coursemart.operators import sampling
 from coursemart.operators.constraints import conform
-from coursemart.operators.joins import lookup
-from coursemart.operators.numbering import number_rows
-from coursemart.plans.catalog.lookups import element_paths, type_names
+from coursemart.operators.numbering import number_rows, running_totals
+from coursemart.plans.catalog.lookups import placed_elements
 from coursemart.plans.loads.people import is_unfinished
 from coursemart.sources.warehouse import Warehouse
 
@@ -72,9 +71,9 @@ def expand_children(
     parents: DataFrame, parent_key: str, key: str, order: str, bounds: tuple[int, int], seed: int
 ) -> DataFrame:
     """A random number of children for each parent, with ids from 1 and an `order` from 1 in it."""
-    count = Draws(seed, parent_key).integer(order, *bounds).alias("children")
-    children = sampling.repeat_rows(parents.select(parent_key, count), "children", order)
-    children = children.select(parent_key, F.col(order).cast("int"))
+    count = Draws(seed, parent_key).integer(order, *bounds).cast("int")
+    orders = F.when(count > 0, F.sequence(F.lit(1), count))
+    children = parents.select(parent_key, F.explode(orders).alias(order))
     return number_rows(children, [parent_key, order], key)
 
 
@@ -137,29 +136,28 @@ def registrations(
     return conform(rows, schema.REGISTRATIONS)
 
 
+def _attempted_elements(warehouse: Warehouse, seed: int) -> DataFrame:
+    """Half to all of each enrollment's elements, with ids from a block that the enrollment owns."""
+    elements = placed_elements(warehouse)
+    draws = Draws(seed, "registration_id")
+    enrollments = warehouse.registrations.drop("completion_date", "is_active")
+    sized = sampling.with_share_size(enrollments, elements, "course_id", MIN_ATTEMPTED_SHARE, draws)
+    blocks = running_totals(sized, ["registration_id"], {"last_id": F.col("sample_size")})
+    picks = sampling.pick_members(blocks, elements, "course_id", draws)
+    return picks.withColumn("progress_id", F.col("last_id") - F.col("sample_size") + F.col("draw_no"))
+
+
 def attempts(warehouse: Warehouse, now: dt.date, seed: int) -> DataFrame:
-    """Completed attempts at half to all of each enrollment's elements; only tests get a score."""
-    catalog = element_paths(warehouse).join(type_names(warehouse), "element_type_id")
-    picks = sampling.pick_share(
-        warehouse.registrations.drop("completion_date", "is_active"),
-        catalog,
-        group="course_id",
-        member="element_id",
-        min_share=MIN_ATTEMPTED_SHARE,
-        draws=Draws(seed, "registration_id"),
-    )
-    picks = picks.drop("population", "sample_size")
-    picks = number_rows(picks, ["registration_id", "element_id"], "progress_id")
-    details = catalog.select("element_id", "lesson_id", "module_id", "is_required", "type_name")
+    """Completed attempts between each enrollment and now. Only tests get a score."""
     draws = Draws(seed, "progress_id")
     lowest, highest = schema.SCORE_SCALE
     score = (draws.integer("score", lowest * 100, highest * 100) / 100).cast(schema.SCORE)
     rows = (
-        lookup(picks, details, "element_id")
+        _attempted_elements(warehouse, seed)
         .withColumn("start_time", draws.moment("start", "registration_date", timestamp(now)))
         .withColumn("end_time", draws.moment("end", "start_time", timestamp(now)))
         .withColumn("duration_seconds", elapsed("start_time", "end_time").cast("int"))
-        .withColumn("score", F.when(F.col("type_name") == schema.SCORED_TYPE, score))
+        .withColumn("score", F.when(F.col("scored"), score))
         .withColumn("is_completed", F.lit(True))
     )
     return conform(rows, schema.PROGRESS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.schema import Table
-from coursemart.session import default_settings
+from coursemart.session import default_settings, shuffle_partitions
 from coursemart.sources.editions import current_edition, publish
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Warehouse
@@ -88,6 +88,6 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit_batch)
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, {**STATE_SETTINGS, **one_per_core}):
+    state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    with default_settings(spark, STATE_SETTINGS | state_partitions):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")

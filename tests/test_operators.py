@@ -10,14 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemart import schema
-from coursemart.operators import constraints, groups, joins
+from coursemart.operators import constraints, groups, joins, sequences
 from coursemart.operators.effects import item_effects
 from coursemart.operators.frames import literal_frame
 from coursemart.operators.hierarchy import ancestors
 from coursemart.operators.keys import new_rows
 from coursemart.operators.numbering import number_rows, running_totals
 from coursemart.operators.overlap import shared_groups
-from coursemart.operators.sequences import changes, sessionize
 from coursemart.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, at, final_plan, rows, settings
 
@@ -155,7 +154,8 @@ def test_ancestors_of_a_deep_chain_that_ends_in_a_loop(spark):
     assert rows(ancestors(nodes, "id", "parent")) == sorted(expected)
 
 
-def test_sessions_match_a_walk_over_the_minutes(spark, rng):
+@pytest.mark.parametrize("sessionize", [sequences.sessionize, sequences.sessionize_by_slots])
+def test_sessions_match_a_walk_over_the_minutes(spark, rng, sessionize):
     origin, minute = at("2022-03-12"), dt.timedelta(minutes=1)
     starts = [(skewed_key(rng), rng.randrange(0, 6000, 5)) for _ in range(600)]
     spans = [(key, start, start + rng.choice([0, 0, 5, 10, 25, 200])) for key, start in starts]
@@ -175,7 +175,9 @@ def test_sessions_match_a_walk_over_the_minutes(spark, rng):
     assert rows(sessions.groupBy("key", "session_no").agg(F.sum("covers"))) == expected
 
 
-def test_changes_are_found_within_and_across_slots_and_ties(spark, rng):
+@pytest.mark.parametrize("changes", [sequences.changes, sequences.changes_by_slots])
+def test_changes_are_found_within_and_across_slots_and_ties(spark, rng, monkeypatch, changes):
+    monkeypatch.setattr(sequences, "TIE_BITS", 4)
     moments = [at("2022-01-01") + dt.timedelta(minutes=rng.choice([0, n])) for n in range(900)]
     given = [(skewed_key(rng), moment, n, rng.randint(1, 3)) for n, moment in enumerate(moments)]
     expected = [

@@ -3,6 +3,7 @@
 import pytest
 
 from coursemart.jobs import all_jobs
+from coursemart.operators import skew
 from coursemart.plain_sql import statements
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
@@ -15,7 +16,8 @@ def test_on_regular_exports(spark, medium, name):
     assert_matches_sql(JOBS[name](spark, medium), medium, SQL[name])
 
 
-def test_on_damaged_exports_without_broadcasts(spark, damaged, name):
+def test_on_damaged_exports_as_if_they_were_large(spark, damaged, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 30)
     with settings(spark, AS_IF_LARGE):
         assert_matches_sql(JOBS[name](spark, damaged), damaged, SQL[name])
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,20 +67,25 @@ def test_a_large_sample_is_drawn_like_a_small_one(spark, small, monkeypatch, siz
     assert rows(samples.random_rows(spark, small, size)) == by_top_k
 
 
-def test_every_ordered_draw_is_equally_likely(spark):
-    owners = spark.range(30_000).withColumn("size", F.lit(3))
-    drawn = sampling.draw_positions(owners, "size", F.lit(5), Draws(1, "id"))
-    hands = defaultdict(tuple)
-    for owner, _, position in rows(drawn, "id", "draw_no", "position"):
-        hands[owner] += (position,)
-    assert_uniform(hands.values(), 5 * 4 * 3)
-
-
-def test_a_whole_population_is_drawn_once_even_across_blocks(spark):
-    owners = literal_frame(spark, [(0,), (1,), (2,), (25_001,)], "size long")
-    drawn = sampling.draw_positions(owners, "size", F.col("size"), Draws(1, "size"))
-    expected = [(size, position) for size in (1, 2, 25_001) for position in range(1, size + 1)]
-    assert rows(drawn, "size", "position") == expected
+@pytest.mark.parametrize("method", ["few_of", "many_of"])
+def test_every_subset_is_equally_likely(spark, method):
+    drawn = getattr(Draws(1, "id"), method)("hand", F.lit(3), F.lit(6))
+    hands = values(spark.range(20_000).select(F.sort_array(drawn).alias("hand")), "hand")
+    assert set(map(tuple, hands)) == set(combinations(range(1, 7), 3))
+    assert_uniform(map(tuple, hands), 20)
+
+
+@pytest.mark.parametrize("size", [1, 17, 40])
+def test_members_are_equally_likely_across_pages(spark, monkeypatch, size):
+    monkeypatch.setattr(sampling, "PAGE_SIZE", 6)
+    owners = spark.range(2000).withColumns({"club": F.lit(1), "sample_size": F.lit(size)})
+    members = literal_frame(spark, [(1, n) for n in range(40)], "club int, member int")
+    picks = sampling.pick_members(owners, members, "club", Draws(1, "id"))
+    numbered = [(owner, draw) for owner in range(2000) for draw in range(1, size + 1)]
+    assert rows(picks.dropDuplicates(["id", "member"]), "id", "draw_no") == numbered
+    counts = Counter(values(picks, "member"))
+    for member in range(40):
+        assert_about(counts[member], 2000, size / 40)
 
 
 def test_students_draw_one_to_three_uniform_courses(spark, medium):
