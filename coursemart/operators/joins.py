@@ -50,6 +50,15 @@ def lookup_totals(rows: DataFrame, totals: DataFrame, keys: Keys, how: str = "in
     return rows.join(side, keys, how)
 
 
+def splittable(joined: DataFrame) -> DataFrame:
+    """The result of a join that is about to be grouped by its own keys.
+
+    Spark would keep each key in one task to save the grouping its shuffle, and so never split a
+    hot one. Rebalancing in between leaves the join free to be split.
+    """
+    return joined.hint("rebalance")
+
+
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """`rows` with a `flag` that says whether `table`, which is unique in `key`, has their key."""
     known = table.select(key, F.lit(True).alias(flag))

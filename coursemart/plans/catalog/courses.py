@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.operators.groups import latest
-from coursemart.operators.joins import flag_known
+from coursemart.operators.joins import flag_known, splittable
 from coursemart.operators.numbering import number_within
 from coursemart.plans.catalog.lookups import ELEMENT_ORDER, element_paths, lessons_on
 from coursemart.sources.warehouse import Source, open_warehouse
@@ -71,7 +71,7 @@ def distinct_courses(
     lessons = lessons_on(warehouse, F.col("topic_name") == topic_name)
     hard = warehouse.elements.where(F.col("difficulty_level") > difficulty_above)
     hard = hard.join(lessons, "lesson_id", "left_semi").select("element_id", "difficulty_level")
-    attempts = warehouse.progress.join(hard, "element_id").select(
+    attempts = splittable(warehouse.progress.join(hard, "element_id")).select(
         "element_id",
         "difficulty_level",
         "course_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.dates import elapsed
 from coursemart.functions.scores import on_scale
 from coursemart.operators.frames import broken_rules
-from coursemart.operators.joins import flag_known, lookup
+from coursemart.operators.joins import flag_known, lookup, splittable
 from coursemart.plans.catalog.lookups import elements_of_type
 from coursemart.plans.loads.people import is_unfinished
 from coursemart.schema import ENROLLMENT_KEY, SCORED_TYPE
@@ -69,7 +69,7 @@ def unenrolled_activity(spark: SparkSession, source: Source) -> DataFrame:
     """The activity that the standing reports drop because the student never joined the course."""
     warehouse = open_warehouse(spark, source)
     stray = warehouse.progress.join(warehouse.registrations, ENROLLMENT_KEY, "left_anti")
-    return stray.groupBy(ENROLLMENT_KEY).agg(
+    return splittable(stray).groupBy(ENROLLMENT_KEY).agg(
         F.count("*").alias("attempts"),
         F.count_distinct("element_id").alias("elements"),
         F.min("start_time").alias("first_start"),

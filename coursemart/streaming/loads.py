@@ -55,7 +55,7 @@ def stream_load_attempts(
 def _winning_registrations(valid: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The records that add an enrollment, with a new id, or that precede the one behind it."""
     firsts = earliest(valid, ENROLLMENT_KEY, ["feed_id"])
-    current = enrollments.join(valid, ENROLLMENT_KEY, "left_semi").select(
+    current = enrollments.join(firsts, ENROLLMENT_KEY, "left_semi").select(
         *ENROLLMENT_KEY,
         F.col("registration_id").alias("current_id"),
         F.col("feed_id").alias("current_feed_id"),
