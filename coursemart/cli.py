@@ -28,6 +28,7 @@ def _database(settings_file: str) -> Database:
 
 
 _OPTION_KINDS = {
+    bool: {"action": "store_true"},
     dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     dt.datetime: {"type": dt.datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     Sequence: {"nargs": "+"},

@@ -34,9 +34,13 @@ class Draws:
         """A uniform bigint from `low` to `high`, both included."""
         return F.pmod(self.bits(purpose), F.lit(high - low + 1)) + low
 
+    def fraction(self, purpose: str) -> Column:
+        """A uniform double from 0 up to, but not including, 1."""
+        return F.shiftrightunsigned(self.bits(purpose), 11) * 2.0**-53
+
     def chance(self, purpose: str, probability: float) -> Column:
         """True with the given probability."""
-        return F.shiftrightunsigned(self.bits(purpose), 11) < probability * 2**53
+        return self.fraction(purpose) < probability
 
     def moment(self, purpose: str, earliest: ColumnOrName, latest: ColumnOrName) -> Column:
         """A uniform timestamp from `earliest` to `latest`, in steps of one second."""

@@ -7,32 +7,24 @@ shape in which adaptive execution can split the partitions of hot keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.sources import files
-
-# A table in more files than this counts as large without asking for their sizes.
-_MAX_FILES_CHECKED = 64
-
 Keys = str | Sequence[str]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all files behind `table` are together within the session's broadcast threshold.
+    """Whether all inputs of `table` are together within the session's broadcast threshold.
 
     Spark sizes a join as the product of its sides, so it takes even a tiny join of dimensions for
-    huge and starts to shuffle the fact table before it finds out. For filters, aggregates and
-    many-to-one joins, the sum of the inputs is the bound that holds.
+    huge and starts to shuffle the fact table before it finds out. Filters, aggregates and
+    many-to-one joins have no more rows than their inputs, so here the inputs' sizes are added up.
+    An input of unknown size, such as a database table, counts as huge.
     """
-    spark = table.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    locations = table.inputFiles() if threshold > 0 else []
-    if not 0 < len(locations) <= _MAX_FILES_CHECKED:
-        return False
-    return sum(files.size(spark, unquote(location)) for location in locations) <= threshold
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size())) <= threshold
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,14 @@ PAGE_SIZE = 2_000
 
 
 def random_rows(rows: DataFrame, key: str, size: int, seed: int, name: str) -> DataFrame:
-    """`size` rows drawn uniformly, or all if there are fewer, numbered in random order from 1."""
-    drawn = rows.select(Draws(seed, key).bits("row").alias("_draw"), "*")
+    """`size` rows drawn uniformly, or all if there are fewer, numbered in random order from 1.
+
+    They are the rows with the lowest draws for their unique `key`. Draws far too high to be among
+    them are dropped in the scan, or each of a million tasks would send in its own top rows. The
+    margin leaves too few rows less than once in 10**20 samples.
+    """
+    drawn = rows.select(Draws(seed, key).fraction("row").alias("_draw"), "*")
+    drawn = drawn.where(F.col("_draw") * rows.count() < size + 10 * math.sqrt(size) + 100)
     if size > MAX_TOP_K:
         numbered = number_rows(drawn, ["_draw", key], name).where(F.col(name) <= size)
     else:

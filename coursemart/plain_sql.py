@@ -10,9 +10,10 @@ import re
 from pathlib import Path
 
 
-def statements() -> dict[str, str]:
+def statements(*more_folders: Path) -> dict[str, str]:
     """Every statement by the name of its file. `{{name}}` in one stands for another, as a table."""
-    texts = {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}
+    folders = [Path(__file__).parent, *more_folders]
+    texts = {path.stem: path.read_text("utf-8") for root in folders for path in root.rglob("*.sql")}
 
     def expanded(name: str) -> str:
         return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expanded(match[1])})", texts[name])

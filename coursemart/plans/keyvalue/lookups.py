@@ -1,18 +1,18 @@
-"""The store's four read commands, for whole tables of keys: a join in place of a call per key."""
+"""The store's four read commands, for whole lists of keys: one join in place of a call per key.
+
+`keys` is the location of text files with one key per line.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coursemart.sources import keyvalue as kv
 from coursemart.sources.warehouse import Source, open_warehouse
 
 
-def _element_keys(dump: DataFrame, family: kv.Family) -> DataFrame:
-    """The key in `family` of every element that has a topic."""
-    elements = kv.ELEMENT_TOPIC.read(dump)
-    return elements.select(family.key.alias("store_key"), "element_id").dropDuplicates(["store_key"])
+def _read_keys(spark: SparkSession, keys: str) -> DataFrame:
+    return spark.read.text(keys).toDF("store_key").distinct()
 
 
 def kv_scan(spark: SparkSession, source: Source, prefix: str = "") -> DataFrame:
@@ -20,22 +20,16 @@ def kv_scan(spark: SparkSession, source: Source, prefix: str = "") -> DataFrame:
     return kv.scan(open_warehouse(spark, source).kv_dump, prefix).select("store_key", "kind")
 
 
-def kv_get(spark: SparkSession, source: Source) -> DataFrame:
-    """The stored difficulty text of every element that has a topic; null where it is missing."""
-    dump = open_warehouse(spark, source).kv_dump
-    return kv.get(dump, _element_keys(dump, kv.ELEMENT_DIFFICULTY))
+def fetch_strings(spark: SparkSession, source: Source, keys: str) -> DataFrame:
+    """The string under each of the keys; null where there is none."""
+    return kv.get(open_warehouse(spark, source).kv_dump, _read_keys(spark, keys))
 
 
-def kv_members(spark: SparkSession, source: Source) -> DataFrame:
-    """The students in the index of every element that has a topic, one per row."""
-    dump = open_warehouse(spark, source).kv_dump
-    return kv.get_members(dump, _element_keys(dump, kv.STUDENTS_BY_ELEMENT))
+def fetch_fields(spark: SparkSession, source: Source, keys: str, field: str) -> DataFrame:
+    """One field of the hash under each of the keys; null where hash or field is missing."""
+    return kv.get_field(open_warehouse(spark, source).kv_dump, _read_keys(spark, keys), field)
 
 
-def kv_field(spark: SparkSession, source: Source, field: str = "course_id") -> DataFrame:
-    """One field of the progress record behind every entry of the index; null where it is missing."""
-    dump = open_warehouse(spark, source).kv_dump
-    index = kv.STUDENTS_BY_ELEMENT.read(dump)
-    entries = index.select("element_id", F.explode(kv.member_ids()).alias("student_id"))
-    keys = entries.select(kv.PROGRESS.key.alias("store_key"), *kv.PROGRESS.ids)
-    return kv.get_field(dump, keys.dropDuplicates(["store_key"]), field)
+def fetch_members(spark: SparkSession, source: Source, keys: str) -> DataFrame:
+    """The members of the set under each of the keys, one per row."""
+    return kv.get_members(open_warehouse(spark, source).kv_dump, _read_keys(spark, keys))

@@ -28,9 +28,7 @@ def apply_feeds(store: TableStore, dimension_feed: DataFrame, attempt_feed: Data
     in that earlier state. A run that is started again after a stop finds the same state by its
     mark, and its ledgers let it pass over the loads that were committed.
     """
-    if store.mark(_RUN_BEGAN_AT) is None:
-        store.commit(marks={_RUN_BEGAN_AT: store.version})
-    before = Warehouse.from_store(TableStore(store.spark, store.root, store.mark(_RUN_BEGAN_AT)))
+    before = Warehouse.from_store(store.pinned(_RUN_BEGAN_AT))
 
     def load(*independent: Callable[[], list[Change]]) -> None:
         for changes in map_concurrently(store.spark, lambda stage: stage(), independent):

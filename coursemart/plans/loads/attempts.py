@@ -79,7 +79,7 @@ def stage_judged(store: TableStore, judged: DataFrame) -> list[Change]:
 
 def stage_attempts(store: TableStore, feed: DataFrame, known: Warehouse) -> list[Change]:
     """Stage the feed's attempts that were not judged before, each on its own merits."""
-    return stage_judged(store, judge_attempts(unjudged(feed, store, PROGRESS, "attempt_id"), known))
+    return stage_judged(store, judge_attempts(unjudged(feed.distinct(), store, PROGRESS), known))
 
 
 def attempt_outcomes(store: TableStore) -> DataFrame:
@@ -98,7 +98,7 @@ def build_progress_fact(spark: SparkSession, source: Source, target: str | None
 
 def stage_whole_batches(store: TableStore, feed: DataFrame, known: Warehouse) -> list[Change]:
     """Stage the feed's new attempts, holding back every batch that has or had an invalid one."""
-    judged = materialize(judge_attempts(unjudged(feed, store, PROGRESS, "attempt_id"), known))
+    judged = materialize(judge_attempts(unjudged(feed.distinct(), store, PROGRESS), known))
     refused = judged.where(~is_loaded()).select("batch_id")
     if QUARANTINED_ATTEMPTS in store:
         refused = refused.union(store.read(QUARANTINED_ATTEMPTS).select("batch_id"))

@@ -112,7 +112,8 @@ def _catalog_rows(numbered: DataFrame, known: Warehouse) -> dict[str, DataFrame]
 
 def stage_outlines(store: TableStore, feed: DataFrame, known: Warehouse) -> list[Change]:
     """Stage the valid outlines, over the `known` topics and types: four tables, then the ledger."""
-    incoming = materialize(ledger.unjudged(outlines(feed), store, COURSES))
+    once_each = outlines(feed).dropDuplicates(["feed_id"])
+    incoming = materialize(ledger.unjudged(once_each, store, COURSES))
     checked = incoming.join(materialize(_faults(incoming, known)), "feed_id", "left")
     numbered = _with_first_ids(checked.where(F.col("fault").isNull()), store)
     appends = _catalog_rows(numbered, known)

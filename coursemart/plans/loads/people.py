@@ -9,7 +9,13 @@ from coursemart.operators.constraints import row_faults
 from coursemart.operators.frames import first_that_applies
 from coursemart.operators.joins import flag_known
 from coursemart.plans.loads import ledger
-from coursemart.schema import ENROLLMENT_KEY, REGISTRATIONS, SENT_REGISTRATIONS, SENT_STUDENTS, STUDENTS
+from coursemart.schema import (
+    ENROLLMENT_KEY,
+    REGISTRATIONS,
+    SENT_REGISTRATIONS,
+    SENT_STUDENTS,
+    STUDENTS,
+)
 from coursemart.sources.feeds import records
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Source, Warehouse, open_warehouse, working_copy
@@ -17,7 +23,7 @@ from coursemart.sources.warehouse import Source, Warehouse, open_warehouse, work
 
 def stage_students(store: TableStore, feed: DataFrame) -> list[Change]:
     """Stage the feed's valid accounts whose email is new. Emails match exactly."""
-    incoming = ledger.unjudged(records(feed, SENT_STUDENTS), store, STUDENTS)
+    incoming = ledger.unjudged(records(feed, SENT_STUDENTS).distinct(), store, STUDENTS)
     checked = incoming.withColumn("fault", first_that_applies(row_faults(SENT_STUDENTS)))
     return ledger.stage_first_valid(store, STUDENTS, checked)
 
@@ -50,7 +56,7 @@ def check_registrations(incoming: DataFrame, known: Warehouse) -> DataFrame:
 
 def stage_registrations(store: TableStore, feed: DataFrame, known: Warehouse) -> list[Change]:
     """Stage the feed's valid enrollments of `known` students in `known` courses, once per pair."""
-    incoming = ledger.unjudged(records(feed, SENT_REGISTRATIONS), store, REGISTRATIONS)
+    incoming = ledger.unjudged(records(feed, SENT_REGISTRATIONS).distinct(), store, REGISTRATIONS)
     return ledger.stage_first_valid(store, REGISTRATIONS, check_registrations(incoming, known))
 
 

@@ -38,7 +38,7 @@ def new_topics(valid: DataFrame, stored: DataFrame) -> DataFrame:
 
 def stage_topics(store: TableStore, feed: DataFrame) -> list[Change]:
     """Stage the topics that the feed's topic records add."""
-    incoming = ledger.unjudged(records(feed, SENT_TOPICS), store, TOPICS)
+    incoming = ledger.unjudged(records(feed, SENT_TOPICS).distinct(), store, TOPICS)
     checked = incoming.withColumn("fault", first_that_applies(row_faults(SENT_TOPICS)))
     added = new_topics(checked.where(F.col("fault").isNull()), store.read(TOPICS.name))
     outcomes = ledger.with_outcome(checked, added.where(~F.col("implied")), "topic_id")

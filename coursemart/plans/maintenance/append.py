@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursemart.operators.constraints import conform
 from coursemart.operators.frames import literal_frame
-from coursemart.operators.validation import check_own_rules, check_parents
+from coursemart.operators.validation import check_keys, check_parents, check_values
 from coursemart.plans.maintenance.inventory import row_counts
 from coursemart.plans.maintenance.reload import stage_checked
 from coursemart.schema import REGISTRATIONS, TABLES, Table
@@ -19,7 +19,7 @@ def insert(store: TableStore, table: Table, rows: DataFrame, known: Warehouse) -
 
     Columns that the rows lack get their defaults. Foreign keys must point into `known`.
     """
-    checked = check_own_rules(conform(rows, table), table, stored=known[table])
+    checked = check_keys(check_values(conform(rows, table), table), table, stored=known[table])
     checked = check_parents(checked, table, lambda name: known[TABLES[name]])
     store.commit(*stage_checked(store, table, checked))
 

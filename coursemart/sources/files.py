@@ -21,12 +21,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The length of a file in bytes."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).getLen()
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of `folder`; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

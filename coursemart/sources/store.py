@@ -68,6 +68,12 @@ class TableStore:
         """The number last committed under `name`, by which a job remembers how far it came."""
         return self._state["marks"].get(name)
 
+    def pinned(self, name: str) -> TableStore:
+        """The store as it was when the mark `name` was first pinned, also by an earlier process."""
+        if self.mark(name) is None:
+            self.commit(marks={name: self.version})
+        return TableStore(self.spark, self.root, self.mark(name))
+
     def read(self, table: str) -> DataFrame:
         """The committed rows of `table`."""
         if table not in self:

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from coursemart.operators.groups import earliest
 from coursemart.operators.keys import with_new_ids
 from coursemart.plans.loads.attempts import attempt_outcomes, judge_attempts, stage_judged
+from coursemart.plans.loads.ledger import unjudged
 from coursemart.plans.loads.people import check_registrations
 from coursemart.schema import (
     ATTEMPT_FEED,
     DIMENSION_FEED,
     ENROLLMENT_KEY,
     ID,
+    PROGRESS,
     RECORD_KEY,
     REGISTRATIONS,
     SENT_REGISTRATIONS,
@@ -33,11 +35,13 @@ def start_attempt_load(
 ) -> StreamingQuery:
     """Turn a stream of uploads into fact rows exactly once, and quarantine the invalid ones.
 
-    The rules and the tables are those of the batch load.
+    The rules and the tables are those of the batch load, so the stream can take over from that:
+    it passes over the attempts that were judged before it first started.
     """
+    earlier = store.pinned("attempt_stream_began_at")
 
     def stage(batch: DataFrame) -> list[Change]:
-        return stage_judged(store, judge_attempts(batch, known))
+        return stage_judged(store, judge_attempts(unjudged(batch, earlier, PROGRESS), known))
 
     return start(first_arrivals(uploads), store, "attempt_load", stage, interval)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemart import Warehouse, open_warehouse
 from coursemart.plans.catalog.courses import distinct_courses
+from coursemart.plans.keyvalue import lookups
 from coursemart.plans.keyvalue.export import kv_export
 from coursemart.plans.keyvalue.health import kv_index_audit
 from coursemart.plans.keyvalue.imports import kv_import_elements, kv_import_progress
@@ -74,3 +75,19 @@ def test_an_unfinished_retry_replaces_the_record_but_not_the_completion(spark):
     source = warehouse_of(spark, progress=[retry, late_arrival])
     assert rows(views.progress_state(spark, source), "duration_seconds", "completed") == [(None, False)]
     assert rows(views.completed_elements(spark, source)) == [(1, [1], 1)]
+
+
+def test_lists_of_keys_are_fetched_by_kind(spark, tmp_path):
+    dump = [
+        {"store_key": "a:1", "kind": "string", "text_value": "text"},
+        {"store_key": "a:2", "kind": "set", "members": ["x", "y", "x"]},
+        {"store_key": "b:1", "kind": "hash", "hash_fields": [("f", "first"), ("f", "second")]},
+    ]
+    source, keys = warehouse_of(spark, kv_dump=dump * 2), tmp_path / "keys.txt"
+    keys.write_text("a:1\na:2\nb:1\nb:1\n")
+    assert rows(lookups.kv_scan(spark, source, "a:")) == [("a:1", "string"), ("a:2", "set")]
+    strings = lookups.fetch_strings(spark, source, str(keys))
+    assert rows(strings) == [("a:1", "text"), ("a:2", None), ("b:1", None)]
+    fields = lookups.fetch_fields(spark, source, str(keys), "f")
+    assert rows(fields) == [("a:1", None), ("a:2", None), ("b:1", "first")]
+    assert rows(lookups.fetch_members(spark, source, str(keys))) == [("a:2", "x"), ("a:2", "y")]

@@ -53,7 +53,7 @@ def contents(spark, root):
 def test_the_loaded_warehouse_obeys_every_rule_and_a_repeat_adds_nothing(spark, small, target):
     assert sum(values(load_all_feeds(spark, small, target), "rows_added")) > 0
     loaded = contents(spark, target)
-    assert set(values(reload_warehouse(spark, target), "rejected_rows")) == {0}
+    assert set(values(reload_warehouse(spark, target, verify_keys=True), "rejected_rows")) == {0}
     assert set(values(load_all_feeds(spark, small, target), "rows_added")) == {0}
     assert contents(spark, target) == loaded
     for table in schema.EXPORTED_TABLES:

@@ -59,7 +59,7 @@ def test_a_reload_leaves_nothing_of_the_earlier_contents(spark, small, target):
         {"topic_id": 6},
         {"topic_id": 6},
     ]
-    report = reload_warehouse(spark, warehouse_of(spark, topics=topics), target)
+    report = reload_warehouse(spark, warehouse_of(spark, topics=topics), target, verify_keys=True)
     assert rows(report.where("loaded_rows > 0"), "table_name", "loaded_rows") == [
         ("dim_dates", 1461),
         ("dim_topics", 2),

@@ -112,7 +112,7 @@ def test_a_lookup_broadcasts_only_within_the_threshold(spark, target):
     for threshold, fits in {"10MB": True, "100": False, "-1": False}.items():
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
             assert joins.fits_broadcast(table.join(table, "id")) is fits
-            assert not joins.fits_broadcast(spark.range(10**12))
+            assert not joins.fits_broadcast(spark.range(10**12).join(table, "id", "left"))
 
 
 def test_a_hot_key_is_split_when_totals_are_looked_up(spark):

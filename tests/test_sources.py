@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coursemart import TableStore, open_warehouse, schema
@@ -153,6 +154,19 @@ class TestDatabase:
         assert read_back.select(F.spark_partition_id()).distinct().count() == database.connections
         assert rows(read_back) == rows(attempts)
 
+    def test_rows_that_a_retried_task_doubled_do_not_stay(self, spark, monkeypatch):
+        save, accidents = DataFrameWriter.save, ["retry after commit"]
+
+        def save_and_repeat(writer):
+            save(writer.mode("overwrite"))
+            if accidents and accidents.pop():
+                save(writer.mode("append"))
+
+        monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat)
+        database, modules = Database.embedded(spark), table_of(spark, schema.MODULES, [{}, {}])
+        database.write(modules, schema.MODULES)
+        assert not accidents and rows(database.read(spark, schema.MODULES)) == rows(modules)
+
     def test_credentials_are_not_printed(self):
         # This address and password are made up for the test.
         database = Database("jdbc:postgresql://db.example/x", {"password": "not-a-password"})

@@ -139,7 +139,7 @@ class TestInventedWarehouse:
                 assert values(written, table.key) == list(range(1, written.count() + 1))
 
     def test_it_passes_every_rule_and_audit(self, spark, root):
-        assert set(values(reload_warehouse(spark, root), "rejected_rows")) == {0}
+        assert set(values(reload_warehouse(spark, root, verify_keys=True), "rejected_rows")) == {0}
         assert rows(audits.audit_fact_hierarchy(spark, root)) == []
         assert rows(audits.audit_fact_measures(spark, root)) == []
         assert rows(audits.unenrolled_activity(spark, root)) == []
