@@ -56,7 +56,8 @@ class Draws:
 
         def extended(chosen: Column, newest: Column) -> Column:
             drawn = self.with_key(newest).integer(purpose, 1, newest)
-            return F.array_append(chosen, F.when(F.array_contains(chosen, drawn), newest).otherwise(drawn))
+            taken = F.array_contains(chosen, drawn)
+            return F.array_append(chosen, F.when(taken, newest).otherwise(drawn))
 
         steps = F.when(size > 0, F.sequence(population - size + 1, F.lit(population)))
         return F.aggregate(steps, F.array().cast("array<bigint>"), extended)

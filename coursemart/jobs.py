@@ -14,6 +14,11 @@ from coursemart import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def _is_job(function: Callable) -> bool:
+    parameters = list(inspect.signature(function).parameters)
+    return parameters[:2] == ["spark", "source"] and not function.__name__.startswith("_")
+
+
 def all_jobs() -> dict[str, Job]:
     """The jobs of `coursemart.plans` and `coursemart.streaming`, by name, in alphabetical order."""
     jobs = {}
@@ -21,7 +26,6 @@ def all_jobs() -> dict[str, Job]:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+                if function.__module__ == module.__name__ and _is_job(function):
                     jobs[name] = function
     return dict(sorted(jobs.items()))

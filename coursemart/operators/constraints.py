@@ -50,7 +50,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> Dat
 
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
-    """`rows` with the declared default for each column that they lack. A null that is sent stays."""
+    """`rows` with the declared default for each column that they lack. A sent null stays."""
     lacking = [f for f in table.fields if f.default is not None and f.name not in rows.columns]
     return rows.withColumns({field.name: F.lit(field.default) for field in lacking})
 

@@ -36,8 +36,8 @@ def item_effects(
 
     def absorbed(values: DataFrame) -> DataFrame:
         """Per item: how much of the observations' `value` the best subject effects take over."""
-        effects = values.groupBy(subject).agg((F.sum(value) / (F.count("*") + penalty)).alias(value))
-        shares = lookup_totals(pairs, effects, subject)
+        effect = F.sum(value) / (F.count("*") + penalty)
+        shares = lookup_totals(pairs, values.groupBy(subject).agg(effect.alias(value)), subject)
         return shares.groupBy(item).agg(F.sum(value).alias("absorbed"))
 
     totals = observations.groupBy(item).agg(

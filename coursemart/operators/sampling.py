@@ -50,9 +50,9 @@ def pick_several(
     (choice,) = choices.columns
     numbered = number_rows(choices, [choice], "_position")
     count = numbered.count()
-    sized = rows.withColumn("sample_size", draws.integer("size", min(fewest, count), min(most, count)))
+    size = draws.integer("size", min(fewest, count), min(most, count))
     positions = draws.few_of(choice, F.col("sample_size"), count)
-    drawn = sized.withColumn("_position", F.explode(positions))
+    drawn = rows.withColumn("sample_size", size).withColumn("_position", F.explode(positions))
     return drawn.join(numbered, "_position").drop("_position")
 
 

@@ -87,7 +87,7 @@ def changes_by_slots(
     steps = []
     for slot, order in levels:
         previous = F.lag("last").over(Window.partitionBy(*keys, *slot).orderBy(*order))
-        steps.append(runs.select(*keys, previous.alias("previous"), F.col("first").alias("current")))
+        steps.append(runs.select(*keys, previous, "first").toDF(*keys, "previous", "current"))
         runs = runs.groupBy(*keys, *slot).agg(
             F.min_by("first", F.struct(*order)).alias("first"),
             F.max_by("last", F.struct(*order)).alias("last"),

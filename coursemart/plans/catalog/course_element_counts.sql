@@ -4,7 +4,8 @@ SELECT c.course_id,
        count(DISTINCT l.lesson_id) AS lesson_count,
        count(e.element_id) AS element_count,
        count(*) FILTER (e.is_required) AS required_count,
-       count(*) FILTER (e.element_id IN (SELECT element_id FROM fact_student_progress)) AS taken_count
+       count(*) FILTER (e.element_id IN (SELECT element_id FROM fact_student_progress))
+           AS taken_count
 FROM dim_courses c
 LEFT JOIN dim_modules m ON m.course_id = c.course_id
 LEFT JOIN dim_lessons l ON l.module_id = m.module_id

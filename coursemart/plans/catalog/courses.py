@@ -51,7 +51,7 @@ def _rolled_up(level: DataFrame, counts: DataFrame, parent: str, name: str) -> D
 
 
 def elements_with_students(spark: SparkSession, source: Source) -> DataFrame:
-    """The catalog's elements that somebody has taken, with the lowest student and the first start."""
+    """The elements that somebody has taken, each with its lowest student and its first start."""
     warehouse = open_warehouse(spark, source)
     taken = warehouse.progress.groupBy("element_id").agg(
         F.min("student_id").alias("first_student_id"), F.min("start_time").alias("first_start")

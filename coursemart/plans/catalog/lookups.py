@@ -37,7 +37,8 @@ def placed_elements(warehouse: Warehouse) -> DataFrame:
     """What a fact row takes from the catalog for each element, and whether that is `scored`."""
     elements = element_paths(warehouse).join(type_names(warehouse), "element_type_id", "left")
     scored = (F.col("type_name") == SCORED_TYPE).alias("scored")
-    return elements.select("element_id", "lesson_id", "module_id", "course_id", "is_required", scored)
+    path = ["element_id", "lesson_id", "module_id", "course_id"]
+    return elements.select(*path, "is_required", scored)
 
 
 def typed_elements(warehouse: Warehouse, how: str = "inner") -> DataFrame:

@@ -18,7 +18,9 @@ def _topic_paths(warehouse: Warehouse) -> DataFrame:
     return paths.withColumnsRenamed({"node": "topic_id", "ancestor": "ancestor_id"})
 
 
-def topic_children(spark: SparkSession, source: Source, parent_name: str | None = None) -> DataFrame:
+def topic_children(
+    spark: SparkSession, source: Source, parent_name: str | None = None
+) -> DataFrame:
     """The direct subtopics of every topic, or of the named one, and how many lessons teach each."""
     warehouse = open_warehouse(spark, source)
     parents = as_parents(warehouse.topics)

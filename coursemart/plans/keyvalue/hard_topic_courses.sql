@@ -6,8 +6,8 @@ WITH first_takers AS (
     GROUP BY element_id
 )
 SELECT course_id, element_id, difficulty_level,
-       concat('Course ', course_id, ' (element ', element_id, ', difficulty ', difficulty_level, ')')
-           AS line
+       concat('Course ', course_id, ' (element ', element_id,
+              ', difficulty ', difficulty_level, ')') AS line
 FROM {{kv_import_elements}}
 JOIN first_takers USING (element_id)
 LEFT JOIN {{kv_import_progress}} USING (student_id, element_id)

@@ -13,7 +13,7 @@ from coursemart.sources.warehouse import Source, open_warehouse
 
 
 def kv_key_census(spark: SparkSession, source: Source) -> DataFrame:
-    """Per key prefix and kind, strays included: the number of keys and entries, and the largest key.
+    """Per key prefix and kind, strays included: how many keys and entries, and the largest key.
 
     Of several keys of the largest size, the first in code point order is named.
     """
@@ -58,4 +58,5 @@ def kv_index_audit(spark: SparkSession, source: Source) -> DataFrame:
         ]
     )
     repair = F.when(F.every("required"), "add").when(~F.some("required"), "remove")
-    return stacked.groupBy("family", *RECORD_KEY).agg(repair.alias("repair")).dropna(subset="repair")
+    compared = stacked.groupBy("family", *RECORD_KEY).agg(repair.alias("repair"))
+    return compared.dropna(subset="repair")

@@ -88,7 +88,9 @@ def attempt_outcomes(store: TableStore) -> DataFrame:
     return loaded.unionByName(store.read(QUARANTINED_ATTEMPTS), allowMissingColumns=True)
 
 
-def build_progress_fact(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def build_progress_fact(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Store the feed's valid attempts as fact rows, quarantine the rest, and return the facts."""
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
     known = Warehouse.from_store(store).over(warehouse)

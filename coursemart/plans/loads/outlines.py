@@ -1,4 +1,4 @@
-"""Loading nested course outlines into the four catalog tables. An outline is loaded whole or not."""
+"""Loading nested course outlines into the four catalog tables, each whole or not at all."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def _faults(incoming: DataFrame, known: Warehouse) -> DataFrame:
 
 
 def _children(parents: Column, entries: str) -> Column:
-    """The `entries` of all `parents` in one list, each with its parent's offset and its position."""
+    """The `entries` of all `parents` in one list, each with its position and parent's offset."""
 
     def of_parent(parent: Column, offset: Column) -> Column:
         return F.transform(
@@ -73,18 +73,35 @@ def _flat_lists() -> dict[str, Column]:
     return lists
 
 
-def _with_first_ids(accepted: DataFrame, store: TableStore) -> DataFrame:
-    """The outlines with the first id of a block of their own in each of the four tables.
+def _entry_count(entries: Column, *inner_lists: str) -> Column:
+    """The number of `entries`, or of the entries of the lists that are nested in them."""
+    if not inner_lists:
+        return F.zeroifnull(F.array_size(entries))
+    inner, *deeper = inner_lists
+    total = F.aggregate(entries, F.lit(0), lambda n, entry: n + _entry_count(entry[inner], *deeper))
+    return F.zeroifnull(total)
+
+
+def _first_ids(accepted: DataFrame, store: TableStore) -> DataFrame:
+    """Each outline's `feed_id` with the first id of its own block in each of the four tables.
 
     One running total over the outlines hands out all blocks, so no child row needs a shuffle.
     """
-    lists = _flat_lists()
-    sizes = {table.key: F.array_size(lists[table.name]) for table in CATALOG}
-    last_ids = map_concurrently(store.spark, lambda t: last_id(store.read(t.name), t.key), CATALOG)
-    first_ids = {
-        key: F.col(key) - size + (last + 1) for (key, size), last in zip(sizes.items(), last_ids)
-    }
-    return materialize(running_totals(accepted, ["feed_id"], sizes).withColumns(first_ids))
+    modules = F.col("modules")
+    sizes = accepted.select(
+        "feed_id",
+        F.lit(1).alias(COURSES.name),
+        _entry_count(modules).alias(MODULES.name),
+        _entry_count(modules, "lessons").alias(LESSONS.name),
+        _entry_count(modules, "lessons", "elements").alias(ELEMENTS.name),
+    )
+    ends = running_totals(sizes, ["feed_id"], {table.key: F.col(table.name) for table in CATALOG})
+
+    def first_id(table: Table) -> Column:
+        after = last_id(store.read(table.name), table.key)
+        return (F.col(table.key) - F.col(table.name) + (after + 1)).alias(table.key)
+
+    return materialize(ends.select("feed_id", *map_concurrently(store.spark, first_id, CATALOG)))
 
 
 def _catalog_rows(numbered: DataFrame, known: Warehouse) -> dict[str, DataFrame]:
@@ -114,12 +131,13 @@ def stage_outlines(store: TableStore, feed: DataFrame, known: Warehouse) -> list
     """Stage the valid outlines, over the `known` topics and types: four tables, then the ledger."""
     once_each = outlines(feed).dropDuplicates(["feed_id"])
     incoming = materialize(ledger.unjudged(once_each, store, COURSES))
-    checked = incoming.join(materialize(_faults(incoming, known)), "feed_id", "left")
-    numbered = _with_first_ids(checked.where(F.col("fault").isNull()), store)
-    appends = _catalog_rows(numbered, known)
-    appends[ledger.OUTLINE_LEDGER] = ledger.with_outcome(checked, numbered, COURSES.key).withColumn(
-        "modules", F.when(~ledger.is_loaded(), F.col("modules"))
-    )
+    faults = materialize(_faults(incoming, known))
+    first_ids = _first_ids(incoming.join(faults, "feed_id", "left_anti"), store)
+    appends = _catalog_rows(incoming.join(first_ids, "feed_id"), known)
+
+    outcomes = ledger.with_outcome(incoming.join(faults, "feed_id", "left"), first_ids, COURSES.key)
+    only_if_refused = F.when(~ledger.is_loaded(), F.col("modules"))
+    appends[ledger.OUTLINE_LEDGER] = outcomes.withColumn("modules", only_if_refused)
     return map_concurrently(store.spark, lambda item: store.stage_append(*item), appends.items())
 
 

@@ -27,9 +27,9 @@ def insert(store: TableStore, table: Table, rows: DataFrame, known: Warehouse) -
 def append_rows(
     spark: SparkSession, source: Source, target: str | None = None, table: str = REGISTRATIONS.name
 ) -> DataFrame:
-    """Top up a stored table with the rows of a newer export whose ids it lacks, enforcing its rules.
+    """Top up a stored table with the rows of a newer export whose ids it lacks.
 
-    Returns the table's size before and after.
+    All of its rules are enforced. Returns the table's size before and after.
     """
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
     declared = TABLES[table]

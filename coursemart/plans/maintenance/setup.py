@@ -75,7 +75,7 @@ def seed_dimensions(
 
 
 def build_calendar(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store and return the calendar of the standard years, widened to every year with an attempt."""
+    """Store and return the standard calendar, widened to every year that has an attempt."""
     attempts, store = open_warehouse(spark, source).progress, open_store(spark, target)
     first_year, last_year = attempts.agg(
         F.least(F.year(F.min("start_time")), F.lit(FIRST_DAY.year)),

@@ -39,7 +39,7 @@ def truncate(store: TableStore, table: Table, refill: DataFrame | None = None) -
 def truncate_cascade(
     spark: SparkSession, source: Source, target: str | None = None, table: str = TOPICS.name
 ) -> DataFrame:
-    """Empty `table` and its dependents, reload it alone from `source`, and return all row counts."""
+    """Empty `table` and its dependents, reload it alone from `source`, and count all tables."""
     warehouse = open_warehouse(spark, source)
     store = working_copy(warehouse, target, EXPORTED_TABLES)
     before = Warehouse.from_store(store)

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.dates import elapsed, timestamp
 from coursemart.functions.bitsets import collect_bits
+from coursemart.functions.dates import elapsed, timestamp
 from coursemart.functions.scores import mean_score, on_scale
 from coursemart.operators.frames import literal_frame
 from coursemart.plans.models.results import store_with_report
@@ -115,7 +115,8 @@ def predict_course_completion(
         early_activity(warehouse),
         base_rate=F.coalesce(F.avg(F.when(is_training, F.col("finished").cast("int"))), F.lit(0.5)),
     )
-    saved = publish(spark, f"{store.root}/{MODEL_FOLDER}", train(enrollments.where(is_training)).save)
+    trained = train(enrollments.where(is_training))
+    saved = publish(spark, f"{store.root}/{MODEL_FOLDER}", trained.save)
     model = LogisticRegressionModel.load(saved)
     predictions = model.transform(_with_features(enrollments.where(~is_training))).select(
         "registration_id",
@@ -129,4 +130,5 @@ def predict_course_completion(
         judged = stored.where(F.col("registration_date") < timestamp(judged_before))
         return _quality(judged, training["base_rate"])
 
-    return store_with_report(store, PREDICTIONS_TABLE, predictions, report).drop("registration_date")
+    stored_predictions = store_with_report(store, PREDICTIONS_TABLE, predictions, report)
+    return stored_predictions.drop("registration_date")

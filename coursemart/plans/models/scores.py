@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.dates import day_of, timestamp
 from coursemart.functions.scores import mean_score
 from coursemart.operators.effects import item_effects
-from coursemart.operators.joins import lookup
+from coursemart.operators.joins import lookup, lookup_totals
 from coursemart.plans.engagement.assessments import (
     first_and_best_scores,
     scored_attempts,
@@ -61,9 +61,10 @@ def _expected_scores(training: DataFrame, tests: DataFrame, mean: float) -> Data
         F.sum("points").alias("total"), F.count("*").alias("count")
     )
     tests = tests.select("element_id", level).join(totals, "element_id", "left")
-    levels = tests.groupBy("level").agg(_shrunk(F.sum("total"), F.sum("count"), mean).alias("prior"))
+    prior = _shrunk(F.sum("total"), F.sum("count"), mean)
+    levels = tests.groupBy("level").agg(prior.alias("prior"))
     expected = _shrunk(F.col("total"), F.col("count"), F.col("prior")).alias("expected")
-    return materialize(tests.join(levels, "level").select("element_id", expected))
+    return materialize(lookup_totals(tests, levels, "level").select("element_id", expected))
 
 
 def _abilities(attempts: DataFrame) -> DataFrame:
@@ -106,7 +107,9 @@ def predict_test_score(
     attempts = lookup(attempts, _expected_scores(training, tests, mean), "element_id")
     later = attempts.where(~is_training).join(_abilities(attempts), ["student_id", "day"])
     predicted = F.least(F.greatest(F.col("expected") + F.col("ability"), lowest), highest)
-    predictions = later.select("progress_id", *RECORD_KEY, "score", predicted.alias("predicted_score"))
+    predictions = later.select(
+        "progress_id", *RECORD_KEY, "score", predicted.alias("predicted_score")
+    )
 
     def report(stored: DataFrame) -> DataFrame:
         def rmse(estimate: Column | float) -> Column:

@@ -25,16 +25,19 @@ RECORD_FIELDS = [
     "completed",
 ]
 
+# Of two attempts, the later is the one that is greater in these columns.
+RECENCY = ["start_time", "progress_id"]
 
-def latest_attempts(attempts: DataFrame) -> DataFrame:
-    """The attempt that started last for each student and element, of a table or a stream."""
-    return latest(attempts.drop("end_time", "is_required"), RECORD_KEY, ["start_time", "progress_id"])
 
+def latest_records(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The record of each student at each element, with the `RECENCY` of the attempt behind it.
 
-def as_records(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Attempts as progress records. The topic is null if the attempt's lesson is unknown."""
-    records = with_topic_id(attempts, warehouse, "left")
-    return records.withColumnRenamed("is_completed", "completed").select(*RECORD_KEY, *RECORD_FIELDS)
+    The topic is null if that attempt's lesson is unknown.
+    """
+    winners = latest(attempts.drop("end_time", "is_required"), RECORD_KEY, RECENCY)
+    records = with_topic_id(winners, warehouse, "left")
+    records = records.withColumnRenamed("is_completed", "completed")
+    return records.select(*RECORD_KEY, *RECORD_FIELDS, *RECENCY)
 
 
 def progress_state(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,7 +47,7 @@ def progress_state(spark: SparkSession, source: Source) -> DataFrame:
     attempt, and an old attempt that arrived late does not.
     """
     warehouse = open_warehouse(spark, source)
-    return as_records(latest_attempts(warehouse.progress), warehouse)
+    return latest_records(warehouse.progress, warehouse).drop(*RECENCY)
 
 
 def completed_elements(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,7 +58,7 @@ def completed_elements(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def students_by_element(spark: SparkSession, source: Source) -> DataFrame:
-    """The inverted index: for each element, who took it and who completed it, in ascending order."""
+    """The inverted index: who took each element and who completed it, in ascending order."""
     lists = {"student_ids": F.lit(True), "completed_student_ids": F.col("is_completed")}
     sets = member_lists(open_warehouse(spark, source).progress, "element_id", "student_id", lists)
     student_count = F.size("student_ids").cast("long").alias("student_count")
@@ -73,7 +76,10 @@ def element_metadata(spark: SparkSession, source: Source) -> DataFrame:
 def student_registration_dates(
     spark: SparkSession, source: Source, as_of: dt.date | None = None
 ) -> DataFrame:
-    """Each student's sign-up day as text, and whether it lies in the year before `as_of` (today)."""
+    """Each student's sign-up day as text, and whether it lies in last year.
+
+    Last year is the calendar year before `as_of`, which defaults to today.
+    """
     return open_warehouse(spark, source).students.select(
         "student_id",
         day_text("registration_date").alias("reg_date"),

@@ -9,7 +9,8 @@ SELECT * FROM (
                   'duration_mismatch', NULL),
                if(start_time < registration_date, 'before_enrollment', NULL),
                if(score < 0 OR score > 100, 'score_out_of_range', NULL),
-               if(score IS NOT NULL AND type_name IS DISTINCT FROM 'test', 'score_on_non_test', NULL)
+               if(score IS NOT NULL AND type_name IS DISTINCT FROM 'test',
+                  'score_on_non_test', NULL)
            ]) AS rule_name,
            student_id, element_id
     FROM fact_student_progress

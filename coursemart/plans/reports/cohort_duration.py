@@ -47,7 +47,7 @@ def cohort_columns() -> list[Column]:
 
 
 def longest_per_cohort(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
-    """The report over `attempts`. They meet the enrollments as one row per enrollment and lesson."""
+    """The report over `attempts`, which are cut to one row per enrollment and lesson first."""
     by_lesson = attempts.groupBy(*ENROLLMENT_KEY, "lesson_id")
     longest = by_lesson.agg(F.max("duration_seconds").alias("max_duration"))
     cohorts = longest.join(registrations, ENROLLMENT_KEY).groupBy(*cohort_columns(), "lesson_id")

@@ -137,7 +137,8 @@ def progress_cube(spark: SparkSession, source: Source) -> DataFrame:
         name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
         for name, bit in CUBE_DIMENSIONS.items()
     }
-    copies = cells.repartition("word").withColumn("rolled_up", rolled_up).withColumns(unless_left_out)
+    copies = cells.repartition("word").withColumn("rolled_up", rolled_up)
+    copies = copies.withColumns(unless_left_out)
     subtotals = copies.groupBy("word", "rolled_up", *CUBE_DIMENSIONS).agg(
         F.bit_or("bits").alias("bits"), attempt_count, *others
     )

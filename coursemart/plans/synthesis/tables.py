@@ -144,7 +144,8 @@ def _attempted_elements(warehouse: Warehouse, seed: int) -> DataFrame:
     sized = sampling.with_share_size(enrollments, elements, "course_id", MIN_ATTEMPTED_SHARE, draws)
     blocks = running_totals(sized, ["registration_id"], {"last_id": F.col("sample_size")})
     picks = sampling.pick_members(blocks, elements, "course_id", draws)
-    return picks.withColumn("progress_id", F.col("last_id") - F.col("sample_size") + F.col("draw_no"))
+    progress_id = F.col("last_id") - F.col("sample_size") + F.col("draw_no")
+    return picks.withColumn("progress_id", progress_id)
 
 
 def attempts(warehouse: Warehouse, now: dt.date, seed: int) -> DataFrame:

@@ -21,14 +21,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from coursemart.operators.frames import empty_frame, union_all
+from coursemart.operators.frames import empty_frame
 from coursemart.operators.groups import latest
+from coursemart.schema import INT
 from coursemart.sources import files
 
-# An upsert costs only as much as its own rows. This many are merged into one, to keep reads fast.
-MAX_UPSERT_FOLDERS = 16
+_UPSERT_NO = "_upsert_no"
 
 
 @dataclass(frozen=True)
@@ -79,14 +79,19 @@ class TableStore:
         if table not in self:
             raise KeyError(f"The store at {self.root} has no table {table}.")
         layout = self._state["tables"][table]
-        rows = self._scan(layout["folders"], StructType.fromJson(layout["schema"]))
+        schema = StructType.fromJson(layout["schema"])
+        rows = self._scan(layout["folders"], schema)
         if not layout["upserts"]:
             return rows
-        upserted = _last_versions(self._upserts(layout), layout["key"])
-        if not layout["folders"]:
-            return upserted
-        replaced = self._scan(layout["upserts"], rows.schema)
-        return rows.join(replaced, layout["key"], "left_anti").unionByName(upserted).to(rows.schema)
+        key, newest_by = layout["key"], layout["newest_by"]
+        upserts = self._scan(layout["upserts"], StructType([*schema, StructField(_UPSERT_NO, INT)]))
+        untouched = rows.join(upserts, key, "left_anti")
+        if newest_by:
+            contested = rows.join(upserts, key, "left_semi")
+            upserts = upserts.unionByName(contested, allowMissingColumns=True)
+        if newest_by or len(layout["upserts"]) > 1:
+            upserts = latest(upserts, key, [*newest_by, _UPSERT_NO])
+        return untouched.unionByName(upserts.drop(_UPSERT_NO)).select(schema.names)
 
     def create(self, table: str, schema: StructType) -> None:
         """Commit `table` as an empty one, unless it exists."""
@@ -128,15 +133,20 @@ class TableStore:
             changes.append((self._replaced if replace else self._appended)(table, parts, schema))
         return changes
 
-    def stage_upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> Change:
-        """Stage `rows`, unique and not null in `key`, to replace or join the rows of `table`."""
+    def stage_upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()
+    ) -> Change:
+        """Stage `rows`, unique and not null in `key`, to replace or join the rows of `table`.
+
+        With `newest_by`, a row replaces only one that is not greater in those columns. Only `rows`
+        are written; reads merge them in until the table is compacted.
+        """
         rows = self._aligned(table, rows)
         layout = self._layout(table, rows.schema)
-        folder = self._write(table, rows)
-        layout = {**layout, "key": list(key), "upserts": [*layout["upserts"], folder]}
-        if len(layout["upserts"]) >= MAX_UPSERT_FOLDERS:
-            layout["upserts"] = [self._write(table, _last_versions(self._upserts(layout), key))]
-        return self._change(table, [folder], layout)
+        folder = self._write(table, rows.withColumn(_UPSERT_NO, F.lit(len(layout["upserts"]))))
+        merging = {"key": list(key), "newest_by": list(newest_by)}
+        upserts = {"upserts": [*layout["upserts"], folder]}
+        return self._change(table, [folder], layout | merging | upserts)
 
     def commit(self, *changes: Change, marks: Mapping[str, int | None] | None = None) -> None:
         """Make all `changes` and `marks` visible in one step."""
@@ -200,10 +210,6 @@ class TableStore:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
 
-    def _upserts(self, layout: dict) -> list[DataFrame]:
-        schema = StructType.fromJson(layout["schema"])
-        return [self._scan([folder], schema) for folder in layout["upserts"]]
-
     def _replaced(self, table: str, folders: list[str], schema: StructType) -> Change:
         return self._change(table, folders, _new_layout(schema, folders))
 
@@ -218,11 +224,3 @@ class TableStore:
 
 def _new_layout(schema: StructType, folders: list[str]) -> dict:
     return {"schema": schema.toNullable().jsonValue(), "folders": folders, "upserts": []}
-
-
-def _last_versions(upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, its row in the last of `upserts` that has one."""
-    if len(upserts) == 1:
-        return upserts[0]
-    numbered = union_all(rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts))
-    return latest(numbered, key, ["_upsert"]).drop("_upsert")

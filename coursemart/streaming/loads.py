@@ -53,7 +53,8 @@ def stream_load_attempts(
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
     start_attempt_load(replay(warehouse, ATTEMPT_FEED, store), warehouse, store).awaitTermination()
     derived = ["lesson_id", "module_id", "course_id", "duration_seconds", "score"]
-    return attempt_outcomes(store).select("attempt_id", "outcome", *RECORD_KEY, "start_time", *derived)
+    sent = [*RECORD_KEY, "start_time"]
+    return attempt_outcomes(store).select("attempt_id", "outcome", *sent, *derived)
 
 
 def _winning_registrations(valid: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def start_registrations(
     name = REGISTRATIONS.name
     enrollments = store.read(name) if name in store else known.registrations
     if "feed_id" not in enrollments.columns:
-        store.commit(store.stage_replace(name, enrollments.withColumn("feed_id", F.lit(None).cast(ID))))
+        widened = enrollments.withColumn("feed_id", F.lit(None).cast(ID))
+        store.commit(store.stage_replace(name, widened))
 
     def stage(batch: DataFrame) -> list[Change]:
         checked = materialize(check_registrations(batch.distinct(), known))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.operators.groups import member_lists
-from coursemart.plans.progress.views import as_records, latest_attempts
+from coursemart.plans.progress.views import RECENCY, latest_records
 from coursemart.schema import ATTEMPT_FEED, PROGRESS, RECORD_KEY
 from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Change, TableStore
@@ -23,15 +23,16 @@ def start_progress_state(
 ) -> StreamingQuery:
     """Keep the table `progress_state` current from a stream of fact rows.
 
-    Spark's state holds the latest attempt of every student and element, so an older one that
-    arrives late never wins. Each batch upserts only the records that it has touched.
+    The table is the only state. Each batch upserts its own latest attempts, and of two records the
+    more recent one counts, so an older attempt that arrives late never wins and a batch costs no
+    more than its own rows.
     """
-    store.create(STATE_TABLE, as_records(attempts, catalog).schema)
 
-    def stage(winners: DataFrame) -> list[Change]:
-        return [store.stage_upsert(STATE_TABLE, as_records(winners, catalog), RECORD_KEY)]
+    def stage(batch: DataFrame) -> list[Change]:
+        records = latest_records(batch, catalog)
+        return [store.stage_upsert(STATE_TABLE, records, RECORD_KEY, newest_by=RECENCY)]
 
-    return start(latest_attempts(attempts), store, STATE_TABLE, stage, interval)
+    return start(attempts, store, STATE_TABLE, stage, interval)
 
 
 def stream_progress_state(
@@ -40,7 +41,7 @@ def stream_progress_state(
     """Replay the fact table as a stream, and return the progress records that it leaves."""
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
     start_progress_state(replay(warehouse, PROGRESS, store), warehouse, store).awaitTermination()
-    return store.read(STATE_TABLE)
+    return store.read(STATE_TABLE).drop(*RECENCY)
 
 
 def _members(attempts: DataFrame, added: bool) -> DataFrame:

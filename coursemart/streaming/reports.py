@@ -96,7 +96,8 @@ def start_cohort_max_duration(
     """
     _create(store, _COHORT_TABLES)
     duration = F.col("duration_seconds").alias("max_duration")
-    hard = hard_attempts(attempts, catalog).select(*ENROLLMENT_KEY, "progress_id", "lesson_id", duration)
+    hard = hard_attempts(attempts, catalog)
+    hard = hard.select(*ENROLLMENT_KEY, "progress_id", "lesson_id", duration)
     enrollments = registrations.select(*ENROLLMENT_KEY, *cohort_columns())
     events = first_arrivals(hard.unionByName(enrollments, allowMissingColumns=True))
     return start(events, store, COHORT_REPORT, lambda batch: _stage_cohorts(store, batch), interval)
@@ -104,7 +105,8 @@ def start_cohort_max_duration(
 
 def waiting_attempts(store: TableStore) -> DataFrame:
     """The totals of the attempts whose enrollment has still not arrived."""
-    return store.read(EARLY_ATTEMPTS).join(store.read(SEEN_ENROLLMENTS), ENROLLMENT_KEY, "left_anti")
+    seen = store.read(SEEN_ENROLLMENTS)
+    return store.read(EARLY_ATTEMPTS).join(seen, ENROLLMENT_KEY, "left_anti")
 
 
 def stream_cohort_max_duration(
@@ -112,7 +114,8 @@ def stream_cohort_max_duration(
 ) -> DataFrame:
     """Replay the fact table and the enrollments as two streams, and return the flagship report."""
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
-    streams = map_concurrently(spark, lambda t: replay(warehouse, t, store), [PROGRESS, REGISTRATIONS])
+    tables = [PROGRESS, REGISTRATIONS]
+    streams = map_concurrently(spark, lambda table: replay(warehouse, table, store), tables)
     start_cohort_max_duration(*streams, warehouse, store).awaitTermination()
     return store.read(COHORT_REPORT)
 

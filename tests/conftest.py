@@ -8,6 +8,9 @@ import pytest
 from coursemart import TableStore, get_session
 from tests.support import EXPORTS, derive_exports
 
+# Thousands of tiny jobs gain nothing from the optimizing compiler, which competes for the cores.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM_OPTIONS,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

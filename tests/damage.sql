@@ -18,14 +18,16 @@ UPDATE dim_students SET first_name = repeat('é', 101) WHERE student_id = 12;
 UPDATE dim_learning_elements SET difficulty_level = element_id % 8 - 1 WHERE element_id % 31 = 0;
 
 -- A dangling parent id that is the next free id, and a topic that is its own parent.
-UPDATE dim_topics SET parent_topic_id = (SELECT max(topic_id) + 1 FROM dim_topics) WHERE topic_id = 70;
+UPDATE dim_topics SET parent_topic_id = (SELECT max(topic_id) + 1 FROM dim_topics)
+WHERE topic_id = 70;
 UPDATE dim_topics SET parent_topic_id = topic_id WHERE topic_id = 71;
 
 -- Text that a careless export would change.
-UPDATE dim_topics SET topic_name = topic_name || e'\t"quoted"\r\n\\' WHERE topic_id BETWEEN 6 AND 19;
+UPDATE dim_topics SET topic_name = topic_name || e'\t"quoted"\r\n\\'
+WHERE topic_id BETWEEN 6 AND 19;
 UPDATE dim_learning_elements
-SET title = ['', ' ', 'None', '\N', '\\N', '"', '""', e'\r', e'a\r\nb', 'ends in \', '\t', '#', '\&',
-             chr(0), chr(65279) || 'x', chr(8232), 'element_id'][element_id],
+SET title = ['', ' ', 'None', '\N', '\\N', '"', '""', e'\r', e'a\r\nb', 'ends in \', '\t',
+             '#', '\&', chr(0), chr(65279) || 'x', chr(8232), 'element_id'][element_id],
     content_url = [NULL, '', e'\t', ' " '][element_id % 4 + 1]
 WHERE element_id <= 17;
 
@@ -95,7 +97,8 @@ SELECT 900000 + n AS feed_id, 'course' AS record_type, TIMESTAMP '2023-10-01' AS
                 ]}
             ]}],
            [{module_name: 'm', lessons: [{lesson_name: 'l', topic_name: 'Loop A', elements: []}]}],
-           [{module_name: 'm', lessons: [{lesson_name: 'l', topic_name: repeat('я', 256), elements: [
+           [{module_name: 'm', lessons: [{lesson_name: 'l', topic_name: repeat('я', 256),
+                                          elements: [
                {title: 't', type_name: 'test', difficulty_level: 5, is_required: false,
                 content_url: NULL}
            ]}]}]

@@ -106,7 +106,7 @@ def derive_exports(source: str, folder: Path, script: str) -> str:
     connection = duck(source)
     connection.execute(script)
     for table in EXPORTS:
-        connection.sql(f"COPY {table} TO '{folder}/{table}.parquet'")
+        connection.sql(f"COPY {table} TO '{folder}/{table}.parquet' (ROW_GROUP_SIZE 2048)")
     return str(folder)
 
 

@@ -39,7 +39,8 @@ def test_parsers_accept_only_their_exact_form(spark, ansi, parse, accepted, refu
 
 def test_substring_match_ignores_case_and_takes_its_text_literally(spark):
     expected = {"Курс C++ (.*)": True, "КУРС c++ (.*)!": True, "курс cc (x)": False, None: None}
-    assert evaluate(spark, text.contains_any_case("x", "курс c++ (.*)"), expected, "string") == expected
+    contains = text.contains_any_case("x", "курс c++ (.*)")
+    assert evaluate(spark, contains, expected, "string") == expected
 
 
 def test_a_year_runs_from_its_first_to_its_last_microsecond(spark):

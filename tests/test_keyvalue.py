@@ -60,8 +60,8 @@ def test_a_hard_element_without_a_record_has_no_course(spark):
             {"store_key": f"students_by_element:{number}", "kind": "set", "members": members},
         ]
 
-    course = [{"field_name": "course_id", "field_value": "5"}]
-    hashes = [{"store_key": f"progress:10:{n}", "kind": "hash", "hash_fields": course} for n in (1, 2)]
+    record = {"kind": "hash", "hash_fields": [("course_id", "5")]}
+    hashes = [{"store_key": f"progress:10:{number}", **record} for number in (1, 2)]
     dump = [*element(1, ["10", "11"]), *element(2, ["10", "9"]), *element(3, ["guest"]), *hashes]
     assert rows(hard_topic_courses(spark, warehouse_of(spark, kv_dump=dump * 2))) == [
         (None, 2, 4, "Course  (element 2, difficulty 4)"),
@@ -73,7 +73,8 @@ def test_an_unfinished_retry_replaces_the_record_but_not_the_completion(spark):
     retry = {"start_time": at("2022-02-02"), "is_completed": False}
     late_arrival = {"start_time": at("2022-02-01"), "is_completed": True, "duration_seconds": 9}
     source = warehouse_of(spark, progress=[retry, late_arrival])
-    assert rows(views.progress_state(spark, source), "duration_seconds", "completed") == [(None, False)]
+    state = views.progress_state(spark, source)
+    assert rows(state, "duration_seconds", "completed") == [(None, False)]
     assert rows(views.completed_elements(spark, source)) == [(1, [1], 1)]
 
 

@@ -106,7 +106,9 @@ def test_overlapping_deliveries_load_each_student_once(spark, target):
     assert values(TableStore(spark, target).read("dim_students"), "student_id") == [1, 2, 3]
 
 
-@pytest.mark.parametrize(("job", "flag"), [(load_topics, "is_new"), (get_or_create_keys, "created")])
+@pytest.mark.parametrize(
+    ("job", "flag"), [(load_topics, "is_new"), (get_or_create_keys, "created")]
+)
 def test_topics_keep_their_ids_when_loaded_again(spark, medium, target, job, flag):
     first, second = job(spark, medium, target), job(spark, medium, target)
     assert True in values(first, flag) and True not in values(second, flag)

@@ -20,7 +20,7 @@ def names(tables):
 
 
 def test_dependents_and_load_order_follow_the_declared_keys():
-    assert names(schema.dependents(schema.STUDENTS)) == names([schema.REGISTRATIONS, schema.PROGRESS])
+    assert schema.dependents(schema.STUDENTS) == [schema.REGISTRATIONS, schema.PROGRESS]
     assert schema.dependents(schema.TOPICS) == [schema.LESSONS, schema.ELEMENTS, schema.PROGRESS]
     loaded = set()
     for group in schema.load_order(schema.WAREHOUSE_TABLES):
@@ -78,7 +78,8 @@ def test_truncated_tables_stay_readable_and_others_keep_their_files(spark, small
     truncate_cascade(spark, small, target, table="dim_students")
     store = TableStore(spark, target)
     untouched = store.folders("dim_students")
-    assert truncate(store, schema.MODULES) == names([schema.MODULES, *schema.dependents(schema.TOPICS)])
+    emptied = [schema.MODULES, schema.LESSONS, schema.ELEMENTS, schema.PROGRESS]
+    assert truncate(store, schema.MODULES) == names(emptied)
     assert store.folders("dim_students") == untouched
     for table in (schema.MODULES, schema.REGISTRATIONS, schema.PROGRESS):
         assert (store.read(table.name).schema, rows(store.read(table.name))) == (table.schema, [])
@@ -108,9 +109,8 @@ def test_compaction_keeps_the_rows_and_only_lists_what_may_go(spark, store):
 def test_a_scan_filters_projects_and_sorts_nulls_last(spark):
     levels = [{"difficulty_level": level} for level in (None, 5, 1)]
     source = warehouse_of(spark, elements=[*levels, {"lesson_id": 2}])
-    found = scan_table(
-        spark, source, "dim_learning_elements", ["element_id"], {"lesson_id": 1}, ["difficulty_level"]
-    )
+    choices = {"columns": ["element_id"], "key": {"lesson_id": 1}, "order_by": ["difficulty_level"]}
+    found = scan_table(spark, source, "dim_learning_elements", **choices)
     assert found.collect() == [(3,), (2,), (1,)]
 
 
@@ -127,7 +127,7 @@ def test_the_clustered_layout_is_sorted_and_a_lookup_reads_one_month(spark, smal
         rewrite.clustered_write(spark, small, target)
     assert rows(rewrite.read_clustered(spark, target).drop("start_month")) == rows(attempts)
     for part in Path(current_edition(spark, target)).rglob("part-*"):
-        order = list(zip(*pq.read_table(part, columns=["student_id", "start_time"]).to_pydict().values()))
+        order = [(row["student_id"], row["start_time"]) for row in pq.read_table(part).to_pylist()]
         assert order == sorted(order)
 
     student, start = rows(attempts, "student_id", "start_time")[-1]

@@ -88,9 +88,10 @@ class TestScorePrediction:
         blinded = attempts.where(F.col("start_time") < timestamp(dt.date(2023, 5, 11))).withColumn(
             "score", F.when(known, F.col("score")).otherwise(100 - F.col("score"))
         )
-        source = altered(spark, medium, fact_student_progress=blinded)
-        blind = dict(rows(scores.predict_test_score(spark, source), "progress_id", "predicted_score"))
-        full = dict(rows(scores.predict_test_score(spark, medium), "progress_id", "predicted_score"))
+        blind, full = (
+            dict(rows(scores.predict_test_score(spark, source), "progress_id", "predicted_score"))
+            for source in (altered(spark, medium, fact_student_progress=blinded), medium)
+        )
         assert blind.keys() & set(values(blinded.where(~known), "progress_id"))
         assert blind == pytest.approx({number: full[number] for number in blind})
 
@@ -98,10 +99,12 @@ class TestScorePrediction:
 class TestCompletionPrediction:
     def test_it_beats_both_baselines_on_held_out_enrollments(self, spark, medium, target):
         enrollments = duck(medium).sql(
-            """SELECT registration_id, completion_date IS NOT NULL, count(progress_id), registration_date
+            """SELECT registration_id, completion_date IS NOT NULL, count(progress_id),
+                      registration_date
                FROM dim_course_registrations r LEFT JOIN fact_student_progress f
                  ON (f.student_id, f.course_id) = (r.student_id, r.course_id)
-                AND start_time >= registration_date AND start_time < registration_date + INTERVAL 14 DAY
+                AND start_time >= registration_date
+                AND start_time < registration_date + INTERVAL 14 DAY
                GROUP BY ALL ORDER BY ALL"""
         ).fetchall()
         base_rate = np.mean([row[1] for row in enrollments if row[3] < at("2022-07-01")])
@@ -116,19 +119,21 @@ class TestCompletionPrediction:
             return (np.sign(score[finished == 1, None] - score[finished == 0]).mean() + 1) / 2
 
         errors = [np.mean((finished - estimate) ** 2) for estimate in (probability, base_rate)]
-        assert auc(probability) >= auc(early_attempts) - 0.02 and errors[0] <= 0.85 * errors[1]
+        areas = [auc(probability), auc(early_attempts)]
+        assert areas[0] >= areas[1] - 0.02 and errors[0] <= 0.85 * errors[1]
         (report,) = rows(stored_report(spark, target, completion.PREDICTIONS_TABLE))
-        assert report == pytest.approx((len(judged), auc(probability), auc(early_attempts), *errors))
+        assert report == pytest.approx((len(judged), *areas, *errors))
 
     def test_it_never_looks_at_the_outcomes_that_it_predicts(self, spark, damaged):
         is_training = F.col("registration_date") < timestamp(dt.date(2022, 7, 1))
-        hidden = {name: F.when(is_training, F.col(name)) for name in ("completion_date", "is_active")}
+        outcomes = ("completion_date", "is_active")
+        hidden = {name: F.when(is_training, F.col(name)) for name in outcomes}
         blinded = open_warehouse(spark, damaged).registrations.withColumns(hidden)
         blind, full = (
-            rows(completion.predict_course_completion(spark, source), "registration_id", "probability")
+            rows(completion.predict_course_completion(spark, source).drop("finished"))
             for source in (altered(spark, damaged, dim_course_registrations=blinded), damaged)
         )
-        assert dict(blind) == pytest.approx(dict(full))
+        np.testing.assert_allclose(blind, full)
 
 
 @pytest.mark.parametrize("exports", ["medium", "damaged"])
@@ -159,7 +164,10 @@ def test_recommendations_equal_scoring_every_course(spark, request, target, expo
         (student, *pick) for student, picks in linked.items() for pick in enumerate(picks, 1)
     ]
     judged = taken.keys() & later.keys()
-    hits = [np.mean([bool({*lists[s]} & {*later[s]}) for s in judged]) for lists in (linked, popular)]
+    hits = [
+        np.mean([bool({*lists[student]} & {*later[student]}) for student in judged])
+        for lists in (linked, popular)
+    ]
     (report,) = rows(stored_report(spark, target, courses.RECOMMENDATIONS_TABLE))
     assert report == pytest.approx((len(judged), *hits)) and hits[0] >= 1.5 * hits[1]
 

@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coursemart.jobs import all_jobs
@@ -8,19 +10,27 @@ from coursemart.plain_sql import statements
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 JOBS, SQL = all_jobs(), statements()
+NAMES = [name for name in JOBS if name in SQL]
 
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if name in SQL])
 
+@pytest.fixture(scope="module", params=["medium", "damaged", "empty"])
+def comparisons(spark, request):
+    """The finished comparison of each job on one set of exports; a few jobs run at a time.
 
-def test_on_regular_exports(spark, medium, name):
-    assert_matches_sql(JOBS[name](spark, medium), medium, SQL[name])
+    The damaged exports are treated as if they were large: without broadcasts and with hot groups.
+    """
+    folder, as_if_large = request.getfixturevalue(request.param), request.param == "damaged"
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), folder, SQL[name])
 
-def test_on_damaged_exports_as_if_they_were_large(spark, damaged, monkeypatch, name):
-    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 30)
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(JOBS[name](spark, damaged), damaged, SQL[name])
+    with pytest.MonkeyPatch.context() as patch, settings(spark, AS_IF_LARGE if as_if_large else {}):
+        if as_if_large:
+            patch.setattr(skew, "HOT_GROUP_ROWS", 30)
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(compare, name) for name in NAMES}
 
 
-def test_on_empty_exports(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), empty, SQL[name])
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

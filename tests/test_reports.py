@@ -43,18 +43,21 @@ def school(spark, **changed):
 
 class TestCohortMaxDuration:
     def test_the_topic_is_that_of_the_attempts_own_lesson(self, spark):
-        source = school(spark, progress=[{"lesson_id": n, "duration_seconds": n} for n in (3, 2, 1)])
-        report = cohort_max_duration(spark, source).collect()
+        attempts = [{"lesson_id": n, "duration_seconds": n} for n in (3, 2, 1)]
+        report = cohort_max_duration(spark, school(spark, progress=attempts)).collect()
         assert report == [(2022, 3, 1, 1), (2022, 3, 2, 2)]
 
     def test_type_difficulty_and_topic_are_parameters(self, spark):
         attempts = [{"element_id": n, "duration_seconds": n * 10} for n in (1, 2, 3, 4)]
         source = school(spark, progress=attempts)
-        assert values(cohort_max_duration(spark, source), "max_duration") == [10]
-        assert values(cohort_max_duration(spark, source, difficulty_above=0), "max_duration") == [20]
-        assert values(cohort_max_duration(spark, source, type_name="Video"), "max_duration") == [40]
-        assert rows(cohort_max_duration(spark, source, type_name="audio")) == []
-        assert rows(cohort_max_duration(spark, source, topic_text="applied")) == []
+
+        def longest(**parameters):
+            return values(cohort_max_duration(spark, source, **parameters), "max_duration")
+
+        assert longest() == [10]
+        assert longest(difficulty_above=0) == [20]
+        assert longest(type_name="Video") == [40]
+        assert longest(type_name="audio") == longest(topic_text="applied") == []
 
     def test_open_attempts_stay_and_unenrolled_ones_drop_out(self, spark):
         source = school(spark, progress=[{}, {"course_id": 2, "duration_seconds": 99}])
@@ -143,7 +146,8 @@ class TestProgressSlice:
             for n in range(1, 6)
         ]
         source = school(spark, progress=progress)
-        assert rows(progress_slice(spark, source, measures=["attempts"], **filters)) == [(attempts,)]
+        counted = progress_slice(spark, source, measures=["attempts"], **filters)
+        assert rows(counted) == [(attempts,)]
 
     def test_an_unknown_group_is_refused_with_the_choices(self, spark):
         with pytest.raises(ValueError, match="start_month"):

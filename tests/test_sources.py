@@ -12,7 +12,6 @@ from coursemart import TableStore, open_warehouse, schema
 from coursemart.operators.frames import literal_frame
 from coursemart.plans.reports.cohort_duration import cohort_max_duration
 from coursemart.sources import scratch
-from coursemart.sources import store as store_module
 from coursemart.sources.editions import current_edition, publish
 from coursemart.sources.jdbc import Database
 from coursemart.sources.tsv import read_tsv, write_tsv
@@ -41,16 +40,20 @@ class TestTableStore:
         store.commit(store.stage_append("a", pairs((2, "y")).select("name", F.lit(0), "id")))
         assert rows(store.read("a")) == [(1, "x"), (2, "y")]
 
-    def test_the_last_upsert_of_a_key_wins(self, spark, store, pairs, monkeypatch):
-        monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 3)
+    def test_the_last_upsert_of_a_key_wins(self, spark, store, pairs):
         expected = {0: "base", 9: "base"}
         store.commit(store.stage_replace("a", pairs(*expected.items())))
         for step in range(1, 7):
-            changed = {0: f"v{step}", step % 4 + 1: None if step == 6 else f"w{step}"}
+            changed = {0: f"v{-step}", step % 4 + 1: None if step == 6 else f"w{step}"}
             store.commit(store.stage_upsert("a", pairs(*changed.items()), ["id"]))
             expected |= changed
         assert dict(rows(TableStore(spark, store.root).read("a"))) == expected
-        assert len(store.folders("a")) <= 3
+
+    def test_an_ordered_upsert_never_replaces_a_greater_row(self, store, pairs):
+        store.commit(store.stage_replace("a", pairs((1, "m"), (2, "m"), (3, "m"))))
+        for changed in (pairs((1, "a"), (2, "z"), (4, "b")), pairs((2, "y"), (4, "c"))):
+            store.commit(store.stage_upsert("a", changed, ["id"], newest_by=["name"]))
+        assert rows(store.read("a")) == [(1, "m"), (2, "z"), (3, "m"), (4, "c")]
 
     def test_a_second_writer_is_refused(self, spark, store, pairs):
         rival = TableStore(spark, store.root)
@@ -111,11 +114,13 @@ class TestTsv:
 
     @pytest.mark.parametrize("null", [r"\N", "None"])
     def test_every_mix_of_awkward_text_survives(self, spark, target, null):
-        pieces = [*'\\\t\r\n"\0 #,Nnt0&﻿ 🙂', "None", "a\tb"]
+        # This garbled text is made up for the test.
+        pieces = [*'\\\t\r\n"\0 #,Nnt0&\ufeff\u2028🙂', "None", "a\tb"]
         rng = random.Random(1)
         texts = [None, *("".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(3000))]
         given_rows = [*zip(texts, reversed(texts)), ("a", "b"), ("", ""), (None, None)]
-        self.assert_survives(literal_frame(spark, given_rows, "a string, b string"), target, null=null)
+        frame = literal_frame(spark, given_rows, "a string, b string")
+        self.assert_survives(frame, target, null=null)
 
     @settings(max_examples=5, deadline=None, database=None, derandomize=True)
     @given(strategies.lists(strategies.none() | strategies.text(), min_size=30))

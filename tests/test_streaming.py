@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from coursemart import TableStore, schema
+from coursemart import TableStore, Warehouse, open_warehouse, schema
 from coursemart.jobs import all_jobs
 from coursemart.plain_sql import statements
+from coursemart.plans.loads.attempts import build_progress_fact
+from coursemart.plans.loads.people import load_registrations
 from coursemart.streaming import loads, progress, reports
 from coursemart.streaming.runtime import REPLAY_BATCHES, read_stream
 from tests.support import assert_matches_sql, at, rows, table_of, values, warehouse_of
@@ -39,7 +41,7 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, small, target, mo
     commit, stops, batches = TableStore.commit, {0: "after", 1: "before"}, set()
 
     def commit_and_stop(store, *changes, marks=None):
-        batch = next(iter(marks.values())) if marks else None
+        batch = next((marks[mark] for mark in marks or {} if mark.startswith("last_batch")), None)
         batches.add(batch)
         stop = stops.pop(batch, None)
         if stop != "before":
@@ -55,6 +57,19 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, small, target, mo
     assert batches >= set(range(REPLAY_BATCHES))
 
 
+def test_batch_loads_and_streams_can_take_turns_on_one_store(spark, small, target):
+    exports = open_warehouse(spark, small)
+    frames = {table.name: exports[table] for table in schema.EXPORTED_TABLES}
+    first_half = {"attempt_feed": exports.attempt_feed.where("attempt_id % 2 = 0")}
+    build_progress_fact(spark, Warehouse.from_frames(spark, frames | first_half), target)
+    outcomes = loads.stream_load_attempts(spark, small, target)
+    assert_matches_sql(outcomes, small, statements()["stream_load_attempts"])
+
+    streamed = loads.stream_registrations(spark, small, target).count()
+    load_registrations(spark, small, target)
+    assert open_warehouse(spark, target).registrations.count() == streamed
+
+
 def test_an_older_attempt_that_arrives_late_never_wins(spark, store, inbox):
     attempts, catalog = inbox(schema.PROGRESS), warehouse_of(spark)
     arrivals = [("2022-05-02", 2), ("2020-01-01", 2), ("2022-05-02", 4)]
@@ -69,8 +84,8 @@ def test_an_earlier_record_that_is_read_later_takes_over_its_enrollment(spark, s
     known = warehouse_of(spark, students=[{}, {}, {}], courses=[{}], registrations=[{}])
 
     def record(feed_id, student_id):
-        fixed = {"record_type": "registration", "course_id": 1, "registration_date": at("2023-10-01")}
-        return {"feed_id": feed_id, "student_id": student_id, **fixed}
+        fixed = {"record_type": "registration", "registration_date": at("2023-10-01")}
+        return {"feed_id": feed_id, "student_id": student_id, "course_id": 1, **fixed}
 
     for batch in ([(20, 2), (21, 9)], [(10, 2), (11, 1), (30, 3), (21, 9)]):
         stream = feed.receive(*(record(*ids) for ids in batch))
@@ -114,7 +129,7 @@ def test_a_running_query_sets_untimely_uploads_aside(spark, store, inbox):
         times = {"received_at": at("2023-10-02 10:15"), "start_time": start and at(start)}
         return {"attempt_id": attempt_id, "student_id": 1, "element_id": 1, **times}
 
-    first = [upload(1, "2023-10-01 10:15"), upload(2, "2023-10-01 10:14:59.999999"), upload(3, None)]
+    first = list(map(upload, (1, 2, 3), ("2023-10-01 10:15", "2023-10-01 10:14:59.999999", None)))
     query = reports.start_hourly_activity(uploads.receive(*first), catalog, store, "0 seconds")
     try:
         query.processAllAvailable()

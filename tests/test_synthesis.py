@@ -94,7 +94,8 @@ def test_students_draw_one_to_three_uniform_courses(spark, medium):
     assert len(sizes) == open_warehouse(spark, medium).students.count()
     assert Counter(student for student, _, _ in set(picks)) == sizes
     assert_uniform(sizes.values(), 3)
-    assert_uniform([course for _, course, _ in picks], open_warehouse(spark, medium).courses.count())
+    course_count = open_warehouse(spark, medium).courses.count()
+    assert_uniform([course for _, course, _ in picks], course_count)
 
 
 @pytest.mark.parametrize("courses", [0, 1, 2])
@@ -153,7 +154,7 @@ class TestInventedWarehouse:
             (schema.ELEMENTS, "lesson_id", "element_order", range(3, 11)),
         ],
     )
-    def test_children_are_numbered_within_their_parents(self, spark, root, table, parent, order, sizes):
+    def test_children_are_numbered_per_parent(self, spark, root, table, parent, order, sizes):
         children = defaultdict(list)
         for parent_id, position in rows(open_warehouse(spark, root)[table], parent, order):
             children[parent_id].append(position)
@@ -170,9 +171,10 @@ class TestInventedWarehouse:
         assert attempts.where(broken).isEmpty() and max(values(attempts, "end_time")) <= now
         assert attempts.select("student_id", "element_id").distinct().count() == attempts.count()
 
-    def test_the_same_seed_gives_the_same_tables_on_another_layout(self, spark, small, root, target):
+    def test_a_seed_gives_the_same_tables_on_another_layout(self, spark, small, root, target):
         with settings(spark, AS_IF_LARGE):
             overview = synthesize_warehouse(spark, reshuffled(spark, small), target, students=300)
-        assert overview.where("attempt_count NOT BETWEEN element_count div 2 AND element_count").isEmpty()
+        assert all(n // 2 <= k <= n for k, n in rows(overview, "attempt_count", "element_count"))
+        first, second = open_warehouse(spark, root), open_warehouse(spark, target)
         for table in schema.WAREHOUSE_TABLES:
-            assert rows(open_warehouse(spark, target)[table]) == rows(open_warehouse(spark, root)[table])
+            assert rows(second[table]) == rows(first[table])
