@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemart.functions.bitsets import collect_bits, count_bits, word_of
 from coursemart.functions.dates import TERM_START, day_of, timestamp
 from coursemart.operators.groups import first_gap
 from coursemart.operators.joins import lookup, lookup_totals
@@ -30,15 +31,17 @@ def enrollment_progress(spark: SparkSession, source: Source) -> DataFrame:
     sizes = elements.groupBy("course_id").agg(
         F.count("*").alias("element_count"), F.count_if("is_required").alias("required_count")
     )
-    tried = warehouse.progress.groupBy(RECORD_KEY).agg(
-        F.some("is_completed").alias("completed"),
+    completed = F.when(F.col("is_completed"), F.col("element_id"))
+    attempts = lookup(warehouse.progress.drop("course_id", "is_required"), elements, "element_id")
+    words = attempts.groupBy(*ENROLLMENT_KEY, word_of("element_id")).agg(
+        collect_bits(completed).alias("completed"),
+        collect_bits(F.when(F.col("is_required"), completed)).alias("required"),
         F.sum("duration_seconds").alias("seconds"),
         F.max("start_time").alias("last_start"),
     )
-    by_enrollment = lookup(tried, elements, "element_id").groupBy(ENROLLMENT_KEY)
-    done = by_enrollment.agg(
-        F.count_if("completed").alias("completed_count"),
-        F.count_if(F.col("completed") & F.col("is_required")).alias("required_completed"),
+    done = words.groupBy(ENROLLMENT_KEY).agg(
+        count_bits("completed").alias("completed_count"),
+        count_bits("required").alias("required_completed"),
         F.sum("seconds").alias("total_seconds"),
         F.max("last_start").alias("last_start"),
     )

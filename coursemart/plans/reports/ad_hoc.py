@@ -20,11 +20,10 @@ SELECT topic.topic_name,
        count(*) AS attempts,
        count(DISTINCT attempt.student_id) AS students,
        max(attempt.duration_seconds) AS max_duration
-FROM fact_student_progress AS attempt
-JOIN dim_lessons AS lesson ON lesson.lesson_id = attempt.lesson_id
-JOIN dim_topics AS topic ON topic.topic_id = lesson.topic_id
-WHERE attempt.start_time >= :since
-  AND lesson.topic_id IN (SELECT topic_id FROM dim_topics WHERE array_contains(:topics, topic_name))
+FROM dim_topics AS topic
+JOIN dim_lessons AS lesson ON lesson.topic_id = topic.topic_id
+JOIN fact_student_progress AS attempt ON attempt.lesson_id = lesson.lesson_id
+WHERE array_contains(:topics, topic.topic_name) AND attempt.start_time >= :since
 GROUP BY topic.topic_name, attempt.course_id
 """
 

@@ -20,7 +20,10 @@ def _rows_of(table: Table) -> property:
 
 
 class Warehouse:
-    """The declared tables as DataFrames. A table is opened when it is first used."""
+    """The declared tables as DataFrames. A table is opened when it is first used.
+
+    `export_of` gives the location of a table that is plain Parquet, and None for any other.
+    """
 
     element_types = _rows_of(schema.ELEMENT_TYPES)
     topics = _rows_of(schema.TOPICS)
@@ -40,8 +43,10 @@ class Warehouse:
         spark: SparkSession,
         read: Callable[[Table], DataFrame],
         holds: Callable[[Table], bool],
+        export_of: Callable[[Table], str | None] = lambda table: None,
     ):
         self.spark = spark
+        self.export_of = export_of
         self._read = read
         self._holds = holds
         self._opened: dict[str, DataFrame] = {}
@@ -65,6 +70,7 @@ class Warehouse:
             spark,
             read=lambda table: spark.read.schema(table.schema).parquet(location(table)),
             holds=lambda table: files.exists(spark, location(table)),
+            export_of=location,
         )
 
     @classmethod

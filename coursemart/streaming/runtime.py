@@ -38,18 +38,27 @@ def read_stream(
 def replay(warehouse: Warehouse, table: Table, store: TableStore) -> DataFrame:
     """A stored table as a stream of about `REPLAY_BATCHES` batches.
 
-    A file stream takes whole files, so the rows are laid out in an inbox beside the store first.
-    That happens once: a job that is started again goes on with the same files.
+    A file stream takes whole files. An export that has enough of them is read in place, and any
+    other table is laid out in an inbox beside the store first.
     """
-    spark, inbox = warehouse.spark, f"{store.root}/_inbox/{table.name}"
+    spark, folder = warehouse.spark, warehouse.export_of(table)
+    if folder is None or _file_count(spark, table, folder) < REPLAY_BATCHES:
+        folder = _inbox(warehouse[table], f"{store.root}/_inbox/{table.name}")
+    files_per_batch = math.ceil(_file_count(spark, table, folder) / REPLAY_BATCHES)
+    return read_stream(spark, table, folder, files_per_batch)
+
+
+def _file_count(spark: SparkSession, table: Table, folder: str) -> int:
+    return len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+
+
+def _inbox(rows: DataFrame, root: str) -> str:
+    """A folder with `rows` in several files. A job that is started again finds the same files."""
     try:
-        folder = current_edition(spark, inbox)
+        return current_edition(rows.sparkSession, root)
     except FileNotFoundError:
-        rows = warehouse[table]
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES))
-        folder = publish(spark, inbox, writer.parquet)
-    file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_stream(spark, table, folder, max(math.ceil(file_count / REPLAY_BATCHES), 1))
+        return publish(rows.sparkSession, root, writer.parquet)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

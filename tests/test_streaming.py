@@ -57,6 +57,15 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, small, target, mo
     assert batches >= set(range(REPLAY_BATCHES))
 
 
+def test_an_export_of_several_files_is_replayed_without_a_copy(spark, small, tmp_path, target):
+    exports, folder = open_warehouse(spark, small), tmp_path / "exports"
+    for table in (schema.PROGRESS, schema.LESSONS):
+        exports[table].repartition(5).write.parquet(f"{folder}/{table.name}.parquet")
+    state = progress.stream_progress_state(spark, str(folder), target)
+    assert_matches_sql(state, small, statements()["progress_state"])
+    assert not Path(target, "_inbox").exists()
+
+
 def test_batch_loads_and_streams_can_take_turns_on_one_store(spark, small, target):
     exports = open_warehouse(spark, small)
     frames = {table.name: exports[table] for table in schema.EXPORTED_TABLES}
