@@ -18,12 +18,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """The schema itself, or the one that a text such as "id long, name string" describes."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
     """A few literal rows. They go through Arrow, so they need no Python worker and have a size."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema = as_schema(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

@@ -32,23 +32,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") ->
     return rows.join(F.broadcast(table) if fits_broadcast(table) else table, keys, how)
 
 
-def lookup_totals(rows: DataFrame, totals: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """`lookup` for a table that was just aggregated by `keys`.
+def splittable(rows: DataFrame) -> DataFrame:
+    """`rows` rebalanced, for use between a join and another step that has the same keys.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
-    aggregate is partitioned by its keys already and would get none, so it is rebalanced first.
+    Adaptive execution splits a hot key only if both sides of its join come straight from a shuffle
+    and no later step relies on the join's partitions. Two steps with the same keys would share one
+    shuffle, and so keep the hot key in one task.
     """
-    side = F.broadcast(totals) if fits_broadcast(totals) else totals.hint("rebalance")
+    return rows.hint("rebalance")
+
+
+def lookup_totals(rows: DataFrame, totals: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """`lookup` for a table that was just aggregated by `keys`."""
+    side = F.broadcast(totals) if fits_broadcast(totals) else splittable(totals)
     return rows.join(side, keys, how)
 
 
-def splittable(joined: DataFrame) -> DataFrame:
-    """The result of a join that is about to be grouped by its own keys.
+def not_yet_in(few: DataFrame, stored: DataFrame, keys: Keys) -> DataFrame:
+    """The rows of `few` whose keys a much larger `stored` table lacks.
 
-    Spark would keep each key in one task to save the grouping its shuffle, and so never split a
-    hot one. Rebalancing in between leaves the join free to be split.
+    An anti join cannot broadcast its left side, so it would shuffle all of `stored`. Finding the
+    matches first lets Spark merely scan it, as long as `few` is small enough to broadcast.
     """
-    return joined.hint("rebalance")
+    return few.join(stored.join(few, keys, "left_semi"), keys, "left_anti")
 
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions.draws import Draws
-from coursemart.operators.joins import lookup_totals
+from coursemart.operators.joins import lookup_totals, splittable
 from coursemart.operators.numbering import number_rows
 from coursemart.session import shuffle_partitions
 
@@ -88,7 +88,7 @@ def pick_members(rows: DataFrame, members: DataFrame, group: str, draws: Draws)
         return F.call_function("div", count * size + offset, population)
 
     before = drawn_among_first(page_end - F.col("_page_size"))
-    paged = rows.join(_pages(members, group).hint("rebalance"), group)
+    paged = splittable(rows).join(splittable(_pages(members, group)), group)
     paged = paged.withColumns({"_before": before, "_count": drawn_among_first(page_end) - before})
 
     # Every row here becomes many, so they are spread evenly however little room they take.
@@ -114,7 +114,7 @@ def _pages(members: DataFrame, group: str) -> DataFrame:
     columns = members.drop(group).columns
     page = F.pmod(F.xxhash64(*columns), F.ceil(F.col("population") / PAGE_SIZE)).alias("page")
     dealt = lookup_totals(members, _populations(members, group), group)
-    pages = dealt.groupBy(group, "population", page).agg(
+    pages = splittable(dealt).groupBy(group, "population", page).agg(
         F.sort_array(F.collect_list(F.struct(*columns))).alias("members")
     )
     page_size = F.size("members")

@@ -138,7 +138,7 @@ def stage_outlines(store: TableStore, feed: DataFrame, known: Warehouse) -> list
     outcomes = ledger.with_outcome(incoming.join(faults, "feed_id", "left"), first_ids, COURSES.key)
     only_if_refused = F.when(~ledger.is_loaded(), F.col("modules"))
     appends[ledger.OUTLINE_LEDGER] = outcomes.withColumn("modules", only_if_refused)
-    return map_concurrently(store.spark, lambda item: store.stage_append(*item), appends.items())
+    return store.stage_appends(appends)
 
 
 def load_course_outlines(

@@ -33,7 +33,7 @@ def append_rows(
     """
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
     declared = TABLES[table]
-    store.create(table, declared.schema)
+    store.create({table: declared.schema})
     before = Warehouse.from_store(store)
     unseen = warehouse[declared].join(before[declared], declared.key, "left_anti")
     insert(store, declared, unseen, known=before.over(warehouse))

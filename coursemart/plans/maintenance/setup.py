@@ -36,8 +36,7 @@ def create_warehouse(spark: SparkSession, source: Source, target: str | None = N
     """
     warehouse = open_warehouse(spark, source)
     store = working_copy(warehouse, target, [t for t in WAREHOUSE_TABLES if t in warehouse])
-    for table in WAREHOUSE_TABLES:
-        store.create(table.name, table.schema)
+    store.create({table.name: table.schema for table in WAREHOUSE_TABLES})
     return row_counts(WAREHOUSE_TABLES, row_count=Warehouse.from_store(store))
 
 

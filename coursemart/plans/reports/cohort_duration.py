@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.text import contains_any_case
 from coursemart.operators.frames import first_that_applies
+from coursemart.operators.joins import splittable
 from coursemart.plans.catalog.lookups import elements_of_type, lessons_on
 from coursemart.plans.loads.attempts import judge_attempts
 from coursemart.plans.loads.ledger import is_loaded
@@ -26,7 +27,7 @@ def hard_attempts(
     type_name: str = "video",
     difficulty_above: int = 3,
 ) -> DataFrame:
-    """The attempts, of a table or a stream, at the content that the report is about.
+    """The attempts at the content that the report is about.
 
     The element must be of the type and above the difficulty. The topic is that of the attempt's
     own lesson, and its name must hold `topic_text` in any letter case.
@@ -96,8 +97,7 @@ def refresh_cohort_report(
 ) -> DataFrame:
     """Bring the stored flagship report up to date from the attempt feed alone.
 
-    Only the first run reads the fact table, to store the report. Copies in the feed need no
-    removing, because they cannot change a maximum.
+    Only the first run reads the fact table, to store the report.
     """
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
 
@@ -106,5 +106,5 @@ def refresh_cohort_report(
 
     if REPORT_TABLE not in store:
         store.commit(store.stage_replace(REPORT_TABLE, report(warehouse.progress)))
-    uploaded = judge_attempts(warehouse.attempt_feed, warehouse).where(is_loaded())
-    return merge_into_report(store, report(uploaded))
+    uploaded = judge_attempts(warehouse.attempt_feed.distinct(), warehouse).where(is_loaded())
+    return merge_into_report(store, report(splittable(uploaded)))

@@ -30,15 +30,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a table in the shared folder and continue from there.
 
     This cuts the lineage in a way that survives lost executors, and it tells the optimizer the
-    true size of the rows, so that they are broadcast only if they really are small.
+    true size of the rows, so that they are broadcast only if they really are small. The table is
+    read in the session `spark`, by default that of `rows`.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

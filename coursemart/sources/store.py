@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from coursemart.operators.frames import empty_frame
+from coursemart.operators.frames import as_schema, empty_frame
 from coursemart.operators.groups import latest
 from coursemart.schema import INT
+from coursemart.session import map_concurrently
 from coursemart.sources import files
 
 _UPSERT_NO = "_upsert_no"
@@ -93,10 +94,15 @@ class TableStore:
             upserts = latest(upserts, key, [*newest_by, _UPSERT_NO])
         return untouched.unionByName(upserts.drop(_UPSERT_NO)).select(schema.names)
 
-    def create(self, table: str, schema: StructType) -> None:
-        """Commit `table` as an empty one, unless it exists."""
-        if table not in self:
-            self.commit(self.stage_empty(table, schema))
+    def create(self, schemas: Mapping[str, StructType | str]) -> None:
+        """Commit those of the named tables that do not exist yet as empty ones."""
+        changes = [
+            self.stage_empty(table, as_schema(schema))
+            for table, schema in schemas.items()
+            if table not in self
+        ]
+        if changes:
+            self.commit(*changes)
 
     def stage_replace(self, table: str, rows: DataFrame) -> Change:
         """Stage `rows` as the whole new contents of `table`."""
@@ -111,6 +117,12 @@ class TableStore:
         rows = self._aligned(table, rows)
         return self._appended(table, [self._write(table, rows)], rows.schema)
 
+    def stage_appends(self, additions: Mapping[str, DataFrame]) -> list[Change]:
+        """`stage_append` for several tables, which are written side by side."""
+        return map_concurrently(
+            self.spark, lambda table: self.stage_append(table, additions[table]), additions
+        )
+
     def stage_routed(
         self,
         rows: DataFrame,

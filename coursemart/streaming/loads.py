@@ -25,7 +25,7 @@ from coursemart.sources.feeds import records
 from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Source, Warehouse, open_store, open_warehouse
-from coursemart.streaming.runtime import first_arrivals, replay, start
+from coursemart.streaming.runtime import replay, start, start_without_copies
 
 INVALID_REGISTRATIONS = "invalid_registrations"
 
@@ -43,7 +43,7 @@ def start_attempt_load(
     def stage(batch: DataFrame) -> list[Change]:
         return stage_judged(store, judge_attempts(unjudged(batch, earlier, PROGRESS), known))
 
-    return start(first_arrivals(uploads), store, "attempt_load", stage, interval)
+    return start_without_copies(uploads, store, "attempt_load", stage, interval)
 
 
 def stream_load_attempts(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.operators.groups import member_lists
+from coursemart.operators.joins import not_yet_in
 from coursemart.plans.progress.views import RECENCY, latest_records
 from coursemart.schema import ATTEMPT_FEED, PROGRESS, RECORD_KEY
 from coursemart.sources.scratch import materialize
@@ -61,8 +62,8 @@ def start_completed_elements(
 
     def stage(batch: DataFrame) -> list[Change]:
         members = materialize(_members(batch, added=True))
-        known = store.read(COMPLETED_TABLE).join(members, RECORD_KEY, "left_semi")
-        return [store.stage_append(COMPLETED_TABLE, members.join(known, RECORD_KEY, "left_anti"))]
+        new_members = not_yet_in(members, store.read(COMPLETED_TABLE), RECORD_KEY)
+        return [store.stage_append(COMPLETED_TABLE, new_members)]
 
     return start(uploads, store, COMPLETED_TABLE, stage, interval)
 

@@ -12,9 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from coursemart.schema import Table
 from coursemart.session import default_settings, shuffle_partitions
 from coursemart.sources.editions import current_edition, publish
+from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Warehouse
 
+Stage = Callable[[DataFrame], Sequence[Change]]
+
 REPLAY_BATCHES = 3
 
 # State never expires, so it is kept on disk, and a batch uploads only what it has changed.
@@ -61,23 +64,8 @@ def _inbox(rows: DataFrame, root: str) -> str:
         return publish(rows.sparkSession, root, writer.parquet)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives, however late its copies are.
-
-    `dropDuplicates` would shuffle every copy to the task that holds its state. An aggregation
-    merges copies before the shuffle, so a row that is sent a billion times overloads no task.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    in_one_batch = (F.min("_batch_time") == F.max("_batch_time")).alias("_new")
-    return stamped.groupBy(*stream.columns).agg(in_one_batch).where("_new").drop("_new")
-
-
 def start(
-    stream: DataFrame,
-    store: TableStore,
-    name: str,
-    stage: Callable[[DataFrame], Sequence[Change]],
-    interval: str | None = None,
+    stream: DataFrame, store: TableStore, name: str, stage: Stage, interval: str | None = None
 ) -> StreamingQuery:
     """Commit the changes that `stage` makes of each batch of `stream`, exactly once.
 
@@ -100,3 +88,20 @@ def start(
     state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
     with default_settings(spark, STATE_SETTINGS | state_partitions):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+
+
+def start_without_copies(
+    stream: DataFrame, store: TableStore, name: str, stage: Stage, interval: str | None = None
+) -> StreamingQuery:
+    """`start`, with each distinct row staged only by the batch in which it first arrives.
+
+    `dropDuplicates` would shuffle every copy to the task that holds its state. An aggregation
+    merges copies before the shuffle, so a row that is sent a billion times overloads no task.
+
+    A stateful query turns adaptive execution off in its own session, so `stage` gets its rows in
+    the store's session, where joins can still split hot keys.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    in_one_batch = (F.min("_batch_time") == F.max("_batch_time")).alias("_new")
+    firsts = stamped.groupBy(*stream.columns).agg(in_one_batch).where("_new").drop("_new")
+    return start(firsts, store, name, lambda rows: stage(materialize(rows, store.spark)), interval)

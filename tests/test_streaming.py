@@ -10,7 +10,7 @@ from coursemart.jobs import all_jobs
 from coursemart.plain_sql import statements
 from coursemart.plans.loads.attempts import build_progress_fact
 from coursemart.plans.loads.people import load_registrations
-from coursemart.streaming import loads, progress, reports
+from coursemart.streaming import cohorts, hourly, loads, progress
 from coursemart.streaming.runtime import REPLAY_BATCHES, read_stream
 from tests.support import assert_matches_sql, at, rows, table_of, values, warehouse_of
 
@@ -120,9 +120,9 @@ def test_an_attempt_waits_for_its_enrollment_and_counts_once(spark, store, inbox
     )
 
     def run(*streams):
-        reports.start_cohort_max_duration(*streams, catalog, store).awaitTermination()
-        waiting = values(reports.waiting_attempts(store), "attempts")
-        return rows(store.read(reports.COHORT_REPORT), "max_duration", "attempts"), waiting
+        cohorts.start_cohort_max_duration(*streams, catalog, store).awaitTermination()
+        waiting = values(cohorts.waiting_attempts(store), "progress_id")
+        return rows(store.read(cohorts.REPORT_TABLE), "max_duration", "attempts"), waiting
 
     early, late = {"progress_id": 1, "duration_seconds": 50}, {"progress_id": 2}
     assert run(attempts.receive(early), enrollments.receive()) == ([], [1])
@@ -139,12 +139,12 @@ def test_a_running_query_sets_untimely_uploads_aside(spark, store, inbox):
         return {"attempt_id": attempt_id, "student_id": 1, "element_id": 1, **times}
 
     first = list(map(upload, (1, 2, 3), ("2023-10-01 10:15", "2023-10-01 10:14:59.999999", None)))
-    query = reports.start_hourly_activity(uploads.receive(*first), catalog, store, "0 seconds")
+    query = hourly.start_hourly_activity(uploads.receive(*first), catalog, store, "0 seconds")
     try:
         query.processAllAvailable()
         uploads.receive(*first, upload(4, "2023-10-01 10:59"), upload(5, "2023-10-02 10:16"))
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(store.read(reports.HOURLY_REPORT)) == [(1, at("2023-10-01 10:00"), 2, 1, 0)]
-    assert values(store.read(reports.UNTIMELY_ATTEMPTS), "attempt_id") == [2, 3, 5]
+    assert rows(store.read(hourly.REPORT_TABLE)) == [(1, at("2023-10-01 10:00"), 2, 1, 0)]
+    assert values(store.read(hourly.UNTIMELY_TABLE), "attempt_id") == [2, 3, 5]
