@@ -27,6 +27,8 @@ def _database(settings_file: str) -> Database:
     return Database(**json.loads(Path(settings_file).read_text("utf-8")))
 
 
+_SOURCE_HELP = "a folder of exports, the root of a table store, or a database's SETTINGS.json"
+
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
     dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -60,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("source", help="a folder of exports, or the root of a table store")
+        command.add_argument("source", help=_SOURCE_HELP)
         _add_parameters(command, job)
         result = command.add_argument_group("result")
         result.add_argument("--output", help="write the whole result into this new folder")
@@ -75,7 +77,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, output, file_format, show = map(arguments.pop, ("job", "output", "format", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("coursemart").setLevel(logging.INFO)
-    result = job(get_session(), **arguments)
+    spark, source = get_session(), arguments.pop("source")
+    if source.endswith(".json"):
+        source = _database(source).warehouse(spark)
+    result = job(spark, source, **arguments)
     if output is None:
         result.show(show, truncate=False)
     elif file_format == "tsv":

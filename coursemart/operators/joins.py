@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.sources.scratch import materialize
+
 Keys = str | Sequence[str]
 
 
@@ -32,6 +34,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") ->
     return rows.join(F.broadcast(table) if fits_broadcast(table) else table, keys, how)
 
 
+def lookup_selection(
+    rows: DataFrame, selection: DataFrame, keys: Keys, how: str = "inner"
+) -> DataFrame:
+    """`lookup` for a table that is a small part of dimensions which may be large.
+
+    Spark does not estimate how much a filter leaves. Writing the selection down measures it, which
+    costs little and may save shuffling all of `rows`.
+    """
+    if fits_broadcast(selection):
+        return rows.join(F.broadcast(selection), keys, how)
+    return lookup(rows, materialize(selection), keys, how)
+
+
 def splittable(rows: DataFrame) -> DataFrame:
     """`rows` rebalanced, for use between a join and another step that has the same keys.
 

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions import ColumnOrName
-from coursemart.sources.scratch import materialize
+from coursemart.sources.scratch import materialize_and_measure
 
 _SLICE = "_slice"
+_BEFORE = "_before"
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -30,9 +31,9 @@ def number_rows(
     """`rows` with consecutive bigint numbers from `after` + 1 in the column `name`."""
     in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     in_slice = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    sliced = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), name: in_slice}))
-    before = _totals_before_slice(sliced, {name: F.count("*")})[name]
-    return sliced.withColumn(name, before + F.col(name) + (after + 1)).drop(_SLICE)
+    sliced = _fixed_slices(in_order.withColumn(name, in_slice), {name: F.count("*")})
+    number = F.col(_BEFORE)[name] + F.col(name) + (after + 1)
+    return sliced.withColumn(name, number).drop(_SLICE, _BEFORE)
 
 
 def running_totals(
@@ -43,20 +44,15 @@ def running_totals(
 ) -> DataFrame:
     """`rows` with each named weight summed over all rows up to and including the row itself.
 
-    With `within`, the totals restart in every group of these columns, which must not be null.
+    With `within`, the totals restart in every group of these columns. Neither they nor the
+    weights may be null.
     """
     weighted = rows.withColumns({name: weight.cast("long") for name, weight in weights.items()})
-    ranged = weighted.repartitionByRange(*within, *order_by)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     totals = {name: F.sum(name) for name in weights}
-    if within:
-        sliced = sliced.join(_group_totals_before_slice(sliced, within, totals), [*within, _SLICE])
-        before = {name: F.col("_before")[name] for name in weights}
-    else:
-        before = _totals_before_slice(sliced, totals)
+    sliced = _fixed_slices(weighted.repartitionByRange(*within, *order_by), totals, within)
     so_far = Window.partitionBy(*within, _SLICE).orderBy(*order_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = {name: before[name] + total.over(so_far) for name, total in totals.items()}
+    summed = {name: F.col(_BEFORE)[name] + total.over(so_far) for name, total in totals.items()}
     return sliced.withColumns(summed).select(*weighted.columns)
 
 
@@ -67,24 +63,30 @@ def number_within(
     return running_totals(rows, order_by, {name: F.lit(1)}, within)
 
 
-def _totals_before_slice(sliced: DataFrame, totals: Mapping[str, Column]) -> dict[str, Column]:
-    """Each total over the slices before a row's own. Fetches one row per slice."""
-    named = [total.alias(name) for name, total in totals.items()]
-    by_slice = {row[_SLICE]: row for row in sliced.groupBy(_SLICE).agg(*named).collect()}
-    slices = range(max(by_slice, default=0))
+def _fixed_slices(
+    ranged: DataFrame, totals: Mapping[str, Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """Write down each row's slice, and give it a struct of its group's `totals` in earlier ones."""
+    sliced, found = materialize_and_measure(
+        ranged.withColumn(_SLICE, F.spark_partition_id()), last_slice=F.max(_SLICE)
+    )
+    if not found["last_slice"]:
+        return sliced.withColumn(_BEFORE, F.struct(*(F.lit(0).alias(name) for name in totals)))
+    parts = sliced.groupBy(*within, _SLICE).agg(*(totals[name].alias(name) for name in totals))
+    if not within:
+        return sliced.withColumn(_BEFORE, _offsets(parts, list(totals)))
+    so_far = Window.partitionBy(*within).orderBy(_SLICE)
+    before = F.struct(*((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in totals))
+    return sliced.join(parts.select(*within, _SLICE, before.alias(_BEFORE)), [*within, _SLICE])
 
-    def before(name: str) -> Column:
-        sums = accumulate((by_slice[n][name] if n in by_slice else 0 for n in slices), initial=0)
-        return F.expr(f"array({', '.join(f'{value}L' for value in sums)})")[F.col(_SLICE)]
 
-    return {name: before(name) for name in totals}
+def _offsets(parts: DataFrame, names: Sequence[str]) -> Column:
+    """The totals before each slice as literals. `parts` has one row per slice, and is fetched."""
+    by_slice = {part[_SLICE]: part for part in parts.collect()}
 
+    def before(name: str) -> Column:
+        own = (by_slice[n][name] if n in by_slice else 0 for n in range(max(by_slice)))
+        literals = ", ".join(f"{total}L" for total in accumulate(own, initial=0))
+        return F.expr(f"array({literals})")[F.col(_SLICE)].alias(name)
 
-def _group_totals_before_slice(
-    sliced: DataFrame, within: Sequence[str], totals: Mapping[str, Column]
-) -> DataFrame:
-    """For each group and slice, the struct `_before` of the group's totals in earlier slices."""
-    parts = sliced.groupBy(*within, _SLICE).agg(*(t.alias(name) for name, t in totals.items()))
-    so_far = Window.partitionBy(*within).orderBy(_SLICE)
-    before = [(F.sum(name).over(so_far) - F.col(name)).alias(name) for name in totals]
-    return parts.select(*within, _SLICE, F.struct(*before).alias("_before"))
+    return F.struct(*map(before, names))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.operators.groups import latest
-from coursemart.operators.joins import flag_known, splittable
+from coursemart.operators.joins import flag_known, lookup_selection
 from coursemart.operators.numbering import number_within
 from coursemart.plans.catalog.lookups import ELEMENT_ORDER, element_paths, lessons_on
 from coursemart.sources.warehouse import Source, open_warehouse
@@ -71,15 +71,12 @@ def distinct_courses(
     lessons = lessons_on(warehouse, F.col("topic_name") == topic_name)
     hard = warehouse.elements.where(F.col("difficulty_level") > difficulty_above)
     hard = hard.join(lessons, "lesson_id", "left_semi").select("element_id", "difficulty_level")
-    attempts = splittable(warehouse.progress.join(hard, "element_id")).select(
-        "element_id",
-        "difficulty_level",
-        "course_id",
-        F.bitwise_not("student_id").alias("student_reversed"),
-        "start_time",
-        "progress_id",
-    )
-    witnesses = latest(attempts, ["element_id"], ["student_reversed", "start_time", "progress_id"])
-    return witnesses.groupBy("course_id").agg(
+    attempts = warehouse.progress.withColumn("student_reversed", F.bitwise_not("student_id"))
+    order = ["student_reversed", "start_time", "progress_id"]
+    witnesses = latest(attempts.select("element_id", "course_id", *order), ["element_id"], order)
+    # Spark moves this semi join ahead of the aggregation whenever it can broadcast the elements.
+    witnesses = lookup_selection(witnesses, hard, "element_id", "left_semi")
+    courses = witnesses.join(hard, "element_id").groupBy("course_id")
+    return courses.agg(
         F.count("*").alias("element_count"), F.max("difficulty_level").alias("max_difficulty")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.plans.loads.attempts import stage_attempts
+from coursemart.plans.loads.ledger import RUN_BEGAN_AT
 from coursemart.plans.loads.outlines import stage_outlines
 from coursemart.plans.loads.people import stage_registrations, stage_students
 from coursemart.plans.loads.topics import stage_topics
@@ -17,9 +18,6 @@ from coursemart.session import map_concurrently
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Source, Warehouse, open_warehouse, working_copy
 
-# While a run is under way, this mark holds the version of the store at which it began.
-_RUN_BEGAN_AT = "feeds_began_at"
-
 
 def apply_feeds(store: TableStore, dimension_feed: DataFrame, attempt_feed: DataFrame) -> Warehouse:
     """Load both feeds, parents before children, and return the warehouse as it was before.
@@ -28,7 +26,7 @@ def apply_feeds(store: TableStore, dimension_feed: DataFrame, attempt_feed: Data
     in that earlier state. A run that is started again after a stop finds the same state by its
     mark, and its ledgers let it pass over the loads that were committed.
     """
-    before = Warehouse.from_store(store.pinned(_RUN_BEGAN_AT))
+    before = Warehouse.from_store(store.pinned(RUN_BEGAN_AT))
 
     def load(*independent: Callable[[], list[Change]]) -> None:
         for changes in map_concurrently(store.spark, lambda stage: stage(), independent):
@@ -43,7 +41,7 @@ def apply_feeds(store: TableStore, dimension_feed: DataFrame, attempt_feed: Data
         lambda: stage_registrations(store, dimension_feed, before),
         lambda: stage_attempts(store, attempt_feed, before),
     )
-    store.commit(marks={_RUN_BEGAN_AT: None})
+    store.commit(marks={RUN_BEGAN_AT: None})
     return before
 
 

@@ -2,38 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.plans.loads.ledger import ledgers_of
+from coursemart.operators.constraints import conform
+from coursemart.plans.loads.ledger import commit_fresh_start
 from coursemart.plans.maintenance.inventory import row_counts
 from coursemart.schema import EXPORTED_TABLES, TABLES, TOPICS, Table, dependents
-from coursemart.sources.store import Change, TableStore
+from coursemart.sources.store import TableStore
 from coursemart.sources.warehouse import Source, Warehouse, open_warehouse, working_copy
 
 
-def stage_empty_ledgers(store: TableStore, tables: Iterable[Table]) -> list[Change]:
-    """Stage the ledgers of emptied `tables` as empty, so that the feeds can fill them again."""
-    ledgers = [ledger for table in tables for ledger in ledgers_of(store, table)]
-    return [store.stage_empty(ledger, store.read(ledger).schema) for ledger in ledgers]
-
-
 def truncate(store: TableStore, table: Table, refill: DataFrame | None = None) -> list[str]:
     """Empty `table` and all that depend on it, and put `refill` into it, in one commit.
 
     Returns the names of the emptied tables. They keep their schemas and stay readable.
     """
-    children = dependents(table)
-    store.commit(
-        store.stage_empty(table.name, table.schema)
-        if refill is None
-        else store.stage_replace(table.name, refill.to(table.schema)),
-        *(store.stage_empty(child.name, child.schema) for child in children),
-        *stage_empty_ledgers(store, [table, *children]),
-    )
-    return [emptied.name for emptied in (table, *children)]
+    tables = [table, *dependents(table)]
+    changes = {each.name: store.stage_empty(each.name, each.schema) for each in tables}
+    if refill is not None:
+        changes[table.name] = store.stage_replace(table.name, conform(refill, table))
+    commit_fresh_start(store, tables, *changes.values())
+    return list(changes)
 
 
 def truncate_cascade(

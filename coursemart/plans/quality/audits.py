@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemart.functions.bitsets import count_bits
 from coursemart.functions.dates import elapsed
 from coursemart.functions.scores import on_scale
 from coursemart.operators.frames import broken_rules
-from coursemart.operators.joins import flag_known, lookup, splittable
+from coursemart.operators.groups import id_sets
+from coursemart.operators.joins import flag_known, lookup
 from coursemart.plans.catalog.lookups import elements_of_type
 from coursemart.plans.loads.people import is_unfinished
 from coursemart.schema import ENROLLMENT_KEY, SCORED_TYPE
@@ -66,16 +68,28 @@ def audit_fact_measures(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unenrolled_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """The activity that the standing reports drop because the student never joined the course."""
+    """The activity that the standing reports drop because the student never joined the course.
+
+    A shared guest account is the usual cause, so attempts are totalled before they are joined.
+    """
     warehouse = open_warehouse(spark, source)
-    stray = warehouse.progress.join(warehouse.registrations, ENROLLMENT_KEY, "left_anti")
-    return splittable(stray).groupBy(ENROLLMENT_KEY).agg(
+    words = id_sets(
+        warehouse.progress,
+        ENROLLMENT_KEY,
+        "element_id",
         F.count("*").alias("attempts"),
-        F.count_distinct("element_id").alias("elements"),
         F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"),
         F.sum("duration_seconds").alias("total_seconds"),
     )
+    activity = words.groupBy(ENROLLMENT_KEY).agg(
+        F.sum("attempts").alias("attempts"),
+        count_bits("bits").alias("elements"),
+        F.min("first_start").alias("first_start"),
+        F.max("last_start").alias("last_start"),
+        F.sum("total_seconds").alias("total_seconds"),
+    )
+    return activity.join(warehouse.registrations, ENROLLMENT_KEY, "left_anti")
 
 
 def registration_status(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.text import contains_any_case
 from coursemart.operators.frames import first_that_applies
-from coursemart.operators.joins import splittable
+from coursemart.operators.joins import lookup_selection, splittable
 from coursemart.plans.catalog.lookups import elements_of_type, lessons_on
 from coursemart.plans.loads.attempts import judge_attempts
 from coursemart.plans.loads.ledger import is_loaded
@@ -35,8 +35,8 @@ def hard_attempts(
     elements = elements_of_type(warehouse, type_name)
     elements = elements.where(F.col("difficulty_level") > difficulty_above).select("element_id")
     lessons = lessons_on(warehouse, contains_any_case("topic_name", topic_text))
-    at_elements = attempts.join(elements, "element_id", "left_semi")
-    return at_elements.join(lessons, "lesson_id", "left_semi")
+    at_elements = lookup_selection(attempts, elements, "element_id", "left_semi")
+    return lookup_selection(at_elements, lessons, "lesson_id", "left_semi")
 
 
 def cohort_columns() -> list[Column]:

@@ -13,8 +13,8 @@ from coursemart.functions.dates import day_of, month_start, timestamp
 from coursemart.functions.scores import mean_score
 from coursemart.functions.text import contains_any_case
 from coursemart.operators.groups import id_sets
-from coursemart.operators.joins import lookup
-from coursemart.plans.catalog.lookups import named_lessons, type_names, with_topic_id
+from coursemart.operators.joins import lookup_selection
+from coursemart.plans.catalog.lookups import named_lessons, typed_elements, with_topic_id
 from coursemart.sources.warehouse import Source, open_warehouse
 
 # The dimensions of the cube, and what each adds to `rolled_up` where it is left out.
@@ -51,6 +51,19 @@ def _chosen(offered: Mapping[str, Column], names: Sequence[str]) -> list[Column]
     return [offered[name].alias(name) for name in names]
 
 
+def _element_conditions(
+    min_difficulty: int | None, max_difficulty: int | None, types: Sequence[str] | None
+) -> list[Column]:
+    conditions = []
+    if min_difficulty is not None:
+        conditions.append(F.col("difficulty_level") >= min_difficulty)
+    if max_difficulty is not None:
+        conditions.append(F.col("difficulty_level") <= max_difficulty)
+    if types is not None:
+        conditions.append(F.col("type_name").isin(list(types)))
+    return conditions
+
+
 def progress_slice(
     spark: SparkSession,
     source: Source,
@@ -70,29 +83,27 @@ def progress_slice(
     if a filter or a group needs it, and attempts that it does not know then drop out.
     """
     warehouse = open_warehouse(spark, source)
-    filters = [
-        (since, lambda: F.col("start_time") >= timestamp(since)),
-        (before, lambda: F.col("start_time") < timestamp(before)),
-        (min_difficulty, lambda: F.col("difficulty_level") >= min_difficulty),
-        (max_difficulty, lambda: F.col("difficulty_level") <= max_difficulty),
-        (topic_text, lambda: contains_any_case("topic_name", topic_text)),
-        (types, lambda: F.col("type_name").isin(list(types))),
-    ]
-    needs_type = types is not None or "type_name" in by
-    needs_difficulty = (min_difficulty, max_difficulty) != (None, None) or "difficulty_level" in by
-
     attempts = warehouse.progress
+    if since is not None:
+        attempts = attempts.where(F.col("start_time") >= timestamp(since))
+    if before is not None:
+        attempts = attempts.where(F.col("start_time") < timestamp(before))
+
     if topic_text is not None or "topic_name" in by:
         lessons = named_lessons(warehouse).select("lesson_id", "topic_name")
-        attempts = lookup(attempts, lessons, "lesson_id")
-    if needs_type or needs_difficulty:
-        elements = warehouse.elements.select("element_id", "element_type_id", "difficulty_level")
-        if needs_type:
-            elements = elements.join(type_names(warehouse), "element_type_id")
-        attempts = lookup(attempts, elements, "element_id")
-    for value, condition in filters:
-        if value is not None:
-            attempts = attempts.where(condition())
+        if topic_text is not None:
+            lessons = lessons.where(contains_any_case("topic_name", topic_text))
+        attempts = lookup_selection(attempts, lessons, "lesson_id")
+
+    conditions = _element_conditions(min_difficulty, max_difficulty, types)
+    shown = [name for name in ("difficulty_level", "type_name") if name in by]
+    if conditions or shown:
+        needs_type = types is not None or "type_name" in by
+        elements = typed_elements(warehouse) if needs_type else warehouse.elements
+        for condition in conditions:
+            elements = elements.where(condition)
+        attempts = lookup_selection(attempts, elements.select("element_id", *shown), "element_id")
+
     return attempts.groupBy(*_chosen(_groups(), by)).agg(*_chosen(_measures(), measures))
 
 

@@ -11,7 +11,7 @@ from coursemart import schema
 from coursemart.functions.dates import TERM_START
 from coursemart.operators.joins import lookup_totals
 from coursemart.plans.catalog.lookups import element_paths
-from coursemart.plans.maintenance.truncate import stage_empty_ledgers
+from coursemart.plans.loads.ledger import commit_fresh_start
 from coursemart.plans.synthesis import tables
 from coursemart.schema import Table
 from coursemart.session import map_concurrently
@@ -54,7 +54,7 @@ def fill(
 
     for independent in schema.load_order(schema.WAREHOUSE_TABLES):
         staged.update((c.table, c) for c in map_concurrently(spark, stage, independent))
-    store.commit(*staged.values(), *stage_empty_ledgers(store, schema.WAREHOUSE_TABLES))
+    commit_fresh_start(store, schema.WAREHOUSE_TABLES, *staged.values())
 
 
 def enrollment_overview(warehouse: Warehouse) -> DataFrame:

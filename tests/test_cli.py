@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.errors import AnalysisException
 
-from coursemart import cli, open_warehouse, schema
+from coursemart import cli, open_warehouse
 from coursemart.jobs import all_jobs
 from coursemart.plans.reports.slices import monthly_hadoop_progress
 from coursemart.sources.jdbc import Database
@@ -34,8 +34,9 @@ def test_a_result_is_printed_and_a_failure_is_raised(spark, small, capsys):
         cli.main(["run_sql", small, "--statement", "SELECT * FROM nowhere"])
 
 
-def test_connection_settings_come_from_a_file(spark, small, tmp_path):
+def test_a_settings_file_names_a_database_to_write_or_read(spark, small, tmp_path, target):
     database, settings_file = Database.embedded(spark), tmp_path / "database.json"
     settings_file.write_text(json.dumps({"url": database.url, "connections": 2}))
     cli.main(["jdbc_round_trip", small, "--database", str(settings_file), "--table", "dim_modules"])
-    assert rows(database.read(spark, schema.MODULES)) == rows(open_warehouse(spark, small).modules)
+    cli.main(["scan_table", str(settings_file), "--table", "dim_modules", "--output", target])
+    assert rows(spark.read.parquet(target)) == rows(open_warehouse(spark, small).modules)

@@ -60,6 +60,12 @@ def test_the_flagship_reads_five_fact_columns_and_filters_in_the_scans(spark, sm
     assert "GreaterThan(difficulty_level,3)" in scans(plan, "dim_learning_elements")[0]
 
 
+def test_the_flagship_shuffles_no_facts_while_its_selection_is_small(spark, medium):
+    below_the_catalog = {"spark.sql.autoBroadcastJoinThreshold": "3KB"}
+    plan = plan_of(spark, "cohort_max_duration", medium, **below_the_catalog)
+    assert not re.search(r"hashpartitioning\((element|lesson)_id", plan)
+
+
 def test_years_and_key_prefixes_reach_the_scans(spark, small):
     plan = plan_of(spark, "top_topics_at_term_start", small)
     assert "LessThan(registration_date,2023-01-01T00:00)" in plan
@@ -81,8 +87,15 @@ def skewed(medium, tmp_path_factory):
     return derive_exports(medium, tmp_path_factory.mktemp("skewed"), script)
 
 
-@pytest.mark.parametrize(
-    "name", ["join_snowflake", "audit_fact_hierarchy", "unenrolled_activity", "distinct_courses"]
-)
+@pytest.mark.parametrize("name", ["cohort_max_duration", "join_snowflake", "audit_fact_hierarchy"])
 def test_a_shuffled_join_of_the_facts_splits_its_hot_key(spark, skewed, name):
     assert "skew=true" in plan_of(spark, name, skewed, **AS_IF_LARGE, **EAGER_SKEW_SPLITS)
+
+
+@pytest.mark.parametrize(
+    "name", ["unenrolled_activity", "distinct_courses", "cohort_completion", "progress_state"]
+)
+def test_facts_are_combined_before_their_first_shuffle(spark, small, name):
+    plan = plan_of(spark, name, small, **AS_IF_LARGE)
+    (scan,) = scans(plan, "fact_student_progress")
+    assert "Aggregate" in plan.split(scan)[0].rsplit("Exchange", 1)[1]
