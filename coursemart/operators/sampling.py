@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.draws import Draws
 from coursemart.operators.joins import lookup_totals, splittable
 from coursemart.operators.numbering import number_rows
-from coursemart.session import shuffle_partitions
+from coursemart.operators.skew import spread
 
 # A sample up to this size is gathered by a top-k; a larger one takes a distributed sort.
 MAX_TOP_K = 100_000
@@ -91,13 +91,11 @@ def pick_members(rows: DataFrame, members: DataFrame, group: str, draws: Draws)
     paged = splittable(rows).join(splittable(_pages(members, group)), group)
     paged = paged.withColumns({"_before": before, "_count": drawn_among_first(page_end) - before})
 
-    # Every row here becomes many, so they are spread evenly however little room they take.
     on_page = draws.with_key(page_end)
-    spread = paged.where(F.col("_count") > 0).repartition(
-        shuffle_partitions(rows.sparkSession), on_page.bits("task")
-    )
+    paged = spread(paged.where(F.col("_count") > 0), on_page.bits("task"))
     places = on_page.many_of("members", F.col("_count"), F.col("_page_size"))
-    drawn = spread.withColumn("_places", places).select("*", F.posexplode_outer("_places"))
+    # With a plain posexplode, Spark would draw the places twice more to test for an empty list.
+    drawn = paged.withColumn("_places", places).select("*", F.posexplode_outer("_places"))
     return drawn.select(
         *rows.columns,
         *(F.get(name, F.col("col") - 1).alias(name) for name in members.drop(group).columns),
@@ -114,9 +112,8 @@ def _pages(members: DataFrame, group: str) -> DataFrame:
     columns = members.drop(group).columns
     page = F.pmod(F.xxhash64(*columns), F.ceil(F.col("population") / PAGE_SIZE)).alias("page")
     dealt = lookup_totals(members, _populations(members, group), group)
-    pages = splittable(dealt).groupBy(group, "population", page).agg(
-        F.sort_array(F.collect_list(F.struct(*columns))).alias("members")
-    )
+    by_page = splittable(dealt).groupBy(group, "population", page)
+    pages = by_page.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("members"))
     page_size = F.size("members")
     return pages.select(
         group,

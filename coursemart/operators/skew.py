@@ -1,4 +1,4 @@
-"""Giving the few huge groups of a table a plan of their own."""
+"""Keeping the work of tasks even where Spark cannot see that it is not."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.functions import ColumnOrName
+from coursemart.session import shuffle_partitions
 from coursemart.sources.scratch import materialize_and_measure
 
 # A group with more rows than this is hot. No person's own activity comes near it.
@@ -29,3 +31,11 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Pla
         return ordinary(rows)
     ordinary_rows, hot_rows = (rows.join(hot_keys, keys, how) for how in ("left_anti", "left_semi"))
     return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+
+
+def spread(rows: DataFrame, unique: ColumnOrName) -> DataFrame:
+    """`rows` dealt out to all tasks by a `unique` column, because each is about to become many.
+
+    Adaptive execution sizes tasks by their input, so it would leave such rows to very few.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), unique)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.plans.loads.attempts import stage_attempts
-from coursemart.plans.loads.ledger import RUN_BEGAN_AT
+from coursemart.plans.loads.ledger import BEFORE_FEEDS
 from coursemart.plans.loads.outlines import stage_outlines
 from coursemart.plans.loads.people import stage_registrations, stage_students
 from coursemart.plans.loads.topics import stage_topics
@@ -24,9 +24,9 @@ def apply_feeds(store: TableStore, dimension_feed: DataFrame, attempt_feed: Data
 
     The senders cannot know the ids that this run hands out, so the ids in the feeds are looked up
     in that earlier state. A run that is started again after a stop finds the same state by its
-    mark, and its ledgers let it pass over the loads that were committed.
+    pin, and its ledgers let it pass over the loads that were committed.
     """
-    before = Warehouse.from_store(store.pinned(RUN_BEGAN_AT))
+    before = Warehouse.from_store(store.pinned(BEFORE_FEEDS))
 
     def load(*independent: Callable[[], list[Change]]) -> None:
         for changes in map_concurrently(store.spark, lambda stage: stage(), independent):
@@ -41,7 +41,7 @@ def apply_feeds(store: TableStore, dimension_feed: DataFrame, attempt_feed: Data
         lambda: stage_registrations(store, dimension_feed, before),
         lambda: stage_attempts(store, attempt_feed, before),
     )
-    store.commit(marks={RUN_BEGAN_AT: None})
+    store.commit(unpin=BEFORE_FEEDS)
     return before
 
 

@@ -44,7 +44,7 @@ def compact_store(spark: SparkSession, source: str, min_folders: int = 8) -> Dat
     """Rewrite each table of a store that loads have spread over `min_folders` folders or more.
 
     Returns the folders that the store no longer reads. Nothing is deleted: remove them once no
-    reader is on an earlier version and no stopped load waits to be resumed.
+    reader is on an earlier version.
     """
     store = TableStore(spark, source)
     for table in store.tables:

@@ -11,6 +11,7 @@ from coursemart.functions.dates import timestamp
 from coursemart.operators.joins import lookup, lookup_totals
 from coursemart.operators.numbering import number_rows, number_within
 from coursemart.operators.overlap import shared_groups
+from coursemart.operators.skew import spread
 from coursemart.plans.models.results import store_with_report
 from coursemart.schema import ENROLLMENT_KEY
 from coursemart.sources.warehouse import Source, open_store, open_warehouse
@@ -123,6 +124,7 @@ def recommend_courses(
     students = history.groupBy("student_id").agg(
         F.count("*").alias("taken"), F.max("turn").alias("last_turn")
     )
+    students = spread(students, "last_turn")
     fallback = _popular_candidates(students, popular, places)
     linked = _linked_candidates(students, history, _links(history, popular), places)
 

@@ -7,14 +7,15 @@ numbered file then *commits* any number of staged folders by naming each table's
     <root>/<table>/<random name>/part-*.parquet
     <root>/_commits/<version>.json
 
-A store has one writer at a time. It never deletes: `unused_folders` tells a retention job what
-may go.
+A store has one writer at a time, whose threads may share one `TableStore`. It never deletes:
+`unused_folders` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
 import copy
 import json
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -49,7 +50,8 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.version = self._latest_version() if version is None else version
-        self._state = {"tables": {}, "marks": {}}
+        self._committing = threading.Lock()
+        self._state = {"tables": {}, "marks": {}, "pins": {}}
         if self.version:
             self._state = json.loads(files.read_text(spark, self._commit_file(self.version)))
 
@@ -70,10 +72,11 @@ class TableStore:
         return self._state["marks"].get(name)
 
     def pinned(self, name: str) -> TableStore:
-        """The store as it was when the mark `name` was first pinned, also by an earlier process."""
-        if self.mark(name) is None:
-            self.commit(marks={name: self.version})
-        return TableStore(self.spark, self.root, self.mark(name))
+        """The store as it was when `name` was first asked for, also by an earlier process."""
+        with self._committing:
+            if name not in self._state["pins"]:
+                self._publish(pins={**self._state["pins"], name: self.version})
+        return TableStore(self.spark, self.root, self._state["pins"][name])
 
     def read(self, table: str) -> DataFrame:
         """The committed rows of `table`."""
@@ -160,16 +163,18 @@ class TableStore:
         upserts = {"upserts": [*layout["upserts"], folder]}
         return self._change(table, [folder], layout | merging | upserts)
 
-    def commit(self, *changes: Change, marks: Mapping[str, int | None] | None = None) -> None:
-        """Make all `changes` and `marks` visible in one step."""
-        tables = dict(self._state["tables"])
-        for change in changes:
-            if tables.get(change.table) != change.based_on:
-                raise ValueError(f"{change.table} has changed since these rows were staged.")
-            tables[change.table] = change.layout
-        state = {"tables": tables, "marks": {**self._state["marks"], **(marks or {})}}
-        files.create_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
-        self._state, self.version = state, self.version + 1
+    def commit(
+        self, *changes: Change, marks: Mapping[str, int] | None = None, unpin: str | None = None
+    ) -> None:
+        """Make all `changes` and `marks` visible, and release the pin `unpin`, in one step."""
+        with self._committing:
+            tables, pins = dict(self._state["tables"]), dict(self._state["pins"])
+            for change in changes:
+                if tables.get(change.table) != change.based_on:
+                    raise ValueError(f"{change.table} has changed since these rows were staged.")
+                tables[change.table] = change.layout
+            pins.pop(unpin, None)
+            self._publish(tables=tables, marks={**self._state["marks"], **(marks or {})}, pins=pins)
 
     def folders(self, table: str) -> list[str]:
         """The folders that a read of `table` opens, relative to the root."""
@@ -177,8 +182,13 @@ class TableStore:
         return layout["folders"] + layout["upserts"]
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and stopped runs, which this version does not read."""
-        used = {tuple(path.split("/")[:2]) for table in self.tables for path in self.folders(table)}
+        """The folders that neither this version nor a pinned one reads."""
+        used = {
+            tuple(path.split("/")[:2])
+            for version in (self, *map(self.pinned, self._state["pins"]))
+            for table in version.tables
+            for path in version.folders(table)
+        }
         return [
             f"{self.root}/{table}/{name}"
             for table in self.tables
@@ -186,6 +196,11 @@ class TableStore:
             if (table, name) not in used
         ]
 
+    def _publish(self, **changed: dict) -> None:
+        state = self._state | changed
+        files.create_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
+        self._state, self.version = state, self.version + 1
+
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 

@@ -38,7 +38,7 @@ def start_attempt_load(
     The rules and the tables are those of the batch load, so the stream can take over from that:
     it passes over the attempts that were judged before it first started.
     """
-    earlier = store.pinned("attempt_stream_began_at")
+    earlier = store.pinned("before_attempt_stream")
 
     def stage(batch: DataFrame) -> list[Change]:
         return stage_judged(store, judge_attempts(unjudged(batch, earlier, PROGRESS), known))

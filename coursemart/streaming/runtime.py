@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,24 +44,35 @@ def replay(warehouse: Warehouse, table: Table, store: TableStore) -> DataFrame:
 
     A file stream takes whole files. An export that has enough of them is read in place, and any
     other table is laid out in an inbox beside the store first.
-    """
-    spark, folder = warehouse.spark, warehouse.export_of(table)
-    if folder is None or _file_count(spark, table, folder) < REPLAY_BATCHES:
-        folder = _inbox(warehouse[table], f"{store.root}/_inbox/{table.name}")
-    files_per_batch = math.ceil(_file_count(spark, table, folder) / REPLAY_BATCHES)
-    return read_stream(spark, table, folder, files_per_batch)
-
-
-def _file_count(spark: SparkSession, table: Table, folder: str) -> int:
-    return len(spark.read.schema(table.schema).parquet(folder).inputFiles())
 
-
-def _inbox(rows: DataFrame, root: str) -> str:
-    """A folder with `rows` in several files. A job that is started again finds the same files."""
+    A replay that is started again goes on where it stopped, so it refuses another input, whose
+    rows it would miss.
+    """
+    rows, folder = warehouse[table], warehouse.export_of(table)
+    if folder is not None and len(rows.inputFiles()) >= REPLAY_BATCHES:
+        _bind_input(store, table, folder)
+    else:
+        count = rows.count()
+        _bind_input(store, table, f"{count} rows in {sorted(rows.inputFiles())}")
+        folder = _inbox(rows, f"{store.root}/_inbox/{table.name}", count)
+    file_count = len(store.spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return read_stream(store.spark, table, folder, math.ceil(file_count / REPLAY_BATCHES))
+
+
+def _bind_input(store: TableStore, table: Table, description: str) -> None:
+    mark, fingerprint = f"replayed_{table.name}", zlib.crc32(description.encode())
+    if store.mark(mark) is None:
+        store.commit(marks={mark: fingerprint})
+    elif store.mark(mark) != fingerprint:
+        raise ValueError(f"The store at {store.root} has replayed another {table.name} before.")
+
+
+def _inbox(rows: DataFrame, root: str, count: int) -> str:
+    """A folder with the `count` rows in several files, which is written only once."""
     try:
         return current_edition(rows.sparkSession, root)
     except FileNotFoundError:
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES))
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(count / REPLAY_BATCHES))
         return publish(rows.sparkSession, root, writer.parquet)
 
 

@@ -191,3 +191,39 @@ def test_segments_are_compact_and_students_lie_in_their_nearest(spark, request,
     assert ((points - means[segment]) ** 2).sum() <= 0.58 * (points**2).sum()
     sizes = rows(stored_report(spark, target, segments.SEGMENTS_TABLE), "segment", "students")
     assert dict(sizes) == Counter(segment.tolist())
+
+
+def test_students_get_only_the_courses_that_are_left_for_them(spark):
+    pairs = [(1, 1), (1, 2), (1, 3), (2, 3), (-3, 2), (-3, 3)]
+    enrollments = [{"student_id": student, "course_id": course} for student, course in pairs]
+    too_late = {"student_id": 4, "course_id": 4, "registration_date": at("2023-03-01")}
+    source = warehouse_of(spark, registrations=[*enrollments, too_late])
+    assert rows(courses.recommend_courses(spark, source)) == [(-3, 1, 1), (2, 1, 2), (2, 2, 1)]
+
+
+def test_four_plain_habits_become_the_four_segments(spark):
+    habits = [(done, hour) for done in (True, None) for hour in ("17:59:59", "18:00:00")]
+    attempts = [
+        {"student_id": n, "is_completed": done, "start_time": at(f"2022-01-01 {hour}")}
+        for n, (done, hour) in enumerate(habits * 15)
+    ]
+    students = segments.segment_students(spark, warehouse_of(spark, progress=attempts))
+    found = set(rows(students, "segment", "completed_share", "evening_share"))
+    assert sorted(segment for segment, *_ in found) == [0, 1, 2, 3]
+
+
+def test_only_a_students_first_usable_score_calibrates_a_test(spark):
+    attempts = [
+        {"element_id": element, "start_time": dt.datetime(2022, 1, day), "score": score}
+        for element, day, score in [(1, 3, 100), (1, 2, 40), (1, 1, 101), (2, 1, 60)]
+    ]
+    source = warehouse_of(
+        spark,
+        element_types=[{"type_name": "test"}],
+        elements=[{}, {"difficulty_level": 2}],
+        progress=[*attempts, {"element_id": 99, "score": 0}, {"score": None}],
+    )
+    assert rows(scores.calibrate_test_difficulty(spark, source)) == [
+        (1, None, 1, 40.0, pytest.approx(50 - 10 / 6)),
+        (2, 2, 1, 60.0, pytest.approx(50 + 10 / 6)),
+    ]

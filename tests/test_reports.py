@@ -184,3 +184,18 @@ class TestEstimates:
             for share, value in zip((0.5, 0.9, 0.99), estimate[3:6]):
                 first, last = bisect_left(durations, value) + 1, bisect_right(durations, value)
                 assert first <= last and first - slack <= share * n <= last + slack
+
+
+def test_estimates_of_a_handful_of_rows_are_exact(spark):
+    attempts = [
+        {"start_time": dt.datetime(year, 1, 1), "element_id": 3, "duration_seconds": seconds}
+        for year, seconds in [(2021, 0), (2022, 8), (2022, 8), (2022, -1), (2022, None)]
+    ]
+    source = school(spark, progress=[*attempts, {"lesson_id": 99, "element_id": 99}])
+    assert rows(estimates.approx_topic_students(spark, source)) == [
+        (1, "2021", 1, 1),
+        (1, "2022", 4, 1),
+        (1, "all", 5, 1),
+    ]
+    quantiles = estimates.approx_duration_quantiles(spark, source)
+    assert rows(quantiles) == [("video", None, 3, 8, 8, 8, 8)]

@@ -55,6 +55,15 @@ class TestTableStore:
             store.commit(store.stage_upsert("a", changed, ["id"], newest_by=["name"]))
         assert rows(store.read("a")) == [(1, "m"), (2, "z"), (3, "m"), (4, "c")]
 
+    def test_a_pinned_version_keeps_its_folders_until_it_is_released(self, spark, store, pairs):
+        store.commit(store.stage_replace("a", pairs((1, "old"))))
+        (old_folder,) = store.pinned("before").folders("a")
+        store.commit(store.stage_replace("a", pairs((2, "new"))))
+        assert rows(TableStore(spark, store.root).pinned("before").read("a")) == [(1, "old")]
+        assert store.unused_folders() == []
+        store.commit(unpin="before")
+        assert store.unused_folders() == [f"{store.root}/{old_folder}"]
+
     def test_a_second_writer_is_refused(self, spark, store, pairs):
         rival = TableStore(spark, store.root)
         store.commit(store.stage_append("a", pairs((1, "first"))))

@@ -64,6 +64,8 @@ def test_an_export_of_several_files_is_replayed_without_a_copy(spark, small, tmp
     state = progress.stream_progress_state(spark, str(folder), target)
     assert_matches_sql(state, small, statements()["progress_state"])
     assert not Path(target, "_inbox").exists()
+    with pytest.raises(ValueError, match="replayed another"):
+        progress.stream_progress_state(spark, small, target)
 
 
 def test_batch_loads_and_streams_can_take_turns_on_one_store(spark, small, target):

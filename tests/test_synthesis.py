@@ -123,6 +123,23 @@ def test_enrollments_draw_half_to_all_of_their_courses_elements(spark, medium):
     assert mean_share == pytest.approx(0.75, abs=0.02)
 
 
+def test_a_course_of_one_element_gives_it_and_an_empty_course_nothing(spark):
+    source = warehouse_of(
+        spark,
+        modules=[{"course_id": course} for course in (1, 2, 3)],
+        lessons=[{"module_id": module} for module in (1, 2, 3)],
+        elements=[{"lesson_id": 1}, *[{"lesson_id": 2}] * 5, {"lesson_id": 99}],
+        registrations=[{"course_id": course} for course in (1, 2, 3, 4)] * 60,
+    )
+    picks = samples.sample_share_per_group(spark, source)
+    expected = {(1, 1, 1), (2, 5, 2), (2, 5, 3), (2, 5, 4), (2, 5, 5)}
+    assert set(rows(picks, "course_id", "element_count", "sample_size")) == expected
+
+
+def test_an_empty_source_gives_an_empty_warehouse(spark, empty):
+    assert rows(synthesize_warehouse(spark, empty)) == []
+
+
 @pytest.fixture(scope="module")
 def root(spark, small, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("invented"))
