@@ -32,9 +32,9 @@ def literal_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema)]
     return spark.range(0).select(*nulls).limit(0)
 
 

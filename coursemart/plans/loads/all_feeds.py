@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemart.operators.frames import empty_frame, union_all
 from coursemart.plans.loads.attempts import stage_attempts
-from coursemart.plans.loads.ledger import BEFORE_FEEDS
+from coursemart.plans.loads.ledger import BEFORE_FEEDS, is_loaded, ledgers_of
 from coursemart.plans.loads.outlines import stage_outlines
 from coursemart.plans.loads.people import stage_registrations, stage_students
 from coursemart.plans.loads.topics import stage_topics
@@ -49,7 +50,8 @@ def load_all_feeds(spark: SparkSession, source: Source, target: str | None = Non
     """Apply the feeds at `source` to the warehouse at `target`, and return each table's growth.
 
     Tables that `target` lacks are first copied from `source`. A failure raises its error, and
-    running the load again then leaves the same rows as one clean run.
+    running the load again then leaves the same rows as one clean run. `refused_records` lists what
+    was not loaded.
     """
     warehouse = open_warehouse(spark, source)
     store = working_copy(warehouse, target, EXPORTED_TABLES)
@@ -57,3 +59,19 @@ def load_all_feeds(spark: SparkSession, source: Source, target: str | None = Non
     counts = row_counts(EXPORTED_TABLES, rows_before=before, rows_after=Warehouse.from_store(store))
     rows_added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
     return counts.select("table_name", "rows_before", rows_added, "rows_after")
+
+
+def refused_records(spark: SparkSession, source: str) -> DataFrame:
+    """Every record that the loads into a store have refused, with its table and the reason."""
+    store = TableStore(spark, source)
+    refusals = [empty_frame(spark, "table_name string, record_id long, reason string")]
+    for table in EXPORTED_TABLES:
+        for outcomes in map(store.read, ledgers_of(store, table)):
+            refusals.append(
+                outcomes.where(~is_loaded()).select(
+                    F.lit(table.name).alias("table_name"),
+                    F.col(outcomes.columns[0]).alias("record_id"),
+                    F.col("outcome").alias("reason"),
+                )
+            )
+    return union_all(refusals)

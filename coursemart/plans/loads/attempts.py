@@ -111,7 +111,11 @@ def stage_whole_batches(store: TableStore, feed: DataFrame, known: Warehouse) ->
 
 
 def validated_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Publish each uploaded batch only if all of it is valid, and return what became of each."""
+    """Publish each uploaded batch only if all of it is valid, and return what became of each.
+
+    All attempts are judged before any is written. A refused batch goes to the quarantine whole:
+    its invalid attempts with their faults, and the others as `held_back`.
+    """
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
     known = Warehouse.from_store(store).over(warehouse)
     store.commit(*stage_whole_batches(store, warehouse.attempt_feed, known))

@@ -128,7 +128,11 @@ def _catalog_rows(numbered: DataFrame, known: Warehouse) -> dict[str, DataFrame]
 
 
 def stage_outlines(store: TableStore, feed: DataFrame, known: Warehouse) -> list[Change]:
-    """Stage the valid outlines, over the `known` topics and types: four tables, then the ledger."""
+    """Stage the valid outlines, over the `known` topics and types.
+
+    The changes are those of the four tables, parents first, and of the ledger. They are committed
+    together, so no reader ever sees a child without its parent.
+    """
     once_each = outlines(feed).dropDuplicates(["feed_id"])
     incoming = materialize(ledger.unjudged(once_each, store, COURSES))
     faults = materialize(_faults(incoming, known))
@@ -144,7 +148,11 @@ def stage_outlines(store: TableStore, feed: DataFrame, known: Warehouse) -> list
 def load_course_outlines(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Turn the feed's valid outlines into catalog rows, and return the elements that were added."""
+    """Turn the feed's valid outlines into catalog rows, and return the elements that were added.
+
+    Courses, modules and lessons with nothing in them are loaded too, and new courses are active.
+    A refused outline stays in the ledger, complete and with its reason.
+    """
     warehouse = open_warehouse(spark, source)
     store = working_copy(warehouse, target, CATALOG)
     known = Warehouse.from_store(store).over(warehouse)

@@ -29,7 +29,11 @@ def stage_students(store: TableStore, feed: DataFrame) -> list[Change]:
 
 
 def load_students(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Append the feed's new accounts to the stored students, and return every record's outcome."""
+    """Append the feed's new accounts to the stored students, and return every record's outcome.
+
+    A record is refused as `missing_value`, as `too_long`, or as a `duplicate` of a stored email or
+    of an earlier valid record. Stored students never change, and a repeated load adds nothing.
+    """
     warehouse = open_warehouse(spark, source)
     store = working_copy(warehouse, target, [STUDENTS])
     store.commit(*stage_students(store, warehouse.dimension_feed))
@@ -61,7 +65,11 @@ def stage_registrations(store: TableStore, feed: DataFrame, known: Warehouse) ->
 
 
 def load_registrations(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Append the feed's new enrollments, skipping bad ones, and return every record's outcome."""
+    """Append the feed's new enrollments, skipping bad ones, and return every record's outcome.
+
+    A record is refused as `missing_value`, `unknown_student`, `unknown_course` or `duplicate`, in
+    that order. The first valid record of a student and course wins, whatever its dates.
+    """
     warehouse = open_warehouse(spark, source)
     store = working_copy(warehouse, target, [REGISTRATIONS])
     known = Warehouse.from_store(store).over(warehouse)

@@ -47,7 +47,10 @@ def audit_fact_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_fact_measures(spark: SparkSession, source: Source) -> DataFrame:
-    """Each attempt with every rule about its times, duration and score that it breaks."""
+    """Each attempt with every rule about its times, duration and score that it breaks.
+
+    These are what the loader intends and the schema cannot enforce, so they skew reports unseen.
+    """
     warehouse = open_warehouse(spark, source)
     start, end, duration = F.col("start_time"), F.col("end_time"), F.col("duration_seconds")
     columns = ["progress_id", "rule_name", "student_id", "element_id"]

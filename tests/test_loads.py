@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coursemart import TableStore, open_warehouse, schema
 from coursemart.plans.loads import ledger
-from coursemart.plans.loads.all_feeds import load_all_feeds
+from coursemart.plans.loads.all_feeds import load_all_feeds, refused_records
 from coursemart.plans.loads.attempts import attempt_outcomes, validated_load
 from coursemart.plans.loads.outlines import load_course_outlines
 from coursemart.plans.loads.people import load_students
@@ -90,6 +90,12 @@ def test_a_run_that_is_stopped_again_and_again_equals_a_clean_one(spark, tmp_pat
             load_all_feeds(spark, source, stopped)
     assert rows(load_all_feeds(spark, source, stopped)) == expected
     assert contents(spark, stopped) == contents(spark, clean)
+    assert rows(refused_records(spark, stopped)) == [
+        ("dim_course_registrations", 5, "unknown_student"),
+        ("dim_course_registrations", 6, "unknown_course"),
+        ("fact_student_progress", 2, "unknown_student"),
+        ("fact_student_progress", 3, "unknown_element"),
+    ]
 
 
 def test_overlapping_deliveries_load_each_student_once(spark, target):
