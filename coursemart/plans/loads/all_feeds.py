@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from coursemart.operators.frames import empty_frame, union_all
 from coursemart.plans.loads.attempts import stage_attempts
-from coursemart.plans.loads.ledger import BEFORE_FEEDS, is_loaded, ledgers_of
+from coursemart.plans.loads.ledger import BEFORE_FEEDS, LOADED_ATTEMPTS, is_loaded, ledgers_of
 from coursemart.plans.loads.outlines import stage_outlines
 from coursemart.plans.loads.people import stage_registrations, stage_students
 from coursemart.plans.loads.topics import stage_topics
 from coursemart.plans.maintenance.inventory import row_counts
-from coursemart.schema import EXPORTED_TABLES
+from coursemart.schema import EXPORTED_TABLES, Table
 from coursemart.session import map_concurrently
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Source, Warehouse, open_warehouse, working_copy
@@ -64,14 +64,15 @@ def load_all_feeds(spark: SparkSession, source: Source, target: str | None = Non
 def refused_records(spark: SparkSession, source: str) -> DataFrame:
     """Every record that the loads into a store have refused, with its table and the reason."""
     store = TableStore(spark, source)
-    refusals = [empty_frame(spark, "table_name string, record_id long, reason string")]
-    for table in EXPORTED_TABLES:
-        for outcomes in map(store.read, ledgers_of(store, table)):
-            refusals.append(
-                outcomes.where(~is_loaded()).select(
-                    F.lit(table.name).alias("table_name"),
-                    F.col(outcomes.columns[0]).alias("record_id"),
-                    F.col("outcome").alias("reason"),
-                )
-            )
-    return union_all(refusals)
+
+    def refused(table: Table, ledger: str) -> DataFrame:
+        outcomes = store.read(ledger)
+        return outcomes.where(~is_loaded()).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(outcomes.columns[0]).alias("record_id"),
+            F.col("outcome").alias("reason"),
+        )
+
+    none = empty_frame(spark, "table_name string, record_id long, reason string")
+    ledgers = [(table, name) for table in EXPORTED_TABLES for name in ledgers_of(store, table)]
+    return union_all([none, *(refused(t, name) for t, name in ledgers if name != LOADED_ATTEMPTS)])
