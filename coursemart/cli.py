@@ -55,10 +55,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coursemart", description="Run a job of the warehouse.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -71,9 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that `argv` names, and print or write its result."""
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that `argv` names, by default one of the warehouse's, and deliver its result."""
+    arguments = vars(_parser(jobs or all_jobs()).parse_args(argv))
     job, output, file_format, show = map(arguments.pop, ("job", "output", "format", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("coursemart").setLevel(logging.INFO)

@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,13 +20,19 @@ def _is_job(function: Callable) -> bool:
     return parameters[:2] == ["spark", "source"] and not function.__name__.startswith("_")
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that `module` defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
+
+
 def all_jobs() -> dict[str, Job]:
     """The jobs of `coursemart.plans` and `coursemart.streaming`, by name, in alphabetical order."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))

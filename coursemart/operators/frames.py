@@ -13,6 +13,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def spare_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column: `name`, with underscores until none of `frames` has it."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    name = f"_{name}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.functions import ColumnOrName
+from coursemart.operators.frames import spare_name
+from coursemart.session import shuffle_partitions
 from coursemart.sources.scratch import materialize
 
 Keys = str | Sequence[str]
@@ -63,6 +66,24 @@ def lookup_totals(rows: DataFrame, totals: DataFrame, keys: Keys, how: str = "in
     return rows.join(side, keys, how)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Keys, spread_by: ColumnOrName, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join whose tasks stay even however many of `rows` share one key.
+
+    Beyond the broadcast threshold, the rows of a key are dealt out by `spread_by`, and a row of
+    `table` is copied to just those places where its key turns up. That reads the keys of `rows` a
+    second time, but needs neither a list of hot keys nor adaptive execution.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    keys, salt = [keys] if isinstance(keys, str) else list(keys), spare_name("salt", rows, table)
+    places = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(places)))
+    copies = salted.select(*keys, salt).distinct().join(table, keys)
+    return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
 def not_yet_in(few: DataFrame, stored: DataFrame, keys: Keys) -> DataFrame:
     """The rows of `few` whose keys a much larger `stored` table lacks.
 

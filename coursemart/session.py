@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,7 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK = threading.Lock()
+_settings_in_use: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def get_session(
@@ -45,16 +47,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session leaves unset, until the block ends."""
+    """Apply those of `settings` that the session leaves unset, while any thread is in the block."""
     with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
+        ours = [
+            name
+            for name in settings
+            if _settings_in_use[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in ours:
             spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+            _settings_in_use[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for name in ours:
+                _settings_in_use[spark, name] -= 1
+                if not _settings_in_use[spark, name]:
+                    del _settings_in_use[spark, name]
+                    spark.conf.unset(name)
 
 
 def map_concurrently(
