@@ -79,6 +79,7 @@ class PieceTable:
         self.sorted_keys = self.hashes[self.sorted_ids]
         self.sieve = np.zeros(1 << 64 - _SIEVE_SHIFT, bool)
         self.sieve[self.sorted_keys >> _SIEVE_SHIFT] = True
+        self.verdicts = np.full(len(self.sieve), NONE, np.int64)
         self.joinable = np.zeros(1 << 2 * _PAIR_BITS, bool)
         self.joinable[np.delete(_pair_slots(characters), bounds[1:-1] - 1)] = True
 
@@ -117,8 +118,18 @@ class PieceTable:
         return np.flatnonzero(cuts)
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """`_replay_merges` for pairs of ids, through a table of the latest verdicts."""
+        pairs = left.astype(np.int64) << 32 | right
+        slots = (pairs.view(np.uint64) * GOLDEN >> _SIEVE_SHIFT).view(np.int64)
+        verdicts = self.verdicts[slots]
+        if len(new := np.flatnonzero(verdicts >> 1 != pairs)):
+            codes, distinct = pd.factorize(pairs[new])
+            verdicts[new] = pairs[new] << 1 | self._replay_merges(distinct)[codes]
+            self.verdicts[slots[new]] = verdicts[new]
+        return verdicts & 1 == 1
+
+    def _replay_merges(self, pairs: np.ndarray) -> np.ndarray:
         """Whether both pieces get built before a merge across their border has the best score."""
-        codes, pairs = pd.factorize(left.astype(np.int64) << 32 | right)
         left, right = (pairs >> 32) * self.longest, (pairs & 0xFFFFFFFF) * self.longest
         apart, open_pairs = np.zeros(len(pairs), bool), np.arange(len(pairs))
         while len(open_pairs):
@@ -132,7 +143,7 @@ class PieceTable:
             going, leftwards = holds & ~built, in_left >= in_right
             open_pairs = open_pairs[going]
             left, right = (left + leftwards)[going], (right + ~leftwards)[going]
-        return apart[codes]
+        return apart
 
     def _best_paths(self, characters: np.ndarray) -> np.ndarray:
         """For words of one length, one to a column, the piece that ends at each character."""

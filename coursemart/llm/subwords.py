@@ -21,7 +21,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from coursemart.llm.arrays import bounds_of, from_binary, to_binary
 from coursemart.llm.frames import with_fields
 from coursemart.llm.pieces import NONE, PieceTable, code_points
-from coursemart.llm.tasks import Columns, as_strings, per_row, utf8
+from coursemart.llm.tasks import Columns, as_bytes, as_strings, per_row, utf8
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -80,7 +80,8 @@ class SubwordModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text of a binary column."""
         normalised = list(map(_processor(self.serialized).normalize, as_strings(texts)))
-        characters, text_bounds = code_points("".join(normalised)), bounds_of([*map(len, normalised)])
+        characters = code_points("".join(normalised))
+        text_bounds = bounds_of([len(text) for text in normalised])
         word_bounds = self.table.word_bounds(characters, text_bounds)
         words = to_binary(characters, word_bounds).dictionary_encode()
         encoded = self._encode_words(words.dictionary).take(words.indices)
@@ -117,21 +118,28 @@ def load_model(path: str | None = None) -> SubwordModel:
     return _parsed(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
 
-def encode_subwords(docs: DataFrame, model: SubwordModel) -> DataFrame:
-    """`docs` with the `token_ids` of their whole `text`, without start or end marks.
+def encode_subwords(docs: DataFrame, model: SubwordModel, verify: bool = False) -> DataFrame:
+    """`docs` with the `token_ids` of their whole `text`, without start or end marks, and `n_tokens`.
+
+    With `verify` the same task decodes the ids, and `round_trip` says whether the text came back.
 
     A null text gives null and an empty one no ids. The names of control pieces, such as `<s>`, are
     ordinary text. Of paths with equal scores, the one with the longest last piece wins. Each row
     stands alone, so ids and repeated rows do not matter and nothing is shuffled. Other columns pass
-    through unless named like the result, and an empty table gives no rows.
+    through unless named like a result, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(texts: pa.Array) -> Columns:
-        return [shared.value.encode(texts)]
-
-    encoded = per_row(docs.sparkSession, encode, "token_ids array<int>")(utf8("text"))
-    return with_fields(docs, F.when(F.col("text").isNotNull(), encoded))
+        ids = shared.value.encode(texts)
+        if not verify:
+            return ids, ids.value_lengths()
+        pairs = zip(shared.value.decode(ids), as_bytes(texts))
+        return ids, ids.value_lengths(), [decoded.encode() == text for decoded, text in pairs]
+
+    schema = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
+    encoded = with_fields(docs, per_row(docs.sparkSession, encode, schema)(utf8("text")))
+    return encoded.withColumn("token_ids", F.when(F.col("text").isNotNull(), F.col("token_ids")))
 
 
 def decode_subwords(rows: DataFrame, model: SubwordModel) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from coursemart.llm.frames import settle
 from coursemart.llm.subwords import SubwordModel, decode_subwords, encode_subwords, load_model
 from tests.llm.support import documents, passed_through, prose, with_odd_rows
 
@@ -91,12 +92,17 @@ def test_unsupported_models_are_refused(model):
 def test_odd_rows_make_the_round_trip(spark, at_scale, model, package):
     rows = with_odd_rows([(1, prose(1, 30)), (2, prose(2, 150_000)), (3, "x" * 3_000)])
     docs = documents(spark, rows).withColumn("Token_Ids", F.lit("replaced"))
-    found = passed_through(decode_subwords(encode_subwords(docs, model), model))
+    found = passed_through(decode_subwords(settle(encode_subwords(docs, model, verify=True)), model))
     assert len(found) == len(rows)
     for row in found:
-        assert row["decoded"] == row["text"]
+        assert row["decoded"] == row["text"] and row["round_trip"]
+        assert row["n_tokens"] == len(row["token_ids"] or [])
         assert row["token_ids"] == (None if row["text"] is None else package.encode(row["text"]))
 
 
+def test_a_literal_space_mark_is_reported_as_lost(spark, model):
+    assert not encode_subwords(documents(spark, [(1, "a▁b")]), model, verify=True).first().round_trip
+
+
 def test_an_empty_table_gives_no_rows(spark, model):
     assert not decode_subwords(encode_subwords(documents(spark, []), model), model).collect()
