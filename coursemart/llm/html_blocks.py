@@ -6,13 +6,10 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 ARTICLE, CHROME = "article", "chrome"
 
-BLOCK = (
-    "struct<text: string, tag: string, link_share: double, region: string, steps: int, sibling: int>"
-)
-
 # Elements that start a new block, that have no end tag, and whose content is never shown as text.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -54,6 +51,20 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _FRAME_CHARS = 200
 
 
+class Block(NamedTuple):
+    """A stretch of text that no block element interrupts."""
+
+    text: str
+    tag: str
+    link_share: float
+    region: str | None
+    """`CHROME` or `ARTICLE`, as far as the markup tells."""
+    steps: int
+    """The distance in the tree from the block before."""
+    sibling: int | None
+    """The index of the last earlier block in the same container."""
+
+
 @dataclass(slots=True)
 class _Element:
     """An open element, with what it inherits from those around it."""
@@ -71,6 +82,10 @@ class _Element:
     in_link: bool = False
     unseen: bool = False
 
+    @property
+    def block_tag(self) -> str:
+        return (self.block or self).tag
+
 
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
@@ -95,9 +110,8 @@ class _BlockParser(HTMLParser):
         if is_block := tag in _BLOCK_TAGS and not self.open[-1].unseen:
             self.end_block()
         if tag in _BLOCK_TAGS and (is_block or not self.open[-1].block):
-            while (inner := (self.open[-1].block or self.open[-1]).tag) in _ENDS.get(tag, ()) or (
-                inner == "p" or inner in HEADINGS
-            ):
+            ended = _ENDS.get(tag, ())
+            while (inner := self.open[-1].block_tag) == "p" or inner in HEADINGS or inner in ended:
                 self.handle_endtag(inner)
         if tag == "br":
             self.handle_data(" ")
@@ -115,6 +129,7 @@ class _BlockParser(HTMLParser):
             unseen = unseen or "hidden" in attributes or bool(style and _INVISIBLE.search(style))
         marks = words & _CHROME_WORDS | {tag} & _CHROME_TAGS
         is_lead = parent.in_article and marks == {"header"}
+        is_chrome = marks and not is_lead and tag not in HEADINGS
         around = parent.block or parent
         return _Element(
             tag,
@@ -122,7 +137,7 @@ class _BlockParser(HTMLParser):
             block=None if is_block else around,
             container=around.number if is_block else parent.container,
             depth=parent.depth + is_block,
-            chrome=self.elements if marks and not is_lead and tag not in HEADINGS else parent.chrome,
+            chrome=self.elements if is_chrome else parent.chrome,
             in_article=parent.in_article or not marks and bool(_ARTICLE_WORDS & (words | {tag})),
             in_lead=parent.in_lead or is_lead,
             in_link=parent.in_link or tag == "a" and "href" in attributes,
@@ -148,13 +163,8 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
-def text_blocks(html: str) -> list[tuple]:
-    """The visible blocks of a page in order, as `BLOCK` describes them. Any input is accepted.
-
-    `region` is `CHROME`, `ARTICLE` or null, as far as the markup tells; of an article's own header
-    only the headings belong to it. `steps` is the distance in the tree from the block before, and
-    `sibling` the index of the last earlier block in the same container, or -1.
-    """
+def text_blocks(html: str) -> list[Block]:
+    """The visible blocks of any input, in order. Of an article's header, headings belong to it."""
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
@@ -162,15 +172,15 @@ def text_blocks(html: str) -> list[tuple]:
     sizes = Counter()
     for text, link_share, holder, _ in parser.found:
         sizes[holder.chrome] += len(text) * (1 - link_share)
-    titled = {holder.chrome for _, _, holder, _ in parser.found if (holder.block or holder).tag == "h1"}
+    titled = {holder.chrome for _, _, holder, _ in parser.found if holder.block_tag == "h1"}
     frames = {0} | {each for each in titled if sizes[each] >= max(_FRAME_CHARS, sizes.total() / 2)}
 
     blocks, last_in, depth = [], {}, 0
     for index, (text, link_share, holder, lowest) in enumerate(parser.found):
-        tag = (holder.block or holder).tag
+        tag = holder.block_tag
         is_chrome = holder.chrome not in frames or holder.in_lead and tag not in HEADINGS
         region = CHROME if is_chrome else ARTICLE if holder.in_article else None
         steps, depth = depth + holder.depth - 2 * lowest, holder.depth
-        blocks.append((text, tag, link_share, region, steps, last_in.get(holder.container, -1)))
+        blocks.append(Block(text, tag, link_share, region, steps, last_in.get(holder.container)))
         last_in[holder.container] = index
     return blocks

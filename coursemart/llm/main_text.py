@@ -8,21 +8,23 @@ among long ones, and drops a stray sentence among menus.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+import re
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.llm.arrays import bounds_of
-from coursemart.llm.frames import let, settle, with_fields
-from coursemart.llm.html_blocks import ARTICLE, BLOCK, CHROME, HEADINGS, text_blocks
+from coursemart.llm.frames import settle, with_fields
+from coursemart.llm.html_blocks import ARTICLE, CHROME, HEADINGS, Block, text_blocks
 from coursemart.llm.min_cut import source_side
-from coursemart.llm.tasks import Columns, as_strings, per_row, utf8
-from coursemart.operators.frames import spare_name
+from coursemart.llm.tasks import Columns, as_strings, map_batches, per_row, utf8
 
 BLOCK_SEPARATOR = "\n\n"
 
@@ -45,68 +47,57 @@ DEFAULT_WEIGHTS = {
 ADJACENCY_COST, SIBLING_COST = 1.2, 0.4
 _CAPACITY_PER_UNIT = 100
 
-_SENTENCE_END = "[.!?…。！？][\"'”»)]?$"
-_NOTICE = "(?i)©|all rights reserved|uses? cookies|privacy policy|terms of (use|service)"
+_SENTENCE_END = re.compile("[.!?…。！？][\"'”»)]?$")
+_NOTICE = re.compile("(?i)©|all rights reserved|uses? cookies|privacy policy|terms of (use|service)")
 _NOTICE_CHARS = 300
 
-
-def _blocks(spark: SparkSession) -> Column:
-    def parse(pages: pa.Array) -> Columns:
-        return [[text_blocks(html) for html in as_strings(pages)]]
-
-    return per_row(spark, parse, f"blocks array<{BLOCK}>")(utf8("html"))["blocks"]
-
-
-def _features(blocks: Column) -> Column:
-    """For each block, a struct of the features that `DEFAULT_WEIGHTS` names."""
-
-    def prose(region: str | None) -> Column:
-        def add(total: Column, block: Column) -> Column:
-            size = F.length(block["text"]) * (1 - block["link_share"])
-            return total + F.when(block["region"].eqNullSafe(region), size).otherwise(0)
-
-        return F.aggregate(blocks, F.lit(0.0), add)
-
-    def describe(block: Column, article_share: Column) -> Column:
-        text, tag, region = block["text"], block["tag"], block["region"]
-        features = {
-            "constant": F.lit(1),
-            "length": F.least(F.log1p(F.length(text) / 25), F.lit(3.0)),
-            "link_share": block["link_share"],
-            "sentence": F.right(text, F.lit(2)).rlike(_SENTENCE_END),
-            "paragraph": tag.isin("p", "blockquote", "pre"),
-            "heading": tag.isin(*HEADINGS),
+_LABELLED = "blocks array<struct<text: string, tag: string, log_odds: double, content: boolean>>"
+
+
+def _features(blocks: list[Block]) -> Iterator[dict[str, float]]:
+    """For each block of a page, the features that `DEFAULT_WEIGHTS` names."""
+    prose = Counter()
+    for block in blocks:
+        prose[block.region] += len(block.text) * (1 - block.link_share)
+    article_share = prose[ARTICLE] / (prose[ARTICLE] + prose[None] + 1)
+    for text, tag, link_share, region, *_ in blocks:
+        yield {
+            "constant": 1.0,
+            "length": min(math.log1p(len(text) / 25), 3.0),
+            "link_share": link_share,
+            "sentence": bool(_SENTENCE_END.search(text[-2:])),
+            "paragraph": tag in ("p", "blockquote", "pre"),
+            "heading": tag in HEADINGS,
             "title": tag == "h1",
-            "notice": region.isNull() & (F.length(text) < _NOTICE_CHARS) & text.rlike(_NOTICE),
-            "in_article": region.eqNullSafe(ARTICLE),
-            "beside_article": F.when(region.isNull(), F.sqrt(article_share)).otherwise(0),
-            "in_chrome": region.eqNullSafe(CHROME),
+            "notice": not region and len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text)),
+            "in_article": region == ARTICLE,
+            "beside_article": 0.0 if region else math.sqrt(article_share),
+            "in_chrome": region == CHROME,
         }
-        return F.struct(*(value.cast("double").alias(name) for name, value in features.items()))
 
-    share = let(prose(ARTICLE), lambda marked: marked / (marked + prose(None) + 1))
-    return let(share, lambda bound: F.transform(blocks, lambda block: describe(block, bound)))
+
+def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
+    for n, block in enumerate(blocks[1:], 1):
+        yield n - 1, n, round(_CAPACITY_PER_UNIT * ADJACENCY_COST / max(block.steps - 1, 1))
+        if block.sibling is not None:
+            yield block.sibling, n, round(_CAPACITY_PER_UNIT * SIBLING_COST)
 
 
-def _cut_pages(log_odds: pa.Array, steps: pa.Array, siblings: pa.Array) -> Columns:
-    def capacities(costs: np.ndarray) -> list[int]:
-        return np.rint(costs * _CAPACITY_PER_UNIT).astype(np.int64).tolist()
+def _label(html: str, weights: Mapping[str, float]) -> list[tuple]:
+    blocks = text_blocks(html)
+    log_odds = [sum(each[name] * weights[name] for name in each) for each in _features(blocks)]
+    labels = source_side([round(_CAPACITY_PER_UNIT * gain) for gain in log_odds], _edges(blocks))
+    return [(block.text, block.tag, *rest) for block, *rest in zip(blocks, log_odds, labels)]
 
-    bounds = bounds_of(log_odds.value_lengths().to_numpy()).tolist()
-    gains, siblings = capacities(log_odds.flatten().to_numpy()), siblings.flatten().to_pylist()
-    ties = capacities(ADJACENCY_COST / np.maximum(steps.flatten().to_numpy() - 1, 1))
-    kinship, labels = round(SIBLING_COST * _CAPACITY_PER_UNIT), []
-    for start, end in zip(bounds, bounds[1:]):
-        edges = [(n - 1, n, tie) for n, tie in enumerate(ties[start:end]) if n]
-        edges += [(other, n, kinship) for n, other in enumerate(siblings[start:end]) if other >= 0]
-        labels.append(source_side(gains[start:end], edges))
-    return [labels]
+
+def _label_pages(pages: pa.Array, weights: Mapping[str, float]) -> Columns:
+    return [[_label(html, weights) for html in as_strings(pages)]]
 
 
 def extract_main_text(
     pages: DataFrame, weights: Mapping[str, float] = DEFAULT_WEIGHTS
 ) -> DataFrame:
-    """`pages` with the main `text` of their `html`, its `n_chars`, `n_blocks` and `n_kept_blocks`.
+    """`pages` with the main `text` of their `html`, its `n_chars`, and all labelled `blocks`.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by a blank line. A block that is as likely content as not is kept.
@@ -116,41 +107,29 @@ def extract_main_text(
     do not matter and nothing is shuffled. Other columns pass through unless named like a result,
     and an empty table gives no rows.
     """
-    spark = pages.sparkSession
-    parsed, scored, labelled = (spare_name(name, pages) for name in ("blocks", "odds", "labels"))
-    blocks = F.col(parsed)
-    log_odds = F.transform(
-        _features(blocks), lambda block: sum(block[name] * each for name, each in weights.items())
+    label = per_row(pages.sparkSession, partial(_label_pages, weights=dict(weights)), _LABELLED)
+    content = F.filter("blocks", lambda block: block["content"])
+    return (
+        with_fields(pages, label(utf8("html")))
+        .withColumn("text", F.concat_ws(BLOCK_SEPARATOR, content["text"]))
+        .withColumn("n_chars", F.length("text").cast("long"))
     )
-    cut = per_row(spark, _cut_pages, "content array<boolean>")
-    labels = cut(F.col(scored), blocks["steps"], blocks["sibling"])["content"]
 
-    def results(kept: Column) -> Column:
-        text = F.concat_ws(BLOCK_SEPARATOR, kept)
-        return F.struct(
-            text.alias("text"),
-            F.length(text).cast("long").alias("n_chars"),
-            F.size(blocks).alias("n_blocks"),
-            F.size(kept).alias("n_kept_blocks"),
-        )
 
-    content = F.filter(blocks["text"], lambda _, n: F.col(labelled)[n])
-    for name, step in {parsed: _blocks(spark), scored: log_odds, labelled: labels}.items():
-        pages = with_fields(pages, F.struct(step.alias(name)))
-    return with_fields(pages, let(content, results)).drop(parsed, scored, labelled)
+def _training_rows(pages: pa.Array, texts: pa.Array) -> Iterator[Columns]:
+    labels, features = [], []
+    for html, text in zip(as_strings(pages), as_strings(texts)):
+        blocks, wanted = text_blocks(html), set(text.split(BLOCK_SEPARATOR))
+        labels += [float(block.text in wanted) for block in blocks]
+        features += [[float(each[name]) for name in DEFAULT_WEIGHTS] for each in _features(blocks)]
+    yield labels, features
 
 
 def fit_block_weights(examples: DataFrame, penalty: float = 0.001) -> dict[str, float]:
     """Weights for `extract_main_text`, learned from pages with `html` and their true main `text`."""
-    blocks = F.col("blocks")
-    parsed = with_fields(examples, F.struct(_blocks(examples.sparkSession).alias("blocks")))
-    described = F.arrays_zip(blocks["text"].alias("own"), _features(blocks).alias("values"))
-    rows = parsed.select(F.split("text", BLOCK_SEPARATOR).alias("wanted"), F.inline(described))
-    training = rows.dropna().select(
-        F.array_contains("wanted", F.col("own")).cast("double").alias("label"),
-        F.array(*(F.col("values")[name] for name in DEFAULT_WEIGHTS)).alias("features"),
-    )
-    vectors = settle(training).withColumn("features", array_to_vector("features"))
+    pairs = examples.select(utf8("html"), utf8("text"))
+    rows = settle(map_batches(pairs, _training_rows, "label double, features array<double>"))
+    vectors = rows.withColumn("features", array_to_vector("features"))
     fitted = LogisticRegression(regParam=penalty).fit(vectors)
     weights = dict(zip(DEFAULT_WEIGHTS, fitted.coefficients.toArray().tolist()))
     return weights | {"constant": weights["constant"] + fitted.intercept}
