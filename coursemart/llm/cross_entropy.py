@@ -4,7 +4,7 @@ Both models are exact n-gram counts, of the target documents and of all document
 corpus, so neither is ever broadcast or collected. Documents are encoded in blocks. Each block sends
 every distinct n-gram that it holds, once and with its own counts, to that n-gram's shard. The shard
 adds the counts up and answers with the totals, from which the block scores its tokens. The most
-frequent n-gram thus costs its shard one entry per block.
+frequent n-gram thus costs its shard one entry per block, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -23,14 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.functions import ColumnOrName, as_column
 from coursemart.llm.arrays import GOLDEN, bounds_of, enumerate_ragged
-from coursemart.llm.frames import settle_and_measure
+from coursemart.llm.frames import settle, settle_and_measure
 from coursemart.llm.tasks import Columns, arrow_schema, as_bytes, map_batches, to_batch, utf8
 from coursemart.llm.varints import pack, unpack
 from coursemart.session import shuffle_partitions
 
-# The vocabulary holds the words that the target has this often and at this rate, so a million at
+# The vocabulary holds the words that the corpus has this often and at this rate, so a million at
 # most. Three of its ids fit into one long.
 MIN_WORD_COUNT, MIN_WORD_RATE, MAX_ORDER = 2, 1e-6, 3
 END, UNKNOWN, FIRST_WORD = 1, 2, 3
@@ -58,11 +57,11 @@ class _Models:
 class _Block:
     """The n-grams of a block of documents, the distinct ones arranged by shard."""
 
-    def __init__(self, documents: pa.Array, models: _Models):
+    def __init__(self, documents: pa.Array, targets: pa.Array, models: _Models):
         ids, self.bounds = unpack(documents.field("tokens"))
         self.lengths = np.diff(self.bounds)
         self.owner, self.position = enumerate_ragged(self.lengths)
-        self.in_target = documents.field("target").to_numpy(zero_copy_only=False)[self.owner]
+        self.in_target = np.isin(np.arange(len(documents)), targets)[self.owner]
         # A document's END also stands before its first word. Key 0 marks too short a history.
         self.previous = np.arange(len(ids)) - 1
         self.previous[self.bounds[:-1]] = self.bounds[1:] - 1
@@ -87,9 +86,9 @@ def _count_words(texts: pa.Array) -> Iterator[Columns]:
     yield list(counts), list(counts.values())
 
 
-def _vocabulary(target_texts: DataFrame) -> dict[bytes, int]:
+def _vocabulary(texts: DataFrame) -> dict[bytes, int]:
     """Ids by word, the most frequent first."""
-    counted = map_batches(target_texts, _count_words, "word binary, n long")
+    counted = map_batches(texts, _count_words, "word binary, n long")
     counts, found = settle_and_measure(
         counted.groupBy("word").agg(F.sum("n").alias("n")), total=F.zeroifnull(F.sum("n"))
     )
@@ -98,9 +97,7 @@ def _vocabulary(target_texts: DataFrame) -> dict[bytes, int]:
     return {word: number for number, word in enumerate(ranked["word"].to_pylist(), FIRST_WORD)}
 
 
-def _encode_block(
-    doc_ids: pa.Array, target: pa.Array, texts: pa.Array, vocabulary: Broadcast
-) -> Iterator[Columns]:
+def _encode_block(doc_ids: pa.Array, texts: pa.Array, vocabulary: Broadcast) -> Iterator[Columns]:
     find = vocabulary.value.get
     encoded = [
         np.fromiter(chain(map(find, text.lower().split(), repeat(UNKNOWN)), [END]), np.int64)
@@ -108,20 +105,31 @@ def _encode_block(
     ]
     lengths = np.array([len(ids) for ids in encoded])
     tokens = pack(np.concatenate(encoded), bounds_of(lengths))
-    fields = pa.StructArray.from_arrays([doc_ids, target, tokens], ["doc_id", "target", "tokens"])
-    in_target = lengths[target.to_numpy(zero_copy_only=False)]
-    yield pa.ListArray.from_arrays([0, len(fields)], fields), [in_target.sum()], [lengths.sum()]
+    fields = pa.StructArray.from_arrays([doc_ids, lengths, tokens], ["doc_id", "length", "tokens"])
+    yield pa.ListArray.from_arrays([0, len(fields)], fields), [lengths.sum()]
+
+
+def _target_places(blocks: DataFrame, target: DataFrame) -> DataFrame:
+    """For each `block`, the places of its `targets` and their number of `tokens`."""
+    listed = F.arrays_zip(*(F.col("documents")[name].alias(name) for name in ("doc_id", "length")))
+    return (
+        blocks.select("block", F.posexplode(listed))
+        .select("block", "pos", "col.*")
+        .join(target.select("doc_id"), "doc_id", "left_semi")
+        .groupBy("block")
+        .agg(F.collect_list("pos").alias("targets"), F.sum("length").alias("tokens"))
+    )
 
 
-def _requests(numbers: pa.Array, blocks: pa.Array, models: _Models) -> Iterator[Columns]:
+def _requests(*columns: pa.Array, models: _Models) -> Iterator[Columns]:
     """For each block and shard, triples of an n-gram and its counts in target and background."""
-    for number, documents in zip(numbers.to_numpy(), blocks):
-        block = _Block(documents.values, models)
+    for number, documents, targets in zip(*columns):
+        block = _Block(documents.values, targets.values, models)
         counted = block.codes[:, block.in_target], block.codes
         counts = [np.bincount(codes.ravel(), minlength=len(block.keys)) for codes in counted]
         entries = np.column_stack([block.keys, *counts]).take(block.by_shard, axis=0)
         shards, sizes = np.unique(block.shards[block.by_shard], return_counts=True)
-        yield shards, np.full(len(shards), number), pack(entries.ravel(), 3 * bounds_of(sizes))
+        yield shards, pa.repeat(number, len(shards)), pack(entries.ravel(), 3 * bounds_of(sizes))
 
 
 def _answers(requests: pa.Table) -> pa.Table:
@@ -148,7 +156,7 @@ def _losses(
 
 def _score_block(blocks: pa.Table, answers: pa.Table, models: _Models, per_token: bool) -> Columns:
     documents = blocks["documents"][0].values
-    block = _Block(documents, models)
+    block = _Block(documents, blocks["targets"][0].values, models)
     totals = np.empty((2, len(block.keys)), np.int64)
     answered, _ = unpack(answers.sort_by("shard")["totals"].combine_chunks())
     totals[:, block.by_shard] = answered.reshape(-1, 2).T
@@ -169,46 +177,43 @@ def _score_block(blocks: pa.Table, answers: pa.Table, models: _Models, per_token
 
 def cross_entropy_difference(
     docs: DataFrame,
-    target: ColumnOrName,
+    target: DataFrame,
     order: int = 2,
     smoothing: float = 1_000.0,
     per_token: bool = False,
 ) -> DataFrame:
     """One row for each row of `docs`, with a `score` that is lower the more it is like the target.
 
-    `target` is true for the documents to resemble; all documents are the background. The result has
+    `target` lists the `doc_id`s to resemble; all documents are the background. The result has
     `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per token, and their
     difference, `score`. With `per_token`, `token_scores` holds the difference for every token.
 
     Tokens are words between ASCII white space with A-Z lower-cased, and an end mark. The models are
-    matched: they share the target's vocabulary, the `order` and the `smoothing`, and background
+    matched: they share one vocabulary, the `order` and the `smoothing`, and background
     counts are scaled to the target's size. A document's own counts are left out when it is scored.
 
-    Null and empty texts are just the end mark, and long texts are read whole. A null `target` is
-    false; without any target, that model is uniform. Repeated rows each count and each get a row,
-    and ids may be null. Other columns are ignored, and an empty table gives no rows.
+    Null and empty texts are just the end mark, and long texts are read whole. A target id may be
+    listed twice; without any, that model is uniform. Repeated rows each count and each get a row,
+    and rows without id are never targets. Other columns are ignored; an empty table gives no rows.
     """
     if not 1 <= order <= MAX_ORDER or smoothing <= 0:
         raise ValueError(f"The order must be 1 to {MAX_ORDER}, and the smoothing positive.")
     spark = docs.sparkSession
-    chosen = F.coalesce(as_column(target).cast("boolean"), F.lit(False)).alias("target")
-    corpus = docs.select(F.col("doc_id").cast("long"), chosen, utf8("text"))
-    vocabulary = _vocabulary(corpus.where("target").select("text"))
+    vocabulary = _vocabulary(docs.select(utf8("text")))
     encoded = map_batches(
-        corpus,
+        docs.select(F.col("doc_id").cast("long"), utf8("text")),
         partial(_encode_block, vocabulary=spark.sparkContext.broadcast(vocabulary)),
-        "documents array<struct<doc_id: long, target: boolean, tokens: binary>>, "
-        "in_target long, in_all long",
-    )
-    blocks, sizes = settle_and_measure(
-        encoded.withColumn("block", F.monotonically_increasing_id()),
-        **{name: F.zeroifnull(F.sum(name)) for name in ("in_target", "in_all")},
+        "documents array<struct<doc_id: long, length: long, tokens: binary>>, tokens long",
     )
-    shards = max(shuffle_partitions(spark), math.ceil(sizes["in_all"] / TOKENS_PER_SHARD))
-    tokens = sizes["in_target"], sizes["in_all"]
+    numbered, total = encoded.withColumn("block", F.monotonically_increasing_id()), F.sum("tokens")
+    blocks, in_all = settle_and_measure(numbered, tokens=F.zeroifnull(total))
+    places = settle(_target_places(blocks, target))
+    tokens = places.agg(F.zeroifnull(total)).first()[0], in_all["tokens"]
+    shards = max(shuffle_partitions(spark), math.ceil(in_all["tokens"] / TOKENS_PER_SHARD))
     models = _Models(order, smoothing, len(vocabulary) + FIRST_WORD - 1, shards, tokens)
 
-    blocks = blocks.select("block", "documents")
+    targets = F.coalesce("targets", F.array()).alias("targets")
+    blocks = blocks.join(places, "block", "left").select("block", "documents", targets)
     requests = map_batches(
         blocks, partial(_requests, models=models), "shard int, block long, entries binary"
     )

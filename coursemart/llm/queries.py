@@ -12,7 +12,7 @@ from coursemart.llm.main_text import extract_main_text
 from coursemart.llm.quality import apply_quality_rules
 from coursemart.llm.simhash import near_duplicate_groups
 from coursemart.llm.substrings import remove_repeated_passages
-from coursemart.llm.subwords import decode_subwords, encode_subwords, load_model
+from coursemart.llm.subwords import encode_subwords, load_model
 from coursemart.llm.toxicity import score_toxicity
 from coursemart.llm.toxicity_training import fit_toxicity
 from coursemart.llm.urls import ALLOW, BLOCK, SITE, judge_urls, pattern_rules, site_rules
@@ -60,13 +60,9 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text again."""
-    pieces, docs = load_model(model), read_table(spark, source, "documents")
-    return decode_subwords(encode_subwords(docs, pieces), pieces).select(
-        "doc_id",
-        "token_ids",
-        F.zeroifnull(F.array_size("token_ids")).cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    docs = read_table(spark, source, "documents")
+    encoded = encode_subwords(docs, load_model(model), verify=True)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def page_main_texts(spark: SparkSession, source: str) -> DataFrame:
@@ -139,10 +135,9 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
 
 def cross_entropy_scores(spark: SparkSession, source: str) -> DataFrame:
     """How much every document resembles those labelled as good; lower scores are closer."""
-    good = training_labels(spark, source).where("quality = 1").select("doc_id").distinct()
-    docs = read_table(spark, source, "documents").select("doc_id", "text")
-    marked = docs.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
-    return cross_entropy_difference(marked, "good").withColumn("held_out", held_out())
+    good = training_labels(spark, source).where("quality = 1")
+    scores = cross_entropy_difference(read_table(spark, source, "documents"), good)
+    return scores.withColumn("held_out", held_out())
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ from coursemart.llm.arrays import bounds_of
 from coursemart.llm.cross_entropy import cross_entropy_difference
 from coursemart.llm.queries import cross_entropy_scores, read_table
 from coursemart.llm.varints import pack, unpack
+from coursemart.operators.frames import literal_frame
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import rows
 
@@ -20,7 +21,7 @@ from tests.support import rows
 def plain_differences(corpus, order, smoothing):
     """For each text and flag, the loss difference of every token."""
     split = [((text or "").encode().lower().split(), flag) for _, text, flag in corpus]
-    seen = Counter(word for words, flag in split if flag for word in words)
+    seen = Counter(word for words, _ in split for word in words)
     symbols = sum(count >= 2 for count in seen.values()) + 2
     texts = [("end", *(w if seen[w] >= 2 else "?" for w in words), "end") for words, _ in split]
 
@@ -65,10 +66,10 @@ def test_scores_match_plain_models(spark, at_scale, monkeypatch, order, any_targ
     monkeypatch.setattr(cross_entropy, "TOKENS_PER_SHARD", 2_000)
     texts = [prose(n, 20 + n, vocabulary=12 if n % 2 else 40).title() for n in range(60)]
     odd = with_odd_rows([*enumerate(texts), (99, prose(99, 20_000, 50)), (100, "ta ta ta")])
-    corpus = [(*row, any_target and [None, True, False, True][n % 4]) for n, row in enumerate(odd)]
-    corpus[-4] = corpus[61]
-    docs = documents(spark, corpus, ", wanted boolean")
-    found = cross_entropy_difference(docs, "wanted", order, smoothing=5, per_token=True).collect()
+    wanted = [*range(1, 60, 2), 1, 100, 2**40, 777] if any_target else []
+    corpus = [(*row, row[0] in wanted) for row in odd]
+    docs, target = documents(spark, odd), literal_frame(spark, zip([*wanted, None]), "doc_id long")
+    found = cross_entropy_difference(docs, target, order, smoothing=5, per_token=True).collect()
     expected = plain_differences(corpus, order, smoothing=5)
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in corpus)
     for row in found:
@@ -78,12 +79,11 @@ def test_scores_match_plain_models(spark, at_scale, monkeypatch, order, any_targ
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert not cross_entropy_difference(documents(spark, [], ", wanted boolean"), "wanted").collect()
+    assert not cross_entropy_difference(documents(spark, []), documents(spark, [])).collect()
 
 
 def test_held_out_good_documents_score_lower(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     judged = cross_entropy_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     quality, scores = np.array(rows(judged.where("held_out"), "quality", "score")).T
-    print(np.less.outer(scores[quality == 1], scores[quality == 0]).mean())
     assert np.less.outer(scores[quality == 1], scores[quality == 0]).mean() > 0.85

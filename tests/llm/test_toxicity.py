@@ -90,5 +90,4 @@ def test_held_out_documents_are_judged_well(spark, data_dir):
     judged = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     outcomes = rows(judged.where("held_out"), "toxic", "predicted")
     caught, missed, blamed = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
-    print(caught, missed, blamed)
     assert caught >= 0.9 * (caught + missed) and caught >= 0.95 * (caught + blamed)
