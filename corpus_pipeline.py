@@ -20,7 +20,7 @@ from coursemart.llm.frames import settle
 from coursemart.llm.queries import TOXIC_FROM, read_table, training_labels
 from coursemart.llm.simhash import drop_near_duplicates
 from coursemart.llm.substrings import remove_repeated_passages
-from coursemart.llm.subwords import decode_subwords, encode_subwords, load_model
+from coursemart.llm.subwords import encode_subwords, load_model
 from coursemart.llm.toxicity import score_toxicity
 from coursemart.llm.toxicity_training import fit_toxicity
 
@@ -78,15 +78,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     These replace columns of the same names. Every row stays; a null text has null ids and 0 tokens.
     """
-    model = load_model()
-    coded = decode_subwords(encode_subwords(_set_aside(docs), model), model)
-    row = (
-        F.col("row")
-        .withField("token_ids", F.col("token_ids"))
-        .withField("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("long"))
-        .withField("round_trip", F.col("decoded").eqNullSafe(F.col("text")))
-    )
-    return coded.select(row.alias("row")).select("row.*")
+    return encode_subwords(docs, load_model(), verify=True)
 
 
 STAGES: list[tuple[str, Stage]] = [
