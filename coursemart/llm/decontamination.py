@@ -30,7 +30,7 @@ from coursemart.llm.words import Words
 from coursemart.operators.joins import salted_lookup
 
 # Words are runs of ASCII letters, digits and anything beyond ASCII; A-Z count as lower case.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _FOLD = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)).lower()
 
 # Tasks hold the benchmark's fingerprints as a bitmap of 2^26 bits (8 MB), whatever its size. A

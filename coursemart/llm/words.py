@@ -10,8 +10,8 @@ from xxhash import xxh3_128_digest
 
 from coursemart.llm.arrays import GOLDEN, bounds_of, enumerate_ragged
 
-# Words lie between ASCII white space, which is also where `bytes.split` cuts.
-WORD, WHITE_SPACE = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]+"
+# Words lie between ASCII white space, as both `bytes.split` and Spark's patterns understand it.
+WORD, WHITE_SPACE = r"\S+", r"\s+"
 
 
 @dataclass(frozen=True)
