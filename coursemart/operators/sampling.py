@@ -11,11 +11,15 @@ from coursemart.functions.draws import Draws
 from coursemart.operators.joins import lookup_totals, splittable
 from coursemart.operators.numbering import number_rows
 from coursemart.operators.skew import spread
+from coursemart.sources.scratch import materialize
 
 # A sample up to this size is gathered by a top-k; a larger one takes a distributed sort.
 MAX_TOP_K = 100_000
 
-# The members of a large group are dealt into pages of about this size.
+# The scan keeps this many standard deviations more rows than a sample needs.
+MARGIN = 10
+
+# The members of a large group are dealt into pages of about this size, which only splits the work.
 PAGE_SIZE = 2_000
 
 
@@ -23,11 +27,13 @@ def random_rows(rows: DataFrame, key: str, size: int, seed: int, name: str) -> D
     """`size` rows drawn uniformly, or all if there are fewer, numbered in random order from 1.
 
     They are the rows with the lowest draws for their unique `key`. Draws far too high to be among
-    them are dropped in the scan, or each of a million tasks would send in its own top rows. The
-    margin leaves too few rows less than once in 10**20 samples.
+    them are dropped in the scan, or each of a million tasks would send in its own top rows. Should
+    that ever leave too few rows, all are used.
     """
-    drawn = rows.select(Draws(seed, key).fraction("row").alias("_draw"), "*")
-    drawn = drawn.where(F.col("_draw") * rows.count() < size + 10 * math.sqrt(size) + 100)
+    drawn, total = rows.select(Draws(seed, key).fraction("row").alias("_draw"), "*"), rows.count()
+    likely = drawn.where(F.col("_draw") * total < size + MARGIN * (math.sqrt(size) + 10))
+    if likely.count() >= min(size, total):
+        drawn = likely
     if size > MAX_TOP_K:
         numbered = number_rows(drawn, ["_draw", key], name).where(F.col(name) <= size)
     else:
@@ -77,19 +83,20 @@ def with_share_size(
 def pick_members(rows: DataFrame, members: DataFrame, group: str, draws: Draws) -> DataFrame:
     """Each row with `sample_size` different `members` of its group, numbered by `draw_no` from 1.
 
-    This suits samples that are a large share of their group. Each page of the group gets its part
-    of the size, rounded from a random offset so that all members are equally likely, and draws
-    that many of its members on its own. The drawn rows are never shuffled.
+    Every subset of that size is equally likely. This suits samples that are a large share of their
+    group: the size is split over the group's pages as drawing without replacement would split it,
+    and each page draws its part on its own. The drawn rows are never shuffled.
     """
-    size, population, page_end = F.col("sample_size"), F.col("_population"), F.col("_page_end")
-    offset = draws.integer("rounding", 0, population - 1)
-
-    def drawn_among_first(count: Column) -> Column:
-        return F.call_function("div", count * size + offset, population)
-
-    before = drawn_among_first(page_end - F.col("_page_size"))
-    paged = splittable(rows).join(splittable(_pages(members, group)), group)
-    paged = paged.withColumns({"_before": before, "_count": drawn_among_first(page_end) - before})
+    pages = materialize(_pages(members, group))
+    outlines = pages.groupBy(group).agg(F.sort_array(F.collect_list("_page_end")).alias("_ends"))
+    totals, page, page_end = F.col("_totals"), F.col("_page"), F.col("_page_end")
+    parts = (
+        lookup_totals(splittable(rows), outlines, group)
+        .withColumn("_totals", _drawn_before_pages(F.col("sample_size"), F.col("_ends"), draws))
+        .select("*", F.posexplode("_ends").alias("_page", "_page_end"))
+        .withColumns({"_before": totals[page], "_count": totals[page + 1] - totals[page]})
+    )
+    paged = parts.join(pages, [group, "_page_end"])
 
     on_page = draws.with_key(page_end)
     paged = spread(paged.where(F.col("_count") > 0), on_page.bits("task"))
@@ -103,6 +110,25 @@ def pick_members(rows: DataFrame, members: DataFrame, group: str, draws: Draws)
     )
 
 
+def _drawn_before_pages(size: Column, ends: Column, draws: Draws) -> Column:
+    """How many of a uniform sample lie before each of the pages with these `ends`, and then all.
+
+    This is selection sampling: a place is taken with probability wanted / places left.
+    """
+    population = F.element_at(ends, -1)
+
+    def past_place(taken: Column, place: Column) -> Column:
+        drawn = draws.with_key(place).integer("split", 0, population - place - 1)
+        return taken + (drawn < size - taken).cast("long")
+
+    def past_page(totals: Column, end: Column) -> Column:
+        places = F.sequence(F.zeroifnull(F.get(ends, F.size(totals) - 2)), end - 1)
+        return F.array_append(totals, F.aggregate(places, F.element_at(totals, -1), past_place))
+
+    all_but_last, none = F.slice(ends, 1, F.size(ends) - 1), F.lit([0]).cast("array<bigint>")
+    return F.array_append(F.aggregate(all_but_last, none, past_page), size.cast("long"))
+
+
 def _populations(members: DataFrame, group: str) -> DataFrame:
     return members.groupBy(group).agg(F.count("*").alias("population"))
 
@@ -112,13 +138,12 @@ def _pages(members: DataFrame, group: str) -> DataFrame:
     columns = members.drop(group).columns
     page = F.pmod(F.xxhash64(*columns), F.ceil(F.col("population") / PAGE_SIZE)).alias("page")
     dealt = lookup_totals(members, _populations(members, group), group)
-    by_page = splittable(dealt).groupBy(group, "population", page)
+    by_page = splittable(dealt).groupBy(group, page)
     pages = by_page.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("members"))
     page_size = F.size("members")
     return pages.select(
         group,
         *(f"members.{name}" for name in columns),
-        F.col("population").alias("_population"),
         page_size.alias("_page_size"),
         F.sum(page_size).over(Window.partitionBy(group).orderBy("page")).alias("_page_end"),
     )

@@ -8,20 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions.dates import timestamp
-from coursemart.operators.joins import lookup, lookup_totals
+from coursemart.operators.joins import lookup, lookup_totals, salted_lookup
 from coursemart.operators.numbering import number_rows, number_within
 from coursemart.operators.overlap import shared_groups
 from coursemart.operators.skew import spread
 from coursemart.plans.models.results import store_with_report
 from coursemart.schema import ENROLLMENT_KEY
+from coursemart.sources.scratch import materialize
 from coursemart.sources.warehouse import Source, open_store, open_warehouse
 
 RECOMMENDATIONS_TABLE = "course_recommendations"
 
-# Interests drift, so two enrollments of a student are related only if they are this close in the
-# student's history, and the student's present interests are their last this many courses.
-HORIZON = 3
-
 # Added to a course's number of students, so that a link seen once in a tiny course counts less.
 SMOOTHING = 5
 
@@ -44,15 +41,12 @@ def course_co_enrollment(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _links(history: DataFrame, popular: DataFrame) -> DataFrame:
-    """For each `seed` course, all courses taken close to it, by `rank`, with their `score`."""
-    turn = F.col("turn")
-    later_turns = F.explode(F.sequence(turn + 1, turn + HORIZON)).alias("turn")
-    earlier = history.select("student_id", F.col("course_id").alias("seed"), later_turns)
-    pairs = earlier.join(history, ["student_id", "turn"])
-    both_ways = pairs.select(F.stack(F.lit(2), "seed", "course_id", "course_id", "seed"))
-    counts = both_ways.toDF("seed", "course_id").groupBy("seed", "course_id").count()
+    """For each `seed` course, all courses that share a student, by `rank`, with their `score`."""
+    pairs = shared_groups(history.select(ENROLLMENT_KEY), "student_id", "course_id")
+    both_ways = pairs.select(F.stack(F.lit(2), "low", "high", "high", "low"), "shared")
+    counts = both_ways.toDF("seed", "course_id", "shared")
     seed_sizes = popular.select(F.col("course_id").alias("seed"), "students")
-    score = (F.col("count") / (F.col("students") + SMOOTHING)).alias("score")
+    score = (F.col("shared") / (F.col("students") + SMOOTHING)).alias("score")
     links = lookup(counts, seed_sizes, "seed").select("seed", "course_id", score)
     links = lookup(links, popular.select("course_id", "popularity"), "course_id")
     return number_within(links, ["seed"], [F.desc("score"), "popularity"], "rank")
@@ -65,19 +59,25 @@ def _ranks_to_read(places: int) -> Column:
 
 def _popular_candidates(students: DataFrame, popular: DataFrame, places: int) -> DataFrame:
     wanted = students.select("student_id", _ranks_to_read(places).alias("popularity"))
-    candidates = lookup(wanted, popular, "popularity")
+    top = materialize(popular.join(wanted.select("popularity").distinct(), "popularity"))
+    candidates = salted_lookup(wanted, top, "popularity", "student_id")
     return candidates.select(*ENROLLMENT_KEY, "popularity", F.lit(0.0).alias("score"))
 
 
 def _linked_candidates(
     students: DataFrame, history: DataFrame, links: DataFrame, places: int
 ) -> DataFrame:
-    last = F.col("last_turn")
-    recent = students.withColumn("turn", F.explode(F.sequence(last - (HORIZON - 1), last)))
-    wanted = recent.join(history, ["student_id", "turn"]).select(
-        "student_id", F.col("course_id").alias("seed"), _ranks_to_read(places).alias("rank")
+    """Interests drift, so a student's n-th latest course has 1/n of the weight of the latest."""
+    seeds = spread(lookup_totals(history, students, "student_id"), "turn")
+    wanted = seeds.select(
+        "student_id",
+        F.col("course_id").alias("seed"),
+        (F.col("last_turn") - F.col("turn") + 1).alias("age"),
+        _ranks_to_read(places).alias("rank"),
     )
-    return lookup(wanted, links, ["seed", "rank"]).select(*ENROLLMENT_KEY, "popularity", "score")
+    linked = salted_lookup(wanted, links, ["seed", "rank"], "student_id")
+    score = (F.col("score") / F.col("age")).alias("score")
+    return linked.select(*ENROLLMENT_KEY, "popularity", score)
 
 
 def _best(candidates: DataFrame, history: DataFrame, places: int) -> DataFrame:
@@ -109,8 +109,8 @@ def recommend_courses(
 ) -> DataFrame:
     """Each student's best further courses, learned from the enrollments before `cutoff`.
 
-    A course scores by its strongest link to one of the student's latest courses: the share of that
-    course's students who also took it shortly before or after. Popularity breaks ties and fills up.
+    A course scores by its strongest link to any of the student's courses: the share of that
+    course's students who took it too, weighted by recency. Popularity breaks ties and fills up.
     Since the score is a maximum, the best courses are all near the top of one of these rankings,
     so the result is exact without pairing students with the whole catalog.
 

@@ -148,17 +148,18 @@ def test_recommendations_equal_scoring_every_course(spark, request, target, expo
         frozenset((course, other))
         for history in taken.values()
         for n, course in enumerate(history)
-        for other in history[n + 1 : n + 4]
+        for other in history[n + 1 :]
     )
 
     def best(history, seeds):
         def rank(course):
             links = [together[frozenset((seed, course))] / (size[seed] + 5) for seed in seeds]
-            return -max(links, default=0), -size[course], course
+            weighted = [link / age for age, link in enumerate(reversed(links), 1)]
+            return -max(weighted, default=0), -size[course], course
 
         return sorted(size.keys() - history, key=rank)[:5]
 
-    linked = {student: best(history, history[-3:]) for student, history in taken.items()}
+    linked = {student: best(history, history) for student, history in taken.items()}
     popular = {student: best(history, []) for student, history in taken.items()}
     assert rows(courses.recommend_courses(spark, folder, target)) == [
         (student, *pick) for student, picks in linked.items() for pick in enumerate(picks, 1)
@@ -172,6 +173,18 @@ def test_recommendations_equal_scoring_every_course(spark, request, target, expo
     assert report == pytest.approx((len(judged), *hits)) and hits[0] >= 1.5 * hits[1]
 
 
+@pytest.mark.parametrize(("oldest", "companion"), [(20, 21), (30, 31)])
+def test_the_oldest_of_ten_courses_changes_the_recommendations(spark, oldest, companion):
+    histories = {1: [oldest, *range(1, 10)], 2: [20, 21], 3: [30, 31], 4: [40], 5: [40]}
+    enrollments = [
+        {"student_id": student, "course_id": course, "registration_date": at(f"2022-{month:02}-01")}
+        for student, history in histories.items()
+        for month, course in enumerate(history, 1)
+    ]
+    best = courses.recommend_courses(spark, warehouse_of(spark, registrations=enrollments), places=1)
+    assert rows(best)[0] == (1, 1, companion)
+
+
 @pytest.mark.parametrize("exports", ["medium", "damaged"])
 def test_segments_are_compact_and_students_lie_in_their_nearest(spark, request, target, exports):
     folder = request.getfixturevalue(exports)

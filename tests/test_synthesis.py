@@ -88,6 +88,23 @@ def test_members_are_equally_likely_across_pages(spark, monkeypatch, size):
         assert_about(counts[member], 2000, size / 40)
 
 
+def test_all_subsets_are_equally_likely_across_pages(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "PAGE_SIZE", 2)
+    owners = spark.range(4000).withColumns({"club": F.lit(1), "sample_size": F.lit(3)})
+    members = literal_frame(spark, [(1, n) for n in range(6)], "club int, member int")
+    picks = rows(sampling.pick_members(owners, members, "club", Draws(1, "id")), "id", "member")
+    subsets = Counter(tuple(m for _, m in picks[n : n + 3]) for n in range(0, len(picks), 3))
+    assert len(subsets) == 20
+    for count in subsets.values():
+        assert_about(count, 4000, 1 / 20)
+
+
+def test_a_scan_that_keeps_too_few_rows_does_not_shorten_the_sample(spark, monkeypatch):
+    expected = rows(sampling.random_rows(spark.range(500), "id", 50, 1, "place"))
+    monkeypatch.setattr(sampling, "MARGIN", -2)
+    assert rows(sampling.random_rows(spark.range(500), "id", 50, 1, "place")) == expected
+
+
 def test_students_draw_one_to_three_uniform_courses(spark, medium):
     picks = rows(samples.sample_k_per_group(spark, medium))
     sizes = {student: size for student, _, size in picks}
