@@ -4,13 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions import ColumnOrName
+from coursemart.operators.constraints import any_of
 from coursemart.operators.groups import earliest
+from coursemart.operators.joins import not_yet_in
 from coursemart.operators.numbering import number_rows
 
+MAX_RANGES = 32
+
+
+def ranges_touched(rows: DataFrame, id_column: str) -> Column:
+    """A filter of a few ranges that together hold every `id_column` of `rows`.
+
+    It reaches the scan, so a table that is sorted by that id is read only where `rows` concern it.
+    """
+    for low_bits in range(10, 64, 10):
+        spans = rows.dropna(subset=id_column).groupBy(F.shiftright(id_column, low_bits))
+        ranges = spans.agg(F.min(id_column), F.max(id_column)).take(MAX_RANGES + 1)
+        if len(ranges) <= MAX_RANGES:
+            break
+    return any_of(F.col(id_column).between(low, high) for _, low, high in ranges)
+
 
 def last_id(stored: DataFrame, id_column: str) -> int:
     """The largest stored id; 0 for an empty table."""
@@ -29,7 +46,7 @@ def absent_rows(
 ) -> DataFrame:
     """The first incoming row of each natural key that is not stored yet."""
     firsts = earliest(incoming, key, order_by)
-    return firsts.join(stored.select(*key), list(key), "left_anti").select(incoming.columns)
+    return not_yet_in(firsts, stored.select(*key), list(key)).select(incoming.columns)
 
 
 def new_rows(

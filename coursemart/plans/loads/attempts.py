@@ -1,7 +1,8 @@
 """From the attempts that players upload to fact rows.
 
 Valid attempts go to a fact table that is keyed by the upload's `attempt_id`, and the others to a
-quarantine. If the store holds the warehouse's fact table, the valid ones are added to that too.
+quarantine. If the store holds the warehouse's fact table, the valid ones are added to that too,
+and the first table then records each one's `progress_id`.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from coursemart.functions.text import parse_score
 from coursemart.operators.constraints import row_faults
 from coursemart.operators.frames import first_that_applies
 from coursemart.operators.joins import flag_known, lookup, lookup_totals
-from coursemart.operators.keys import with_new_ids
+from coursemart.operators.keys import last_id, with_new_ids
+from coursemart.operators.numbering import number_rows
 from coursemart.plans.catalog.lookups import placed_elements
 from coursemart.plans.loads.ledger import (
     LOADED,
@@ -23,7 +25,7 @@ from coursemart.plans.loads.ledger import (
     is_loaded,
     unjudged,
 )
-from coursemart.schema import ATTEMPT_FEED, INT, PROGRESS, SENT_ATTEMPTS
+from coursemart.schema import ATTEMPT_FEED, INT, PROGRESS, SENT_ATTEMPTS, TIME
 from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Source, Warehouse, open_store, open_warehouse
@@ -61,8 +63,21 @@ def judge_attempts(uploads: DataFrame, known: Warehouse) -> DataFrame:
     return judged.drop("known_student", "scored")
 
 
-def stage_judged(store: TableStore, judged: DataFrame) -> list[Change]:
-    """Stage judged attempts: the loaded ones as facts, the others for the quarantine, as sent."""
+def file_waiting_attempts(store: TableStore) -> None:
+    """Add the attempts that were loaded before the store had a fact table to that table."""
+    if PROGRESS.name in store and LOADED_ATTEMPTS in store:
+        waiting = store.read(LOADED_ATTEMPTS)
+        if PROGRESS.key not in waiting.columns:
+            facts = with_new_ids(waiting, store.read(PROGRESS.name), PROGRESS.key, ["attempt_id"])
+            filed = store.stage_replace(LOADED_ATTEMPTS, facts)
+            store.commit(filed, store.stage_append(PROGRESS.name, facts))
+
+
+def stage_judged(store: TableStore, judged: DataFrame, after: int | None = None) -> list[Change]:
+    """Stage judged attempts: the loaded ones as facts, the others for the quarantine, as sent.
+
+    A caller that knows the last `progress_id` passes it as `after`, which saves a scan.
+    """
     loaded, quarantined = store.stage_routed(
         judged,
         route=F.when(is_loaded(), LOADED_ATTEMPTS).otherwise(QUARANTINED_ATTEMPTS),
@@ -73,12 +88,15 @@ def stage_judged(store: TableStore, judged: DataFrame) -> list[Change]:
     )
     if PROGRESS.name not in store:
         return [loaded, quarantined]
-    facts = with_new_ids(loaded.rows, store.read(PROGRESS.name), PROGRESS.key, ["attempt_id"])
-    return [loaded, quarantined, store.stage_append(PROGRESS.name, facts)]
+    if after is None:
+        after = last_id(store.read(PROGRESS.name), PROGRESS.key)
+    facts = number_rows(loaded.rows, ["attempt_id"], PROGRESS.key, after)
+    return [quarantined, *store.stage_appends({LOADED_ATTEMPTS: facts, PROGRESS.name: facts})]
 
 
 def stage_attempts(store: TableStore, feed: DataFrame, known: Warehouse) -> list[Change]:
     """Stage the feed's attempts that were not judged before, each on its own merits."""
+    file_waiting_attempts(store)
     return stage_judged(store, judge_attempts(unjudged(feed.distinct(), store, PROGRESS), known))
 
 
@@ -95,14 +113,32 @@ def build_progress_fact(
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
     known = Warehouse.from_store(store).over(warehouse)
     store.commit(*stage_attempts(store, warehouse.attempt_feed, known))
-    return store.read(LOADED_ATTEMPTS).drop("batch_id")
+    return store.read(LOADED_ATTEMPTS).drop("batch_id", PROGRESS.key)
+
+
+def _withdraw(store: TableStore, batches: DataFrame) -> None:
+    """Move what earlier deliveries published of these `batches` to the quarantine, in one commit."""
+    loaded = store.read(LOADED_ATTEMPTS)
+    withdrawn = materialize(loaded.join(batches, "batch_id", "left_semi"))
+    if withdrawn.isEmpty():
+        return
+    as_sent = {"score_text": F.col("score").cast("string"), "received_at": F.lit(None).cast(TIME)}
+    held_back = withdrawn.withColumns(as_sent).withColumn("outcome", F.lit(HELD_BACK))
+    staying = loaded.join(withdrawn, "attempt_id", "left_anti")
+    changes = [store.stage_replace(LOADED_ATTEMPTS, staying)]
+    if PROGRESS.name in store:
+        facts = store.read(PROGRESS.name).join(withdrawn, PROGRESS.key, "left_anti")
+        changes.append(store.stage_replace(PROGRESS.name, facts))
+    store.commit(*changes, store.stage_append(QUARANTINED_ATTEMPTS, held_back))
 
 
 def stage_whole_batches(store: TableStore, feed: DataFrame, known: Warehouse) -> list[Change]:
     """Stage the feed's new attempts, holding back every batch that has or had an invalid one."""
+    file_waiting_attempts(store)
     judged = materialize(judge_attempts(unjudged(feed.distinct(), store, PROGRESS), known))
     refused = judged.where(~is_loaded()).select("batch_id")
     if QUARANTINED_ATTEMPTS in store:
+        _withdraw(store, refused.distinct())
         refused = refused.union(store.read(QUARANTINED_ATTEMPTS).select("batch_id"))
     refused = refused.distinct().withColumn("refused", F.lit(True))
     outcome = F.when(is_loaded() & F.col("refused"), HELD_BACK).otherwise(F.col("outcome"))
@@ -114,7 +150,8 @@ def validated_load(spark: SparkSession, source: Source, target: str | None = Non
     """Publish each uploaded batch only if all of it is valid, and return what became of each.
 
     All attempts are judged before any is written. A refused batch goes to the quarantine whole:
-    its invalid attempts with their faults, and the others as `held_back`.
+    its invalid attempts with their faults, and the others as `held_back`. If its invalid attempt
+    comes in a later delivery, the published part is withdrawn first, which rewrites the tables.
     """
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
     known = Warehouse.from_store(store).over(warehouse)

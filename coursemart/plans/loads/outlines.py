@@ -148,7 +148,7 @@ def stage_outlines(store: TableStore, feed: DataFrame, known: Warehouse) -> list
 def load_course_outlines(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Turn the feed's valid outlines into catalog rows, and return the elements that were added.
+    """Turn the feed's valid outlines into catalog rows, and return all elements of outlines.
 
     Courses, modules and lessons with nothing in them are loaded too, and new courses are active.
     A refused outline stays in the ledger, complete and with its reason.
@@ -156,9 +156,9 @@ def load_course_outlines(
     warehouse = open_warehouse(spark, source)
     store = working_copy(warehouse, target, CATALOG)
     known = Warehouse.from_store(store).over(warehouse)
-    changes = stage_outlines(store, warehouse.dimension_feed, known)
-    store.commit(*changes)
-    _, modules, lessons, elements, outcomes = (change.rows for change in changes)
+    store.commit(*stage_outlines(store, warehouse.dimension_feed, known))
+    _, modules, lessons, elements = (store.read(table.name) for table in CATALOG)
+    outcomes = store.read(ledger.OUTLINE_LEDGER).select("feed_id", "course_id")
     parents = lessons.join(modules.join(outcomes, "course_id"), "module_id")
     return elements.join(parents, "lesson_id").select(
         "feed_id",

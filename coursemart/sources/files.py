@@ -35,6 +35,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under `folder`."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder another name. Fails if that is taken."""
+    file_system, path = _resolve(spark, location)
+    _, new_path = _resolve(spark, new_location)
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise FileExistsError(new_location)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)
@@ -52,12 +66,11 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
 
 def create_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Fails if the name is taken."""
-    file_system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{location}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    file_system, path = _resolve(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(location)
+    rename(spark, draft, location)

@@ -163,6 +163,32 @@ class TableStore:
         upserts = {"upserts": [*layout["upserts"], folder]}
         return self._change(table, [folder], layout | merging | upserts)
 
+    def stage_compaction(self, table: str, order_by: Sequence[str]) -> Change:
+        """Stage the newest folders of `table`, two or more, as one that is sorted.
+
+        A folder is rewritten only once those after it are half its size, so a row is rewritten a
+        logarithmic number of times, and a large table is not rewritten for small additions.
+        """
+
+        def size(folder: str) -> int:
+            return files.size_of(self.spark, f"{self.root}/{folder}")
+
+        layout = self._state["tables"][table]
+        kind = max("folders", "upserts", key=lambda kind: len(layout[kind]))
+        sizes, schema = list(map(size, layout[kind])), StructType.fromJson(layout["schema"])
+        if kind == "upserts" and sum(map(size, layout["folders"])) <= 2 * sum(sizes):
+            return self.stage_replace(table, self.read(table).orderBy(*order_by))
+        outgrown = (n for n, own in enumerate(sizes) if own <= 2 * sum(sizes[n + 1 :]))
+        first = min([*outgrown, len(sizes) - 2])
+        if kind == "upserts":
+            rows = self._scan(layout[kind][first:], schema.add(_UPSERT_NO, INT))
+            rows = latest(rows, layout["key"], [*layout["newest_by"], _UPSERT_NO])
+            rows = rows.withColumn(_UPSERT_NO, F.lit(first))
+        else:
+            rows = self._scan(layout[kind][first:], schema)
+        merged = self._write(table, rows.orderBy(*order_by))
+        return self._change(table, [merged], layout | {kind: [*layout[kind][:first], merged]})
+
     def commit(
         self, *changes: Change, marks: Mapping[str, int] | None = None, unpin: str | None = None
     ) -> None:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.operators.joins import not_yet_in
+from coursemart.operators.keys import ranges_touched
 from coursemart.plans.reports.cohort_duration import REPORT_KEY, cohort_columns, hard_attempts
 from coursemart.schema import ENROLLMENT_KEY, PROGRESS, REGISTRATIONS
 from coursemart.session import map_concurrently
@@ -20,27 +21,31 @@ ATTEMPTS_TABLE = "live_cohort_attempts"
 ENROLLMENTS_TABLE = "live_cohort_enrollments"
 
 _REPORT_SCHEMA = "reg_year int, reg_month int, lesson_id long, max_duration int, attempts long"
+_SORTED_BY = {
+    REPORT_TABLE: ["lesson_id"],
+    ATTEMPTS_TABLE: [*ENROLLMENT_KEY, "progress_id"],
+    ENROLLMENTS_TABLE: ENROLLMENT_KEY,
+}
 
 
 def _changed_groups(matched: DataFrame, report: DataFrame) -> DataFrame:
     """The rows of `report` for the groups of newly `matched` attempts, with those added in."""
-    gains = matched.withColumns(
-        {"max_duration": F.col("duration_seconds"), "attempts": F.lit(1), "changed": F.lit(True)}
-    )
-    groups = gains.unionByName(report, allowMissingColumns=True).groupBy(REPORT_KEY)
-    return groups.agg(
-        F.max("max_duration").alias("max_duration"),
-        F.sum("attempts").alias("attempts"),
-        F.some("changed").alias("changed"),
-    ).where("changed")
+    measures = F.max("duration_seconds").alias("max_duration"), F.count("*").alias("attempts")
+    gains = materialize(matched.groupBy(REPORT_KEY).agg(*measures))
+    before = report.where(ranges_touched(gains, "lesson_id")).join(gains, REPORT_KEY, "left_semi")
+    totals = F.max("max_duration").alias("max_duration"), F.sum("attempts").alias("attempts")
+    return gains.unionByName(before).groupBy(REPORT_KEY).agg(*totals)
 
 
-def _stage(store: TableStore, attempts: DataFrame, enrollments: DataFrame) -> list[Change]:
+def _stage(
+    store: TableStore, attempts: DataFrame, enrollments: DataFrame, students: Column
+) -> list[Change]:
     """An attempt is counted by the batch that brings the later of it and its enrollment."""
+    kept = {name: store.read(name).where(students) for name in (ATTEMPTS_TABLE, ENROLLMENTS_TABLE)}
 
     def stage_unseen(arrival: tuple[str, DataFrame, list[str]]) -> Change:
         table, rows, key = arrival
-        seen = store.read(table)
+        seen = kept[table]
         once_each = materialize(rows.select(seen.columns).dropDuplicates(key))
         return store.stage_append(table, not_yet_in(once_each, seen, key))
 
@@ -49,9 +54,9 @@ def _stage(store: TableStore, attempts: DataFrame, enrollments: DataFrame) -> li
         (ENROLLMENTS_TABLE, enrollments, ENROLLMENT_KEY),
     ]
     new_attempts, new_enrollments = map_concurrently(store.spark, stage_unseen, arrivals)
-    all_enrollments = store.read(ENROLLMENTS_TABLE).unionByName(new_enrollments.rows)
+    all_enrollments = kept[ENROLLMENTS_TABLE].unionByName(new_enrollments.rows)
     enrolled_already = new_attempts.rows.join(all_enrollments, ENROLLMENT_KEY)
-    done_waiting = store.read(ATTEMPTS_TABLE).join(new_enrollments.rows, ENROLLMENT_KEY)
+    done_waiting = kept[ATTEMPTS_TABLE].join(new_enrollments.rows, ENROLLMENT_KEY)
     changed = _changed_groups(enrolled_already.unionByName(done_waiting), store.read(REPORT_TABLE))
     return [new_attempts, new_enrollments, store.stage_upsert(REPORT_TABLE, changed, REPORT_KEY)]
 
@@ -83,10 +88,11 @@ def start_cohort_max_duration(
     def stage(batch: DataFrame) -> list[Change]:
         is_attempt = F.col("progress_id").isNotNull()
         qualifying = hard_attempts(batch.where(is_attempt), catalog)
-        return _stage(store, qualifying, batch.where(~is_attempt))
+        students = ranges_touched(batch, "student_id")
+        return _stage(store, qualifying, batch.where(~is_attempt), students)
 
     events = attempts.unionByName(enrollments, allowMissingColumns=True)
-    return start(events, store, REPORT_TABLE, stage, interval)
+    return start(events, store, REPORT_TABLE, stage, _SORTED_BY, interval)
 
 
 def waiting_attempts(store: TableStore) -> DataFrame:

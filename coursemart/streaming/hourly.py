@@ -11,16 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from coursemart.functions.bitsets import count_bits
 from coursemart.functions.dates import day_of, elapsed, hour_start
 from coursemart.operators.groups import id_sets
-from coursemart.operators.joins import lookup
+from coursemart.operators.joins import lookup, not_yet_in
+from coursemart.operators.keys import ranges_touched
 from coursemart.plans.catalog.lookups import element_paths
 from coursemart.schema import ATTEMPT_FEED
+from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Source, Warehouse, open_store, open_warehouse
-from coursemart.streaming.runtime import replay, start_without_copies
+from coursemart.streaming.runtime import replay, start
 
 REPORT_TABLE = "hourly_activity"
 PARTS_TABLE = "hourly_activity_parts"
 UNTIMELY_TABLE = "untimely_attempts"
+SEEN_TABLE = "hourly_activity_attempts"
 
 MAX_DELAY = dt.timedelta(hours=24)
 
@@ -29,6 +32,13 @@ _HOUR = "course_id long, hour_start timestamp_ntz"
 _SCHEMAS = {
     REPORT_TABLE: f"{_HOUR}, attempts long, students long, completed long",
     PARTS_TABLE: f"{_HOUR}, day date, word long, bits long, attempts long, completed long",
+    SEEN_TABLE: "attempt_id long",
+}
+_SORTED_BY = {
+    REPORT_TABLE: _KEY,
+    PARTS_TABLE: ["day", *_KEY, "word"],
+    UNTIMELY_TABLE: ["attempt_id"],
+    SEEN_TABLE: ["attempt_id"],
 }
 
 
@@ -67,14 +77,17 @@ def start_hourly_activity(
     courses = element_paths(catalog).select("element_id", "course_id")
 
     def stage(batch: DataFrame) -> list[Change]:
-        timely = lookup(batch.where(_is_on_time()), courses, "element_id")
-        parts, untimely = store.stage_appends(
-            {PARTS_TABLE: _parts(timely), UNTIMELY_TABLE: batch.where(~_is_on_time())}
+        seen = store.read(SEEN_TABLE).where(ranges_touched(batch, "attempt_id"))
+        new = materialize(not_yet_in(batch.distinct(), seen, "attempt_id"))
+        timely = lookup(new.where(_is_on_time()), courses, "element_id")
+        untimely = new.where(~_is_on_time())
+        parts, *others = store.stage_appends(
+            {PARTS_TABLE: _parts(timely), UNTIMELY_TABLE: untimely, SEEN_TABLE: new}
         )
         hours = _recounted(parts.rows, store.read(PARTS_TABLE))
-        return [parts, untimely, store.stage_upsert(REPORT_TABLE, hours, _KEY)]
+        return [parts, *others, store.stage_upsert(REPORT_TABLE, hours, _KEY)]
 
-    return start_without_copies(uploads, store, REPORT_TABLE, stage, interval)
+    return start(uploads, store, REPORT_TABLE, stage, _SORTED_BY, interval)
 
 
 def stream_hourly_activity(

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.operators.groups import earliest
-from coursemart.operators.keys import with_new_ids
-from coursemart.plans.loads.attempts import attempt_outcomes, judge_attempts, stage_judged
-from coursemart.plans.loads.ledger import unjudged
+from coursemart.operators.keys import last_id, ranges_touched
+from coursemart.operators.numbering import number_rows
+from coursemart.plans.loads.attempts import (
+    attempt_outcomes,
+    file_waiting_attempts,
+    judge_attempts,
+    stage_judged,
+)
+from coursemart.plans.loads.ledger import LEDGERS, generation, unjudged
 from coursemart.plans.loads.people import check_registrations
 from coursemart.schema import (
     ATTEMPT_FEED,
@@ -25,7 +31,7 @@ from coursemart.sources.feeds import records
 from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Source, Warehouse, open_store, open_warehouse
-from coursemart.streaming.runtime import replay, start, start_without_copies
+from coursemart.streaming.runtime import replay, start
 
 INVALID_REGISTRATIONS = "invalid_registrations"
 
@@ -35,15 +41,24 @@ def start_attempt_load(
 ) -> StreamingQuery:
     """Turn a stream of uploads into fact rows exactly once, and quarantine the invalid ones.
 
-    The rules and the tables are those of the batch load, so the stream can take over from that:
-    it passes over the attempts that were judged before it first started.
+    The rules and the tables are those of the batch load, so the two can take turns: each passes
+    over the attempts that either has judged.
     """
-    earlier = store.pinned("before_attempt_stream")
+    file_waiting_attempts(store)
+    after = last_id(store.read(PROGRESS.name), PROGRESS.key) if PROGRESS.name in store else None
 
     def stage(batch: DataFrame) -> list[Change]:
-        return stage_judged(store, judge_attempts(unjudged(batch, earlier, PROGRESS), known))
-
-    return start_without_copies(uploads, store, "attempt_load", stage, interval)
+        nonlocal after
+        judged = judge_attempts(unjudged(batch.distinct(), store, PROGRESS), known)
+        changes = stage_judged(store, judged, after)
+        if after is not None:
+            after += changes[-1].rows.count()
+        return changes
+
+    orders = dict.fromkeys(LEDGERS[PROGRESS.name], ["attempt_id"]) | {PROGRESS.name: [PROGRESS.key]}
+    return start(
+        uploads, store, "attempt_load", stage, orders, interval, generation(store, PROGRESS)
+    )
 
 
 def stream_load_attempts(
@@ -57,7 +72,7 @@ def stream_load_attempts(
     return attempt_outcomes(store).select("attempt_id", "outcome", *sent, *derived)
 
 
-def _winning_registrations(valid: DataFrame, enrollments: DataFrame) -> DataFrame:
+def _winning_registrations(valid: DataFrame, enrollments: DataFrame, after: int) -> DataFrame:
     """The records that add an enrollment, with a new id, or that precede the one behind it."""
     firsts = earliest(valid, ENROLLMENT_KEY, ["feed_id"])
     current = enrollments.join(firsts, ENROLLMENT_KEY, "left_semi").select(
@@ -68,7 +83,7 @@ def _winning_registrations(valid: DataFrame, enrollments: DataFrame) -> DataFram
     wins = F.col("current_id").isNull() | (F.col("feed_id") < F.col("current_feed_id"))
     winners = firsts.join(current, ENROLLMENT_KEY, "left").where(wins)
     new_first = [F.asc_nulls_first("current_id"), "feed_id"]
-    numbered = with_new_ids(winners, enrollments, "registration_id", new_first)
+    numbered = number_rows(winners, new_first, "registration_id", after)
     return numbered.withColumn("registration_id", F.coalesce("current_id", "registration_id"))
 
 
@@ -85,18 +100,22 @@ def start_registrations(
     enrollments = store.read(name) if name in store else known.registrations
     if "feed_id" not in enrollments.columns:
         widened = enrollments.withColumn("feed_id", F.lit(None).cast(ID))
-        store.commit(store.stage_replace(name, widened))
+        store.commit(store.stage_replace(name, widened.orderBy(ENROLLMENT_KEY)))
+    after = last_id(enrollments, REGISTRATIONS.key)
 
     def stage(batch: DataFrame) -> list[Change]:
+        nonlocal after
         checked = materialize(check_registrations(batch.distinct(), known))
-        is_valid = F.col("fault").isNull()
-        winners = _winning_registrations(checked.where(is_valid), store.read(name))
-        return [
-            store.stage_upsert(name, winners, ENROLLMENT_KEY),
-            store.stage_upsert(INVALID_REGISTRATIONS, checked.where(~is_valid), ["feed_id"]),
-        ]
-
-    return start(records(feed, SENT_REGISTRATIONS), store, "registrations", stage, interval)
+        valid, invalid = checked.where("fault IS NULL"), checked.where("fault IS NOT NULL")
+        concerned = store.read(name).where(ranges_touched(valid, "student_id"))
+        winners = _winning_registrations(valid, concerned, after)
+        upserted = store.stage_upsert(name, winners, ENROLLMENT_KEY)
+        after = max(after, last_id(upserted.rows, REGISTRATIONS.key))
+        return [upserted, store.stage_upsert(INVALID_REGISTRATIONS, invalid, ["feed_id"])]
+
+    sent, resets = records(feed, SENT_REGISTRATIONS), generation(store, REGISTRATIONS)
+    orders = {name: ENROLLMENT_KEY, INVALID_REGISTRATIONS: ["feed_id"]}
+    return start(sent, store, "registrations", stage, orders, interval, resets)
 
 
 def stream_registrations(

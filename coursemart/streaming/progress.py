@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.operators.groups import member_lists
 from coursemart.operators.joins import not_yet_in
+from coursemart.operators.keys import ranges_touched
 from coursemart.plans.progress.views import RECENCY, latest_records
 from coursemart.schema import ATTEMPT_FEED, PROGRESS, RECORD_KEY
 from coursemart.sources.scratch import materialize
@@ -33,7 +34,7 @@ def start_progress_state(
         records = latest_records(batch, catalog)
         return [store.stage_upsert(STATE_TABLE, records, RECORD_KEY, newest_by=RECENCY)]
 
-    return start(attempts, store, STATE_TABLE, stage, interval)
+    return start(attempts, store, STATE_TABLE, stage, {STATE_TABLE: RECORD_KEY}, interval)
 
 
 def stream_progress_state(
@@ -58,14 +59,15 @@ def start_completed_elements(
     A set is stored as one row per member, so a batch appends its new members and rewrites no set.
     """
     if COMPLETED_TABLE not in store:
-        store.commit(store.stage_replace(COMPLETED_TABLE, _members(history, added=False)))
+        first_members = _members(history, added=False).orderBy(RECORD_KEY)
+        store.commit(store.stage_replace(COMPLETED_TABLE, first_members))
 
     def stage(batch: DataFrame) -> list[Change]:
         members = materialize(_members(batch, added=True))
-        new_members = not_yet_in(members, store.read(COMPLETED_TABLE), RECORD_KEY)
-        return [store.stage_append(COMPLETED_TABLE, new_members)]
+        stored = store.read(COMPLETED_TABLE).where(ranges_touched(members, "student_id"))
+        return [store.stage_append(COMPLETED_TABLE, not_yet_in(members, stored, RECORD_KEY))]
 
-    return start(uploads, store, COMPLETED_TABLE, stage, interval)
+    return start(uploads, store, COMPLETED_TABLE, stage, {COMPLETED_TABLE: RECORD_KEY}, interval)
 
 
 def completed_sets(store: TableStore) -> DataFrame:

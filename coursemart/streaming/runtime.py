@@ -1,34 +1,31 @@
-"""What all streaming jobs share: an exactly-once sink, the removal of copies, and replay."""
+"""What all streaming jobs share: an exactly-once sink that keeps its tables compact, and replay.
+
+A stream's only state is its stored tables, which never expire. They are kept sorted by a key, and a
+batch reads them through `ranges_touched`, so its cost follows the batch and not the history.
+"""
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.schema import Table
-from coursemart.session import default_settings, shuffle_partitions
+from coursemart.sources import files
 from coursemart.sources.editions import current_edition, publish
-from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Change, TableStore
 from coursemart.sources.warehouse import Warehouse
 
 Stage = Callable[[DataFrame], Sequence[Change]]
 
-REPLAY_BATCHES = 3
+# A replay takes at least this many batches, and more if one would exceed this size.
+REPLAY_BATCHES, REPLAY_BATCH_BYTES = 3, 64 << 30
 
-# State never expires, so it is kept on disk, and a batch uploads only what it has changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# A stream compacts a table that it has spread over more folders than this.
+MAX_FOLDERS = 12
 
 
 def read_stream(
@@ -40,7 +37,7 @@ def read_stream(
 
 
 def replay(warehouse: Warehouse, table: Table, store: TableStore) -> DataFrame:
-    """A stored table as a stream of about `REPLAY_BATCHES` batches.
+    """A stored table as a stream of several batches of bounded size.
 
     A file stream takes whole files. An export that has enough of them is read in place, and any
     other table is laid out in an inbox beside the store first.
@@ -56,7 +53,8 @@ def replay(warehouse: Warehouse, table: Table, store: TableStore) -> DataFrame:
         _bind_input(store, table, f"{count} rows in {sorted(rows.inputFiles())}")
         folder = _inbox(rows, f"{store.root}/_inbox/{table.name}", count)
     file_count = len(store.spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_stream(store.spark, table, folder, math.ceil(file_count / REPLAY_BATCHES))
+    batches = max(REPLAY_BATCHES, files.size_of(store.spark, folder) / REPLAY_BATCH_BYTES)
+    return read_stream(store.spark, table, folder, math.ceil(file_count / batches))
 
 
 def _bind_input(store: TableStore, table: Table, description: str) -> None:
@@ -77,43 +75,36 @@ def _inbox(rows: DataFrame, root: str, count: int) -> str:
 
 
 def start(
-    stream: DataFrame, store: TableStore, name: str, stage: Stage, interval: str | None = None
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    stage: Stage,
+    sorted_by: Mapping[str, Sequence[str]],
+    interval: str | None = None,
+    generation: int = 0,
 ) -> StreamingQuery:
     """Commit the changes that `stage` makes of each batch of `stream`, exactly once.
 
     The batch's number is committed with them, so a batch that Spark repeats after a stop changes
-    nothing. With an `interval` such as "1 minute" the query runs until it is stopped; without one
-    it works off what has arrived and ends.
+    nothing. `sorted_by` gives the order in which each changed table is compacted. In a new
+    `generation` the stream is read from its beginning again.
+
+    With an `interval` such as "1 minute" the query runs until it is stopped; without one it works
+    off what has arrived and ends.
     """
-    spark, mark = stream.sparkSession, f"last_batch_of_{name}"
+    name = f"{name}_{generation}" if generation else name
+    mark = f"last_batch_of_{name}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         last = store.mark(mark)
-        if last is None or number > last:
-            store.commit(*stage(batch), marks={mark: number})
-        else:
-            # Spark's own state still has to move on, which it does only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        if last is not None and number <= last:
+            return
+        changes = stage(batch)
+        store.commit(*changes, marks={mark: number})
+        for change in changes:
+            if len(store.folders(change.table)) > MAX_FOLDERS:
+                store.commit(store.stage_compaction(change.table, sorted_by[change.table]))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit_batch)
-    state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
-    with default_settings(spark, STATE_SETTINGS | state_partitions):
-        return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
-
-
-def start_without_copies(
-    stream: DataFrame, store: TableStore, name: str, stage: Stage, interval: str | None = None
-) -> StreamingQuery:
-    """`start`, with each distinct row staged only by the batch in which it first arrives.
-
-    `dropDuplicates` would shuffle every copy to the task that holds its state. An aggregation
-    merges copies before the shuffle, so a row that is sent a billion times overloads no task.
-
-    A stateful query turns adaptive execution off in its own session, so `stage` gets its rows in
-    the store's session, where joins can still split hot keys.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    in_one_batch = (F.min("_batch_time") == F.max("_batch_time")).alias("_new")
-    firsts = stamped.groupBy(*stream.columns).agg(in_one_batch).where("_new").drop("_new")
-    return start(firsts, store, name, lambda rows: stage(materialize(rows, store.spark)), interval)
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(commit_batch)
+    return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")

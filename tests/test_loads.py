@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursemart import TableStore, open_warehouse, schema
 from coursemart.plans.loads import ledger
 from coursemart.plans.loads.all_feeds import load_all_feeds, refused_records
-from coursemart.plans.loads.attempts import attempt_outcomes, validated_load
+from coursemart.plans.loads.attempts import attempt_outcomes, build_progress_fact, validated_load
 from coursemart.plans.loads.outlines import load_course_outlines
 from coursemart.plans.loads.people import load_students
 from coursemart.plans.loads.topics import get_or_create_keys, load_topics
@@ -154,3 +154,29 @@ def test_orphan_rows_are_stored_with_their_ids(spark, target):
         ("attempt_feed", "element_id", "dim_learning_elements", 8, 5),
         ("fact_student_progress", "student_id", "dim_students", 9, 2),
     ]
+
+
+def test_attempts_loaded_before_there_was_a_fact_table_reach_it(spark, small, target):
+    loaded = build_progress_fact(spark, small, target).count()
+    growth = dict(rows(load_all_feeds(spark, small, target), "table_name", "rows_added"))
+    assert growth[schema.PROGRESS.name] == loaded > 0
+
+
+def test_a_repeated_outline_load_returns_the_same_elements(spark, small, target):
+    first, second = (rows(load_course_outlines(spark, small, target)) for _ in range(2))
+    assert first == second != []
+
+
+def test_a_batch_is_withdrawn_when_its_invalid_row_comes_later(spark, store, target):
+    def deliver(*uploads):
+        catalog = dict.fromkeys(["students", "element_types", "modules", "lessons", "elements"], [{}])
+        feed = [
+            {"attempt_id": n, "batch_id": batch, "student_id": 1, "element_id": 1, "start_time": time}
+            for n, batch, time in uploads
+        ]
+        return rows(validated_load(spark, warehouse_of(spark, attempt_feed=feed, **catalog), target))
+
+    store.create({schema.PROGRESS.name: schema.PROGRESS.schema})
+    assert deliver((1, 7, NOON), (2, 7, NOON), (3, 8, NOON))[0] == (7, 2, 0, True, 2)
+    assert deliver((4, 7, None)) == [(7, 3, 1, False, 0), (8, 1, 0, True, 1)]
+    assert values(open_warehouse(spark, target).progress, "progress_id") == [3]

@@ -7,10 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from coursemart import TableStore, Warehouse, open_warehouse, schema
 from coursemart.jobs import all_jobs
+from coursemart.operators.keys import ranges_touched
 from coursemart.plain_sql import statements
-from coursemart.plans.loads.attempts import build_progress_fact
+from coursemart.plans.loads.attempts import LOADED_ATTEMPTS, build_progress_fact
 from coursemart.plans.loads.people import load_registrations
-from coursemart.streaming import cohorts, hourly, loads, progress
+from coursemart.plans.maintenance.reload import reload_warehouse
+from coursemart.plans.maintenance.truncate import truncate_cascade
+from coursemart.streaming import cohorts, hourly, loads, progress, runtime
 from coursemart.streaming.runtime import REPLAY_BATCHES, read_stream
 from tests.support import assert_matches_sql, at, rows, table_of, values, warehouse_of
 
@@ -50,6 +53,7 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, small, target, mo
             raise OSError("stopped")
 
     monkeypatch.setattr(TableStore, "commit", commit_and_stop)
+    monkeypatch.setattr(runtime, "MAX_FOLDERS", 2)
     for _ in range(len(stops)):
         with pytest.raises(StreamingQueryException, match="stopped"):
             REPLAYS[name](spark, small, target)
@@ -81,6 +85,62 @@ def test_batch_loads_and_streams_can_take_turns_on_one_store(spark, small, targe
     assert open_warehouse(spark, target).registrations.count() == streamed
 
 
+def test_a_resumed_stream_passes_over_what_a_batch_loaded_meanwhile(spark, small, tmp_path, target):
+    exports, folder = open_warehouse(spark, small), str(tmp_path / "inbox")
+    for half in (0, 1):
+        exports.attempt_feed.where(f"attempt_id % 2 = {half}").write.parquet(folder, mode="append")
+        uploads = read_stream(spark, schema.ATTEMPT_FEED, folder)
+        loads.start_attempt_load(uploads, exports, TableStore(spark, target)).awaitTermination()
+        facts = build_progress_fact(spark, small, target)
+    assert_matches_sql(facts, small, statements()["build_progress_fact"])
+
+
+def test_streams_fill_their_tables_again_after_a_reset(spark, small, target):
+    loads.stream_load_attempts(spark, small, target)
+    reload_warehouse(spark, small, target)
+    stored = open_warehouse(spark, target).progress.count()
+    outcomes = loads.stream_load_attempts(spark, small, target)
+    assert_matches_sql(outcomes, small, statements()["stream_load_attempts"])
+    ids = values(open_warehouse(spark, target).progress, "progress_id")
+    added = TableStore(spark, target).read(LOADED_ATTEMPTS).count()
+    assert len(ids) == len(set(ids)) == stored + added
+
+    first = rows(loads.stream_registrations(spark, small, target))
+    truncate_cascade(spark, small, target, schema.REGISTRATIONS.name)
+    assert rows(loads.stream_registrations(spark, small, target)) == first
+
+
+def test_a_long_running_query_stays_compact_and_reads_what_it_touches(spark, store, inbox):
+    uploads, history = inbox(schema.ATTEMPT_FEED), warehouse_of(spark).progress
+    query = progress.start_completed_elements(uploads.receive(), history, store, "0 seconds")
+    try:
+        for student in range(30):
+            uploads.receive({"student_id": student * 5_000, "element_id": 1, "is_completed": True})
+            query.processAllAvailable()
+            assert len(store.folders(progress.COMPLETED_TABLE)) <= runtime.MAX_FOLDERS
+    finally:
+        query.stop()
+    members = store.read(progress.COMPLETED_TABLE)
+    assert values(members, "student_id") == list(range(0, 150_000, 5_000))
+
+    touched = members.where(ranges_touched(members.where("student_id = 145000"), "student_id"))
+    touched.collect()
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
+def test_small_upserts_are_compacted_without_rewriting_the_table(spark, store):
+    store.commit(store.stage_replace("t", spark.range(50_000).selectExpr("id", "hash(id) AS v")))
+    base = store.folders("t")
+    for value in range(1, 5):
+        changed = spark.range(value, 6, numPartitions=1).selectExpr("id", f"{value} AS v")
+        store.commit(store.stage_upsert("t", changed, ["id"]))
+        if value == 3:
+            store.commit(store.stage_compaction("t", ["id"]))
+    assert store.folders("t")[:-2] == base
+    assert rows(store.read("t").where("id BETWEEN 1 AND 5")) == [(n, min(n, 4)) for n in range(1, 6)]
+
+
 def test_an_older_attempt_that_arrives_late_never_wins(spark, store, inbox):
     attempts, catalog = inbox(schema.PROGRESS), warehouse_of(spark)
     arrivals = [("2022-05-02", 2), ("2020-01-01", 2), ("2022-05-02", 4)]
