@@ -6,12 +6,41 @@ level of each factor, so they stay in tables, and each iteration fetches only th
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.operators.joins import lookup, lookup_totals
+from coursemart.operators import skew
+from coursemart.operators.joins import lookup_totals
+from coursemart.session import shuffle_partitions
 from coursemart.sources.scratch import materialize, materialize_and_measure
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def _laid_out(pairs: DataFrame, key: str) -> Iterator[Step]:
+    """A join of `pairs` to any vector by `key`, which has each key's number of pairs as `count`.
+
+    The pairs are partitioned once and cached, a busy key in several strips, so only vectors move.
+    """
+    strips = F.ceil(F.col("count") / skew.HOT_GROUP_ROWS)
+    sized = lookup_totals(pairs, pairs.groupBy(key).count(), key)
+    striped = sized.select(*pairs.columns, F.pmod(F.xxhash64(*pairs.columns), strips).alias("strip"))
+    partitions = shuffle_partitions(pairs.sparkSession)
+    cached = striped.repartition(partitions, key, "strip").persist()
+
+    def join(vector: DataFrame) -> DataFrame:
+        copies = vector.withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1)))
+        return cached.join(copies.drop("count").hint("shuffle_hash"), [key, "strip"])
+
+    try:
+        yield join
+    finally:
+        cached.unpersist()
+
 
 def item_effects(
     observations: DataFrame,
@@ -25,7 +54,7 @@ def item_effects(
     """Each item's `effect` b in the fit value = a(subject) + b(item), to within `tolerance`.
 
     The fit minimizes the squared errors plus `penalty` times the squares of all a and b.
-    `observations` is read twice per iteration, so it should be a written table.
+    `observations` is read several times, so it should be a written table.
 
     The best a follow directly from any b, which leaves one linear equation per item. These are
     solved by conjugate gradients, in the form of Chronopoulos and Gear (1989) that needs a single
@@ -33,31 +62,45 @@ def item_effects(
     effect is further from the exact one than the largest residual divided by `penalty`.
     """
     pairs = observations.select(subject, item)
+    with _laid_out(pairs, subject) as by_subject, _laid_out(pairs, item) as by_item:
 
-    def absorbed(values: DataFrame) -> DataFrame:
-        """Per item: how much of the observations' `value` the best subject effects take over."""
-        effect = F.sum(value) / (F.count("*") + penalty)
-        shares = lookup_totals(pairs, values.groupBy(subject).agg(effect.alias(value)), subject)
-        return shares.groupBy(item).agg(F.sum(value).alias("absorbed"))
+        def absorbed(values: DataFrame) -> DataFrame:
+            """Per item: how much of the observations' `value` the best subject effects take."""
+            effect = (F.sum(value) / (F.count("*") + penalty)).alias(value)
+            effects = values.groupBy(subject).agg(effect, F.count("*").alias("count"))
+            return by_subject(effects).groupBy(item).agg(F.sum(value).alias("absorbed"))
 
-    totals = observations.groupBy(item).agg(
-        F.sum(value).alias("total"), (F.count("*") + penalty).alias("diagonal")
-    )
+        def response(vector: DataFrame) -> DataFrame:
+            return absorbed(by_item(vector.toDF(item, "count", value)))
+
+        totals = observations.groupBy(item).agg(F.sum(value), F.count("*"))
+        start = totals.toDF(item, "total", "count").join(absorbed(observations), item)
+        return _solve(start, item, response, penalty, tolerance, max_iterations)
+
+
+def _solve(
+    start: DataFrame,
+    item: str,
+    response: Step,
+    penalty: float,
+    tolerance: float,
+    max_iterations: int,
+) -> DataFrame:
+    """Conjugate gradients. `response` tells how much the subjects absorb of any item effects."""
     state = materialize(
-        totals.join(absorbed(observations), item).select(
+        start.select(
             item,
-            "diagonal",
+            "count",
             (F.col("total") - F.col("absorbed")).alias("residual"),
             *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
         )
     )
     residual = F.col("residual")
-    scaled, image = residual / F.col("diagonal"), residual - F.col("absorbed")
+    scaled, image = residual / (F.col("count") + penalty), residual - F.col("absorbed")
     last_energy = step = None
     for _ in range(max_iterations):
-        spread = lookup(pairs, state.select(item, scaled.alias(value)), item)
         state, sums = materialize_and_measure(
-            state.join(absorbed(spread), item),
+            state.join(response(state.select(item, "count", scaled)), item),
             energy=F.sum(residual * scaled),
             curvature=F.sum(image * scaled),
             worst=F.max(F.abs(residual)),
@@ -72,7 +115,7 @@ def item_effects(
         direction_image = image + keep * F.col("direction_image")
         state = state.select(
             item,
-            "diagonal",
+            "count",
             (residual - step * direction_image).alias("residual"),
             (F.col("effect") + step * direction).alias("effect"),
             direction.alias("direction"),

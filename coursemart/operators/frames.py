@@ -47,6 +47,14 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def where_given(rows: DataFrame, **wanted: object) -> DataFrame:
+    """The rows that have the `wanted` value in each named column; None asks for nothing."""
+    for name, value in wanted.items():
+        if value is not None:
+            rows = rows.where(F.col(name) == value)
+    return rows
+
+
 def broken_rules(rows: DataFrame, rules: Mapping[str, Column], name: str) -> DataFrame:
     """Each row once for every rule whose condition is true, with the rule in the column `name`."""
     any_broken = reduce(or_, rules.values())

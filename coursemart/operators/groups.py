@@ -13,14 +13,21 @@ from coursemart.functions import bitsets
 PAGE_BITS = 16
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each group's last row in the order given. It wins whole: its nulls are not filled in."""
-    return _winners(rows, keys, order_by, F.max_by)
+def latest(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *measures: Column
+) -> DataFrame:
+    """Each group's last row in the order given, with any `measures` of the whole group.
+
+    The row wins whole: its nulls are not filled in.
+    """
+    return _winners(rows, keys, order_by, F.max_by, measures)
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each group's first row in the order given."""
-    return _winners(rows, keys, order_by, F.min_by)
+def earliest(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *measures: Column
+) -> DataFrame:
+    """Each group's first row in the order given, with any `measures` of the whole group."""
+    return _winners(rows, keys, order_by, F.min_by, measures)
 
 
 def _winners(
@@ -28,10 +35,12 @@ def _winners(
     keys: Sequence[str],
     order_by: Sequence[str],
     pick: Callable[[Column, Column], Column],
+    measures: Sequence[Column],
 ) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order_by)).alias("_row"))
-    return winners.select(*keys, "_row.*").select(*rows.columns)
+    winner = pick(F.struct(*values), F.struct(*order_by)).alias("_row")
+    winners = rows.groupBy(*keys).agg(winner, *measures)
+    return winners.select("*", "_row.*").select(*rows.columns, *winners.columns[len(keys) + 1 :])
 
 
 def id_sets(rows: DataFrame, keys: Sequence[str], member: str, *measures: Column) -> DataFrame:

@@ -8,24 +8,29 @@ from pyspark.sql import functions as F
 from coursemart.operators.frames import union_all
 from coursemart.operators.groups import member_lists
 from coursemart.plans.progress import views
+from coursemart.plans.progress.views import RECENCY
 from coursemart.schema import KV_DUMP
 from coursemart.sources import keyvalue as kv
-from coursemart.sources.editions import publish
-from coursemart.sources.scratch import scratch_folder
+from coursemart.sources.editions import deliver
+from coursemart.sources.scratch import materialize, scratch_folder
 from coursemart.sources.warehouse import Source, Warehouse, open_warehouse
 
 
 def as_dump(warehouse: Warehouse) -> DataFrame:
-    """The warehouse as the store's seven key families. Null values and empty sets give no key."""
-    spark = warehouse.spark
-    records = views.progress_state(spark, warehouse)
-    completed = views.completed_elements(spark, warehouse)
-    takers = member_lists(warehouse.progress, "element_id", "student_id", {"ids": F.lit(True)})
+    """The warehouse as the store's seven key families. Null values and empty sets give no key.
+
+    One pass over the facts leaves a row per student and element, which feeds three families.
+    """
+    spark, every = warehouse.spark, {"ids": F.lit(True)}
+    ever = F.some("is_completed").alias("ever_completed")
+    records = materialize(views.latest_records(warehouse.progress, warehouse, ever).drop(*RECENCY))
+    completed = member_lists(records.where("ever_completed"), "student_id", "element_id", every)
+    takers = member_lists(records, "element_id", "student_id", every)
     sign_ups = views.student_registration_dates(spark, warehouse)
     return union_all(
         [
             kv.render(records, kv.PROGRESS.entry(kv.hash_of(views.RECORD_FIELDS))),
-            kv.render(completed, kv.COMPLETED.entry(F.col("element_ids"))),
+            kv.render(completed, kv.COMPLETED.entry(F.col("ids"))),
             kv.render(takers, kv.STUDENTS_BY_ELEMENT.entry(F.col("ids"))),
             kv.render(sign_ups, kv.STUDENT_REG_DATE.entry(F.col("reg_date"))),
             kv.render(
@@ -41,8 +46,8 @@ def as_dump(warehouse: Warehouse) -> DataFrame:
 def kv_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the warehouse as one table of keys, ready for a bulk load, and return that table.
 
-    A rerun publishes a new edition under `target` in place of the last.
+    A rerun replaces the Parquet files in `target`.
     """
     dump = as_dump(open_warehouse(spark, source))
-    folder = publish(spark, target or scratch_folder(spark, "keys"), dump.write.parquet)
+    folder = deliver(spark, target or scratch_folder(spark, "keys"), dump.write.parquet)
     return spark.read.schema(KV_DUMP.schema).parquet(folder)

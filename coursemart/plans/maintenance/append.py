@@ -10,6 +10,7 @@ from coursemart.operators.validation import check_keys, check_parents, check_val
 from coursemart.plans.maintenance.inventory import row_counts
 from coursemart.plans.maintenance.reload import stage_checked
 from coursemart.schema import REGISTRATIONS, TABLES, Table
+from coursemart.sources.editions import earlier_editions
 from coursemart.sources.store import TableStore
 from coursemart.sources.warehouse import Source, Warehouse, open_store, open_warehouse
 
@@ -51,3 +52,8 @@ def compact_store(spark: SparkSession, source: str, min_folders: int = 8) -> Dat
         if len(store.folders(table)) >= min_folders:
             store.commit(store.stage_replace(table, store.read(table).hint("rebalance")))
     return literal_frame(spark, [(folder,) for folder in store.unused_folders()], "folder string")
+
+
+def replaced_editions(spark: SparkSession, source: str) -> DataFrame:
+    """The folders that exports or clustered writes to `source` have replaced, and that may go."""
+    return literal_frame(spark, zip(earlier_editions(spark, source)), "folder string")

@@ -33,8 +33,10 @@ def remove_repeated_attempts(
     cleaned = store.stage_replace(CLEANED_TABLE, groups.select(*PROGRESS.columns, "copies"))
 
     kept = cleaned.rows.where(F.col("copies") > 1).withColumnRenamed("progress_id", "kept_id")
-    repeats = attempts.join(kept, [attempts[name].eqNullSafe(kept[name]) for name in content])
-    removed = repeats.where("progress_id != kept_id").select("progress_id", "kept_id")
+    gone = attempts.select("progress_id").join(cleaned.rows, "progress_id", "left_anti")
+    repeats = attempts.join(materialize(gone), "progress_id", "left_semi")
+    paired = repeats.join(kept, [repeats[name].eqNullSafe(kept[name]) for name in content])
+    removed = paired.select("progress_id", "kept_id")
     store.commit(cleaned, store.stage_replace(REMOVED_TABLE, removed))
     return store.read(CLEANED_TABLE)
 

@@ -23,15 +23,10 @@ def _latest_state(attempts: DataFrame, id_column: str) -> DataFrame:
     return latest(rows, RECORD_KEY, ["start_time", id_column]).drop(id_column)
 
 
-def merge_uploads(store: TableStore, uploads: DataFrame) -> DataFrame:
-    """Upsert `uploads` into the stored state, and return the `merge_action` of each pair in them.
-
-    An upload that started before the stored attempt is `stale` and changes nothing. Uploads without
-    a student, an element or a start are set aside, in the same commit.
-    """
-    incomplete = any_of(missing_values(SENT_ATTEMPTS).values())
-    candidates = _latest_state(uploads.where(~incomplete), "attempt_id")
-    stored = store.read(STATE_TABLE).select(*RECORD_KEY, F.col("start_time").alias("stored_start"))
+def with_merge_action(candidates: DataFrame, state: DataFrame) -> DataFrame:
+    """`candidates` with what each does to `state`, which is merely scanned while they are few."""
+    concerned = state.join(candidates, RECORD_KEY, "left_semi")
+    stored = concerned.select(*RECORD_KEY, F.col("start_time").alias("stored_start"))
     action = first_that_applies(
         {
             "inserted": F.col("stored_start").isNull(),
@@ -40,7 +35,18 @@ def merge_uploads(store: TableStore, uploads: DataFrame) -> DataFrame:
         otherwise="stale",
     )
     judged = candidates.join(stored, RECORD_KEY, "left").withColumn("merge_action", action)
-    judged = materialize(judged.drop("stored_start"))
+    return judged.drop("stored_start")
+
+
+def merge_uploads(store: TableStore, uploads: DataFrame) -> DataFrame:
+    """Upsert `uploads` into the stored state, and return the `merge_action` of each pair in them.
+
+    An upload that started before the stored attempt is `stale` and changes nothing. Uploads without
+    a student, an element or a start are set aside, in the same commit.
+    """
+    incomplete = any_of(missing_values(SENT_ATTEMPTS).values())
+    candidates = materialize(_latest_state(uploads.where(~incomplete), "attempt_id"))
+    judged = materialize(with_merge_action(candidates, store.read(STATE_TABLE)))
     store.commit(
         store.stage_upsert(STATE_TABLE, judged.where(F.col("merge_action") != "stale"), RECORD_KEY),
         store.stage_upsert(SET_ASIDE_TABLE, uploads.where(incomplete).distinct(), ["attempt_id"]),

@@ -29,15 +29,16 @@ RECORD_FIELDS = [
 RECENCY = ["start_time", "progress_id"]
 
 
-def latest_records(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
+def latest_records(attempts: DataFrame, warehouse: Warehouse, *measures: Column) -> DataFrame:
     """The record of each student at each element, with the `RECENCY` of the attempt behind it.
 
-    The topic is null if that attempt's lesson is unknown.
+    The topic is null if that attempt's lesson is unknown. `measures` cover all their attempts.
     """
-    winners = latest(attempts.drop("end_time", "is_required"), RECORD_KEY, RECENCY)
+    winners = latest(attempts.drop("end_time", "is_required"), RECORD_KEY, RECENCY, *measures)
+    measured = [name for name in winners.columns if name not in attempts.columns]
     records = with_topic_id(winners, warehouse, "left")
     records = records.withColumnRenamed("is_completed", "completed")
-    return records.select(*RECORD_KEY, *RECORD_FIELDS, *RECENCY)
+    return records.select(*RECORD_KEY, *RECORD_FIELDS, *RECENCY, *measured)
 
 
 def progress_state(spark: SparkSession, source: Source) -> DataFrame:

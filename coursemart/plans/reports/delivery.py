@@ -13,7 +13,7 @@ from coursemart.operators.numbering import number_rows
 from coursemart.plans.reports.cohort_duration import REPORT_KEY, cohort_max_duration
 from coursemart.plans.reports.topic_popularity import top_topics_last_year
 from coursemart.session import map_concurrently
-from coursemart.sources.editions import publish
+from coursemart.sources.editions import deliver
 from coursemart.sources.scratch import scratch_folder
 from coursemart.sources.tsv import read_tsv, write_tsv
 from coursemart.sources.warehouse import Source, open_warehouse
@@ -25,10 +25,10 @@ NULL_TEXT = "None"
 def export_reports(
     spark: SparkSession, source: Source, target: str | None = None, as_of: dt.date | None = None
 ) -> DataFrame:
-    """Run both standing reports and publish each as sorted TSV files under `target/<report>`.
+    """Run both standing reports and deliver each as sorted TSV files in `target/<report>`.
 
-    Returns the delivered lines, as read back: the header is line 0. A rerun publishes a new
-    edition in place of the last, and a report that fails raises its error.
+    Returns the delivered lines, as read back: the header is line 0. A rerun replaces the files,
+    and a report that fails raises its error.
     """
     warehouse = open_warehouse(spark, source)
     target = target or scratch_folder(spark, "reports")
@@ -38,12 +38,12 @@ def export_reports(
         "top_topics_last_year": (top_topics, ["topic_id"]),
     }
 
-    def deliver(name: str) -> DataFrame:
+    def export(name: str) -> DataFrame:
         report, order = reports[name]
-        folder = publish(spark, f"{target}/{name}", lambda to: write_tsv(report, to, NULL_TEXT))
+        folder = deliver(spark, f"{target}/{name}", lambda to: write_tsv(report, to, NULL_TEXT))
         return _as_lines(name, read_tsv(spark, folder, report.schema, NULL_TEXT), order)
 
-    return union_all(map_concurrently(spark, deliver, reports))
+    return union_all(map_concurrently(spark, export, reports))
 
 
 def export_reports_at_term_start(spark: SparkSession, source: Source) -> DataFrame:

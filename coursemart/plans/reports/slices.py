@@ -12,6 +12,7 @@ from coursemart.functions.bitsets import count_bits
 from coursemart.functions.dates import day_of, month_start, timestamp
 from coursemart.functions.scores import mean_score
 from coursemart.functions.text import contains_any_case
+from coursemart.operators.frames import where_given
 from coursemart.operators.groups import id_sets
 from coursemart.operators.joins import lookup_selection
 from coursemart.plans.catalog.lookups import named_lessons, typed_elements, with_topic_id
@@ -75,15 +76,21 @@ def progress_slice(
     max_difficulty: int | None = None,
     topic_text: str | None = None,
     types: Sequence[str] | None = None,
+    course_id: int | None = None,
+    module_id: int | None = None,
+    lesson_id: int | None = None,
+    student_id: int | None = None,
 ) -> DataFrame:
     """The chosen `measures` per group of `by`, under any mix of filters.
 
     Attempts start from `since` and earlier than `before`, the topic's name holds `topic_text` in
     any letter case, and the type is named exactly like one of `types`. A dimension is joined only
-    if a filter or a group needs it, and attempts that it does not know then drop out.
+    if a filter or a group needs it, and attempts that it does not know then drop out. The ids are
+    those that the attempts carry.
     """
     warehouse = open_warehouse(spark, source)
-    attempts = warehouse.progress
+    unit = {"course_id": course_id, "module_id": module_id, "lesson_id": lesson_id}
+    attempts = where_given(warehouse.progress, **unit, student_id=student_id)
     if since is not None:
         attempts = attempts.where(F.col("start_time") >= timestamp(since))
     if before is not None:

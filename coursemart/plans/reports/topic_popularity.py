@@ -12,7 +12,12 @@ from coursemart.operators.groups import count_distinct_ids
 from coursemart.operators.joins import keep_maximum
 from coursemart.plans.catalog.lookups import with_topic_id
 from coursemart.schema import ENROLLMENT_KEY
-from coursemart.sources.warehouse import Source, open_warehouse
+from coursemart.sources.warehouse import Source, Warehouse, open_warehouse
+
+
+def _lessons_studied(warehouse: Warehouse) -> DataFrame:
+    """Each student, course and lesson once, so that repeated attempts meet no join."""
+    return warehouse.progress.select(*ENROLLMENT_KEY, "lesson_id").distinct()
 
 
 def top_topics_last_year(
@@ -25,7 +30,8 @@ def top_topics_last_year(
     """
     warehouse = open_warehouse(spark, source)
     enrolled = warehouse.registrations.where(in_year("registration_date", previous_year(as_of)))
-    attempts = warehouse.progress.join(enrolled, ENROLLMENT_KEY, "left_semi")
+    # A semi join would be pushed below the aggregate. The distinct count absorbs any repeats.
+    attempts = _lessons_studied(warehouse).join(enrolled.select(ENROLLMENT_KEY), ENROLLMENT_KEY)
     attempts = with_topic_id(attempts, warehouse).where(F.col("topic_id").isNotNull())
     counts = count_distinct_ids(attempts, ["topic_id"], "student_id", "student_count")
     leaders = keep_maximum(counts, "student_count")
@@ -45,7 +51,8 @@ def topic_student_counts(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     reg_year = F.year("registration_date").alias("reg_year")
     enrollments = warehouse.registrations.select(*ENROLLMENT_KEY, reg_year)
-    studied = with_topic_id(warehouse.progress, warehouse).join(enrollments, ENROLLMENT_KEY)
+    studied = _lessons_studied(warehouse).join(enrollments, ENROLLMENT_KEY)
+    studied = with_topic_id(studied, warehouse)
     counts = count_distinct_ids(studied, ["reg_year", "topic_id"], "student_id", "student_count")
     most_first = Window.partitionBy("reg_year").orderBy(F.desc("student_count"))
     return counts.withColumn("topic_rank", F.rank().over(most_first))

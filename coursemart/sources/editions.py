@@ -1,7 +1,9 @@
 """Output folders that a rerun replaces without ever leaving readers with half a result.
 
-Each run writes `<root>/edition-<number>` and then marks it as published. The current edition is
-the published one with the highest number. Earlier editions stay until their owner removes them.
+For readers that use this library, each run writes `<root>/edition-<number>` and then marks it as
+published; the current edition is the published one with the highest number. For outside readers,
+`deliver` keeps the newest output at one fixed path. Earlier editions stay until their owner removes
+them.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import SparkSession
 from coursemart.sources import files
 
 _MARKER = "_PUBLISHED"
+_BESIDE = ".editions"
 
 
 def _numbers(spark: SparkSession, root: str) -> list[int]:
@@ -39,3 +42,30 @@ def current_edition(spark: SparkSession, root: str) -> str:
         if files.exists(spark, f"{_folder(root, number)}/{_MARKER}"):
             return _folder(root, number)
     raise FileNotFoundError(f"Nothing has been published under {root}.")
+
+
+def deliver(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Have `write` fill a new folder, and put that in the place of `folder`, which is returned.
+
+    The last delivery goes back to `<folder>.editions`. This takes two renames, between which a
+    reader finds no folder; it never finds a mixture. Files of any other origin are refused.
+    """
+    folder, root = folder.rstrip("/"), f"{folder.rstrip('/')}{_BESIDE}"
+    if (present := files.names_in(spark, folder)) and _MARKER not in present:
+        raise FileExistsError(f"{folder} holds files that are no earlier delivery.")
+    edition = publish(spark, root, write)
+    if files.exists(spark, folder):
+        files.rename(spark, folder, _folder(root, _numbers(spark, root)[-1] + 1))
+    files.rename(spark, edition, folder)
+    return folder
+
+
+def earlier_editions(spark: SparkSession, target: str) -> list[str]:
+    """The folders that runs of `publish` or `deliver` to `target` have left behind."""
+    target = target.rstrip("/")
+    published, replaced = (
+        [_folder(root, number) for number in _numbers(spark, root)]
+        for root in (target, target + _BESIDE)
+    )
+    current = [each for each in published if files.exists(spark, f"{each}/{_MARKER}")][-1:]
+    return [each for each in published if each not in current] + replaced

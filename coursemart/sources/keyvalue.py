@@ -75,11 +75,13 @@ def render(rows: DataFrame, *entries: Column) -> DataFrame:
 
 def hash_of(columns: Sequence[str]) -> Column:
     """The named columns as the fields of a hash, in order. The store has no null: it is omitted."""
-    fields = [
-        F.struct(F.lit(name).alias("field_name"), F.col(name).cast("string").alias("field_value"))
-        for name in columns
-    ]
-    return F.filter(F.array(*fields), lambda field: field["field_value"].isNotNull())
+
+    def field(name: str) -> Column:
+        value = F.col(name).cast("string").alias("field_value")
+        entry = F.struct(F.lit(name).alias("field_name"), value)
+        return F.when(F.col(name).isNotNull(), F.array(entry)).otherwise(F.array())
+
+    return F.concat(*map(field, columns))
 
 
 def hash_field(name: str) -> Column:

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from coursemart import open_warehouse
 from coursemart.jobs import all_jobs
+from coursemart.plans.keyvalue.export import as_dump
+from coursemart.plans.progress.merge import with_merge_action
+from coursemart.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, derive_exports, final_plan, settings
 
 JOBS = all_jobs()
@@ -93,9 +97,35 @@ def test_a_shuffled_join_of_the_facts_splits_its_hot_key(spark, skewed, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["unenrolled_activity", "distinct_courses", "cohort_completion", "progress_state"]
+    "name",
+    [
+        "unenrolled_activity",
+        "distinct_courses",
+        "cohort_completion",
+        "progress_state",
+        "top_topics_at_term_start",
+        "topic_student_counts",
+    ],
 )
 def test_facts_are_combined_before_their_first_shuffle(spark, small, name):
     plan = plan_of(spark, name, small, **AS_IF_LARGE)
     (scan,) = scans(plan, "fact_student_progress")
     assert "Aggregate" in plan.split(scan)[0].rsplit("Exchange", 1)[1]
+
+
+def test_no_key_family_goes_back_to_the_facts(spark, small):
+    assert not scans(final_plan(as_dump(open_warehouse(spark, small))), "fact_student_progress")
+
+
+def test_a_small_merge_does_not_shuffle_the_stored_state(spark, medium):
+    state = open_warehouse(spark, medium).progress.select("student_id", "element_id", "start_time")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10KB"}):
+        plan = final_plan(with_merge_action(materialize(state.limit(5)), state))
+    (scan,) = scans(plan, "fact_student_progress")
+    assert "BroadcastHashJoin" in plan.split(scan)[0].rsplit("Exchange", 1)[1]
+
+
+def test_id_filters_of_a_slice_reach_the_scan(spark, small):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(JOBS["progress_slice"](spark, small, course_id=1, student_id=2))
+    assert "EqualTo(course_id,1)" in plan and "EqualTo(student_id,2)" in plan

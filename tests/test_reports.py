@@ -14,7 +14,6 @@ from coursemart.plans.reports.cohort_duration import cohort_max_duration, refres
 from coursemart.plans.reports.delivery import export_reports
 from coursemart.plans.reports.slices import progress_slice
 from coursemart.plans.reports.topic_popularity import top_topics_last_year
-from coursemart.sources.editions import current_edition
 from tests.support import at, duck, rows, values, warehouse_of
 
 IN_2023 = dt.date(2023, 6, 1)
@@ -95,7 +94,7 @@ class TestTopTopics:
 class TestDelivery:
     @staticmethod
     def delivered(spark, root):
-        parts = sorted(Path(current_edition(spark, root)).glob("part-*"))
+        parts = sorted(Path(root).rglob("part-*"))
         return "".join(part.read_text("utf-8") for part in parts)
 
     def test_files_are_sorted_and_a_rerun_replaces_them(self, spark, target):
