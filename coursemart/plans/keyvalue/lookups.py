@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursemart.sources import keyvalue as kv
 from coursemart.sources.warehouse import Source, open_warehouse
@@ -33,3 +34,32 @@ def fetch_fields(spark: SparkSession, source: Source, keys: str, field: str) ->
 def fetch_members(spark: SparkSession, source: Source, keys: str) -> DataFrame:
     """The members of the set under each of the keys, one per row."""
     return kv.get_members(open_warehouse(spark, source).kv_dump, _read_keys(spark, keys))
+
+
+def _keys(ids: DataFrame, family: kv.Family) -> DataFrame:
+    return ids.select(family.key.alias("store_key"), *family.ids).dropDuplicates(["store_key"])
+
+
+def topic_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """The keys under which the store names the topics of elements, whatever their kind."""
+    return kv_scan(spark, source, f"{kv.ELEMENT_TOPIC.name}:")
+
+
+def stored_difficulties(spark: SparkSession, source: Source) -> DataFrame:
+    """The difficulty, as the store spells it, of every element that has a topic there."""
+    dump = open_warehouse(spark, source).kv_dump
+    return kv.get(dump, _keys(kv.ELEMENT_TOPIC.read(dump), kv.ELEMENT_DIFFICULTY))
+
+
+def indexed_students(spark: SparkSession, source: Source) -> DataFrame:
+    """The students that the store lists for every element that has a topic there."""
+    dump = open_warehouse(spark, source).kv_dump
+    return kv.get_members(dump, _keys(kv.ELEMENT_TOPIC.read(dump), kv.STUDENTS_BY_ELEMENT))
+
+
+def indexed_courses(spark: SparkSession, source: Source) -> DataFrame:
+    """The course in the progress record of every student that the store lists for an element."""
+    dump = open_warehouse(spark, source).kv_dump
+    index = kv.STUDENTS_BY_ELEMENT.read(dump)
+    entries = index.select("element_id", F.explode(kv.member_ids()).alias("student_id"))
+    return kv.get_field(dump, _keys(entries, kv.PROGRESS), "course_id")

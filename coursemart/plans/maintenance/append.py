@@ -9,10 +9,11 @@ from coursemart.operators.frames import literal_frame
 from coursemart.operators.validation import check_keys, check_parents, check_values
 from coursemart.plans.maintenance.inventory import row_counts
 from coursemart.plans.maintenance.reload import stage_checked
-from coursemart.schema import REGISTRATIONS, TABLES, Table
+from coursemart.schema import LATER_REGISTRATIONS, REGISTRATIONS, TABLES, Table
 from coursemart.sources.editions import earlier_editions
+from coursemart.sources.scratch import materialize
 from coursemart.sources.store import TableStore
-from coursemart.sources.warehouse import Source, Warehouse, open_store, open_warehouse
+from coursemart.sources.warehouse import Source, Warehouse, open_store, open_warehouse, working_copy
 
 
 def insert(store: TableStore, table: Table, rows: DataFrame, known: Warehouse) -> None:
@@ -41,6 +42,22 @@ def append_rows(
     return row_counts([declared], rows_before=before, rows_after=Warehouse.from_store(store))
 
 
+def append_later_enrollments(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Top up the stored enrollments from their later export, and return the whole table.
+
+    That export lacks `is_active`, so new rows get the default. Stored rows do not change.
+    """
+    warehouse = open_warehouse(spark, source)
+    store = working_copy(warehouse, target, [REGISTRATIONS])
+    known = Warehouse.from_store(store).over(warehouse)
+    exported = warehouse[LATER_REGISTRATIONS].distinct()
+    unseen = exported.join(known.registrations, REGISTRATIONS.key, "left_anti")
+    insert(store, REGISTRATIONS, materialize(unseen), known)
+    return Warehouse.from_store(store).registrations
+
+
 def compact_store(spark: SparkSession, source: str, min_folders: int = 8) -> DataFrame:
     """Rewrite each table of a store that loads have spread over `min_folders` folders or more.
 

@@ -47,3 +47,10 @@ def scan_table(
     if order_by:
         rows = rows.orderBy(*map(F.asc_nulls_last, order_by))
     return rows.select(*(columns or rows.columns))
+
+
+def unfinished_required_attempts(spark: SparkSession, source: Source) -> DataFrame:
+    """A saved scan: attempts at required elements that were not completed, by course and end."""
+    key, order = {"is_required": True, "is_completed": False}, ["course_id", "end_time"]
+    columns = ["course_id", "end_time", "progress_id", "student_id", "element_id"]
+    return scan_table(spark, source, PROGRESS.name, columns, key, [*order, "progress_id"])

@@ -2,15 +2,18 @@
 WITH RECURSIVE bad_topics AS (
     SELECT topic_id FROM dim_topics
     WHERE length(topic_name) > 255 OR parent_topic_id NOT IN (SELECT topic_id FROM dim_topics)
+       OR topic_id NOT IN (SELECT min(topic_id) FROM dim_topics GROUP BY topic_name)
     UNION
     SELECT t.topic_id FROM dim_topics t JOIN bad_topics b ON b.topic_id = t.parent_topic_id
 ), topics AS (
     FROM dim_topics ANTI JOIN bad_topics USING (topic_id)
 ), kinds AS (
     FROM dim_element_types WHERE length(type_name) <= 50 AND coalesce(length(description), 0) <= 255
+      AND type_id IN (SELECT min(type_id) FROM dim_element_types GROUP BY type_name)
 ), students AS (
     FROM dim_students
     WHERE length(first_name) <= 100 AND length(last_name) <= 100 AND length(email) <= 255
+      AND student_id IN (SELECT min(student_id) FROM dim_students GROUP BY email)
 ), courses AS (
     FROM dim_courses WHERE length(course_name) <= 255
 ), modules AS (
@@ -25,6 +28,8 @@ WITH RECURSIVE bad_topics AS (
 ), registrations AS (
     FROM dim_course_registrations
     SEMI JOIN students USING (student_id) SEMI JOIN courses USING (course_id)
+    WHERE registration_id IN (
+        SELECT min(registration_id) FROM dim_course_registrations GROUP BY student_id, course_id)
 ), attempts AS (
     FROM fact_student_progress
     SEMI JOIN students USING (student_id) SEMI JOIN courses USING (course_id)

@@ -23,8 +23,8 @@ from coursemart.sources.warehouse import Source, Warehouse, open_store, open_war
 
 _SEEDS = {
     ELEMENT_TYPES: (seeds.ELEMENT_TYPES, "type_name string, description string"),
-    TOPICS: (seeds.TOPICS, "topic_name string, parent_name string"),
-    COURSES: (seeds.COURSES, "course_name string, is_active boolean"),
+    TOPICS: (seeds.TOPICS, "topic_name string, parent_name string, description string"),
+    COURSES: (seeds.COURSES, "course_name string, is_active boolean, description string"),
 }
 
 

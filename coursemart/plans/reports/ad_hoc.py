@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -28,6 +29,13 @@ GROUP BY topic.topic_name, attempt.course_id
 """
 
 
+def _refuse_writes(spark: SparkSession, statement: str) -> None:
+    if re.search(r"\b(insert|update|delete|merge|truncate)\b", statement, re.IGNORECASE):
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).treeString()
+        if re.search(r"(?m)^\W*(InsertInto|UpdateTable|DeleteFrom|MergeInto|Truncate)", plan):
+            raise ValueError("run_sql only reads. Change rows with append_rows or truncate_cascade.")
+
+
 def run_sql(
     spark: SparkSession,
     source: Source,
@@ -37,11 +45,13 @@ def run_sql(
     """Run a Spark SQL statement over the source's tables, which become views under their names.
 
     `parameters` fill `:name` markers from a mapping, or `?` markers from a sequence. They are bound
-    as values, so nothing in them can alter the statement. A bad statement raises Spark's error.
+    as values, so nothing in them can alter the statement. A bad statement raises Spark's error,
+    and one that would change rows is refused.
     """
+    _refuse_writes(spark, statement)
     warehouse = open_warehouse(spark, source)
     for table in TABLES.values():
-        if table in warehouse:
+        if re.search(f"{table.name}|identifier|show", statement.lower()) and table in warehouse:
             warehouse[table].createOrReplaceTempView(table.name)
     if isinstance(parameters, Mapping):
         return spark.sql(statement, {name: _bound(value) for name, value in parameters.items()})

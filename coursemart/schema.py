@@ -274,7 +274,21 @@ KV_DUMP = Table(
     ),
 )
 
-TABLES = {table.name: table for table in (*WAREHOUSE_TABLES, ATTEMPT_FEED, DIMENSION_FEED, KV_DUMP)}
+
+def _exported_again(name: str, table: Table, *more: Field, lacking: str | None = None) -> Table:
+    """A later, unchecked export of `table`. Rows with one id are copies; the rest may be null."""
+    key, *others = (field for field in table.fields if field.name != lacking)
+    return Table(name, (key, *(Field(field.name, field.type) for field in others), *more))
+
+
+LATER_ELEMENTS = _exported_again("later_learning_elements", ELEMENTS, Field("updated_at", TIME))
+LATER_REGISTRATIONS = _exported_again(
+    "later_course_registrations", REGISTRATIONS, lacking="is_active"
+)
+LATER_PROGRESS = _exported_again("later_student_progress", PROGRESS, lacking="is_required")
+
+_INPUTS = ATTEMPT_FEED, DIMENSION_FEED, KV_DUMP, LATER_ELEMENTS, LATER_REGISTRATIONS, LATER_PROGRESS
+TABLES = {table.name: table for table in (*WAREHOUSE_TABLES, *_INPUTS)}
 
 
 def _as_sent(table: Table, *fields: str | Field) -> Table:

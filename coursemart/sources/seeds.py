@@ -11,27 +11,27 @@ ELEMENT_TYPES = [
     ("open_form", "A question with a free answer"),
 ]
 
-# The starter topics: name and parent.
+# The starter topics: name, parent and description.
 TOPICS = [
-    ("Hadoop", None),
-    ("HDFS", "Hadoop"),
-    ("MapReduce", "Hadoop"),
-    ("YARN", "Hadoop"),
-    ("HBase", "Hadoop"),
-    ("Hive", "Hadoop"),
-    ("Python", None),
-    ("SQL", None),
-    ("Machine Learning", None),
-    ("Data Science", None),
-    ("Big Data", None),
+    ("Hadoop", None, "Storing and processing data on clusters of ordinary machines"),
+    ("HDFS", "Hadoop", "Files kept as replicated blocks across a cluster"),
+    ("MapReduce", "Hadoop", "Batch jobs as a map, a shuffle and a reduce"),
+    ("YARN", "Hadoop", "Sharing a cluster's memory and cores among applications"),
+    ("HBase", "Hadoop", "Wide tables with fast reads and writes by key"),
+    ("Hive", "Hadoop", "Querying the files of a cluster with SQL"),
+    ("Python", None, "Writing programs and scripts in Python"),
+    ("SQL", None, "Asking questions of relational tables"),
+    ("Machine Learning", None, "Models that are fitted to examples"),
+    ("Data Science", None, "From raw observations to sound conclusions"),
+    ("Big Data", None, "Working with more data than one machine holds"),
 ]
 
-# The starter courses: name and whether it is active.
+# The starter courses: name, whether it is active, and description.
 COURSES = [
-    ("Hadoop Fundamentals", True),
-    ("Advanced Hadoop", True),
-    ("Big Data Analytics", True),
-    ("Data Science with Python", True),
-    ("SQL for Data Analysis", True),
-    ("Machine Learning Basics", False),
+    ("Hadoop Fundamentals", True, "Set up a small cluster and run your first jobs on it"),
+    ("Advanced Hadoop", True, "Tune, secure and operate clusters in production"),
+    ("Big Data Analytics", True, "Turn very large tables into reports"),
+    ("Data Science with Python", True, "Explore, model and plot data in notebooks"),
+    ("SQL for Data Analysis", True, "Joins, grouping and windows for analysts"),
+    ("Machine Learning Basics", False, "Fit, test and compare your first models"),
 ]

@@ -35,6 +35,8 @@ def test_a_warehouse_can_be_created_from_nothing_and_seeded_twice(spark, tmp_pat
     assert values(first, "is_new") == [True] * 24 and values(second, "is_new") == [False] * 24
     topics = rows(open_warehouse(spark, target).topics, "topic_id", "topic_name", "parent_topic_id")
     assert topics[:2] == [(1, "Hadoop", None), (2, "HDFS", 1)] and topics[6] == (7, "Python", None)
+    for table in (schema.TOPICS, schema.COURSES):
+        assert all(values(open_warehouse(spark, target)[table], "description"))
 
 
 def test_seeding_keeps_stored_rows_and_continues_their_ids(spark):
