@@ -13,7 +13,7 @@ from coursemart.operators.joins import salted_lookup
 
 
 def merge_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Unite the sets of each pair, in place. `roots` maps each index to the least one in its set."""
+    """Unite the sets of each pair, in place. `roots` maps each index to the least of its set."""
     while len(left):
         left, right = roots[left], roots[right]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -48,7 +48,9 @@ ADJACENCY_COST, SIBLING_COST = 1.2, 0.4
 _CAPACITY_PER_UNIT = 100
 
 _SENTENCE_END = re.compile("[.!?…。！？][\"'”»)]?$")
-_NOTICE = re.compile("(?i)©|all rights reserved|uses? cookies|privacy policy|terms of (use|service)")
+_NOTICE = re.compile(
+    "©|all rights reserved|uses? cookies|privacy policy|terms of (use|service)", re.IGNORECASE
+)
 _NOTICE_CHARS = 300
 
 _LABELLED = "blocks array<struct<text: string, tag: string, log_odds: double, content: boolean>>"
@@ -126,7 +128,7 @@ def _training_rows(pages: pa.Array, texts: pa.Array) -> Iterator[Columns]:
 
 
 def fit_block_weights(examples: DataFrame, penalty: float = 0.001) -> dict[str, float]:
-    """Weights for `extract_main_text`, learned from pages with `html` and their true main `text`."""
+    """Weights for `extract_main_text`, learned from pages with `html` and their true `text`."""
     pairs = examples.select(utf8("html"), utf8("text"))
     rows = settle(map_batches(pairs, _training_rows, "label double, features array<double>"))
     vectors = rows.withColumn("features", array_to_vector("features"))

@@ -1,5 +1,7 @@
-"""Each operator applied to a whole corpus: a folder with the tables `documents`, `pages`, `labels`
-and `benchmark`, each named `<table>.parquet`."""
+"""Each operator applied to a whole corpus.
+
+A corpus is a folder with `documents`, `pages`, `labels` and `benchmark`, each as `<table>.parquet`.
+"""
 
 from __future__ import annotations
 

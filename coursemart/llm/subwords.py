@@ -119,14 +119,14 @@ def load_model(path: str | None = None) -> SubwordModel:
 
 
 def encode_subwords(docs: DataFrame, model: SubwordModel, verify: bool = False) -> DataFrame:
-    """`docs` with the `token_ids` of their whole `text`, without start or end marks, and `n_tokens`.
+    """`docs` with the `token_ids` and `n_tokens` of their `text`, without start or end marks.
 
     With `verify` the same task decodes the ids, and `round_trip` says whether the text came back.
 
-    A null text gives null and an empty one no ids. The names of control pieces, such as `<s>`, are
-    ordinary text. Of paths with equal scores, the one with the longest last piece wins. Each row
-    stands alone, so ids and repeated rows do not matter and nothing is shuffled. Other columns pass
-    through unless named like a result, and an empty table gives no rows.
+    A null text gives null and an empty one no ids; long texts are read whole. The names of control
+    pieces, such as `<s>`, are ordinary text. Of paths with equal scores, the one with the longest
+    last piece wins. Each row stands alone, so ids and repeated rows do not matter and nothing is
+    shuffled. Other columns pass through unless named like a result; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

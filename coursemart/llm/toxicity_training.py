@@ -54,16 +54,17 @@ def _signatures(texts: pa.Array) -> Columns:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """`text`, `toxic` and `fold` of the sample, without copies, whose rare words would stand out."""
+    """`text`, `toxic` and `fold` of the sample, without copies that inflate rare words."""
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     distinct = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = distinct.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     signed = per_row(docs.sparkSession, _signatures, "minima array<long>")(utf8("text"))
+    keys = F.array_append(signed["minima"], text_version()).alias("keys")
     labelled = settle(
         docs.select("doc_id", "text")
         .join(F.broadcast(settle(sample)), "doc_id")
-        .select(utf8("text"), "toxic", F.array_append(signed["minima"], text_version()).alias("keys"))
+        .select(utf8("text"), "toxic", keys)
         .withColumn("rank", F.struct(F.xxhash64("text"), F.monotonically_increasing_id()))
     )
     claims = labelled.select("rank", "toxic", F.explode("keys").alias("key"))

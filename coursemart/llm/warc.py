@@ -28,7 +28,9 @@ from coursemart.sources.files import create_text, names_in, qualified
 RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_INDEX = "archive string, offset long, length long, record_type string, record_id string, url string"
+_INDEX = (
+    "archive string, offset long, length long, record_type string, record_id string, url string"
+)
 _REPORT = "source string, archive string, n_records long, n_bytes long, fault string"
 _README = "Each *.warc.gz holds one gzip member per record; its *.idx lists them as JSON lines.\n"
 
@@ -104,7 +106,8 @@ def _normalise(sources: pa.Array, folder: str, level: int) -> Iterator[Columns]:
     for source in sources.to_pylist():
         name = source.rpartition("/")[2]
         name = name if name.endswith(".warc.gz") else f"{name}.warc.gz"
-        yield [[value] for value in (source, name, *normalise_file(source, f"{folder}/{name}", level))]
+        records, size, fault = normalise_file(source, f"{folder}/{name}", level)
+        yield [source], [name], [records], [size], [fault]
 
 
 def normalise_archives(spark: SparkSession, folder: str, target: str, level: int = 6) -> DataFrame:
@@ -154,7 +157,7 @@ def read_records(spark: SparkSession, folder: str, where: Column | str = "true")
 
 
 def read_pages(spark: SparkSession, folder: str, **measures: Column) -> DataFrame:
-    """The responses and revisits of normalised archives, each with `measures` of its full `payload`.
+    """The responses and revisits of normalised archives, with `measures` of the full `payload`.
 
     The default measure is the payload itself, as `html`. The other columns are `page_id`, `url`,
     `record_type` and `refers_to`: for a revisit, the page of the response whose measures it gets.
@@ -174,7 +177,7 @@ def read_pages(spark: SparkSession, folder: str, **measures: Column) -> DataFram
     responses, revisits = records.where(kind == RESPONSE), records.where(kind == REVISIT)
     revisited = responses.join(revisits.select("holder").distinct(), "holder", "left_semi")
     originals = revisited.select("holder", F.col("page_id").alias("refers_to"), *measures)
-    resolved = salted_lookup(
-        revisits.drop(*measures), settle(originals.dropDuplicates(["holder"])), "holder", "url", "left"
-    )
+    originals = settle(originals.dropDuplicates(["holder"]))
+    spread_by = F.struct("page_id", "url")
+    resolved = salted_lookup(revisits.drop(*measures), originals, "holder", spread_by, "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("holder")

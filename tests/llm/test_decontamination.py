@@ -48,7 +48,8 @@ def test_every_stretch_selects_what_it_selects_alone(stretch):
 def test_hits_match_a_plain_search(spark, at_scale, monkeypatch, full_sieve):
     if full_sieve:
         sieve = np.full(2**decontamination.SIEVE_BITS // 64, 2**64 - 1, np.uint64)
-        monkeypatch.setattr(decontamination, "_sieve", lambda _: spark.sparkContext.broadcast(sieve))
+        shared = spark.sparkContext.broadcast(sieve)
+        monkeypatch.setattr(decontamination, "_sieve", lambda _: shared)
     items = [(size, prose(size, size)) for size in (*range(1, 16), 40)]
     items += [(50, prose(50, 60, 2)), (51, None), (52, "?!"), (None, "No Id"), (53, items[-1][1])]
     items += [items[3], (54, "ÜnÏ\u00a0çode"), (55, "Ünï\u00a0çode")]

@@ -13,7 +13,8 @@ RESULT_NAMES = ["toxicity", "fingerprint", "n_words", "n_removed", "contaminated
 
 
 def write_corpus(spark, folder, texts, labels, items):
-    extra = {"n_chars": F.length("text").cast("long")} | {name: F.lit(name) for name in RESULT_NAMES}
+    extra = {"n_chars": F.length("text").cast("long")}
+    extra |= {name: F.lit(name) for name in RESULT_NAMES}
     tables = {
         "documents": documents(spark, texts).withColumns(extra),
         "labels": literal_frame(spark, labels, "doc_id long, toxic int"),

@@ -15,7 +15,8 @@ def test_query_matches_its_statement(spark, medium, name):
     connection = duckdb.connect()
     for table in ("documents", "pages", "benchmark"):
         connection.sql(f"CREATE VIEW {table} AS FROM '{medium}/{table}.parquet'")
-    found, expected = JOBS[name](spark, medium).toArrow(), connection.sql(SQL[name]).to_arrow_table()
+    found = JOBS[name](spark, medium).toArrow()
+    expected = connection.sql(SQL[name]).to_arrow_table()
     key = found.column_names[0]
     assert found.schema.types == expected.schema.types
     assert found.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()

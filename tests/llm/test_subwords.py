@@ -92,7 +92,8 @@ def test_unsupported_models_are_refused(model):
 def test_odd_rows_make_the_round_trip(spark, at_scale, model, package):
     rows = with_odd_rows([(1, prose(1, 30)), (2, prose(2, 150_000)), (3, "x" * 3_000)])
     docs = documents(spark, rows).withColumn("Token_Ids", F.lit("replaced"))
-    found = passed_through(decode_subwords(settle(encode_subwords(docs, model, verify=True)), model))
+    encoded = settle(encode_subwords(docs, model, verify=True))
+    found = passed_through(decode_subwords(encoded, model))
     assert len(found) == len(rows)
     for row in found:
         assert row["decoded"] == row["text"] and row["round_trip"]
@@ -101,7 +102,8 @@ def test_odd_rows_make_the_round_trip(spark, at_scale, model, package):
 
 
 def test_a_literal_space_mark_is_reported_as_lost(spark, model):
-    assert not encode_subwords(documents(spark, [(1, "a▁b")]), model, verify=True).first().round_trip
+    docs = documents(spark, [(1, "a▁b")])
+    assert not encode_subwords(docs, model, verify=True).first().round_trip
 
 
 def test_an_empty_table_gives_no_rows(spark, model):
