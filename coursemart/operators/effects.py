@@ -28,7 +28,8 @@ def _laid_out(pairs: DataFrame, key: str) -> Iterator[Step]:
     """
     strips = F.ceil(F.col("count") / skew.HOT_GROUP_ROWS)
     sized = lookup_totals(pairs, pairs.groupBy(key).count(), key)
-    striped = sized.select(*pairs.columns, F.pmod(F.xxhash64(*pairs.columns), strips).alias("strip"))
+    strip = F.pmod(F.xxhash64(*pairs.columns), strips).alias("strip")
+    striped = sized.select(*pairs.columns, strip)
     partitions = shuffle_partitions(pairs.sparkSession)
     cached = striped.repartition(partitions, key, "strip").persist()
 

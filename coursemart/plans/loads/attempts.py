@@ -117,7 +117,7 @@ def build_progress_fact(
 
 
 def _withdraw(store: TableStore, batches: DataFrame) -> None:
-    """Move what earlier deliveries published of these `batches` to the quarantine, in one commit."""
+    """Move what was published of these `batches` to the quarantine, in one commit."""
     loaded = store.read(LOADED_ATTEMPTS)
     withdrawn = materialize(loaded.join(batches, "batch_id", "left_semi"))
     if withdrawn.isEmpty():

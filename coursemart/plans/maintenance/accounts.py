@@ -55,7 +55,8 @@ def _footprints(warehouse: Warehouse) -> DataFrame:
 def purge(store: TableStore, cutoff: dt.date) -> None:
     """Delete the accounts last seen before `cutoff` with all their rows, and log ids and counts."""
     before = Warehouse.from_store(store)
-    inactive = _footprints(before).where("accounts > 0").where(F.col("last_seen") < timestamp(cutoff))
+    accounts = _footprints(before).where("accounts > 0")
+    inactive = accounts.where(F.col("last_seen") < timestamp(cutoff))
     logged = store.stage_append(PURGED_IDS, inactive.select("student_id"))
     purged = logged.rows.withColumn("purged", F.lit(True))
 
@@ -104,7 +105,8 @@ def purge_inactive_students(
 def _mailbox() -> Column:
     """What the accounts of one person share. An account with a blank email stands alone."""
     address = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
-    return F.struct(address.alias("address"), F.when(address == "", F.col("student_id")).alias("id"))
+    own_id = F.when(address == "", F.col("student_id"))
+    return F.struct(address.alias("address"), own_id.alias("id"))
 
 
 def _moved(rows: DataFrame, table: Table, survivors: DataFrame) -> DataFrame:
@@ -160,12 +162,16 @@ def merge_duplicate_students(
     """
     store = working_copy(open_warehouse(spark, source), target, ACCOUNT_TABLES)
     merge_accounts(store)
-    after, every = Warehouse.from_store(store), F.lit(True)
-    merged = member_lists(store.read(MERGED_IDS), "survivor_id", "student_id", {"merged_ids": every})
+    after = Warehouse.from_store(store)
+    merged = store.read(MERGED_IDS).selectExpr("survivor_id AS student_id", "student_id AS merged")
+
+    def listed(rows: DataFrame, member: str, name: str) -> DataFrame:
+        return member_lists(rows, "student_id", member, {name: F.lit(True)})
+
     accounts = after.students.select("student_id", "email", "last_login")
     for part in (
-        merged.withColumnRenamed("survivor_id", "student_id"),
-        member_lists(after.registrations, "student_id", "registration_id", {"registration_ids": every}),
+        listed(merged, "merged", "merged_ids"),
+        listed(after.registrations, "registration_id", "registration_ids"),
         after.registrations.groupBy("student_id").agg(F.count("completion_date").alias("finished")),
         after.progress.groupBy("student_id").agg(F.count("*").alias("attempts")),
     ):

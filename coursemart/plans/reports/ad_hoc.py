@@ -33,7 +33,7 @@ def _refuse_writes(spark: SparkSession, statement: str) -> None:
     if re.search(r"\b(insert|update|delete|merge|truncate)\b", statement, re.IGNORECASE):
         plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).treeString()
         if re.search(r"(?m)^\W*(InsertInto|UpdateTable|DeleteFrom|MergeInto|Truncate)", plan):
-            raise ValueError("run_sql only reads. Change rows with append_rows or truncate_cascade.")
+            raise ValueError("run_sql only reads. Use append_rows or truncate_cascade.")
 
 
 def run_sql(
