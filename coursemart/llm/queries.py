@@ -70,7 +70,7 @@ def tokenized_documents(spark: SparkSession, source: str, model: str | None = No
 def page_main_texts(spark: SparkSession, source: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and markup."""
     texts = extract_main_text(read_table(spark, source, "pages"))
-    return texts.select("page_id", "url", "text", "n_chars", "n_blocks", "n_kept_blocks")
+    return texts.select("page_id", "url", "text", "n_chars", F.size("blocks").alias("n_blocks"))
 
 
 def simhash_components(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Corpus queries return what their plain SQL statements do."""
 
+import html
+import re
+
 import duckdb
 import pytest
 
@@ -20,3 +23,14 @@ def test_query_matches_its_statement(spark, medium, name):
     key = found.column_names[0]
     assert found.schema.types == expected.schema.types
     assert found.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()
+
+
+def test_the_main_text_of_every_page_is_its_article(spark, medium):
+    def article(page: str) -> str:
+        parts = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
+        blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)
+        return "\n\n".join(filter(None, blocks))
+
+    pages = queries.read_table(spark, medium, "pages").collect()
+    found = {row.page_id: row.text for row in queries.page_main_texts(spark, medium).collect()}
+    assert found == {page.page_id: article(page.html) for page in pages}
