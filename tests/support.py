@@ -94,10 +94,13 @@ def values(frame: DataFrame, column: str) -> list:
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a copy of the exports in `folder`."""
+    """An in-process DuckDB with a copy of the exports in `folder`, and views of its other tables."""
     connection = duckdb.connect()
     for table in EXPORTS:
         connection.sql(f"CREATE TABLE {table} AS FROM '{folder}/{table}.parquet'")
+    for other in Path(folder).glob("*.parquet"):
+        if other.stem not in EXPORTS:
+            connection.sql(f"CREATE VIEW {other.stem} AS FROM '{other}'")
     return connection
 
 
