@@ -54,7 +54,10 @@ def _signatures(texts: pa.Array) -> Columns:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """`text`, `toxic` and `fold` of the sample, without copies that inflate rare words."""
+    """`text`, `toxic` and `fold` of the sample, without copies that inflate rare words.
+
+    No text is shuffled. Both broadcasts hold one row for each id, so `max_examples` at most.
+    """
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     distinct = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = distinct.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -64,12 +67,15 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     labelled = settle(
         docs.select("doc_id", "text")
         .join(F.broadcast(settle(sample)), "doc_id")
-        .select(utf8("text"), "toxic", keys)
+        .select("doc_id", utf8("text"), "toxic", keys)
         .withColumn("rank", F.struct(F.xxhash64("text"), F.monotonically_increasing_id()))
     )
-    claims = labelled.select("rank", "toxic", F.explode("keys").alias("key"))
-    firsts = claims.groupBy("key", "toxic").agg(F.min("rank").alias("rank")).groupBy("rank").count()
-    originals = labelled.join(firsts, "rank").where(F.col("count") == F.size("keys"))
+    claimant = F.struct("rank", "doc_id", F.size("keys").alias("claimed")).alias("claimant")
+    claims = labelled.select(claimant, "toxic", F.explode("keys").alias("key"))
+    firsts = claims.groupBy("key", "toxic").agg(F.min("claimant").alias("first"))
+    unbeaten = firsts.groupBy("first").count().where(F.col("count") == F.col("first.claimed"))
+    chosen = unbeaten.groupBy("first.doc_id").agg(F.min("first.rank").alias("rank"))
+    originals = labelled.join(F.broadcast(chosen), "rank", "left_semi")
     return originals.select("text", "toxic", F.pmod(F.hash("text"), F.lit(FOLDS)).alias("fold"))
 
 
@@ -167,8 +173,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000)
     """A model learned from the texts of `docs` that `labels` (`doc_id`, `toxic`) marks.
 
     At most `max_examples` labelled ids are used, chosen by their hash, which also bounds the
-    lexicon. Null ids and labels are ignored, and an id with both labels is toxic. Copies count
-    once. Without any toxic example the lexicon is empty, and every text scores as clean.
+    lexicon. Null ids and labels are ignored, an id with both labels is toxic, and an id with
+    several texts gives one of them. Copies count once. Without any toxic example the lexicon is
+    empty, and every text scores as clean.
     """
     examples = settle(_examples(docs, labels, max_examples))
     *held_out, lexicon = _lexicons(examples)
