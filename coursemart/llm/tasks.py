@@ -20,6 +20,8 @@ from coursemart.sources.scratch import scratch_folder
 
 # The arrays that an operator derives from a batch of text are some 30 times its size.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+# Functions of single rows gain little from so large a batch, so they get it in parts of this size.
+PART_BYTES = 1 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -74,10 +76,18 @@ def map_batches(
         for batch in batches:
             for columns in function(*batch.columns):
                 yield to_batch(columns, result)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
 
+def in_parts(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
+    """The columns of a batch, cut into runs of rows that average `PART_BYTES` at most."""
+    rows, size = len(columns[0]), sum(column.nbytes for column in columns)
+    step = max(rows * PART_BYTES // max(size, PART_BYTES), 1)
+    return ([column.slice(start, step) for column in columns] for start in range(0, rows, step))
+
+
 def per_row(
     spark: SparkSession, function: Callable[..., Columns], schema: str
 ) -> Callable[..., Column]:
@@ -86,7 +96,9 @@ def per_row(
     result = arrow_schema(schema)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return to_batch(function(*columns), result).to_struct_array()
+        parts = [to_batch(function(*part), result).to_struct_array() for part in in_parts(columns)]
+        pa.default_memory_pool().release_unused()
+        return pa.chunked_array(parts, pa.struct(result)).combine_chunks()
 
     return F.arrow_udf(apply, as_schema(schema))
 
