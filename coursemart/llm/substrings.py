@@ -5,8 +5,9 @@ step by less than the period, both land in the set. Short anchors are hashed at
 only. Two copies of a window therefore hold an anchor at the same offset, and only around anchors
 that several documents share are full windows hashed and compared.
 
-Each batch first settles what it can on its own. A passage of a million documents thus sends one row
-per batch to its key; its other occurrences are already decided, and are scattered over all tasks.
+Each batch first settles what it can on its own. A passage that occurs a million times, in one text
+or in many, thus sends one row per batch to its key. Its other occurrences either travel in that
+row, or are already decided and are scattered over all tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemart.llm.arrays import GOLDEN, runs_of
+from coursemart.llm.arrays import GOLDEN, bounds_of, runs_of
 from coursemart.llm.frames import join_findings, settle, text_version, with_fields
 from coursemart.llm.tasks import Columns, as_bytes, map_batches, per_row, utf8
 from coursemart.llm.words import Words
@@ -72,6 +73,21 @@ def _least_in_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least[groups]
 
 
+def _first_in_group(groups: np.ndarray) -> np.ndarray:
+    """Which elements open their group, if groups are numbered in the order of their appearance."""
+    return np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
+
+
+def _bundles(labels: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The first element of each label, and the positions of its others: null if it has none."""
+    groups, distinct = pd.factorize(labels)
+    first = _first_in_group(groups)
+    counts = np.bincount(groups[~first], minlength=len(distinct))
+    others = positions[~first][np.argsort(groups[~first], kind="stable")]
+    lists = pa.ListArray.from_arrays(bounds_of(counts), others, mask=pa.array(counts == 0))
+    return np.flatnonzero(first), lists
+
+
 def _scattered(
     hashes: np.ndarray, where: np.ndarray, ids: np.ndarray, positions: np.ndarray
 ) -> np.ndarray:
@@ -80,23 +96,25 @@ def _scattered(
     return (hashes + salts * where).view(np.int64)
 
 
-def _anchors(ids: pa.Array, texts: pa.Array, anchoring: Anchoring) -> Iterator[Columns]:
+def anchor_rows(ids: pa.Array, texts: pa.Array, anchoring: Anchoring) -> Iterator[Columns]:
+    """Key, id and position of every anchor of a batch, and whether the batch has it twice."""
     rows = _distinct_rows(ids, texts)
     words = Words.of(as_bytes(texts)[rows])
     starts = anchoring.starts(words)
     hashes = words.window_hashes(starts, anchoring.anchor)
     ids, positions = ids.to_numpy()[rows][words.text[starts]], words.position[starts]
     groups, _ = pd.factorize(hashes)
-    in_several = np.zeros(len(groups), bool)
-    in_several[groups[ids > _least_in_group(groups, ids)]] = True
-    shared = in_several[groups]
-    surplus = shared & (starts > _least_in_group(groups, starts))
-    yield _scattered(hashes, surplus, ids, positions), ids, positions, shared
+    keys = _scattered(hashes, ~_first_in_group(groups), ids, positions)
+    yield keys, ids, positions, np.bincount(groups)[groups] > 1
 
 
-def _extensions(
+def window_rows(
     ids: pa.Array, versions: pa.Array, texts: pa.Array, anchors: pa.Array, anchoring: Anchoring
 ) -> Iterator[Columns]:
+    """The windows around `anchors`: a row for each distinct one that a text has first in the batch.
+
+    All the windows that a text has later than another are decided, and share a single row.
+    """
     rows = _distinct_rows(ids, texts)
     words, anchors = Words.of(as_bytes(texts)[rows]), anchors.take(rows)
     owners = anchors.value_parent_indices().to_numpy()
@@ -111,14 +129,15 @@ def _extensions(
     groups, _ = pd.factorize(pd.factorize(high)[0] * len(starts) + pd.factorize(low)[0])
     later, positions = ids > _least_in_group(groups, ids), words.position[starts]
     keys = _scattered(high, later, ids, positions), low.view(np.int64)
-    yield *keys, ids, versions, positions, later
+    sent, others = _bundles(np.where(later, -1, groups) * len(rows) + words.text[starts], positions)
+    yield *(column[sent] for column in (*keys, ids, versions, positions, later)), others
 
 
 def _shared_anchors(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """For each `doc_id`, the positions of its `anchors` that another document has as well."""
+    """For each `doc_id`, the positions of its `anchors` that another document may have too."""
     anchors = map_batches(
         docs.select("doc_id", utf8("text")),
-        partial(_anchors, anchoring=anchoring),
+        partial(anchor_rows, anchoring=anchoring),
         "anchor long, doc_id long, position int, shared boolean",
     )
     same = Window.partitionBy("anchor")
@@ -139,13 +158,16 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     candidates = docs.join(settle(_shared_anchors(docs, anchoring)), "doc_id")
     windows = map_batches(
         candidates.select("doc_id", text_version(), utf8("text"), "anchors"),
-        partial(_extensions, anchoring=anchoring),
-        "high long, low long, doc_id long, version long, position int, later boolean",
+        partial(window_rows, anchoring=anchoring),
+        "high long, low long, doc_id long, version long, position int, later boolean, "
+        "others array<int>",
     )
     earliest = F.min("doc_id").over(Window.partitionBy("high", "low"))
+    positions = F.concat(F.array("position"), F.coalesce("others", F.array()))
     return (
         windows.withColumn("later", F.col("later") | (F.col("doc_id") > earliest))
         .where("later")
+        .select("doc_id", "version", F.explode(positions).alias("position"))
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set("position")).alias("starts"))
         .select(F.struct("doc_id", "version").alias("document"), "starts")

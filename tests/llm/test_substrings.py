@@ -4,9 +4,16 @@ import random
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
-from coursemart.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
+from coursemart.llm.substrings import (
+    DIFFERENCE_COVERS,
+    Anchoring,
+    anchor_rows,
+    remove_repeated_passages,
+    window_rows,
+)
 from tests.llm.support import documents, passed_through, prose, with_odd_rows
 from tests.support import rows
 
@@ -52,6 +59,18 @@ def test_removal_matches_all_windows(spark, at_scale, window):
     )
 
 
+@pytest.mark.parametrize("copies", [1, 5])
+def test_a_batch_sends_one_row_to_a_key_however_often_its_texts_repeat(copies):
+    ids, texts = pa.array(range(copies)), pa.array([b"la " * 1_000] * copies)
+    ((keys, *_),) = anchor_rows(ids, texts, Anchoring(13))
+    assert len(set(keys)) == len(keys)
+    anchors = pa.array([list(range(1_000))] * copies)
+    ((keys, *_, positions, _, others),) = window_rows(ids, ids, texts, anchors, Anchoring(13))
+    assert len(set(keys)) == len(keys) == copies
+    for first, rest in zip(positions, others.to_pylist()):
+        assert [first, *rest] == list(range(988))
+
+
 def test_the_rest_keeps_its_layout(spark):
     texts = ["a b c", " x  y a b c z\tw ", "p\na b c q a b c", "a\nb\nc", " as  it was\n", None]
     cut = remove_repeated_passages(documents(spark, list(enumerate(texts))), window=3)
