@@ -4,15 +4,20 @@ For a unigram model the best path is the one whose piece scores add up highest.
 is the only path on which every two neighbouring pieces, put together, would be merged into just
 those two; such a path is exactly what merging the whole word gives. Either way the ids are those
 that the model was trained with.
+
+Words of one length advance together, a character per step. Very long words, such as gene sequences
+or rules of dashes, are cut into stretches of one length that do the same.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import cache
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 
 from coursemart.llm.arrays import GOLDEN, bounds_of
 
@@ -22,8 +27,17 @@ NONE = -1
 # SentencePiece scores an unknown character this far below its rarest piece.
 UNKNOWN_PENALTY = 10.0
 
+# A longer word is searched in stretches of this many characters.
+STRETCH = 128
+
+# The first number beyond Unicode. No piece holds it, so no piece reaches across it.
+NO_CHARACTER = 0x110000
+
 _PAIR_BITS, _SIEVE_SHIFT = 11, 44
 
+# All that a search needs to go on: the best scores and the backpointers of its latest prefixes.
+_State = tuple[tuple[float, ...], tuple[int, ...]]
+
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
@@ -145,15 +159,25 @@ class PieceTable:
             left, right = (left + leftwards)[going], (right + ~leftwards)[going]
         return apart
 
-    def _best_paths(self, characters: np.ndarray) -> np.ndarray:
-        """For words of one length, one to a column, the piece that ends at each character."""
+    def _forward(
+        self, characters: np.ndarray, state: _State | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For words of one length, one to a column, the best score and last piece of each prefix.
+
+        A `state` gives those of the shortest prefixes, for a search that is taken up again.
+        """
         length, count = characters.shape
         words = np.arange(count)
         best = np.zeros((length + 1, count))
         backpointers = np.full((length + 1, count), self.unknown, np.int32)
+        given = len(state[0]) if state else 0
+        if state:
+            best.T[:, :given], backpointers.T[:, :given] = state
         suffixes = np.zeros((0, count), np.uint64)
         for end, added in enumerate(_character_hashes(characters), 1):
             suffixes = np.vstack([suffixes * GOLDEN + added, added])[-self.longest :]
+            if end < given:
+                continue
             starts = slice(end - len(suffixes), end)
             pieces = self.find(suffixes)
             pieces[-1, pieces[-1] == NONE] = self.unknown
@@ -164,18 +188,70 @@ class PieceTable:
                 totals.put(edges[~fitting], -np.inf)
             choice = totals.argmax(axis=0)
             best[end], backpointers[end] = totals[choice, words], pieces[choice, words]
+        return best, backpointers
 
-        endings, ends = np.full(characters.shape, NONE, np.int32), np.full(count, length)
+    def _best_paths(self, characters: np.ndarray) -> np.ndarray:
+        """For words of one length, one to a column, the piece that ends at each character."""
+        length, count = characters.shape
+        _, backpointers = self._forward(characters)
+        endings = np.full(characters.shape, NONE, np.int32)
+        words, ends = np.arange(count), np.full(count, length)
         while len(words):
             endings[ends - 1, words] = pieces = backpointers[ends, words]
             ends = ends - self.lengths[pieces]
             words, ends = words[ends > 0], ends[ends > 0]
         return endings
 
+    def _state_after(self, best: np.ndarray, backpointers: np.ndarray) -> _State:
+        scores, pieces = best[-self.longest :] - best[-1], backpointers[-self.longest :]
+        return tuple(scores.tolist()), tuple(pieces.tolist())
+
+    def _forward_in_stretches(self, characters: np.ndarray) -> np.ndarray:
+        """The backpointer at each character of one long word.
+
+        All stretches advance together, each after a run-up through the end of the one before. That
+        nearly always leads to the state in which the one before ends, which proves the stretch
+        right. Otherwise it is searched again from that state. This happens in periodic text, where
+        the same few states and stretches recur, so each such search is remembered.
+        """
+        run_up = 3 * self.longest
+        padding = run_up, -len(characters) % STRETCH
+        padded = np.pad(characters, padding, constant_values=NO_CHARACTER)
+        stretches = sliding_window_view(padded, run_up + STRETCH)[::STRETCH]
+
+        @cache
+        def search_again(stretch: bytes, state: _State) -> list[np.ndarray]:
+            reached = np.frombuffer(stretch, padded.dtype)[run_up + 1 - self.longest :]
+            return [column.ravel() for column in self._forward(reached[:, None], state)]
+
+        found, state = [], None
+        all_best, all_pointers = self._forward(np.ascontiguousarray(stretches.T))
+        for stretch, best, pointers in zip(stretches, all_best.T, all_pointers.T):
+            if state and state != self._state_after(best[:-STRETCH], pointers[:-STRETCH]):
+                best, pointers = search_again(stretch.tobytes(), state)
+            found.append(pointers[-STRETCH:])
+            state = self._state_after(best, pointers)
+        return np.concatenate(found)[: len(characters)]
+
+    def _best_long_paths(self, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """`segment` for long words, which are searched as one with gaps between them."""
+        joined = np.insert(characters, bounds[1:-1], NO_CHARACTER)
+        backpointers = self._forward_in_stretches(joined)
+        lengths, on_path = self.lengths[backpointers].tolist(), np.zeros(len(joined), bool)
+        last = len(joined) - 1
+        while last >= 0:
+            on_path[last] = True
+            last -= lengths[last]
+        return np.where(on_path, backpointers, NONE)[joined != NO_CHARACTER]
+
     def segment(self, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each character of some words, the id of the piece that ends there, or `NONE`."""
         endings, lengths = np.empty(len(characters), np.int32), np.diff(bounds)
-        for length in np.unique(lengths):
+        is_long = lengths > STRETCH
+        for length in np.unique(lengths[~is_long]):
             places = np.arange(length)[:, None] + bounds[:-1][lengths == length]
             endings[places] = self._best_paths(characters[places])
+        if is_long.any():
+            places = np.repeat(is_long, lengths)
+            endings[places] = self._best_long_paths(characters[places], bounds_of(lengths[is_long]))
         return endings

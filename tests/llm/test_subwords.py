@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from coursemart.llm.frames import settle
+from coursemart.llm.pieces import STRETCH, PieceTable
 from coursemart.llm.subwords import SubwordModel, decode_subwords, encode_subwords, load_model
 from tests.llm.support import documents, passed_through, prose, with_odd_rows
 
@@ -22,6 +23,14 @@ AWKWARD = [
 ]
 
 
+def unbroken(seed: int, length: int) -> list[str]:
+    """Texts that pieces could join at any place: periodic, random, and made of runs."""
+    draw = random.Random(seed)
+    periodic = [(unit * length)[:length] for unit in ("x", " ", "=", "ha", "the", "ation")]
+    runs = "".join(draw.choice("aeinst") * draw.randint(1, 200) for _ in range(20))
+    return [*periodic, "".join(draw.choices("aeinst", k=length)), runs[:length]]
+
+
 def encode(model: SubwordModel, texts: list[str]) -> list[list[int]]:
     return model.encode(pa.array([text.encode() for text in texts], pa.binary())).to_pylist()
 
@@ -38,7 +47,9 @@ def package(model):
 
 @pytest.fixture(scope="module")
 def corpus(small):
-    return pq.read_table(f"{small}/documents.parquet")["text"].to_pylist() + AWKWARD
+    lengths = [STRETCH - 1, STRETCH, STRETCH + 1, 2 * STRETCH, 2_001]
+    long_words = [text for length in lengths for text in unbroken(length, length)]
+    return pq.read_table(f"{small}/documents.parquet")["text"].to_pylist() + AWKWARD + long_words
 
 
 def test_bpe_ids_are_those_of_the_package(model, package, corpus):
@@ -76,6 +87,19 @@ def test_unigram_ids_are_those_of_the_package(model, corpus, byte_fallback):
     assert encode(SubwordModel(serialized), corpus) == expected
 
 
+def test_a_very_long_word_takes_far_fewer_steps_than_characters(model, package, monkeypatch):
+    steps, forward = [], PieceTable._forward
+
+    def counted(table, characters, state=None):
+        steps.append(len(characters))
+        return forward(table, characters, state)
+
+    monkeypatch.setattr(PieceTable, "_forward", counted)
+    texts = unbroken(3, 200_000)
+    assert encode(model, texts) == package.encode(texts)
+    assert sum(steps) < sum(map(len, texts)) / 100
+
+
 def test_odd_ids_have_a_defined_text(model, package):
     hello = package.encode("Hello")
     sequences = pa.array([[1, *hello, 2], [], [None], [-5], [10**6], [3 + 0xFF]], pa.list_(pa.int32()))
