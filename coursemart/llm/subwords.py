@@ -7,6 +7,7 @@ is the batched Viterbi search of `pieces`, run once for each distinct word of a
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from coursemart.llm.arrays import bounds_of, from_binary, to_binary
 from coursemart.llm.frames import with_fields
-from coursemart.llm.pieces import NONE, PieceTable, code_points
+from coursemart.llm.pieces import NO_CHARACTER, NONE, PieceTable, code_points
 from coursemart.llm.tasks import Columns, as_bytes, as_strings, per_row, utf8
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -31,25 +32,32 @@ MAX_VOCABULARY = 1_000_000
 
 _Kind = ModelProto.SentencePiece
 _LAST_OF_EACH_UTF8_SIZE = [0x7F, 0x7FF, 0xFFFF]
+# A user-defined piece goes through the search as one character: this number plus its id.
+_FIRST_SYMBOL = NO_CHARACTER + 1
 
 
 class SubwordModel:
-    """A unigram or BPE model, from the bytes of its file. User-defined pieces are not supported."""
+    """A unigram or BPE model, from the bytes of its file.
+
+    User-defined pieces always stay whole. Where they overlap, the leftmost and longest wins.
+    """
 
     def __init__(self, serialized: bytes):
         model = ModelProto.FromString(serialized)
         spec, kinds = model.trainer_spec, [piece.type for piece in model.pieces]
         if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
             raise ValueError("Only unigram and BPE models are supported.")
-        if _Kind.USER_DEFINED in kinds or len(kinds) > MAX_VOCABULARY:
-            raise ValueError(f"A model may have {MAX_VOCABULARY} pieces, and no user-defined ones.")
+        if len(kinds) > MAX_VOCABULARY:
+            raise ValueError(f"A model may have {MAX_VOCABULARY} pieces at most.")
         self.serialized, self.byte_fallback = serialized, spec.byte_fallback
-        self.byte_ids = np.zeros(256, np.int32)
+        self.byte_ids, self.symbols = np.zeros(256, np.int32), {}
         ordinary, surfaces = {}, []
         for number, entry in enumerate(model.pieces):
             surface = entry.piece.replace(SPACE_MARK, " ").encode()
             if entry.type == _Kind.NORMAL:
                 ordinary[entry.piece] = number, entry.score
+            elif entry.type == _Kind.USER_DEFINED:
+                self.symbols[entry.piece] = np.array([_FIRST_SYMBOL + number], np.uint32)
             elif entry.type == _Kind.BYTE:
                 surface = bytes.fromhex(entry.piece[3:5])
                 self.byte_ids[surface[0]] = number
@@ -59,15 +67,25 @@ class SubwordModel:
                 surface = b""
             surfaces.append(surface)
         self.surfaces = pa.array(surfaces, pa.large_binary())
+        longest_first = sorted(self.symbols, key=len, reverse=True)
+        self.any_symbol = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
         marked = [entry.piece.startswith(SPACE_MARK) for entry in model.pieces]
         self.has_added_space = np.array(marked) & model.normalizer_spec.add_dummy_prefix
         merging = spec.model_type == TrainerSpec.BPE
         self.table = PieceTable(ordinary, len(kinds), kinds.index(_Kind.UNKNOWN), merging)
 
+    def _characters(self, text: str) -> np.ndarray:
+        if not self.symbols:
+            return code_points(text)
+        parts = enumerate(self.any_symbol.split(text))
+        spelled = [self.symbols[part] if n % 2 else code_points(part) for n, part in parts]
+        return np.concatenate(spelled)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Unknown characters become their UTF-8 bytes if the model has ids for those."""
         characters, bounds = from_binary(words, np.uint32)
-        endings = self.table.segment(characters, bounds)
+        endings, is_symbol = self.table.segment(characters, bounds), characters >= _FIRST_SYMBOL
+        endings[is_symbol] = characters[is_symbol] - _FIRST_SYMBOL
         counts, unknown = (endings != NONE).astype(np.int64), endings == self.table.unknown
         if self.byte_fallback:
             counts[unknown] += np.searchsorted(_LAST_OF_EACH_UTF8_SIZE, characters[unknown])
@@ -79,9 +97,10 @@ class SubwordModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text of a binary column."""
-        normalised = list(map(_processor(self.serialized).normalize, as_strings(texts)))
-        characters = code_points("".join(normalised))
-        text_bounds = bounds_of([len(text) for text in normalised])
+        normalised = map(_processor(self.serialized).normalize, as_strings(texts))
+        spelled = list(map(self._characters, normalised))
+        characters = np.frombuffer(b"".join(spelled), np.uint32)
+        text_bounds = bounds_of([len(text) for text in spelled])
         word_bounds = self.table.word_bounds(characters, text_bounds)
         words = to_binary(characters, word_bounds).dictionary_encode()
         encoded = self._encode_words(words.dictionary).take(words.indices)

@@ -100,6 +100,25 @@ def test_a_very_long_word_takes_far_fewer_steps_than_characters(model, package,
     assert sum(steps) < sum(map(len, texts)) / 100
 
 
+@pytest.mark.parametrize("kind", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
+def test_user_defined_pieces_stay_whole(model, kind):
+    # The same pieces, and made-up markers beside them.
+    markers = ["<turn>", "<turn>>", "[a.*]", "☃☃"]
+    extended, draw = ModelProto.FromString(model.serialized), random.Random(4)
+    extended.trainer_spec.model_type = kind
+    for piece in extended.pieces if kind == TrainerSpec.UNIGRAM else []:
+        piece.score = -draw.randint(3, 9)
+    for marker in markers:
+        extended.pieces.add(piece=marker, type=ModelProto.SentencePiece.USER_DEFINED)
+    parts = [*markers, "<turn", " ", "the", "x" * 300, "😀"]
+    texts = ["".join(draw.choices(parts, k=length % 8)) for length in range(200)]
+    marked = SubwordModel(extended.SerializeToString())
+    ids, first_marker = encode(marked, texts), len(extended.pieces) - len(markers)
+    expected = SentencePieceProcessor(model_proto=marked.serialized).encode(texts)
+    assert ids == expected and max(map(max, filter(None, ids))) > first_marker
+    assert marked.decode(pa.array(ids, pa.list_(pa.int32()))) == texts
+
+
 def test_odd_ids_have_a_defined_text(model, package):
     hello = package.encode("Hello")
     sequences = pa.array([[1, *hello, 2], [], [None], [-5], [10**6], [3 + 0xFF]], pa.list_(pa.int32()))
