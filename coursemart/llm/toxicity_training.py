@@ -37,6 +37,10 @@ PRIOR_DOCUMENTS = 2.0
 # A word or stem is telling from this G statistic (four standard deviations) and these log-odds on.
 MIN_G, MIN_LOG_ODDS = 16.0, 1.0
 
+# Lexicons are collected and broadcast, so their size is checked first. Each entry counts as its
+# text and this many bytes more.
+MAX_LEXICON_BYTES, _ENTRY_BYTES = 128 << 20, 100
+
 _SIGNATURES, _SIGNATURE_WORDS = 3, 5
 _CALIBRATION_PRIOR = 0.1
 
@@ -94,6 +98,15 @@ def _without_each_fold(holders: Column) -> Column:
     return F.array(*(F.coalesce(each, F.lit(0)) for each in sums))
 
 
+def _within_bound(entries: DataFrame, text: str) -> DataFrame:
+    """`entries` of lexicons as a table that is known to fit into `MAX_LEXICON_BYTES`."""
+    size = F.zeroifnull(F.sum(F.octet_length(text) + _ENTRY_BYTES))
+    entries, found = settle_and_measure(entries, size=size)
+    if found["size"] > MAX_LEXICON_BYTES:
+        raise ValueError(f"The lexicons need {found['size']:,} bytes; lower `max_examples`.")
+    return entries
+
+
 def _lexicons(examples: DataFrame) -> list[Lexicon]:
     """The lexicon without each fold, and last the one from all folds."""
     counted = map_batches(examples, _count_tokens, "word string, label boolean, fold int, n long")
@@ -126,19 +139,20 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
     stem = F.when(F.length(word) > STEM_LENGTH, F.left(word, F.lit(STEM_LENGTH))).alias("stem")
     per_view = F.posexplode(F.arrays_zip(toxic, clean)).alias("view", "counts")
     words = by_word.select(word, per_view).select("view", word, stem, "counts.*")
-    stems = settle(
+    telling_stems = (
         words.dropna(subset="stem")
         .groupBy("view", "stem")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where(telling)
         .select("view", "stem", share(usual).alias("prior"), log_odds(usual).alias("score"))
     )
+    stems = _within_bound(telling_stems, "stem")
     entries = (
-        words.join(stems.drop("score"), ["view", "stem"], "left")
+        words.join(F.broadcast(stems.drop("score")), ["view", "stem"], "left")
         .where(telling | F.col("prior").isNotNull())
         .select("view", word, log_odds(F.coalesce("prior", usual)).alias("score"), toxic, clean)
     )
-    stem_rows, word_rows = stems.collect(), entries.collect()
+    stem_rows, word_rows = stems.collect(), _within_bound(entries, "word").collect()
 
     def lexicon(view: int) -> Lexicon:
         own = [row for row in word_rows if row.view == view]
@@ -172,10 +186,10 @@ def _logistic_fit(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """A model learned from the texts of `docs` that `labels` (`doc_id`, `toxic`) marks.
 
-    At most `max_examples` labelled ids are used, chosen by their hash, which also bounds the
-    lexicon. Null ids and labels are ignored, an id with both labels is toxic, and an id with
-    several texts gives one of them. Copies count once. Without any toxic example the lexicon is
-    empty, and every text scores as clean.
+    At most `max_examples` labelled ids are used, chosen by their hash. A lexicon is never cut: one
+    beyond `MAX_LEXICON_BYTES` is an error. Null ids and labels are ignored, an id with both labels
+    is toxic, and an id with several texts gives one of them. Copies count once. Without any toxic
+    example the lexicon is empty, and every text scores as clean.
     """
     examples = settle(_examples(docs, labels, max_examples))
     *held_out, lexicon = _lexicons(examples)

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coursemart.llm import toxicity_training
 from coursemart.llm.queries import read_table, toxicity_scores
 from coursemart.llm.segments import maximal_segments
 from coursemart.llm.toxicity import Lexicon, ToxicityModel, score_toxicity
@@ -85,6 +86,14 @@ def test_without_labels_or_documents_nothing_is_toxic(spark):
     assert values(score_toxicity(documents(spark, [(1, "zzyx")]), untrained), "toxicity") < [0.1]
 
 
+def test_a_lexicon_too_large_to_broadcast_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(toxicity_training, "MAX_LEXICON_BYTES", 100)
+    texts = [(n, rude_prose(n, 60) if n % 2 else prose(n, 60, 300)) for n in range(100)]
+    docs = documents(spark, texts)
+    with pytest.raises(ValueError, match="max_examples"):
+        fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"))
+
+
 def test_held_out_documents_are_judged_well(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     judged = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
