@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions import ColumnOrName
 from coursemart.operators.frames import spare_name
+from coursemart.operators.skew import by_group_size
 from coursemart.session import shuffle_partitions
 from coursemart.sources.scratch import materialize
 
@@ -84,6 +85,28 @@ def salted_lookup(
     return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
+def skewed_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: ColumnOrName,
+    how: str = "inner",
+) -> DataFrame:
+    """`salted_lookup` for just the hot keys, where most keys have too few rows to be worth a salt.
+
+    Hot keys are found by counting rows. Adaptive execution goes by compressed bytes, and so
+    overlooks a key whose rows are much alike.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    return by_group_size(
+        rows,
+        keys,
+        ordinary=lambda part: part.join(table, keys, how),
+        hot=lambda part: salted_lookup(part, table, keys, spread_by, how),
+    )
+
+
 def not_yet_in(few: DataFrame, stored: DataFrame, keys: Keys) -> DataFrame:
     """The rows of `few` whose keys a much larger `stored` table lacks.
 

@@ -14,6 +14,7 @@ from coursemart.functions.bitsets import collect_bits
 from coursemart.functions.dates import elapsed, timestamp
 from coursemart.functions.scores import mean_score, on_scale
 from coursemart.operators.frames import literal_frame
+from coursemart.operators.joins import skewed_lookup
 from coursemart.plans.models.results import store_with_report
 from coursemart.schema import ENROLLMENT_KEY
 from coursemart.sources.editions import publish
@@ -30,9 +31,8 @@ def early_activity(warehouse: Warehouse) -> DataFrame:
     """Each enrollment with whether it was `finished` and what was done in its first two weeks."""
     enrollments = warehouse.registrations
     age = elapsed("registration_date", "start_time")
-    early = warehouse.progress.join(enrollments, ENROLLMENT_KEY).where(
-        (age >= F.lit(dt.timedelta(0))) & (age < F.lit(EARLY_PERIOD))
-    )
+    enrolled = skewed_lookup(warehouse.progress, enrollments, ENROLLMENT_KEY, "progress_id")
+    early = enrolled.where((age >= F.lit(dt.timedelta(0))) & (age < F.lit(EARLY_PERIOD)))
     day = F.extract(F.lit("day"), age)
     activity = early.groupBy("registration_id").agg(
         F.count("*").alias("early_attempts"),

@@ -10,7 +10,7 @@ from coursemart.functions.dates import elapsed
 from coursemart.functions.scores import on_scale
 from coursemart.operators.frames import broken_rules
 from coursemart.operators.groups import id_sets
-from coursemart.operators.joins import flag_known, lookup
+from coursemart.operators.joins import flag_known, lookup, skewed_lookup
 from coursemart.plans.catalog.lookups import elements_of_type
 from coursemart.plans.loads.people import is_unfinished
 from coursemart.schema import ENROLLMENT_KEY, SCORED_TYPE
@@ -56,7 +56,7 @@ def audit_fact_measures(spark: SparkSession, source: Source) -> DataFrame:
     columns = ["progress_id", "rule_name", "student_id", "element_id"]
 
     enrollments = warehouse.registrations.select(*ENROLLMENT_KEY, "registration_date")
-    attempts = warehouse.progress.join(enrollments, ENROLLMENT_KEY, "left")
+    attempts = skewed_lookup(warehouse.progress, enrollments, ENROLLMENT_KEY, "progress_id", "left")
     attempts = flag_known(attempts, elements_of_type(warehouse, SCORED_TYPE), "element_id", "test")
     deviation = F.abs(elapsed(start, end) - duration.cast("interval second"))
     rules = {

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.operators.joins import lookup
+from coursemart.operators.joins import lookup, skewed_lookup
 from coursemart.plans.catalog.lookups import named_lessons, typed_elements
 from coursemart.schema import ENROLLMENT_KEY, TABLES
 from coursemart.sources.warehouse import Source, open_warehouse
@@ -94,6 +94,7 @@ def join_snowflake(spark: SparkSession, source: Source) -> DataFrame:
     )
     lessons = named_lessons(warehouse).select("lesson_id", "lesson_name", "topic_id", "topic_name")
     attempts = warehouse.progress.drop("module_id", "end_time")
-    wide = attempts.join(warehouse.registrations.select(*ENROLLMENT_KEY, *dates), ENROLLMENT_KEY)
+    enrollments = warehouse.registrations.select(*ENROLLMENT_KEY, *dates)
+    wide = skewed_lookup(attempts, enrollments, ENROLLMENT_KEY, "progress_id")
     wide = lookup(lookup(wide, elements, "element_id"), lessons, "lesson_id")
     return wide.select(*attempts.columns, *elements.columns[1:], *lessons.columns[1:], *dates)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemart import TableStore, open_warehouse, schema
-from coursemart.operators.joins import salted_lookup
+from coursemart.operators import skew
+from coursemart.operators.joins import salted_lookup, skewed_lookup
 from coursemart.plans.catalog.history import element_history
 from coursemart.plans.keyvalue.export import kv_export
 from coursemart.plans.maintenance import accounts
@@ -66,6 +67,24 @@ def test_the_callers_options_override_the_defaults(spark):
     assert set(rows(partitions)) == {(0,), (1,), (2,)}
 
 
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [*range(400), 2**63 - 1, -(2**63)],
+        [2**power + step for power in range(10, 60) for step in range(8)],
+    ],
+    ids=["outliers", "ever wider gaps"],
+)
+def test_connections_share_a_read_evenly_whatever_the_ids(spark, ids):
+    database = Database.embedded(spark)
+    database.write(table_of(spark, schema.MODULES, [{"module_id": n} for n in ids]), schema.MODULES)
+    fetched = database.read(spark, schema.MODULES)
+    assert values(fetched, "module_id") == sorted(ids)
+    assert values(fetched.where("module_id > 5"), "module_id") == sorted(n for n in ids if n > 5)
+    shares = values(fetched.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(shares) == database.connections and max(shares) <= 2 * len(ids) / len(shares)
+
+
 @pytest.mark.parametrize(
     "statement", ["DELETE FROM dim_topics", "WITH t AS (SELECT 1) insert into dim_topics TABLE t"]
 )
@@ -97,10 +116,12 @@ def test_a_second_run_changes_nothing(spark, small, target, job):
     assert rows(job(spark, small, target)) == rows(job(spark, small, target))
 
 
-def test_a_salted_lookup_spreads_a_hot_key(spark):
+@pytest.mark.parametrize("join", [salted_lookup, skewed_lookup])
+def test_a_salted_lookup_spreads_a_hot_key(spark, monkeypatch, join):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 100)
     many = spark.range(4_000).withColumn("key", F.least("id", F.lit(3)))
     names = spark.range(2, 6).selectExpr("id AS key", "-id AS name")
     with settings(spark, AS_IF_LARGE):
-        joined = salted_lookup(many, names, "key", "id", "left")
+        joined = join(many, names, ["key"], "id", "left")
         assert rows(joined) == rows(many.join(names, "key", "left"))
         assert max(values(joined.groupBy(F.spark_partition_id(), "name").count(), "count")) < 2_000

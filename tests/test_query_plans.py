@@ -6,10 +6,12 @@ import pytest
 
 from coursemart import open_warehouse
 from coursemart.jobs import all_jobs
+from coursemart.operators import skew
 from coursemart.plans.keyvalue.export import as_dump
+from coursemart.plans.models.completion import early_activity
 from coursemart.plans.progress.merge import with_merge_action
 from coursemart.sources.scratch import materialize
-from tests.support import AS_IF_LARGE, derive_exports, final_plan, settings
+from tests.support import AS_IF_LARGE, derive_exports, final_plan, rows, settings
 
 JOBS = all_jobs()
 
@@ -96,6 +98,22 @@ def test_a_shuffled_join_of_the_facts_splits_its_hot_key(spark, skewed, name):
     assert "skew=true" in plan_of(spark, name, skewed, **AS_IF_LARGE, **EAGER_SKEW_SPLITS)
 
 
+def early_activity_in(spark, folder):
+    return early_activity(open_warehouse(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "job", [JOBS["join_snowflake"], JOBS["audit_fact_measures"], early_activity_in]
+)
+def test_large_enrollments_are_salted_with_the_same_result(spark, small, monkeypatch, job):
+    expected = rows(job(spark, small))
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 20)
+    with settings(spark, AS_IF_LARGE):
+        result = job(spark, small)
+        assert re.search(r"hashpartitioning\(student_id.*_salt", final_plan(result))
+        assert rows(result) == expected
+
+
 @pytest.mark.parametrize(
     "name",
     [
