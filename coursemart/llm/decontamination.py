@@ -4,6 +4,10 @@ Winnowing (Schleimer et al., 2003) keeps the least k-gram hash of every stretch
 depends on the stretch alone, so a document and a benchmark item that share one select the same
 fingerprint in it. Fingerprints are joined, and each hit is extended to the full windows around it,
 which are compared word for word.
+
+Thousands of items may share a passage, such as the instructions of a test. A hit therefore meets
+just one row, which names the set of all items with its window, and only the distinct sets of a
+document are spelled out.
 """
 
 from __future__ import annotations
@@ -128,18 +132,27 @@ def _spans(positions: Column) -> Column:
     return F.arrays_zip(starts.alias("start"), ends.alias("end"))
 
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Rows of `document`, `item_id`, and the `start` and `length` of a window that they share."""
-    items, found = settle_and_measure(_items(benchmark, window), used=F.collect_set("stretch"))
+def _windows_and_holders(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `window` with `holders`, a 128-bit hash of its set of items; and each set's items."""
+    pairs = settle(_with_windows(items).select("window", "item_id").distinct())
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in (0, 1))
+    windows = settle(pairs.groupBy("window").agg(F.struct(*halves).alias("holders")))
+    one_of_each = windows.groupBy("holders").agg(F.min("window").alias("window"))
+    return windows, salted_lookup(pairs, one_of_each, "window", "item_id").drop("window")
+
+
+def _windows_near_hits(
+    docs: DataFrame, items: DataFrame, stretches: list[int], window: int
+) -> DataFrame:
+    """`document`, `start`, `length` and `window` around each fingerprint that an item has too."""
     selected = map_batches(
         items.select(utf8("text"), "stretch", "length"),
         _item_fingerprints,
         "fingerprint long, length int",
     )
     fingerprints = settle(selected.distinct())
-    windows = settle(_with_windows(items).select("window", "item_id").distinct())
     sift = partial(
-        _document_fingerprints, sieve=_sieve(fingerprints), stretches=found["used"], window=window
+        _document_fingerprints, sieve=_sieve(fingerprints), stretches=stretches, window=window
     )
     candidates = map_batches(
         docs.select(document_key(), utf8("text")),
@@ -148,8 +161,30 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
     )
     hits = salted_lookup(settle(candidates), fingerprints, "fingerprint", "document")
     start = (F.col("first") + F.col("offset")).alias("start")
-    extended = _with_windows(hits).select("document", start, "length", "window")
-    return salted_lookup(extended, windows, "window", "document")
+    return _with_windows(hits).select("document", start, "length", "window")
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """For each `document` with a benchmark window: the words `hit`, their `spans` and `items`."""
+    items, found = settle_and_measure(_items(benchmark, window), used=F.collect_set("stretch"))
+    windows, members = _windows_and_holders(items)
+    near_hits = _windows_near_hits(docs, items, found["used"], window)
+    covered = F.transform(
+        F.collect_set(F.struct("start", "length")),
+        lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1),
+    )
+    positions = F.sort_array(F.array_distinct(F.flatten(covered))).alias("positions")
+    gathered = settle(
+        salted_lookup(near_hits, windows, "window", "document")
+        .groupBy("document")
+        .agg(positions, F.collect_set("holders").alias("sets"))
+        .withColumns({"hit": F.size("positions"), "spans": _spans(F.col("positions"))})
+        .drop("positions")
+    )
+    sets = gathered.select("document", F.explode("sets").alias("holders"))
+    quoted = salted_lookup(sets, members, "holders", "document").groupBy("document")
+    listed = quoted.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return gathered.drop("sets").join(listed, "document")
 
 
 def find_contamination(
@@ -169,20 +204,9 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    covered = F.transform(
-        F.collect_set(F.struct("start", "length")),
-        lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1),
-    )
-    by_document = _occurrences(docs, benchmark, window).groupBy("document")
-    gathered = by_document.agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("positions"),
-        F.sort_array(F.collect_set("item_id")).alias("items"),
-    )
-    positions = F.col("positions")
-    findings = gathered.withColumns({"hit": F.size(positions), "spans": _spans(positions)})
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0))
     counted = docs.withColumn("n_words", words.cast("long"))
-    joined, found = join_findings(counted, settle(findings.drop(positions)))
+    joined, found = join_findings(counted, settle(_findings(docs, benchmark, window)))
     n_hit = F.coalesce(F.col(found)["hit"], F.lit(0)).cast("long")
     results = {
         "n_hit": n_hit,

@@ -80,3 +80,14 @@ def test_empty_tables(spark):
     assert not find_contamination(documents(spark, []), benchmark_of(spark, [(1, "a")])).collect()
     judged = find_contamination(documents(spark, [(1, "a b")]), benchmark_of(spark, []))
     assert rows(judged, "n_words", "n_hit", "item_ids", "contaminated") == [(2, 0, [], False)]
+
+
+def test_a_passage_of_many_items_may_occur_many_times(spark, at_scale):
+    instructions = prose(1, 40)
+    items = [(n, f"{instructions} {n} {prose(100 + n, 15)}") for n in range(2_000)]
+    docs = documents(spark, [(1, f"{instructions} " * 2_000), (2, f"7 {prose(107, 15)}")])
+    found = passed_through(find_contamination(docs, benchmark_of(spark, items)))
+    assert sorted((row["doc_id"], row["n_hit"], row["item_ids"]) for row in found) == [
+        (1, 80_000, [item_id for item_id, _ in items]),
+        (2, 16, [7]),
+    ]
