@@ -5,16 +5,19 @@ corpus, so neither is ever broadcast or collected. Documents are encoded in bloc
 every distinct n-gram that it holds, once and with its own counts, to that n-gram's shard. The shard
 adds the counts up and answers with the totals, from which the block scores its tokens. The most
 frequent n-gram thus costs its shard one entry per block, and no text is shuffled.
+
+The vocabulary grows with the corpus too, and stays in Spark. Only its frequent words are broadcast.
+Each block lists its other words once, and gets their ids by a join.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, repeat
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -27,13 +30,15 @@ from coursemart.llm.arrays import GOLDEN, bounds_of, enumerate_ragged
 from coursemart.llm.frames import settle, settle_and_measure
 from coursemart.llm.tasks import Columns, arrow_schema, as_bytes, map_batches, to_batch, utf8
 from coursemart.llm.varints import pack, unpack
+from coursemart.operators.numbering import number_rows
 from coursemart.session import shuffle_partitions
 
-# The vocabulary holds the words that the corpus has this often and at this rate, so a million at
-# most. Three of its ids fit into one long.
-MIN_WORD_COUNT, MIN_WORD_RATE, MAX_ORDER = 2, 1e-6, 3
+# The vocabulary holds every word that the corpus has this often, whatever its size.
+MIN_WORD_COUNT, MAX_ORDER = 2, 3
 END, UNKNOWN, FIRST_WORD = 1, 2, 3
 
+# At most this many words are broadcast. No score depends on it.
+BROADCAST_WORDS = 1_000_000
 TOKENS_PER_SHARD = 1_000_000
 
 _SCORES = (
@@ -49,29 +54,51 @@ class _Models:
     order: int
     smoothing: float
     symbols: int
+    first_rare: int
+    """The lowest id of a word that is not broadcast."""
     shards: int
     tokens: tuple[int, int]
     """The sizes of the target and of the background."""
 
 
+def _number_grams(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Numbers from 0 that only equal n-grams share, given a column of ids for each word."""
+    keys, *others = columns
+    for ids in others:
+        if int(keys.max()).bit_length() + int(ids.max()).bit_length() > 62:
+            keys, ids = pd.factorize(keys)[0], pd.factorize(ids)[0]
+        keys = keys * (ids.max() + 1) + ids
+    return pd.factorize(keys)[0]
+
+
 class _Block:
     """The n-grams of a block of documents, the distinct ones arranged by shard."""
 
-    def __init__(self, documents: pa.Array, targets: pa.Array, models: _Models):
+    def __init__(self, documents: pa.Array, targets: pa.Array, rare_ids: pa.Array, models: _Models):
         ids, self.bounds = unpack(documents.field("tokens"))
+        ids = np.concatenate([np.arange(models.first_rare), rare_ids.to_numpy()])[ids]
         self.lengths = np.diff(self.bounds)
         self.owner, self.position = enumerate_ragged(self.lengths)
         self.in_target = np.isin(np.arange(len(documents)), targets)[self.owner]
-        # A document's END also stands before its first word. Key 0 marks too short a history.
+        # A document's END also stands before its first word. N-grams that reach past it go unused.
         self.previous = np.arange(len(ids)) - 1
         self.previous[self.bounds[:-1]] = self.bounds[1:] - 1
-        keys = [ids]
-        for history in range(1, models.order):
-            longer = keys[-1][self.previous] * (models.symbols + 1) + ids
-            keys.append(np.where(self.position >= history - 1, longer, 0))
-        codes, self.keys = pd.factorize(np.concatenate(keys))
-        self.codes = codes.reshape(models.order, -1)
-        shards = (self.keys.view(np.uint64) * GOLDEN >> 32) * np.uint64(models.shards) >> 32
+        words = [ids]
+        for _ in range(1, models.order):
+            words.insert(0, words[0][self.previous])
+        # A key is a row of ids, with zeros before those of a shorter n-gram.
+        self.codes, keys = np.empty((models.order, len(ids)), np.int64), []
+        for length in range(1, models.order + 1):
+            codes = _number_grams(words[-length:])
+            self.codes[length - 1] = codes + sum(map(len, keys))
+            keys.append(np.zeros((codes.max() + 1, models.order), np.int64))
+            for place in range(-length, 0):
+                keys[-1][codes, place] = words[place]
+        self.keys = np.concatenate(keys)
+        mixed = np.zeros(len(self.keys), np.uint64)
+        for column in self.keys.view(np.uint64).T:
+            mixed = (mixed + column) * GOLDEN
+        shards = (mixed >> 32) * np.uint64(models.shards) >> 32
         self.shards = shards.astype(np.min_scalar_type(models.shards))
         self.by_shard = np.argsort(self.shards, kind="stable")
 
@@ -86,27 +113,44 @@ def _count_words(texts: pa.Array) -> Iterator[Columns]:
     yield list(counts), list(counts.values())
 
 
-def _vocabulary(texts: DataFrame) -> dict[bytes, int]:
-    """Ids by word, the most frequent first."""
+def _vocabulary(texts: DataFrame) -> tuple[dict[bytes, int], DataFrame]:
+    """Ids of the frequent words, the most frequent first, and each other `word` with its `id`."""
     counted = map_batches(texts, _count_words, "word binary, n long")
     counts, found = settle_and_measure(
         counted.groupBy("word").agg(F.sum("n").alias("n")), total=F.zeroifnull(F.sum("n"))
     )
-    frequent = counts.where(F.col("n") >= max(MIN_WORD_COUNT, MIN_WORD_RATE * found["total"]))
-    ranked = frequent.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    return {word: number for number, word in enumerate(ranked["word"].to_pylist(), FIRST_WORD)}
-
-
-def _encode_block(doc_ids: pa.Array, texts: pa.Array, vocabulary: Broadcast) -> Iterator[Columns]:
-    find = vocabulary.value.get
+    known = counts.where(F.col("n") >= MIN_WORD_COUNT)
+    is_frequent = F.col("n") > found["total"] // (BROADCAST_WORDS + 1)
+    collected = known.where(is_frequent).toArrow()
+    ranked = collected.sort_by([("n", "descending"), ("word", "ascending")])
+    frequent = {word: number for number, word in enumerate(ranked["word"].to_pylist(), FIRST_WORD)}
+    rare = known.where(~is_frequent).select("word")
+    return frequent, number_rows(rare, ["word"], "id", after=FIRST_WORD + len(frequent) - 1)
+
+
+def _encode_block(doc_ids: pa.Array, texts: pa.Array, frequent: Broadcast) -> Iterator[Columns]:
+    """One block. Words that are not `frequent` are listed, and numbered on in the list's order."""
+    numbers = defaultdict(count(FIRST_WORD + len(frequent.value)).__next__, frequent.value)
     encoded = [
-        np.fromiter(chain(map(find, text.lower().split(), repeat(UNKNOWN)), [END]), np.int64)
+        np.fromiter(chain(map(numbers.__getitem__, text.lower().split()), [END]), np.int64)
         for text in as_bytes(texts)
     ]
     lengths = np.array([len(ids) for ids in encoded])
     tokens = pack(np.concatenate(encoded), bounds_of(lengths))
     fields = pa.StructArray.from_arrays([doc_ids, lengths, tokens], ["doc_id", "length", "tokens"])
-    yield pa.ListArray.from_arrays([0, len(fields)], fields), [lengths.sum()]
+    rare_words = list(islice(numbers, len(frequent.value), None))
+    yield pa.ListArray.from_arrays([0, len(fields)], fields), [rare_words], [lengths.sum()]
+
+
+def _rare_ids(blocks: DataFrame, rare: DataFrame) -> DataFrame:
+    """For each `block` that has rare words, their `rare_ids` in the order of its list."""
+    entry = F.struct("pos", F.coalesce("id", F.lit(UNKNOWN)).alias("id"))
+    return (
+        blocks.select("block", F.posexplode("rare_words").alias("pos", "word"))
+        .join(rare, "word", "left")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(entry))["id"].alias("rare_ids"))
+    )
 
 
 def _target_places(blocks: DataFrame, target: DataFrame) -> DataFrame:
@@ -122,23 +166,24 @@ def _target_places(blocks: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _requests(*columns: pa.Array, models: _Models) -> Iterator[Columns]:
-    """For each block and shard, triples of an n-gram and its counts in target and background."""
-    for number, documents, targets in zip(*columns):
-        block = _Block(documents.values, targets.values, models)
+    """For each block and shard, the ids of each n-gram and its counts in target and background."""
+    for number, documents, targets, rare_ids in zip(*columns):
+        block = _Block(documents.values, targets.values, rare_ids.values, models)
         counted = block.codes[:, block.in_target], block.codes
         counts = [np.bincount(codes.ravel(), minlength=len(block.keys)) for codes in counted]
         entries = np.column_stack([block.keys, *counts]).take(block.by_shard, axis=0)
         shards, sizes = np.unique(block.shards[block.by_shard], return_counts=True)
-        yield shards, pa.repeat(number, len(shards)), pack(entries.ravel(), 3 * bounds_of(sizes))
+        packed = pack(entries.ravel(), entries.shape[1] * bounds_of(sizes))
+        yield shards, pa.repeat(number, len(shards)), packed
 
 
-def _answers(requests: pa.Table) -> pa.Table:
+def _answers(requests: pa.Table, order: int) -> pa.Table:
     """For each request to one shard, the two total counts of each of its n-grams, in order."""
     values, bounds = unpack(requests["entries"].combine_chunks())
-    keys, *counts = values.reshape(-1, 3).T
-    codes, _ = pd.factorize(keys)
+    columns = values.reshape(-1, order + 2).T
+    codes, counts = _number_grams(columns[:order]), columns[order:]
     totals = np.column_stack([np.bincount(codes, each) for each in counts]).astype(np.int64)
-    answers = pack(totals.take(codes, axis=0).ravel(), bounds // 3 * 2)
+    answers = pack(totals.take(codes, axis=0).ravel(), bounds // len(columns) * 2)
     return requests.drop_columns("entries").append_column("totals", answers.cast(pa.binary()))
 
 
@@ -156,7 +201,7 @@ def _losses(
 
 def _score_block(blocks: pa.Table, answers: pa.Table, models: _Models, per_token: bool) -> Columns:
     documents = blocks["documents"][0].values
-    block = _Block(documents, blocks["targets"][0].values, models)
+    block = _Block(documents, blocks["targets"][0].values, blocks["rare_ids"][0].values, models)
     totals = np.empty((2, len(block.keys)), np.int64)
     answered, _ = unpack(answers.sort_by("shard")["totals"].combine_chunks())
     totals[:, block.by_shard] = answered.reshape(-1, 2).T
@@ -191,6 +236,7 @@ def cross_entropy_difference(
     Tokens are words between ASCII white space with A-Z lower-cased, and an end mark. The models are
     matched: they share one vocabulary, the `order` and the `smoothing`, and background
     counts are scaled to the target's size. A document's own counts are left out when it is scored.
+    The vocabulary has every word that occurs twice or more; the others count as one unknown word.
 
     Null and empty texts are just the end mark, and long texts are read whole. A target id may be
     listed twice; without any, that model is uniform. Repeated rows each count and each get a row,
@@ -199,31 +245,38 @@ def cross_entropy_difference(
     if not 1 <= order <= MAX_ORDER or smoothing <= 0:
         raise ValueError(f"The order must be 1 to {MAX_ORDER}, and the smoothing positive.")
     spark = docs.sparkSession
-    vocabulary = _vocabulary(docs.select(utf8("text")))
+    frequent, rare = _vocabulary(docs.select(utf8("text")))
     encoded = map_batches(
         docs.select(F.col("doc_id").cast("long"), utf8("text")),
-        partial(_encode_block, vocabulary=spark.sparkContext.broadcast(vocabulary)),
-        "documents array<struct<doc_id: long, length: long, tokens: binary>>, tokens long",
+        partial(_encode_block, frequent=spark.sparkContext.broadcast(frequent)),
+        "documents array<struct<doc_id: long, length: long, tokens: binary>>, "
+        "rare_words array<binary>, tokens long",
     )
     numbered, total = encoded.withColumn("block", F.monotonically_increasing_id()), F.sum("tokens")
     blocks, in_all = settle_and_measure(numbered, tokens=F.zeroifnull(total))
     places = settle(_target_places(blocks, target))
     tokens = places.agg(F.zeroifnull(total)).first()[0], in_all["tokens"]
     shards = max(shuffle_partitions(spark), math.ceil(in_all["tokens"] / TOKENS_PER_SHARD))
-    models = _Models(order, smoothing, len(vocabulary) + FIRST_WORD - 1, shards, tokens)
-
-    targets = F.coalesce("targets", F.array()).alias("targets")
-    blocks = blocks.join(places, "block", "left").select("block", "documents", targets)
+    first_rare = FIRST_WORD + len(frequent)
+    models = _Models(order, smoothing, first_rare - 1 + rare.count(), first_rare, shards, tokens)
+
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("targets", "rare_ids"))
+    blocks = (
+        blocks.join(places, "block", "left")
+        .join(settle(_rare_ids(blocks, rare)), "block", "left")
+        .select("block", "documents", *lists)
+    )
     requests = map_batches(
         blocks, partial(_requests, models=models), "shard int, block long, entries binary"
     )
-    answers = requests.groupBy("shard").applyInArrow(
-        _answers, "shard int, block long, totals binary"
-    )
     schema = arrow_schema(_SCORES)
 
+    def answer(its_requests: pa.Table) -> pa.Table:
+        return _answers(its_requests, order)
+
     def score(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return pa.table(to_batch(_score_block(block, its_answers, models, per_token), schema))
 
+    answers = requests.groupBy("shard").applyInArrow(answer, "shard int, block long, totals binary")
     scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
     return scores if per_token else scores.drop("token_scores")

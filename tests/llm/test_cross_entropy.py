@@ -78,6 +78,35 @@ def test_scores_match_plain_models(spark, at_scale, monkeypatch, order, any_targ
         assert row.score == pytest.approx(np.mean(differences))
 
 
+@pytest.mark.parametrize(("order", "broadcast"), [(2, 100), (3, 0)])
+def test_words_beyond_the_broadcast_match_plain_models(
+    spark, at_scale, monkeypatch, order, broadcast
+):
+    monkeypatch.setattr(cross_entropy, "BROADCAST_WORDS", broadcast)
+    texts = [f"{prose(n, 20 + n, 8)} {prose(n % 9, 10)} {prose(n, 30, 900)}" for n in range(40)]
+    odd = with_odd_rows(list(enumerate(texts)))
+    docs, target = documents(spark, odd), spark.range(1, 40, 2).toDF("doc_id")
+    found = cross_entropy_difference(docs, target, order, smoothing=5, per_token=True).collect()
+    expected = plain_differences([(*row, row[0] in range(1, 40, 2)) for row in odd], order, 5)
+    assert len(found) == len(odd)
+    for row in found:
+        np.testing.assert_allclose(row.token_scores, expected[row.doc_id, row.n_tokens], atol=1e-5)
+
+
+def test_a_word_seen_twice_among_millions_is_in_the_vocabulary(spark):
+    docs = documents(spark, [(1, "rare words"), (2, "rare words again")]).select("doc_id", "text")
+    filler = spark.range(3, 33).selectExpr("id", "repeat('ta ', 100000)")
+    scores = cross_entropy_difference(docs.union(filler), documents(spark, []))
+    # Without a target, that model is uniform over the three repeated words and the two marks.
+    assert [row.target_loss for row in scores.collect()] == pytest.approx([math.log2(5)] * 32)
+
+
+def test_n_grams_stay_apart_when_their_ids_do_not_fit_one_long():
+    top = 2**32 - 1
+    grams = np.array([(1, 5, 5), (2, 5, 5), (top, top, top), (1, 5, 5), (2**62, 5, 5)])
+    assert cross_entropy._number_grams(grams.T).tolist() == [0, 1, 2, 0, 3]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not cross_entropy_difference(documents(spark, []), documents(spark, [])).collect()
 
