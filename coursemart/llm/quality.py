@@ -34,6 +34,8 @@ class QualityLimits:
     """A line is boilerplate if more documents of a host have it than both this count and share."""
     max_boilerplate_share: float = 0.5
     """A document is depleted if a larger share of its letters lies in boilerplate."""
+    max_spared_documents: int = 10
+    """A small share of its host does not spare a line that more documents than this have."""
 
 
 def _repeated_words(words: Column) -> Column:
@@ -102,9 +104,10 @@ def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     counts = lines.groupBy("host", "line").agg(texts.alias("holders"))
     frequent = settle(counts.where(F.col("holders") > limits.max_line_documents))
     hosts = settle(lines.groupBy("host").agg(texts.alias("hosted")))
+    spared = F.least(limits.max_line_share * F.col("hosted"), F.lit(limits.max_spared_documents))
     return (
         salted_lookup(frequent, hosts, "host", "line")
-        .where(F.col("holders") > limits.max_line_share * F.col("hosted"))
+        .where(F.col("holders") > spared)
         .select("line", F.lit(True).alias("boilerplate"))
     )
 

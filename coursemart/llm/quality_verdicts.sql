@@ -21,7 +21,7 @@ WITH docs AS (
     SELECT doc_id, length(line) AS letters,
            count(DISTINCT version) OVER (PARTITION BY host, line) AS holders,
            count(DISTINCT version) OVER (PARTITION BY host) AS hosted,
-           holders > 3 AND holders > 0.005 * hosted AS boilerplate
+           holders > 3 AND holders > least(0.005 * hosted, 10) AS boilerplate
     FROM lines
 ), losses AS (
     SELECT doc_id, sum(letters) FILTER (boilerplate) / sum(letters) AS share,

@@ -77,5 +77,18 @@ def test_a_line_must_also_exceed_its_share_of_the_host(hosted):
     assert set(map(tuple, values(judged, "removed_lines"))) == {(), (2,)}
 
 
+def test_a_template_goes_on_a_small_and_on_a_hot_host(spark):
+    def article(n):
+        ending = BANNER.format(n) if n < 11 else "The." if n < 21 else ""
+        return f"{prose(n, 8)}\n{ending}"
+
+    sizes = {"small": 11, "hot": 2_400}
+    texts = [(article(n), host) for host, size in sizes.items() for n in range(size)]
+    rows = [(doc_id, *each) for doc_id, each in enumerate(texts)]
+    cut = apply_quality_rules(documents(spark, rows, ", source string")).collect()
+    assert not any("Subscribe" in row.text for row in cut)
+    assert Counter(row.source for row in cut if row.removed_lines) == {"small": 11, "hot": 11}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not apply_quality_rules(documents(spark, [], ", source string")).collect()
