@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from coursemart.sources.scratch import materialize_and_measure
 
 # A group with more rows than this is hot. No person's own activity comes near it.
 HOT_GROUP_ROWS = 20_000
+# A task sorts or aggregates this many narrow rows in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -33,6 +36,17 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Pla
     return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
 
+def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+    """How many tasks keep their share of `rows` in memory, if each row counts `weight` times.
+
+    Adaptive execution sizes tasks by compressed bytes, a small part of what a sort or an aggregate
+    holds, and makes no more of them than the session's shuffle partitions. So `rows` are counted,
+    which for a Parquet table reads no column. Every core gets at least one task.
+    """
+    needed = math.ceil(rows.count() * weight / ROWS_PER_TASK)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, unique: ColumnOrName) -> DataFrame:
     """`rows` dealt out to all tasks by a `unique` column, because each is about to become many.
 

@@ -15,11 +15,14 @@ from coursemart.functions.text import contains_any_case
 from coursemart.operators.frames import where_given
 from coursemart.operators.groups import id_sets
 from coursemart.operators.joins import lookup_selection
+from coursemart.operators.skew import tasks_for
 from coursemart.plans.catalog.lookups import named_lessons, typed_elements, with_topic_id
 from coursemart.sources.warehouse import Source, open_warehouse
 
 # The dimensions of the cube, and what each adds to `rolled_up` where it is left out.
 CUBE_DIMENSIONS = {"start_year": 8, "difficulty_level": 4, "topic_id": 2, "element_type_id": 1}
+# Once merged, the 16 copies of an attempt take the memory of about this many rows.
+CUBE_ROW_WEIGHT = 3
 
 
 def _groups() -> dict[str, Column]:
@@ -136,6 +139,7 @@ def progress_cube(spark: SparkSession, source: Source) -> DataFrame:
     elements. The fact table is reduced to the finest cells first, with students as mergeable sets,
     so they are counted exactly. Unlike with `cube`, the 16 copies of a cell are merged in the task
     that makes them, because all sets of one word, at most one per cell, are brought together first.
+    The number of those tasks grows with the attempts, so the copies need not spill to disk.
     """
     warehouse = open_warehouse(spark, source)
     elements = warehouse.elements.select("element_id", "difficulty_level", "element_type_id")
@@ -155,7 +159,8 @@ def progress_cube(spark: SparkSession, source: Source) -> DataFrame:
         name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
         for name, bit in CUBE_DIMENSIONS.items()
     }
-    copies = cells.repartition("word").withColumn("rolled_up", rolled_up)
+    tasks = tasks_for(warehouse.progress, CUBE_ROW_WEIGHT)
+    copies = cells.repartition(tasks, "word").withColumn("rolled_up", rolled_up)
     copies = copies.withColumns(unless_left_out)
     subtotals = copies.groupBy("word", "rolled_up", *CUBE_DIMENSIONS).agg(
         F.bit_or("bits").alias("bits"), attempt_count, *others
