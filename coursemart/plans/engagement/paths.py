@@ -13,7 +13,7 @@ from coursemart.operators import sequences
 from coursemart.operators.groups import id_sets
 from coursemart.operators.joins import lookup
 from coursemart.operators.numbering import number_within, running_totals
-from coursemart.operators.skew import by_group_size
+from coursemart.operators.skew import by_group_size, tasks_for
 from coursemart.plans.catalog.lookups import LESSON_ORDER, lesson_paths
 from coursemart.schema import ENROLLMENT_KEY
 from coursemart.sources.scratch import materialize
@@ -48,11 +48,13 @@ def lesson_funnel(spark: SparkSession, source: Source) -> DataFrame:
 def lesson_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """The moves that students make from one lesson of a course to another, and their shares."""
     steps = (ENROLLMENT_KEY, "start_time", "progress_id", "lesson_id")
+    attempts = open_warehouse(spark, source).progress
+    tasks = tasks_for(attempts)
     moves = by_group_size(
-        open_warehouse(spark, source).progress,
+        attempts,
         ENROLLMENT_KEY,
-        ordinary=lambda attempts: sequences.changes(attempts, *steps),
-        hot=lambda attempts: sequences.changes_by_slots(attempts, *steps),
+        ordinary=lambda part: sequences.changes(part.repartition(tasks, *ENROLLMENT_KEY), *steps),
+        hot=lambda part: sequences.changes_by_slots(part, *steps),
     )
     moves = moves.withColumnsRenamed({"previous": "from_lesson_id", "current": "to_lesson_id"})
     route = ["course_id", "from_lesson_id", "to_lesson_id"]
@@ -73,17 +75,18 @@ def study_sessions(spark: SparkSession, source: Source, gap_minutes: int = 30) -
     if gap_minutes < 1:
         raise ValueError("The break between two sittings must be at least one minute.")
     timeline = ("student_id", "start_time", "end_time", dt.timedelta(minutes=gap_minutes))
+    progress = open_warehouse(spark, source).progress
 
     def ordinary(attempts: DataFrame) -> DataFrame:
-        return _sessions(sequences.sessionize(attempts, *timeline), F.count("*"))
+        by_student = attempts.repartition(tasks_for(progress), "student_id")
+        return _sessions(sequences.sessionize(by_student, *timeline), F.count("*"))
 
     def hot(attempts: DataFrame) -> DataFrame:
         repeats = attempts.groupBy("student_id", "start_time", "element_id")
         spans = repeats.agg(F.max("end_time").alias("end_time"), F.count("*").alias("attempts"))
         return _sessions(sequences.sessionize_by_slots(spans, *timeline), F.sum("attempts"))
 
-    end_time = F.greatest("start_time", "end_time")
-    attempts = open_warehouse(spark, source).progress.withColumn("end_time", end_time)
+    attempts = progress.withColumn("end_time", F.greatest("start_time", "end_time"))
     return by_group_size(attempts, ["student_id"], ordinary, hot)
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from coursemart.operators import skew
+from coursemart.plans.engagement.paths import lesson_transitions, study_sessions
 from coursemart.plans.reports.slices import progress_cube
 from tests.support import final_plan, rows, warehouse_of
 
@@ -37,3 +38,15 @@ def test_subtotals_of_the_cube_get_tasks_in_proportion(spark, source, students):
     cube = progress_cube(spark, source)
     assert tasks_by(final_plan(cube), "word") == [3 * students]
     assert rows(cube, "attempts", "students") == [(2 * students, students)] * 16
+
+
+def test_sessions_get_tasks_in_proportion(spark, source, students):
+    sessions = study_sessions(spark, source)
+    assert tasks_by(final_plan(sessions), "student_id") == [students]
+    assert rows(sessions, "session_no", "attempts", "elements") == [(1, 2, 2)] * students
+
+
+def test_lesson_moves_get_tasks_in_proportion(spark, source, students):
+    moves = lesson_transitions(spark, source)
+    assert tasks_by(final_plan(moves), "student_id", "course_id") == [students]
+    assert rows(moves, "from_lesson_id", "to_lesson_id", "students") == [(1, 2, students)]
