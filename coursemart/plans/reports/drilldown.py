@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from coursemart.operators.frames import first_that_applies, where_given
 from coursemart.operators.joins import lookup, salted_lookup
+from coursemart.operators.skew import tasks_for
 from coursemart.plans.catalog.lookups import element_paths
-from coursemart.schema import RECORD_KEY
+from coursemart.schema import ENROLLMENT_KEY, RECORD_KEY
 from coursemart.sources.scratch import materialize
 from coursemart.sources.warehouse import Source, open_warehouse
 
@@ -16,8 +17,15 @@ UNIT = ["course_id", "module_id", "lesson_id"]
 
 
 def _by_unit(rows: DataFrame, *more: str) -> GroupedData:
-    """`rows` grouped by their course, by their module and by their lesson."""
-    return rows.groupingSets([[*UNIT[:depth], *more] for depth in (1, 2, 3)], *UNIT, *more)
+    """`rows` grouped by their course, by their module and by their lesson.
+
+    Unlike grouping sets, this needs no shuffle if `rows` are partitioned by course and `more`.
+    """
+    copies = rows.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(len(UNIT)))))
+    down_to_depth = {
+        name: F.when(F.col("depth") >= depth, F.col(name)) for depth, name in enumerate(UNIT[1:], 2)
+    }
+    return copies.withColumns(down_to_depth).groupBy(*UNIT, *more)
 
 
 def course_drilldown(
@@ -32,6 +40,7 @@ def course_drilldown(
 
     Attempts belong where the catalog places their element. The ids select among the result's rows.
     Attempts are first combined per student and element, from which every total is a plain sum.
+    A student's records of one course then meet in a task of bounded size, which sums all levels.
     """
     warehouse = open_warehouse(spark, source)
     paths = where_given(element_paths(warehouse), course_id=course_id).select("element_id", *UNIT)
@@ -41,7 +50,9 @@ def course_drilldown(
         F.sum("duration_seconds").alias("total_seconds"),
     )
     sums = [F.sum(name).alias(name) for name in ("attempts", "completed", "total_seconds")]
-    own = materialize(_by_unit(lookup(records, paths, "element_id"), "student_id").agg(*sums))
+    placed = lookup(records, paths, "element_id")
+    placed = placed.repartition(tasks_for(warehouse.progress), *ENROLLMENT_KEY)
+    own = materialize(_by_unit(placed, "student_id").agg(*sums))
     together = own.groupBy(UNIT).agg(*sums, F.count("*").alias("students"))
     both = own.withColumn("students", F.lit(1)).unionByName(together, allowMissingColumns=True)
 

@@ -6,7 +6,9 @@ import pytest
 
 from coursemart.operators import skew
 from coursemart.plans.engagement.paths import lesson_transitions, study_sessions
+from coursemart.plans.reports import drilldown
 from coursemart.plans.reports.slices import progress_cube
+from coursemart.sources.scratch import materialize
 from tests.support import final_plan, rows, warehouse_of
 
 
@@ -50,3 +52,22 @@ def test_lesson_moves_get_tasks_in_proportion(spark, source, students):
     moves = lesson_transitions(spark, source)
     assert tasks_by(final_plan(moves), "student_id", "course_id") == [students]
     assert rows(moves, "from_lesson_id", "to_lesson_id", "students") == [(1, 2, students)]
+
+
+def test_a_drilldown_sums_all_levels_in_tasks_of_bounded_size(spark, source, students, monkeypatch):
+    plans = []
+
+    def recording(frame):
+        plans.append(final_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(drilldown, "materialize", recording)
+    together = drilldown.course_drilldown(spark, source).where("student_id IS NULL")
+    last_shuffle = plans[0].split("Exchange")[1]
+    assert tasks_by(last_shuffle, "student_id", "course_id") == [students]
+    assert rows(together, "unit_level", "lesson_id", "students", "completed_share") == [
+        ("course", None, students, 0.5),
+        ("lesson", 1, students, 1.0),
+        ("lesson", 2, students, 0.0),
+        ("module", None, students, 0.5),
+    ]
