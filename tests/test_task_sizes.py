@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from coursemart import schema
 from coursemart.operators import skew
+from coursemart.operators.validation import check_parents, check_values
 from coursemart.plans.engagement.paths import lesson_transitions, study_sessions
 from coursemart.plans.reports import drilldown
 from coursemart.plans.reports.slices import progress_cube
@@ -71,3 +75,28 @@ def test_a_drilldown_sums_all_levels_in_tasks_of_bounded_size(spark, source, stu
         ("lesson", 2, students, 0.0),
         ("module", None, students, 0.5),
     ]
+
+
+@pytest.mark.parametrize(("course_id", "reason"), [(8, None), (-8, "unknown_course_id")])
+def test_whole_rows_are_not_sorted_to_check_a_large_parent(spark, course_id, reason):
+    given = [{"course_id": value} for value in (7, None, course_id, course_id)]
+    modules = check_values(warehouse_of(spark, modules=given).modules, schema.MODULES)
+    checked = check_parents(modules, schema.MODULES, lambda name: spark.range(2_000_000))
+    assert not re.search("Sort|hashpartitioning", final_plan(checked))
+    reasons = [None, "missing_value", reason, reason]
+    assert rows(checked, "module_id", "reason") == list(enumerate(reasons, 1))
+
+
+def test_a_routed_write_keeps_a_file_open_for_each_table(spark, store, monkeypatch):
+    setting, write = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet
+    columns = {"even": ["id"], "odd": ["id"]}
+
+    def unsorted(writer, path):
+        assert int(spark.conf.get(setting)) > len(columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", unsorted)
+    route = F.when(F.col("id") % 2 == 0, "even").otherwise("odd")
+    even, odd = store.stage_routed(spark.range(0, 4, 1, 1), route, columns)
+    assert (rows(even.rows), rows(odd.rows)) == ([(0,), (2,)], [(1,), (3,)])
+    assert spark.conf.get(setting, None) is None
