decontamination: count words without building a string for each

Symptom: Counting each document's words in find_contamination took most of the query's JVM time.
Evidence: The stage with regexp_count, which extracts every match to count them, used 24 of 31 JVM CPU seconds on 0.51 GB.
Fix: Count the starts of words with a byte translation in an Arrow batch function, from the table that already defines words for the search.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 322 -> 283 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1321 -> 960 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 216 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -34,8 +34,9 @@ from coursemart.llm.words import Words
 from coursemart.operators.joins import salted_lookup
 
 # Words are runs of ASCII letters, digits and anything beyond ASCII; A-Z count as lower case.
-WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _FOLD = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)).lower()
+# Turns every byte of a word into an x, and every other byte into a space.
+_MASK = bytes(b if b == 32 else ord("x") for b in _FOLD)
 
 # Tasks hold the benchmark's fingerprints as a bitmap of 2^26 bits (8 MB), whatever its size. A
 # fuller bitmap lets more fingerprints through to the join, and never changes the result.
@@ -63,6 +64,11 @@ def _folded(texts: pa.Array) -> Columns:
     return [[b" ".join(text.translate(_FOLD).split()) for text in as_bytes(texts)]]
 
 
+def _word_counts(texts: pa.Array) -> Columns:
+    """Counts where words start; `regexp_count` would build a string for each of them."""
+    return [[(b" " + text).translate(_MASK).count(b" x") for text in as_bytes(texts)]]
+
+
 def _item_fingerprints(
     texts: pa.Array, stretches: pa.Array, lengths: pa.Array
 ) -> Iterator[Columns]:
@@ -204,8 +210,8 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0))
-    counted = docs.withColumn("n_words", words.cast("long"))
+    words = per_row(docs.sparkSession, _word_counts, "words long")(utf8("text"))["words"]
+    counted = docs.withColumn("n_words", F.coalesce(words, F.lit(0)))
     joined, found = join_findings(counted, settle(_findings(docs, benchmark, window)))
     n_hit = F.coalesce(F.col(found)["hit"], F.lit(0)).cast("long")
     results = {

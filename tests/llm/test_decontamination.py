@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coursemart.llm import decontamination
 from coursemart.llm.decontamination import find_contamination, winnow
@@ -76,6 +77,18 @@ def test_exactly_a_twentieth_is_contaminated(spark):
     assert rows(judged, "doc_id", "contaminated") == [(260, True), (261, False)]
 
 
+def test_words_of_odd_texts_are_counted_without_a_regular_expression(spark):
+    # Made-up texts, among them deliberately corrupted UTF-8 and every byte between two letters.
+    texts = [None, b"", b" ?! ", b"x", b" x_X ", b"\xe2\x82 \xf0\x9f,\xff", "a\u00a0b 😀".encode()]
+    texts += [b"a%cb" % byte for byte in range(256)]
+    raw = literal_frame(spark, enumerate(texts), "doc_id long, text binary")
+    docs = raw.withColumn("text", F.col("text").cast("string"))
+    matches = F.regexp_count("text", F.lit(r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"))
+    counted = find_contamination(docs, benchmark_of(spark, [(1, "x")])).select("doc_id", "n_words")
+    assert rows(counted) == rows(docs.select("doc_id", F.coalesce(matches, F.lit(0))))
+    assert "regexp" not in counted._jdf.queryExecution().analyzed().toString()
+
+
 def test_empty_tables(spark):
     assert not find_contamination(documents(spark, []), benchmark_of(spark, [(1, "a")])).collect()
     judged = find_contamination(documents(spark, [(1, "a b")]), benchmark_of(spark, []))
