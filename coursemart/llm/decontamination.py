decontamination: winnow in whole-array passes

Symptom: Choosing fingerprints copied every word hash nine times and then looked for the least of each five hashes one run at a time.
Evidence: The fingerprint stage took 34 task seconds on 0.51 GB, and Python 68 of the query's 93 CPU seconds per GB.
Fix: Hash the k-grams from slices and find all minima in one pass per offset. The same fingerprints are chosen, ties included.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 322 -> 283 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1321 -> 960 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 216 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -47,16 +47,29 @@ def _gram_words(stretch: int) -> int:
     return (2 * stretch + 2) // 3
 
 
+def _least_offsets(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The offset of the first least hash in every run of `width`.
+
+    One pass per offset over all runs is faster than `argmin`, which visits the short runs singly.
+    """
+    first, *others = sliding_window_view(hashes, width).T
+    least, offsets = first.copy(), np.zeros(len(first), np.int32)
+    for offset, other in enumerate(others, 1):
+        np.maximum(offsets, (other < least) * np.int32(offset), out=offsets)
+        np.minimum(least, other, out=least)
+    return offsets
+
+
 def winnow(words: Words, stretch: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and hashes of the least k-gram, the first on a tie, of every `stretch` words."""
     gram = _gram_words(stretch)
     stretches = np.flatnonzero(words.remaining >= stretch)
     if not len(stretches):
         return stretches, np.zeros(0, np.uint64)
-    hashes = words.window_hashes(np.arange(len(words.text) - gram + 1), gram)
-    least = sliding_window_view(hashes, stretch - gram + 1).argmin(axis=1)
-    picks = stretches + least[stretches]
-    starts = picks[np.diff(picks, prepend=-1) > 0]
+    hashes = words.window_hashes(slice(len(words.text) - gram + 1), gram)
+    picked = np.zeros(len(hashes), bool)
+    picked[stretches + _least_offsets(hashes, stretch - gram + 1)[stretches]] = True
+    starts = np.flatnonzero(picked)
     return starts, hashes[starts] + np.uint64(stretch)
 
 

@@ -37,9 +37,12 @@ class Words:
         text, position = enumerate_ragged(lengths)
         return cls(halves, bounds_of(lengths), text, position, lengths[text] - position)
 
-    def window_hashes(self, starts: np.ndarray, length: int, half: int = 0) -> np.ndarray:
-        """A 64-bit hash of the `length` words from each start. The two halves are independent."""
-        hashes = np.zeros(len(starts), np.uint64)
+    def window_hashes(self, starts: np.ndarray | slice, length: int, half: int = 0) -> np.ndarray:
+        """A 64-bit hash of the `length` words from each start. The two halves are independent.
+
+        Consecutive starts are best given as a slice with an end, which copies no words.
+        """
+        hashes = np.zeros_like(self.halves[half, starts])
         for step in range(length):
             hashes *= GOLDEN
             hashes += self.halves[half, step:][starts]

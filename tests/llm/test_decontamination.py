@@ -45,6 +45,18 @@ def test_every_stretch_selects_what_it_selects_alone(stretch):
         assert (first + start, value) in selected
 
 
+@pytest.mark.parametrize(("stretch", "gram"), [(1, 1), (4, 3), (13, 9), (40, 27)])
+def test_every_stretch_selects_its_first_least_gram(stretch, gram):
+    texts = [prose(1, 200, vocabulary=2), "", "a " * 50, prose(2, stretch - 1), prose(3, stretch)]
+    words = Words.of([text.encode() for text in texts])
+    grams = len(words.text) - gram + 1
+    hashes = words.window_hashes(np.arange(grams), gram)
+    assert words.window_hashes(slice(grams), gram).tolist() == hashes.tolist()
+    firsts = np.flatnonzero(words.remaining >= stretch)
+    least = {first + hashes[first : first + stretch - gram + 1].argmin() for first in firsts}
+    assert winnow(words, stretch)[0].tolist() == sorted(least)
+
+
 @pytest.mark.parametrize("full_sieve", [False, True])
 def test_hits_match_a_plain_search(spark, at_scale, monkeypatch, full_sieve):
     if full_sieve:
